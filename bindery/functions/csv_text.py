@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from bindery.functions import ColumnOrName
 from bindery.functions.missing import blank_to_null
-from bindery.functions.text import replace_literal
 
 # Possessive quantifiers keep the match linear and off the stack, however long a cell is.
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
+# In a cell that opens with a quote: text up to the next quote, which is kept if it is doubled.
+_QUOTED_STRETCH = r'(?:\A"|\G(?!\A))([^"]*+)(?:"(")?)?'
+
 
 def csv_records(text: ColumnOrName) -> Column:
     """Split the text of a file into its records, leaving out empty lines."""
@@ -33,6 +35,4 @@ def csv_cells(record: ColumnOrName) -> Column:
 
 def csv_value(cell: Column) -> Column:
     """Undo a cell's quoting. An empty cell, quoted or not, is null."""
-    inner = F.substring(cell, 2, F.length(cell) - F.when(cell.endswith('"'), 2).otherwise(1))
-    unquoted = replace_literal(inner, '""', '"')
-    return blank_to_null(F.when(cell.startswith('"'), unquoted).otherwise(cell))
+    return blank_to_null(F.regexp_replace(cell, _QUOTED_STRETCH, "$1$2"))

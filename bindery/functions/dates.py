@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from bindery.functions import ColumnOrName
 
-_YEAR = r"(?<year>(?!0000)\d{4})"
+_YEAR = r"(?!0000)(?<century>\d\d)(?<year>\d\d)"
 _LAYOUTS = {
     "yyyy-MM-dd": _YEAR + r"-(?<month>\d\d)-(?<day>\d\d)",
     "yyyy-MM-dd HH:mm:ss": _YEAR + r"-(?<month>\d\d)-(?<day>\d\d) ([01]\d|2[0-3])(:[0-5]\d){2}",
     "yyyyMMdd": _YEAR + r"(?<month>\d\d)(?<day>\d\d)",
     "M/d/yyyy": r"(?<month>\d\d?)/(?<day>\d\d?)/" + _YEAR,
+    "M/d/yy": r"(?<century>\d\d) (?<month>\d\d?)/(?<day>\d\d?)/(?<year>\d\d)",
 }
 
-# Two-digit years from 69 on belong to the 1900s.
-_TWO_DIGIT_YEAR_OF_1900S = r"/(69|[7-9]\d)\z"
-
 
 def parse_date(cell: ColumnOrName, layout: str = "yyyy-MM-dd") -> Column:
     """Read a real date written exactly in ``layout``; anything else is null.
@@ -24,10 +22,11 @@ def parse_date(cell: ColumnOrName, layout: str = "yyyy-MM-dd") -> Column:
     Unlike ``to_date``, the result depends neither on the time zone nor on the parser policy.
     """
     if layout == "M/d/yy":
-        return parse_date(_with_century(cell), "M/d/yyyy")
+        cell = _after_century(cell)
     pattern = rf"\A{_LAYOUTS[layout]}\z"
     admitted = F.regexp_substr(cell, F.lit(pattern))
-    return F.regexp_replace(admitted, pattern, "${year}-${month}-${day}").try_cast("date")
+    iso = F.regexp_replace(admitted, pattern, "${century}${year}-${month}-${day}")
+    return iso.try_cast("date")
 
 
 def file_date(name: ColumnOrName, layout: str = "yyyyMMdd") -> Column:
@@ -56,7 +55,6 @@ def month_number(day: ColumnOrName) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def _with_century(cell: ColumnOrName) -> Column:
-    last_century = F.regexp_replace(cell, _TWO_DIGIT_YEAR_OF_1900S, "/19$1")
-    widened = F.regexp_replace(last_century, r"/(\d\d)\z", "/20$1")
-    return F.nullif(widened, cell)
+def _after_century(cell: ColumnOrName) -> Column:
+    """Put the century before a date that ends in a two-digit year: 19 from 69 on, else 20."""
+    return F.regexp_replace(F.concat(F.lit("20 "), cell), r"\A20(?=.*(69|[7-9]\d)\z)", "19")

@@ -14,9 +14,9 @@ def has_isbn_shape(text: ColumnOrName) -> Column:
 
 def is_valid_isbn(text: ColumnOrName) -> Column:
     """True if the shape is right and the digits, weighted 1, 3, 1, 3..., sum to a multiple of 10."""
-    digits = F.split(text, "")
-    weighted = F.transform(digits, lambda digit, place: digit.cast("int") * (1 + place % 2 * 2))
-    total = F.aggregate(weighted, F.lit(0), lambda so_far, term: so_far + term)
+    # Character codes will do for digits: their offset of 48 adds 1,200 to the sum.
+    codes = [F.ascii(F.substring(text, place, 1)) for place in range(1, 14)]
+    total = sum(codes[0::2]) + 3 * sum(codes[1::2])
     return F.when(has_isbn_shape(text), total % 10 == 0).otherwise(False)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bindery.functions import ColumnOrName
+from bindery.functions import ColumnOrName, as_column
 from bindery.schemas import LINKS
 
 
@@ -19,18 +19,13 @@ def pick_links(value: ColumnOrName, sites: Sequence[str]) -> Column:
     return F.coalesce(*(site_links(value, site) for site in (*sites, None)))
 
 
-def normalize_links(links: ColumnOrName) -> Column:
-    """Turn ``{name, url}`` items into ``{retailer, product_uri}``. A nameless one loses its URL."""
-    return F.transform(
-        links, lambda item: _link(item["name"], F.when(F.isnotnull(item["name"]), item["url"]))
-    )
-
-
 def placeholder_links(value: str | None) -> Column:
     """A list of one link with ``value`` in both fields, which keeps a linkless book in the feed."""
     text = F.lit(value).cast("string")
-    return F.array(_link(text, text))
+    return F.array(F.struct(text.alias("name"), text.alias("url")))
 
 
-def _link(retailer: Column, product_uri: Column) -> Column:
-    return F.struct(retailer.alias("retailer"), product_uri.alias("product_uri"))
+def normalize_links(name: ColumnOrName = "name", url: ColumnOrName = "url") -> list[Column]:
+    """A link's fields as ``retailer`` and ``product_uri``. A nameless link loses its URL."""
+    name = as_column(name)
+    return [name.alias("retailer"), F.when(name.isNotNull(), as_column(url)).alias("product_uri")]

@@ -37,10 +37,10 @@ def extract_after(text: ColumnOrName, marker: str, length: int) -> Column:
     return F.when(found > 0, F.substring(text, found + len(marker), length))
 
 
-def split_trim(text: ColumnOrName, separator: str = ",") -> Column:
-    """Split a list cell and trim Unicode white space from each item. Empty items stay."""
-    trimmed = F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
-    return F.split(trimmed, rf"(?U)\s*\Q{separator}\E\s*")
+def split_trim(text: ColumnOrName) -> Column:
+    """Split a comma list and trim Unicode white space from each item. Empty items stay."""
+    # ``split`` would compile a real pattern again for every row; ``regexp_replace`` does not.
+    return F.split(F.regexp_replace(text, r"(?U)(?<![^,])\s++|\s++(?![^,])", ""), ",")
 
 
 def first_or(items: ColumnOrName, fallback: Column) -> Column:

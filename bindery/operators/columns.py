@@ -1,4 +1,4 @@
-"""Fitting rows to a declared table."""
+"""Reshaping columns, and fitting rows to a declared table."""
 
 from collections.abc import Callable, Sequence
 
@@ -22,6 +22,16 @@ def map_text(df: DataFrame, function: Callable[[str], Column]) -> DataFrame:
     return df.withColumns({name: function(name) for name in names})
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that later steps filter on.
+
+    Spark copies a projected expression into every filter that it pushes toward the scan. It does
+    not do so for the output of a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select(*(name for name in df.columns if name not in columns), F.inline(F.array(values)))
+
+
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Order and cast the columns as ``schema`` declares, and add a ``reason`` column.
 

@@ -14,7 +14,6 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindery.operators.partitioning import spread
 from bindery.scratch import materialize
 
 MAX_EDITS = 2
@@ -28,22 +27,21 @@ _ANY_GROWTH = [
 ]
 
 
-def near_matches(probes: DataFrame, candidates: DataFrame, crowded_above: int = 32) -> DataFrame:
+def near_matches(probes: DataFrame, candidates: DataFrame, crowded_above: int = 128) -> DataFrame:
     """All ``(probe, candidate, distance)`` with a Levenshtein distance of at most two.
 
     Each input has one text column. ``probes`` should be the smaller one, as its texts are tried in
-    more blocks. A block with more than ``crowded_above`` probes is split; this changes the amount
-    of work and never the result.
+    more blocks. A block with more than ``crowded_above`` candidates is split; this changes the
+    amount of work and never the result.
     """
     probes = materialize(probes.toDF("text").dropna().distinct(), "probes")
     candidates = materialize(candidates.toDF("text").dropna().distinct(), "candidates")
-    asked = _blocks(spread(probes), _ANY_GROWTH)
-    offered = _blocks(spread(candidates), _SAME_LENGTH)
-    sizes = asked.groupBy("block").agg(F.count("*").alias("crowd"))
+    asked, offered = _blocks(probes, _ANY_GROWTH), _blocks(candidates, _SAME_LENGTH)
+    sizes = offered.groupBy("block").agg(F.count("*").alias("crowd"))
     crowded = materialize(sizes.where(F.col("crowd") > crowded_above), "crowded-blocks")
     return (
         _join_keys(asked, crowded, "probe")
-        .join(_join_keys(offered, crowded, "candidate").hint("shuffle_hash"), "key")
+        .join(_join_keys(offered, crowded, "candidate"), "key")
         .select("probe", "candidate")
         .distinct()
         .withColumn("distance", F.levenshtein("probe", "candidate", MAX_EDITS))
@@ -55,7 +53,9 @@ def _blocks(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     """Each text's blocks, supposing that edits made the two pieces longer by one of ``growths``."""
     cuts = [(*pair, *growth) for pair in combinations(range(_PIECES), 2) for growth in growths]
     table = ", ".join(f"struct{cut}" for cut in cuts)
-    rows = texts.selectExpr("text", f"inline(array({table})) AS (i, j, grown_i, grown_j)")
+    # Texts are small to store and costly to cut up, so the scan alone would use too few tasks.
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, len(texts.inputFiles()))
+    rows = texts.repartition(tasks).selectExpr("text", f"inline(array({table})) AS (i, j, grown_i, grown_j)")
     i, j, grown_i, grown_j = map(F.col, ("i", "j", "grown_i", "grown_j"))
     length = F.length("text") - grown_i - grown_j
 

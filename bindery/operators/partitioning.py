@@ -1,34 +1,31 @@
 """Where rows lie while they are worked on."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bindery.scratch import hadoop_path
 
-# Files below the usual size of a Parquet row group are read by one task each.
-_UNSPLIT_BYTES = 128 << 20
-
-# Below this much input per task, the shuffle costs more than the extra tasks save.
-_MIN_TASK_BYTES = 128 << 10
+# Below this much stored input per task, a shuffle costs more than the extra tasks save.
+_MIN_TASK_BYTES = 96 << 10
 
 
 def spread(df: DataFrame, *keep_order: str) -> DataFrame:
-    """Redistribute the scan of a few small files ahead of costly per-row work.
+    """Redistribute a scan ahead of costly per-row work, if it would leave most cores idle.
 
-    Streams, and inputs that the scan already splits well, as all large ones do, are returned
-    unchanged. Rows that are close in the ``keep_order`` columns stay together.
+    A Parquet row group is read by one task, so that happens when a table has few of them. All other
+    inputs, and so all large ones, are returned unchanged. Rows that are close in the ``keep_order``
+    columns stay together.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = [] if df.isStreaming else df.inputFiles()
-    if not 0 < len(files) <= cores // 2:
+    if not files or len(files) > cores // 2 or not all(f.endswith(".parquet") for f in files):
         return df
-    located = [hadoop_path(spark, spark._jvm.java.net.URI(uri)) for uri in files]
-    sizes = [filesystem.getFileStatus(path).getLen() for filesystem, path in located]
-    tasks = min(cores, sum(sizes) // _MIN_TASK_BYTES)
-    if tasks <= len(files) or max(sizes) >= _UNSPLIT_BYTES:
+    size, row_groups = map(sum, zip(*(_size_and_row_groups(spark, uri) for uri in files)))
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    if tasks < 2 * max(row_groups, 1):
         return df
     return df.repartitionByRange(tasks, *keep_order) if keep_order else df.repartition(tasks)
 
@@ -40,3 +37,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def _size_and_row_groups(spark: SparkSession, uri: str) -> tuple[int, int]:
+    filesystem, path = hadoop_path(spark, spark._jvm.java.net.URI(uri))
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(path, filesystem.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as footer:
+        return file.getLength(), footer.getRowGroups().size()

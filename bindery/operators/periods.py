@@ -41,6 +41,9 @@ def date_array(dates: list[date]) -> Column:
 
 
 def latest_snapshot(df: DataFrame, column: str) -> DataFrame:
-    """Keep the rows of the greatest date, by a literal filter that lets the scan skip the rest."""
+    """Keep the rows of the greatest date, or all rows if none has one.
+
+    The date is fetched first, since only a literal filter lets the scan skip the other snapshots.
+    """
     latest = df.agg(F.max(column)).first()[0]
-    return df.where(F.col(column) == F.lit(latest))
+    return df.where(F.col(column).eqNullSafe(latest))

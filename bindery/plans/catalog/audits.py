@@ -8,7 +8,7 @@ from bindery.functions.missing import is_filled
 from bindery.functions.numbers import parse_int
 from bindery.operators.joins import left_lookup
 from bindery.operators.partitioning import spread
-from bindery.plans.catalog.books import LINK_SITES, has_legacy_slug, slug, with_links
+from bindery.plans.catalog.books import LINK_SITES, has_legacy_slug, slug, with_linkless_flag
 from bindery.plans.catalog.identifiers import asin_listings, canonical_asins
 from bindery.plans.catalog.newsletters import newsletter_links
 from bindery.sources.feeds import feeds_in, read_feed
@@ -101,10 +101,9 @@ def books_missing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     bare = F.when(F.isnotnull(site_links("sites", None)), "bare_array").otherwise("empty_object")
     lists = F.map_values(F.try_variant_get("sites", "$", "map<string, array<variant>>"))
     n_other_links = F.zeroifnull(F.array_size(F.flatten(F.array_compact(lists))))
-    documents = with_links(spread(read_feed(spark, data_dir, "books")))
     missing = (
-        documents.withColumn("link", F.explode_outer("links"))
-        .where(F.isnull("link"))
+        with_linkless_flag(spread(read_feed(spark, data_dir, "books")))
+        .where("linkless")
         .select(
             "doc_id",
             F.col("primary_isbn").alias("primary_isbn13"),

@@ -10,6 +10,7 @@ from bindery.functions.missing import blank_sentinels, fill_blank
 from bindery.functions.numbers import parse_int
 from bindery.functions.slugs import slugify
 from bindery.functions.text import first_or, strip_html
+from bindery.operators.columns import computed_once
 from bindery.operators.partitioning import spread
 from bindery.operators.unnest import explode_records
 from bindery.sources.feeds import read_feed
@@ -17,6 +18,8 @@ from bindery.sources.feeds import read_feed
 # The sites whose retailer links a book may use, in order of preference.
 LINK_SITES = ("6", "1")
 
+LINK = ("retailer", "product_uri")
+
 ATTRIBUTES = (
     "title",
     "primary_isbn13",
@@ -94,15 +97,24 @@ def with_links(books: DataFrame) -> DataFrame:
         .when(n_sites > 0, placeholder_links(None))
         .otherwise(placeholder_links(""))
     )
-    links = F.coalesce(normalize_links(pick_links("sites", LINK_SITES)), without_list)
-    return books.withColumn("sites", parse_variant("retailer_site_links")).withColumn("links", links)
+    parsed = books.withColumn("sites", parse_variant("retailer_site_links"))
+    return parsed.withColumn("links", F.coalesce(pick_links("sites", LINK_SITES), without_list))
+
+
+def link_rows(linked: DataFrame, *keep: str) -> DataFrame:
+    """One row for each item of ``links``: the ``keep`` columns, its position, retailer and URL."""
+    return explode_records(linked, "links", *keep).select(*keep, "position", *normalize_links())
 
 
-def link_rows(books: DataFrame) -> DataFrame:
-    """One row for each link of each document."""
-    isbn = F.col("primary_isbn").alias("primary_isbn13")
-    rows = explode_records(with_links(books), "links", "doc_id", isbn)
-    return rows.select("doc_id", "position", "primary_isbn13", "retailer", "product_uri")
+def with_linkless_flag(books: DataFrame) -> DataFrame:
+    """Mark the documents whose link list is empty as ``linkless``; only those keep their ``sites``.
+
+    JSON without an empty array or object cannot be such a list, and is not parsed.
+    """
+    text = F.col("retailer_site_links")
+    suspect = F.when(text.rlike(r"[\[{]\s*[\]}]"), text)
+    linked = with_links(books.withColumn("retailer_site_links", suspect))
+    return computed_once(linked, linkless=F.size("links") == 0).drop("retailer_site_links", "links")
 
 
 def subject_rows(books: DataFrame) -> DataFrame:
@@ -127,4 +139,7 @@ def book_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retailer links of every document as rows, in list order."""
-    return link_rows(spread(read_feed(spark, data_dir, "books")))
+    linked = with_links(spread(read_feed(spark, data_dir, "books")))
+    return link_rows(linked, "doc_id", "primary_isbn").select(
+        "doc_id", "position", F.col("primary_isbn").alias("primary_isbn13"), *LINK
+    )

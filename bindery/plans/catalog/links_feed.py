@@ -12,15 +12,19 @@ from bindery.functions.flags import bool_flag
 from bindery.functions.missing import fill_blank
 from bindery.operators.partitioning import spread
 from bindery.operators.reconcile import override_from_lookup, replace_from_secondary
-from bindery.operators.unnest import explode_records
-from bindery.plans.catalog.books import ATTRIBUTES, with_attributes, with_links
+from bindery.plans.catalog.books import (
+    ATTRIBUTES,
+    LINK,
+    link_rows,
+    with_attributes,
+    with_linkless_flag,
+    with_links,
+)
 from bindery.plans.catalog.identifiers import canonical_asins
 from bindery.plans.catalog.newsletters import newsletter_link_rows
 from bindery.schemas import INT, LONG, TEXT, schema_of
 from bindery.sources.feeds import Feeds
 
-LINK = ("retailer", "product_uri")
-
 _COLUMNS = (*ATTRIBUTES[:-2], *LINK, "asin_active", *ATTRIBUTES[-2:])
 _NUMBERS = {"apple_ean": LONG, "page_count": LONG, "volume": LONG, "asin_active": INT}
 LINKS_FEED = schema_of(**{name: _NUMBERS.get(name, TEXT) for name in _COLUMNS})
@@ -33,8 +37,8 @@ def feed_entries(books: DataFrame, feeds: Feeds) -> DataFrame:
     """
     shared = [name for name in ATTRIBUTES if name != "asin"]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*shared)), 256))
-    documents = _feed_attributes(_linked(books)).withColumn("digest", digest)
-    own = explode_records(documents, "links", "doc_id", "digest", "primary_isbn13", "partner", "asin")
+    documents = _feed_attributes(with_links(_keyed(books))).withColumn("digest", digest)
+    own = link_rows(documents, "doc_id", "digest", "primary_isbn13", "partner", "asin")
     rows = _first_documents(own.drop("position"))
     rows = _assign_links(rows, feeds("newsletter_books"))
     rows = _assign_asins(rows, canonical_asins(feeds))
@@ -50,20 +54,19 @@ def widen(entries: DataFrame, books: DataFrame) -> DataFrame:
 
 def feed_asins(feeds: Feeds) -> DataFrame:
     """The ``(primary_isbn13, asin, asin_active)`` that occur in the feed, possibly repeated."""
-    documents = _linked(feeds("books")).withColumn("links", F.slice("links", 1, 1))
-    in_feed = explode_records(documents, "links", "primary_isbn13", "partner", "asin")
+    in_feed = with_linkless_flag(_keyed(feeds("books"))).where("not linkless")
     books = in_feed.select("primary_isbn13", "partner", "asin").distinct()
     return _assign_asins(books, canonical_asins(feeds)).drop("partner")
 
 
 def feed_links(feeds: Feeds, *fields: str) -> DataFrame:
     """The books and links that occur in the feed, possibly repeated, with document ``fields``."""
-    own = explode_records(_linked(feeds("books")), "links", "primary_isbn13", "partner", *fields)
+    own = link_rows(with_links(_keyed(feeds("books"))), "primary_isbn13", "partner", *fields)
     return _assign_links(own.drop("position").distinct(), feeds("newsletter_books")).drop("partner")
 
 
-def _linked(books: DataFrame) -> DataFrame:
-    return with_links(spread(books)).withColumns(
+def _keyed(books: DataFrame) -> DataFrame:
+    return spread(books).withColumns(
         {"primary_isbn13": F.col("primary_isbn"), "partner": F.isnotnull("partner_title")}
     )
 
@@ -83,7 +86,7 @@ def _assign_links(rows: DataFrame, newsletters: DataFrame) -> DataFrame:
     A partner's book is not offered blank links. Whatever stays without a link ends up blank.
     """
     takers = F.when(F.col("product_uri") == "", F.lit([False])).otherwise(F.lit([False, True]))
-    offers = newsletter_link_rows(newsletters).withColumn("partner", F.explode(takers))
+    offers = newsletter_link_rows(spread(newsletters)).withColumn("partner", F.explode(takers))
     wants_link = F.col("partner") | (F.col("product_uri") == "")
     exchanged = replace_from_secondary(rows, offers, ["primary_isbn13", "partner"], LINK, wants_link)
     return exchanged.withColumns({name: fill_blank(name) for name in LINK})

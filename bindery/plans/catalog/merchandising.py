@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from bindery.functions.missing import is_filled
 from bindery.operators.joins import complete_grid, left_lookup
-from bindery.plans.catalog.books import subject_rows
-from bindery.plans.catalog.links_feed import LINK, feed_links
+from bindery.plans.catalog.books import LINK, subject_rows
+from bindery.plans.catalog.links_feed import feed_links
 from bindery.scratch import materialize
 from bindery.sources.feeds import feeds_in, read_feed
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bindery.functions.missing import blank_to_null
 from bindery.functions.slugs import slugify
-from bindery.operators.joins import inner_lookup
+from bindery.operators.joins import left_lookup
+from bindery.operators.partitioning import spread
 from bindery.operators.transliteration import romanize
 from bindery.scratch import materialize
 from bindery.sources.feeds import read_feed
@@ -17,19 +18,21 @@ UNTITLED = "book"
 def url_names(books: DataFrame) -> DataFrame:
     """Each document's ``slug`` from its romanised title, and a ``url_name`` that tells books apart.
 
-    Where different books share a slug, the ISBN is appended, or the document's id if it has none.
+    Where different books share a slug, the ISBN is appended, or the document's id if that is no
+    number. It follows two hyphens, which no slug has, so it cannot cause a new collision.
     """
-    titles = romanize(books.select("doc_id", "primary_isbn", "title"), "title", "romanised")
+    titles = romanize(spread(books).select("doc_id", "primary_isbn", "title"), "title", "latin")
+    isbn = F.regexp_substr("primary_isbn", F.lit(r"\A\d+\z"))
     named = titles.select(
         "doc_id",
         "title",
-        F.coalesce(blank_to_null(slugify("romanised")), F.lit(UNTITLED)).alias("slug"),
-        F.coalesce(blank_to_null(slugify("primary_isbn")), F.concat(F.lit("d"), "doc_id")).alias("book"),
+        F.regexp_replace(slugify("latin"), r"\A\z", UNTITLED).alias("slug"),
+        F.coalesce(isbn, F.concat(F.lit("d"), "doc_id")).alias("book"),
     )
     named = materialize(named, "slugs")
     usage = named.groupBy("slug").agg((F.min("book") != F.max("book")).alias("shared"))
-    url_name = F.concat_ws("-", "slug", F.when(F.col("shared"), F.col("book"))).alias("url_name")
-    return inner_lookup(named, usage, "slug").select("doc_id", "title", "slug", url_name)
+    url_name = F.concat_ws("--", "slug", F.when(F.col("shared"), F.col("book"))).alias("url_name")
+    return left_lookup(named, usage.where("shared"), "slug").select("doc_id", "title", "slug", url_name)
 
 
 def book_slugs_any_script(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Looking the feeds over before they are loaded."""
 
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,25 +31,28 @@ ISBN_COLUMNS = {
     "promo_rows": ["primary_isbn"],
 }
 
+_FIGURES = """struct(
+    count_if(`{name}` IS NULL) AS n_null,
+    count_if(`{name}` = '') AS n_empty,
+    count_if(`{name}` IN {sentinels}) AS n_sentinel,
+    max(length(`{name}`)) AS max_length
+) AS `{name}`"""
+
+# Wider aggregations outgrow code generation and run three times slower. Each column is read once.
+_COLUMNS_PER_SCAN = 8
+
 
 def profile_text(df: DataFrame) -> DataFrame:
-    """The table's shape and each text column's missing values and greatest length, in one scan."""
+    """The table's shape, and each text column's missing values and greatest length."""
     names = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    figures = [
-        f"""struct(
-            count_if(`{name}` IS NULL) AS n_null,
-            count_if(`{name}` = '') AS n_empty,
-            count_if(`{name}` IN {SENTINELS}) AS n_sentinel,
-            max(length(`{name}`)) AS max_length
-        ) AS `{name}`"""
-        for name in names
-    ]
     shape = ["count(*) AS n_rows", f"{len(df.columns)} AS n_columns"]
-    return (
-        df.selectExpr(*shape, *figures)
+    parts = [
+        df.selectExpr(*shape, *(_FIGURES.format(name=name, sentinels=SENTINELS) for name in group))
         .unpivot(["n_rows", "n_columns"], None, "column_name", "figures")
         .select("column_name", "n_rows", "n_columns", "figures.*")
-    )
+        for group in batched(names, _COLUMNS_PER_SCAN)
+    ]
+    return reduce(DataFrame.union, parts)
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

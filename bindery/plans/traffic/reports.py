@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.defaults import RUN_DAY, TRAFFIC_START
-from bindery.functions.csv_text import csv_cells, csv_value
 from bindery.functions.dates import days_between, file_date, format_period, report_period_start
 from bindery.functions.missing import blank_to_null
 from bindery.functions.numbers import parse_metric
@@ -30,18 +29,16 @@ def validate_report_period(files: DataFrame, name: str = "file_name") -> DataFra
 
     The retailer's portal sometimes answers with the report of another month.
     """
-    field = csv_value(F.get(csv_cells("preamble"), PERIOD_FIELD))
+    fields = ", ".join(f"field_{place} string" for place in range(PERIOD_FIELD + 1))
+    period = F.from_csv("preamble", fields, {"escape": '"'})[f"field_{PERIOD_FIELD}"]
     verdict = (
         F.when(F.isnull("file_date"), "bad_name")
         .when(F.isnull("stated_date"), "bad_preamble")
         .when(F.col("file_date") != F.col("stated_date"), "wrong_period")
         .otherwise(ACCEPTED)
     )
-    return (
-        files.withColumns({"file_date": file_date(name), "stated_date": field})
-        .withColumn("stated_date", report_period_start("stated_date"))
-        .withColumn("verdict", verdict)
-    )
+    dates = {"file_date": file_date(name), "stated_date": report_period_start(period)}
+    return files.withColumns(dates).withColumn("verdict", verdict)
 
 
 def serving_files(

@@ -42,6 +42,11 @@ from bindery.plans.catalog.identifiers import (
 )
 from bindery.plans.catalog.merchandising import link_coverage, subject_pairs
 from bindery.plans.catalog.newsletters import newsletter_links, partner_newsletters
+from bindery.plans.catalog.repairs import (
+    blank_link_repairs,
+    retired_asin_redirects,
+    unclaimed_products,
+)
 from bindery.plans.catalog.scorecard import book_scorecard
 from bindery.plans.catalog.url_names import book_slugs_any_script
 from bindery.plans.deals.performance import (
@@ -63,6 +68,7 @@ from bindery.plans.mail.messages import (
     report_mail_calendar,
     report_messages,
 )
+from bindery.plans.promos.checks import promos_without_discount, promos_without_links
 from bindery.plans.promos.grid import promo_tab_audit
 from bindery.plans.promos.schedule import promo_daily_calendar, promo_periods, promo_price_conflicts
 from bindery.plans.quality.profiles import feed_profile, isbn_validity
@@ -85,6 +91,7 @@ __all__ = [
     "approx_export_overlap",
     "asin_crosswalk",
     "asin_source_compare",
+    "blank_link_repairs",
     "book_attributes",
     "book_links",
     "book_monthly_traffic",
@@ -129,6 +136,8 @@ __all__ = [
     "promo_periods",
     "promo_price_conflicts",
     "promo_tab_audit",
+    "promos_without_discount",
+    "promos_without_links",
     "read_book_dumps",
     "read_database_lookups",
     "read_list_csv",
@@ -136,6 +145,7 @@ __all__ = [
     "read_workbooks",
     "report_mail_calendar",
     "report_messages",
+    "retired_asin_redirects",
     "series_volume_gaps",
     "slug_collisions",
     "staged_csv_load",
@@ -158,4 +168,5 @@ __all__ = [
     "traffic_parse_audit",
     "traffic_top_products",
     "traffic_trends",
+    "unclaimed_products",
 ]

@@ -3,20 +3,33 @@
 import tempfile
 import threading
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+
+@dataclass
+class _Scratch:
+    """What this process has made for one Spark application."""
+
+    root: str
+    databases: list[str] = field(default_factory=list)
+
+
 _lock = threading.Lock()
-_roots: dict[str, str] = {}
+_made: dict[str, _Scratch] = {}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below the one that ``spark.checkpoint.dir`` points to."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _roots:
-            _roots[application] = f"{_shared_folder(spark)}/bindery-{uuid.uuid4().hex}"
-        return f"{_roots[application]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch(spark).root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """Name a new catalog database, which ``release_scratch`` will drop."""
+    name = f"bindery_trial_{uuid.uuid4().hex}"
+    _scratch(spark).databases.append(name)
+    return name
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -32,12 +45,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. DataFrames that read it become invalid."""
+    """Remove the scratch space that this process made. DataFrames that read it become invalid."""
     with _lock:
-        root = _roots.pop(spark.sparkContext.applicationId, None)
-    if root:
-        filesystem, path = hadoop_path(spark, root)
-        filesystem.delete(path, True)
+        scratch = _made.pop(spark.sparkContext.applicationId, None)
+    if scratch is None:
+        return
+    for database in scratch.databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+    filesystem, root = hadoop_path(spark, scratch.root)
+    filesystem.delete(root, True)
 
 
 def hadoop_path(spark: SparkSession, uri: str):
@@ -46,6 +62,14 @@ def hadoop_path(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _scratch(spark: SparkSession) -> _Scratch:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _made:
+            _made[application] = _Scratch(f"{_shared_folder(spark)}/bindery-{uuid.uuid4().hex}")
+        return _made[application]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -36,7 +36,7 @@ def truncate_and_load(df: DataFrame, target: Table, schema: StructType | None =
     The table is emptied before ``df`` runs, so pass rows that are already stored, such as a staged
     copy. A load that fails midway has to be repeated.
     """
-    target.create(schema or df.schema)
+    ensure_table(target, schema or df.schema)
     target.overwrite(df)
 
 
@@ -67,6 +67,12 @@ def quarantine(rejected: DataFrame, target: Table) -> None:
     replace_table(rejected, target.companion("rejects"))
 
 
+def ensure_table(target: Table, schema: StructType) -> None:
+    """Make ``target`` readable: bring it back after a stopped swap, or else create it empty."""
+    recover(target)
+    target.create(schema)
+
+
 def recover(target: Table) -> None:
     """Put the old table back if a swap was stopped between its two renames."""
     retired = target.companion("retired")

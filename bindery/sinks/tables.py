@@ -1,6 +1,5 @@
 """What a job needs from a target table, and its implementation for Spark's catalog."""
 
-import posixpath
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -10,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bindery.scratch import scratch_folder
+from bindery.scratch import scratch_database, scratch_folder
 
 # ``insertInto`` takes this only from the session, which threads share.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -132,8 +131,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in scratch space, for a trial run that touches nothing else."""
-        root = scratch_folder(spark, "trial")
-        return cls.create(spark, posixpath.basename(root).replace("-", "_"), root)
+        return cls.create(spark, scratch_database(spark), scratch_folder(spark, "trial"))
 
     def table(self, name: str) -> CatalogTable:
         """The table ``name`` of the warehouse's database."""

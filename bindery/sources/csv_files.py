@@ -11,7 +11,14 @@ from bindery.schemas import TEXT, schema_of
 from bindery.sources.files import file_columns, file_text
 
 # Quotes are doubled, backslashes are ordinary, and a quoted cell may hold line breaks.
-_DIALECT = {"header": True, "escape": '"', "multiLine": True, "encoding": "UTF-8"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "multiLine": True,
+    "escape": '"',
+    # Left unset, this is NUL, and a NUL beside a quote is swallowed.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:

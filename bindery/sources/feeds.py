@@ -5,7 +5,6 @@ subfolder that ``_RAW`` names. Both give the same columns, so every job and quer
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +18,46 @@ from bindery.sources import csv_files, workbooks
 from bindery.sources.documents import read_documents
 from bindery.sources.files import read_dated_files, read_folder
 
+# The inputs of a plan that reads many feeds and asks for them by name.
 Feeds = Callable[[str], DataFrame]
 
+# One input of a job: rows that have been read already, or a path for ``open_feed``.
+Source = DataFrame | str
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the feed ``name`` of ``bindery.schemas.FEEDS`` from a data folder."""
+
+def open_feed(spark: SparkSession, name: str, source: Source) -> DataFrame:
+    """Read the feed ``name`` of ``schemas.FEEDS`` from a '.parquet' path or from raw deliveries."""
+    if isinstance(source, DataFrame):
+        return source
     schema = schemas.FEEDS[name]
+    if source.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(schema).parquet(source)
+    _, read_raw = _RAW[name]
+    return read_raw(spark, source, schema).select(*schema.names)
+
+
+def locate_feed(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a feed in a data folder: its table if there is one, else its raw deliveries."""
     table = f"{data_dir}/{name}.parquet"
     filesystem, path = hadoop_path(spark, table)
-    if filesystem.exists(path):
-        return spark.read.schema(schema).parquet(table)
-    subfolder, read_raw = _RAW[name]
-    return read_raw(spark, f"{data_dir}/{subfolder}", schema).select(*schema.names)
+    subfolder, _ = _RAW[name]
+    return table if filesystem.exists(path) else f"{data_dir}/{subfolder}"
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one feed from a data folder."""
+    return open_feed(spark, name, locate_feed(spark, data_dir, name))
+
+
+def feeds_in(spark: SparkSession, data_dir: str, **elsewhere: Source) -> Feeds:
+    """All feeds of a data folder, except for those that are named with another source."""
 
+    def read(name: str) -> DataFrame:
+        if name in elsewhere:
+            return open_feed(spark, name, elsewhere[name])
+        return read_feed(spark, data_dir, name)
 
-def feeds_in(spark: SparkSession, data_dir: str) -> Feeds:
-    """Bind a data folder, for plans that read many feeds and ask for them by name."""
-    return partial(read_feed, spark, data_dir)
+    return read
 
 
 def landed_files(
@@ -74,7 +96,7 @@ def _promo_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 def _traffic_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     preambles = csv_files.with_preamble(read_dated_files(spark, folder))
-    return preambles.withColumnRenamed("file_path", "file_name")
+    return preambles.withColumn("file_name", F.substring_index("file_path", "/", -1))
 
 
 def _traffic_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

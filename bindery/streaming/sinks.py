@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from bindery.operators.joins import Keys
 from bindery.operators.partitioning import cached
 from bindery.schemas import LONG
-from bindery.sinks.publish import merge_rows, recover
+from bindery.sinks.publish import ensure_table, merge_rows
 from bindery.sinks.tables import CatalogTable, Table
 
 BATCH = "batch_id"
@@ -40,8 +40,7 @@ def start_upserts(
 
     The state store holds the running totals and emits them whole, so merging twice is harmless.
     """
-    recover(target)
-    target.create(totals.schema)
+    ensure_table(target, totals.schema)
     return start_batches(totals, lambda rows, _: merge_rows(rows, target, key), checkpoint, every)
 
 

@@ -75,7 +75,9 @@ def start_product_totals(
 
 def _accepted_records(checked: DataFrame) -> DataFrame:
     accepted = checked.where(F.col("verdict") == reports.ACCEPTED)
-    return read_csv_after_preamble(accepted, TRAFFIC_HEADERS).select(
+    # Ranges give each task few months to write, and still share a crowded month among tasks.
+    by_month = accepted.repartitionByRange("file_date", "file_id")
+    return read_csv_after_preamble(by_month, TRAFFIC_HEADERS).select(
         "file_id", "record_no", F.col("file_date").alias("date"), *reports.parsed_cells()
     )
 
