@@ -1,18 +1,20 @@
 """Linking the deal lines that no ISBN resolves to books, with a confidence for each link.
 
 A line's ASINs and its title each suggest books, and either can be wrong: ASINs are shared or
-retired, titles are mistyped or ambiguous. The lines that an ISBN does resolve show how often each
-kind of suggestion is right. A logistic model learns that, and scores the suggestions of the rest.
+retired, titles are mistyped or ambiguous, books are reissued. The lines that an ISBN does resolve
+show how often each kind of suggestion is right. A logistic model learns that from them, and then
+scores the suggestions for the other lines.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bindery.concurrency import side_by_side
 from bindery.functions.missing import is_filled
 from bindery.models.linear import classify
 from bindery.operators.fuzzy import near_matches
-from bindery.operators.joins import inner_lookup, left_lookup
+from bindery.operators.joins import left_lookup
+from bindery.plans.catalog.books import main_section
 from bindery.plans.catalog.identifiers import canonical_asins
 from bindery.plans.deals.resolution import (
     active_editions,
@@ -23,7 +25,7 @@ from bindery.plans.deals.resolution import (
 from bindery.scratch import materialize
 from bindery.sources.feeds import Feeds, feeds_in
 
-# Where an ASIN is found, and how many edits a title is away.
+# Where an ASIN is found, and how many edits away a title is.
 EVIDENCE = ("catalog_asin", "kep_asin", "document_asin", "title_0", "title_1", "title_2")
 
 _LINK = ("row_id", "isbn13")
@@ -35,40 +37,36 @@ def link_unresolved_lines(lines: DataFrame, feeds: Feeds) -> DataFrame:
     Returns ``row_id``, ``isbn13``, ``confidence`` and the kinds of ``evidence``. A line without any
     suggestion appears once, with a null book and a confidence of 0.
     """
-    by_isbn = left_lookup(
-        isbn_items(lines.select("row_id", "isbns")), active_editions(feeds("pricing")), "isbn", null_safe=False
-    )
+    editions = active_editions(feeds("pricing")).dropna()
+    by_isbn = left_lookup(isbn_items(lines), editions, "isbn").select(*_LINK).distinct()
     truth, suggestions = side_by_side(
         lines.sparkSession,
-        lambda: materialize(by_isbn.select(*_LINK).distinct(), "isbn-links"),
+        lambda: materialize(by_isbn, "isbn-links"),
         lambda: materialize(_suggestions(lines, feeds), "suggested-links"),
     )
-    # A line with an unknown ISBN may be about a book it does not name, so it teaches nothing.
+    # A line with some unknown ISBNs may be about books that it does not name, so it teaches nothing.
     status = truth.groupBy("row_id").agg(
-        F.bool_and(F.isnotnull("isbn13")).alias("known"), F.bool_and(F.isnull("isbn13")).alias("open")
-    )
-    rivals = suggestions.groupBy("row_id").agg(
-        F.bool_or("by_asin").alias("any_asin"), F.min("distance").alias("nearest")
+        F.bool_and(F.isnotnull("isbn13")).alias("known"),
+        F.bool_and(F.isnull("isbn13")).alias("open"),
     )
-    features = {
-        **{kind: F.array_contains("evidence", kind) for kind in EVIDENCE},
-        "both_agree": F.col("by_asin") & F.isnotnull("distance"),
-        "ambiguity": F.log("n_sharing"),
-        "asin_names_another": F.col("any_asin") & ~F.col("by_asin"),
-        "nearer_title_exists": ~F.col("by_asin") & (F.col("nearest") < F.col("distance")),
-    }
+    suggestions = materialize(_with_subject_fit(suggestions, truth, lines, feeds), "fitted-links")
+    features = _features()
     examples = (
-        suggestions.join(truth.withColumn("right", F.lit(1.0)), list(_LINK), "left")
-        .join(status.join(rivals, "row_id"), "row_id")
-        .withColumns({**features, "label": F.when(F.col("known"), F.zeroifnull("right"))})
+        left_lookup(suggestions, _standing(editions), "isbn13")
+        .join(truth.withColumn("correct", F.lit(1.0)), list(_LINK), "left")
+        .join(status.join(_rivals(suggestions), "row_id"), "row_id")
+        .withColumns({**features, "label": F.when(F.col("known"), F.zeroifnull("correct"))})
         .select(*_LINK, "evidence", "open", "label", *features)
     )
     scored = classify(materialize(examples, "link-examples"), list(features), ridge=0.002)
-    links = scored.where("open").select(*_LINK, F.col("prediction").alias("confidence"), "evidence")
     return (
         status.where("open")
-        .join(links, "row_id", "left")
-        .select(*_LINK, F.zeroifnull("confidence").alias("confidence"), F.array_join("evidence", ",").alias("evidence"))
+        .join(scored.where("open"), "row_id", "left")
+        .select(
+            *_LINK,
+            F.zeroifnull("prediction").alias("confidence"),
+            F.array_join("evidence", ",").alias("evidence"),
+        )
     )
 
 
@@ -78,38 +76,110 @@ def deal_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_unresolved_lines(feeds("deal_rows"), feeds)
 
 
+def _features() -> dict[str, Column]:
+    by_asin, both = F.col("by_asin"), F.col("both_agree")
+    return {
+        **{kind: F.array_contains("evidence", kind) for kind in EVIDENCE},
+        "by_asin": by_asin,
+        "both_agree": both,
+        "asin_share": F.col("asin_share"),
+        "title_share": F.col("title_share"),
+        "sole_title": F.col("title_share") == 1,
+        "asin_names_another": F.col("any_asin") & ~by_asin,
+        "both_name_another": F.col("any_agreement") & ~both,
+        "nearer_title_exists": ~by_asin & (F.col("nearest") < F.col("distance")),
+        "subject_misfit": F.when(~by_asin, F.col("best_fit") - F.col("fit")),
+        "subject_lead": F.when(~by_asin, F.col("fit") - F.col("worst_fit")),
+        "undocumented": F.isnull("documented"),
+        "on_sale": F.col("n_editions") > 0,
+        "editions": F.log1p("n_editions"),
+        "reissued": F.col("reissued"),
+    }
+
+
+def _with_subject_fit(
+    suggestions: DataFrame, truth: DataFrame, lines: DataFrame, feeds: Feeds
+) -> DataFrame:
+    """Add ``fit``: the share of resolved deals in the line's category that have the book's section."""
+    sections = feeds("books").groupBy(F.col("primary_isbn").alias("isbn13"))
+    sections = sections.agg(F.min(main_section()).alias("section"), F.lit(True).alias("documented"))
+
+    def placed(links: DataFrame) -> DataFrame:
+        categorised = links.join(lines.select("row_id", "category"), "row_id")
+        return left_lookup(categorised, sections, "isbn13", null_safe=False)
+
+    cell = ["category", "section"]
+    counts = placed(truth).dropna(subset="section").groupBy(*cell).count()
+    fit = F.col("count") / F.sum("count").over(Window.partitionBy("category"))
+    fitted = left_lookup(placed(suggestions), counts.select(*cell, fit.alias("fit")), cell)
+    return fitted.withColumn("fit", F.when(F.isnotnull("section"), F.zeroifnull("fit")))
+
+
+def _standing(editions: DataFrame) -> DataFrame:
+    """For each book, its editions on sale and whether its own ISBN now leads to another book."""
+    owned = editions.select("isbn13", F.lit(False).alias("moved"))
+    moved = editions.where("isbn != isbn13").select("isbn", F.lit(True))
+    return (
+        owned.union(moved)
+        .groupBy("isbn13")
+        .agg(F.count_if(~F.col("moved")).alias("n_editions"), F.bool_or("moved").alias("reissued"))
+    )
+
+
+def _rivals(suggestions: DataFrame) -> DataFrame:
+    """For each line, the best evidence that any of its suggestions has."""
+    return suggestions.groupBy("row_id").agg(
+        F.bool_or("by_asin").alias("any_asin"),
+        F.bool_or("both_agree").alias("any_agreement"),
+        F.min("distance").alias("nearest"),
+        F.max("fit").alias("best_fit"),
+        F.min("fit").alias("worst_fit"),
+    )
+
+
 def _suggestions(lines: DataFrame, feeds: Feeds) -> DataFrame:
     """One row for each line and suggested book, with all the evidence for it."""
-    clues = _asin_clues(lines, feeds).unionByName(_title_clues(lines, feeds), allowMissingColumns=True)
-    return clues.groupBy(*_LINK).agg(
-        F.sort_array(F.collect_set("kind")).alias("evidence"),
-        F.bool_or(F.isnull("distance")).alias("by_asin"),
-        F.min("distance").alias("distance"),
-        F.min("n_sharing").alias("n_sharing"),
+    by_asin, by_title = side_by_side(
+        lines.sparkSession, lambda: _asin_clues(lines, feeds), lambda: _title_clues(lines, feeds)
+    )
+    return (
+        by_asin.unionByName(by_title, allowMissingColumns=True)
+        .groupBy(*_LINK)
+        .agg(
+            F.sort_array(F.collect_set("kind")).alias("evidence"),
+            F.bool_or(F.isnull("distance")).alias("by_asin"),
+            F.min("distance").alias("distance"),
+            F.least(F.zeroifnull(F.sum("asin_share")), F.lit(1.0)).alias("asin_share"),
+            F.max("title_share").alias("title_share"),
+        )
+        .withColumn("both_agree", F.col("by_asin") & F.isnotnull("distance"))
     )
 
 
 def _asin_clues(lines: DataFrame, feeds: Feeds) -> DataFrame:
     documented = feeds("books").select(F.lit("document"), "asin", "primary_isbn")
     owners = canonical_asins(feeds).select("source", "asin", "primary_isbn13").union(documented)
-    products = _with_sharing(owners.toDF("source", "asin", "isbn13"), "asin")
+    owners = owners.distinct().toDF("source", "asin", "isbn13").withColumn("weight", F.lit(1))
     asked = lines.select("row_id", F.explode(cleaned_items("asins", " ")).alias("asin"))
     kind = F.concat("source", F.lit("_asin")).alias("kind")
-    return asked.join(products, "asin").select(*_LINK, kind, "n_sharing")
+    return asked.join(_with_shares(owners, "asin"), "asin").select(*_LINK, kind, "asin_share")
 
 
 def _title_clues(lines: DataFrame, feeds: Feeds) -> DataFrame:
-    named = feeds("pricing").select("title", "primary_isbn13")
-    named = named.union(feeds("books").select("title", "primary_isbn"))
-    books = _with_sharing(named.select(comparable_title("title"), "primary_isbn13").toDF("candidate", "isbn13"), "candidate")
-    asked = lines.select("row_id", comparable_title("title").alias("probe")).where(is_filled("probe"))
-    near = near_matches(asked.select("probe"), books.select("candidate"))
+    title, book = comparable_title("title").alias("title"), F.col("primary_isbn13").alias("isbn13")
+    editions = feeds("pricing").select("title", "primary_isbn13", "active")
+    documents = feeds("books").select("title", "primary_isbn", F.lit(0))
+    on_sale = F.count_if(F.col("active") == 1).alias("weight")
+    books = _with_shares(editions.union(documents).groupBy(title, book).agg(on_sale), "title")
+    asked = lines.select("row_id", title.alias("probe")).where(is_filled("probe"))
+    near = near_matches(asked.select("probe"), books.select("title"))
     kind = F.concat(F.lit("title_"), "distance").alias("kind")
-    return asked.join(near.join(books, "candidate"), "probe").select(*_LINK, kind, "n_sharing", "distance")
+    found = near.join(books.withColumnRenamed("title", "candidate"), "candidate")
+    return asked.join(found, "probe").select(*_LINK, kind, "title_share", "distance")
 
 
-def _with_sharing(pairs: DataFrame, key: str) -> DataFrame:
-    """The distinct, filled pairs of a key and a book, with how many books share the key."""
-    pairs = materialize(pairs.where(is_filled(key, "isbn13")).distinct(), f"{key}-books")
-    sharing = pairs.groupBy(key).agg(F.count_distinct("isbn13").alias("n_sharing"))
-    return inner_lookup(pairs, sharing, key)
+def _with_shares(owners: DataFrame, key: str) -> DataFrame:
+    """Add each row's share of the ``weight`` that all books together have under its key."""
+    owners = materialize(owners.where(is_filled(key, "isbn13")), f"{key}-books")
+    totals = owners.groupBy(key).agg(F.sum("weight").alias("total"))
+    return left_lookup(owners, totals, key).withColumn(f"{key}_share", F.try_divide("weight", "total"))

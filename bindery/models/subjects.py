@@ -1,50 +1,47 @@
 """Which subject section a book belongs to, judging by its words."""
 
+import math
+from collections.abc import Mapping
+
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindery.functions.text import strip_html
+from bindery.functions.text import replace_literal, strip_html
 from bindery.operators.partitioning import spread
+from bindery.plans.catalog.books import main_section
+from bindery.scratch import materialize
 from bindery.sources.feeds import read_feed
 
 # One labelled document in this many is held out.
 HOLD_OUT_EVERY = 5
 
-_SECTION_OF_CODE = r"\A[A-Z]{3}(?=\d{6}\z)"
-_HASHED_WORDS = 1 << 15
-_SMOOTHING = 0.1
+# Bounds the model's size, whatever the size of the catalog.
+_VOCABULARY_SIZE = 20_000
 
 
 def suggest_sections(books: DataFrame) -> DataFrame:
     """Predict every document's section by naive Bayes over the words of title and description.
 
-    A word counts once per document, so long descriptions do not outweigh short ones. The model's
-    size is fixed by the hashed vocabulary and the three-letter sections, not by the catalog.
+    Most words occur in all sections alike, and their chance differences would drown the few that
+    tell sections apart. So the model knows only the words that pass a test of independence.
     """
-    section = F.col("section")
-    split = (
-        F.when(F.isnull(section), "unlabelled")
-        .when(F.col("doc_id") % HOLD_OUT_EVERY == 0, "test")
-        .otherwise("train")
-    )
-    documents = books.select(
-        "doc_id",
-        "title",
-        "description",
-        F.regexp_substr(F.get("bisacs", 0), F.lit(_SECTION_OF_CODE)).alias("section"),
-    ).withColumn("split", split)
-    is_train = F.col("split") == "train"
-    sections = sorted(row[0] for row in documents.where(is_train).select(section).distinct().collect())
-    names = F.lit(sections).cast("array<string>")
-    if len(sections) < 2:
+    documents = materialize(_labelled_words(spread(books)), "book-words")
+    train = documents.where(F.col("split") == "train")
+    sizes = dict(train.groupBy("section").agg(F.sum(F.size("words"))).collect())
+    sections = F.lit(sorted(sizes)).cast("array<string>")
+    if len(sizes) < 2:
         scored = documents.withColumn("prediction", F.lit(0))
     else:
-        vectors = _word_vectors(spread(documents))
-        train = vectors.where(is_train).withColumn("label", F.array_position(names, section) - 1)
-        scored = NaiveBayes(smoothing=_SMOOTHING).fit(train).transform(vectors)
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_section")
+        # No word is empty; the empty one only keeps the vocabulary from being empty.
+        counter = CountVectorizerModel.from_vocabulary(
+            ["", *_telling_words(train, sizes)], inputCol="words", outputCol="features"
+        )
+        labelled = train.withColumn("label", F.array_position(sections, F.col("section")) - 1)
+        model = NaiveBayes(smoothing=0.5).fit(counter.transform(labelled))
+        scored = model.transform(counter.transform(documents))
+    predicted = F.get(sections, F.col("prediction").cast("int")).alias("predicted_section")
     return scored.select("doc_id", "split", "section", predicted)
 
 
@@ -53,9 +50,37 @@ def subject_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_sections(read_feed(spark, data_dir, "books"))
 
 
-def _word_vectors(documents: DataFrame) -> DataFrame:
-    prose = strip_html(F.replace("description", F.lit("<"), F.lit(" <")))
-    texts = documents.withColumn("text", F.concat_ws(" ", "title", prose))
+def _labelled_words(books: DataFrame) -> DataFrame:
+    section = main_section()
+    split = (
+        F.when(F.isnull(section), "unlabelled")
+        .when(F.col("doc_id") % HOLD_OUT_EVERY == 0, "test")
+        .otherwise("train")
+    )
+    prose = strip_html(replace_literal("description", "<", " <"))
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+")
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
-    return hasher.transform(tokenizer.transform(texts))
+    return tokenizer.transform(books.withColumn("text", F.concat_ws(" ", "title", prose))).select(
+        "doc_id",
+        split.alias("split"),
+        section.alias("section"),
+        F.array_distinct("words").alias("words"),
+    )
+
+
+def _telling_words(train: DataFrame, sizes: Mapping[str, int]) -> list[str]:
+    """The words whose G statistic over the sections is two standard deviations above chance."""
+    total, freedom = max(sum(sizes.values()), 1), len(sizes) - 1
+    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([n / total for n in sizes.values()]))
+    count = F.col("count")
+    spread_out = F.sum(count) * F.log(F.sum(count))
+    statistic = 2 * (F.sum(count * F.log(count / shares[F.col("section")])) - spread_out)
+    telling = (
+        train.select("section", F.explode("words").alias("word"))
+        .groupBy("word", "section")
+        .count()
+        .groupBy("word")
+        .agg(statistic.alias("statistic"))
+        .where(F.col("statistic") > freedom + 2 * math.sqrt(2 * freedom))
+    )
+    best = telling.orderBy(F.desc("statistic"), "word").limit(_VOCABULARY_SIZE)
+    return sorted(row.word for row in best.collect())

@@ -12,15 +12,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The first rule set gives Cyrillic its usual English spelling: 'zh' and 'sh', not 'z' and 's'.
-_RULES = "NFKC; Russian-Latin/BGN; Any-Latin; Latin-ASCII"
+# BGN gives Cyrillic its usual English spelling ('zh', not 'z'), but reads a lone 'е' as 'ye'.
+_RULES = "::NFKC; е > e; ::Russian-Latin/BGN; ::Any-Latin; ::Latin-ASCII;"
 
-# What is spelt as one: a kana with a doubling mark before it and a small kana after it, an Indic
-# consonant with its vowel sign, or any other single character outside ASCII.
+# What is spelt as one: a kana with a doubling mark before it and a small kana after it, a
+# Devanagari consonant with its vowel sign, or any other single character outside ASCII.
 _UNIT = (
-    "[っッ]?[ぁ-ゖァ-ヺ][゙゚]?[ぁぃぅぇぉゃゅょァィゥェォャュョ]?"
-    "|[क-ह][ा-्]?"
-    "|[^\x00-\x7f]"
+    r"[っッ]?[ぁ-ゖァ-ヺ][゙゚]?[ぁぃぅぇぉゃゅょァィゥェォャュョ]?"
+    r"|[क-ह][ा-्]?"
+    r"|[^\x00-\x7f]"
 )
 
 
@@ -32,15 +32,15 @@ def romanize(df: DataFrame, column: str, result: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def substitute(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: pattern.sub(lambda m: spellings[m[0]], text), na_action="ignore")
+        return texts.str.replace(pattern, lambda unit: spellings[unit[0]], regex=True)
 
     return df.withColumn(result, substitute(column))
 
 
 def _spell(spark: SparkSession, units: list[str]) -> dict[str, str]:
-    transliterator = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(_RULES)
-    spelt = transliterator.transliterate("\n".join(units)).split("\n")
-    return {unit: _plain(unit, spelling) for unit, spelling in zip(units, spelt)}
+    icu = spark._jvm.com.ibm.icu.text.Transliterator
+    spelt = icu.createFromRules("Any-Slug", _RULES, icu.FORWARD).transliterate("\n".join(units))
+    return {unit: _plain(unit, spelling) for unit, spelling in zip(units, spelt.split("\n"))}
 
 
 def _plain(unit: str, spelling: str) -> str:

@@ -84,6 +84,11 @@ def has_legacy_slug() -> Column:
     return F.isnotnull(F.get("legacy_slugs", 0))
 
 
+def main_section() -> Column:
+    """The three letters of a document's first subject code, if that is a well-formed code."""
+    return F.regexp_substr(F.get("bisacs", 0), F.lit(r"\A[A-Z]{3}(?=\d{6}\z)"))
+
+
 def with_links(books: DataFrame) -> DataFrame:
     """Add each document's link list as ``links``, and the JSON it was chosen from as ``sites``.
 
