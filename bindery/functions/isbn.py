@@ -13,7 +13,7 @@ def has_isbn_shape(text: ColumnOrName) -> Column:
 
 
 def is_valid_isbn(text: ColumnOrName) -> Column:
-    """True if the shape is right and the digits, weighted 1, 3, 1, 3..., sum to a multiple of 10."""
+    """True if the shape is right and the digits, weighted 1, 3, 1..., sum to a multiple of 10."""
     # Character codes will do for digits: their offset of 48 adds 1,200 to the sum.
     codes = [F.ascii(F.substring(text, place, 1)) for place in range(1, 14)]
     total = sum(codes[0::2]) + 3 * sum(codes[1::2])

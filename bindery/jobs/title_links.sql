@@ -5,7 +5,8 @@ WITH own AS (
 ), by_asin AS (
     SELECT own.* REPLACE (coalesce(c.asin, own.asin) AS asin), 1 AS asin_active
     FROM own LEFT JOIN asin_crosswalk c
-        ON c.primary_isbn13 = own.primary_isbn13 AND c.source = if(partner_title = 'N', 'catalog', '')
+        ON c.primary_isbn13 = own.primary_isbn13
+        AND c.source = if(partner_title = 'N', 'catalog', '')
     UNION ALL
     SELECT own.* REPLACE (c.asin AS asin), 0
     FROM own JOIN asin_crosswalk c ON c.primary_isbn13 = own.primary_isbn13
@@ -13,7 +14,8 @@ WITH own AS (
 ), exchanged AS (
     SELECT b.* REPLACE (n.retailer AS retailer, n.product_uri AS product_uri)
     FROM by_asin b LEFT JOIN newsletter_links n
-        ON n.primary_isbn13 IS NOT DISTINCT FROM b.primary_isbn13 AND n.product_uri IS DISTINCT FROM ''
+        ON n.primary_isbn13 IS NOT DISTINCT FROM b.primary_isbn13
+        AND n.product_uri IS DISTINCT FROM ''
     WHERE partner_title = 'Y'
     UNION ALL
     SELECT b.* REPLACE (n.retailer AS retailer, n.product_uri AS product_uri)

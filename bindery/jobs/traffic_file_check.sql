@@ -1,6 +1,7 @@
 WITH fields AS (
-    SELECT *, regexp_extract(preamble, '^(?:(?:"(?:[^"]|"")*"|[^",][^,]*|),){6}("(?:[^"]|"")*|[^,]*)', 1)
-        AS seventh
+    SELECT *, regexp_extract(
+        preamble, '^(?:(?:"(?:[^"]|"")*"|[^",][^,]*|),){6}("(?:[^"]|"")*|[^,]*)', 1
+    ) AS seventh
     FROM traffic_files
 ), periods AS (
     SELECT *, trim(replace(regexp_extract(seventh, '=([^-]*)-', 1), '[', ''), ' ') AS stated

@@ -44,7 +44,9 @@ def predict_clicks(campaigns: DataFrame, test_from: date = TEST_FROM) -> DataFra
     )
     scored = regress(materialize(examples, "click-examples"), ["category", *features], ridge=0.01)
     predicted = F.greatest(F.expm1(F.least("prediction", F.lit(math.log(2**63)))), F.lit(0.0))
-    return scored.select("campaign_id", "split", "actual_clicks", predicted.alias("predicted_clicks"))
+    return scored.withColumn("predicted_clicks", predicted).select(
+        "campaign_id", "split", "actual_clicks", "predicted_clicks"
+    )
 
 
 def deal_clicks_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def link_unresolved_lines(lines: DataFrame, feeds: Feeds) -> DataFrame:
         lambda: materialize(by_isbn, "isbn-links"),
         lambda: materialize(_suggestions(lines, feeds), "suggested-links"),
     )
-    # A line with some unknown ISBNs may be about books that it does not name, so it teaches nothing.
+    # A line with some unknown ISBNs may be about further books, so it teaches nothing.
     status = truth.groupBy("row_id").agg(
         F.bool_and(F.isnotnull("isbn13")).alias("known"),
         F.bool_and(F.isnull("isbn13")).alias("open"),
@@ -100,7 +100,7 @@ def _features() -> dict[str, Column]:
 def _with_subject_fit(
     suggestions: DataFrame, truth: DataFrame, lines: DataFrame, feeds: Feeds
 ) -> DataFrame:
-    """Add ``fit``: the share of resolved deals in the line's category that have the book's section."""
+    """Add ``fit``: how usual the book's section is among resolved deals of the line's category."""
     sections = feeds("books").groupBy(F.col("primary_isbn").alias("isbn13"))
     sections = sections.agg(F.min(main_section()).alias("section"), F.lit(True).alias("documented"))
 
@@ -182,4 +182,5 @@ def _with_shares(owners: DataFrame, key: str) -> DataFrame:
     """Add each row's share of the ``weight`` that all books together have under its key."""
     owners = materialize(owners.where(is_filled(key, "isbn13")), f"{key}-books")
     totals = owners.groupBy(key).agg(F.sum("weight").alias("total"))
-    return left_lookup(owners, totals, key).withColumn(f"{key}_share", F.try_divide("weight", "total"))
+    share = F.try_divide("weight", "total")
+    return left_lookup(owners, totals, key).withColumn(f"{key}_share", share)

@@ -37,7 +37,8 @@ def classify(
     if constant is not None:
         return examples.withColumn("prediction", F.lit(constant))
     vectors = _with_vectors(examples, features)
-    model = LogisticRegression(regParam=ridge, maxIter=30, tol=1e-4).fit(vectors.dropna(subset="label"))
+    learner = LogisticRegression(regParam=ridge, maxIter=30, tol=1e-4)
+    model = learner.fit(vectors.dropna(subset="label"))
     scored = model.transform(vectors).withColumn("prediction", vector_to_array("probability")[1])
     return scored.drop("features", "rawPrediction", "probability")
 
@@ -52,9 +53,14 @@ def _constant_label(examples: DataFrame, default: float) -> float | None:
 def _with_vectors(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     types = dict(examples.dtypes)
     categories = [name for name in features if types[name] == "string"]
-    numbers = {f"_{name}": F.zeroifnull(F.col(name).cast("double")) for name in features if name not in categories}
+    numbers = {
+        f"_{name}": F.zeroifnull(F.col(name).cast("double"))
+        for name in features
+        if name not in categories
+    }
     inputs, parts = examples.withColumns(numbers), list(numbers)
     if categories:
-        hasher = FeatureHasher(inputCols=categories, outputCol="_hashed", numFeatures=_HASHED_FEATURES)
+        hasher = FeatureHasher(inputCols=categories, outputCol="_hashed")
+        hasher.setNumFeatures(_HASHED_FEATURES)
         inputs, parts = hasher.transform(inputs), [*parts, "_hashed"]
     return VectorAssembler(inputCols=parts, outputCol="features").transform(inputs).drop(*parts)

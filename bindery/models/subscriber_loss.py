@@ -23,9 +23,10 @@ def score_departures(rows: DataFrame) -> DataFrame:
     """
     exports = distinct_dates(rows, "export_date")
     scored_export = len(exports) - 2
-    sightings = dedupe_keep_first(
-        spread(rows.where(is_filled("profile_id"))).drop("email"), ["profile_id", "export_date"], "row_id"
-    ).withColumn("number", snapshot_number("export_date", exports))
+    named = spread(rows.where(is_filled("profile_id"))).drop("email")
+    sightings = dedupe_keep_first(named, ["profile_id", "export_date"], "row_id").withColumn(
+        "number", snapshot_number("export_date", exports)
+    )
 
     number, opens = F.col("number"), F.col("opens")
     history = Window.partitionBy("profile_id").orderBy(number)

@@ -29,7 +29,8 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     not do so for the output of a generator.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select(*(name for name in df.columns if name not in columns), F.inline(F.array(values)))
+    others = [name for name in df.columns if name not in columns]
+    return df.select(*others, F.inline(F.array(values)))
 
 
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:

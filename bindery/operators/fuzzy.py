@@ -9,22 +9,29 @@ that were left out: these are within two edits as well, so they become equal aft
 two characters from each.
 """
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bindery.concurrency import side_by_side
 from bindery.scratch import materialize
 
 MAX_EDITS = 2
 
 _PIECES = 6
-_SAME_LENGTH = [(0, 0)]
-_ANY_GROWTH = [
-    (first, second)
-    for first, second in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
-    if abs(first) + abs(second) <= MAX_EDITS
-]
+
+
+class _Cut(NamedTuple):
+    """Two gaps, each from one piece up to another, and by how much edits made each one longer."""
+
+    first_from: int
+    first_to: int
+    first_growth: int
+    second_from: int
+    second_to: int
+    second_growth: int
 
 
 def near_matches(probes: DataFrame, candidates: DataFrame, crowded_above: int = 128) -> DataFrame:
@@ -34,9 +41,11 @@ def near_matches(probes: DataFrame, candidates: DataFrame, crowded_above: int =
     more blocks. A block with more than ``crowded_above`` candidates is split; this changes the
     amount of work and never the result.
     """
-    probes = materialize(probes.toDF("text").dropna().distinct(), "probes")
-    candidates = materialize(candidates.toDF("text").dropna().distinct(), "candidates")
-    asked, offered = _blocks(probes, _ANY_GROWTH), _blocks(candidates, _SAME_LENGTH)
+    cuts = _all_cuts()
+    unedited = [cut for cut in cuts if cut.first_growth == cut.second_growth == 0]
+    asked, offered = side_by_side(
+        probes.sparkSession, lambda: _blocks(probes, cuts), lambda: _blocks(candidates, unedited)
+    )
     sizes = offered.groupBy("block").agg(F.count("*").alias("crowd"))
     crowded = materialize(sizes.where(F.col("crowd") > crowded_above), "crowded-blocks")
     return (
@@ -49,35 +58,47 @@ def near_matches(probes: DataFrame, candidates: DataFrame, crowded_above: int =
     )
 
 
-def _blocks(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """Each text's blocks, supposing that edits made the two pieces longer by one of ``growths``."""
-    cuts = [(*pair, *growth) for pair in combinations(range(_PIECES), 2) for growth in growths]
-    table = ", ".join(f"struct{cut}" for cut in cuts)
+def _all_cuts() -> list[_Cut]:
+    """Neighbouring pieces form one gap that may hold both edits; other pieces hold one each."""
+    cuts = []
+    for i, j in combinations(range(_PIECES), 2):
+        if j == i + 1:
+            cuts += [_Cut(i, j + 1, growth, j + 1, j + 1, 0) for growth in (-2, -1, 0, 1, 2)]
+        else:
+            cuts += [_Cut(i, i + 1, g, j, j + 1, h) for g, h in product((-1, 0, 1), repeat=2)]
+    return cuts
+
+
+def _blocks(texts: DataFrame, cuts: list[_Cut]) -> DataFrame:
+    """Each distinct text once per cut, with its ``block`` and the characters ``left_out``."""
+    texts = materialize(texts.toDF("text").dropna().distinct(), "texts")
     # Texts are small to store and costly to cut up, so the scan alone would use too few tasks.
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, len(texts.inputFiles()))
-    rows = texts.repartition(tasks).selectExpr("text", f"inline(array({table})) AS (i, j, grown_i, grown_j)")
-    i, j, grown_i, grown_j = map(F.col, ("i", "j", "grown_i", "grown_j"))
-    length = F.length("text") - grown_i - grown_j
+    table = F.expr(f"array({', '.join(f'struct{tuple(cut)}' for cut in cuts)})")
+    rows = texts.repartition(tasks).select("text", F.inline(table).alias(*_Cut._fields))
+
+    cut = _Cut(*map(F.col, _Cut._fields))
+    length = F.length("text") - cut.first_growth - cut.second_growth
 
     def edge(piece: Column) -> Column:
         return F.floor(length * piece / _PIECES).cast("int")
 
     edges = [
         F.lit(0),
-        edge(i),
-        edge(i + 1) + grown_i,
-        edge(j) + grown_i,
-        edge(j + 1) + grown_i + grown_j,
+        edge(cut.first_from),
+        edge(cut.first_to) + cut.first_growth,
+        edge(cut.second_from) + cut.first_growth,
+        edge(cut.second_to) + cut.first_growth + cut.second_growth,
         F.length("text"),
     ]
-    head, first, middle, second, tail = (
-        F.substring("text", start + 1, end - start) for start, end in zip(edges, edges[1:])
+    head, first_gap, middle, second_gap, tail = (
+        F.substring("text", start + 1, end - start) for start, end in pairwise(edges)
     )
     possible = (length >= 0) & (edges[1] <= edges[2]) & (edges[3] <= edges[4])
     return rows.where(possible).select(
         "text",
-        F.xxhash64(length, i, j, head, middle, tail).alias("block"),
-        F.concat(first, second).alias("left_out"),
+        F.xxhash64(length, cut.first_from, cut.second_to, head, middle, tail).alias("block"),
+        F.concat(first_gap, second_gap).alias("left_out"),
     )
 
 

@@ -59,7 +59,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(merges)), "leaders")
         merges.append(leaders)
-        edges = materialize(_simplify(_relabel(_relabel(edges, leaders, "a"), leaders, "b")), "edges")
+        contracted = _relabel(_relabel(edges, leaders, "a"), leaders, "b")
+        edges = materialize(_simplify(contracted), "edges")
     merged = reduce(lambda later, earlier: _relabel(earlier, later, "leader"), reversed(merges))
     alone = loners.join(merges[0], "node", "left_anti").select("node", "node")
     return merged.union(alone).toDF("node", "component")

@@ -89,7 +89,10 @@ def _join(
         right = _with_keys(right, on)
     conditions = [F.equal_null(key, other) for key, other in theirs.items()]
     if where is not None:
-        conditions.append(where)
+        # As a plain condition it would be tried against every match of a row that does not meet it.
+        # Compared with something that is true of every right row, it becomes part of the join key.
+        right_key = F.col(next(iter(theirs.values())))
+        conditions.append(where.eqNullSafe(right_key.isNull() | right_key.isNotNull()))
     joined = left.join(right.withColumnsRenamed(theirs), conditions, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in theirs.items()})

@@ -50,8 +50,9 @@ def replace_from_secondary(
     All other rows pass through unchanged, in the same pass.
     """
     keys = as_list(on)
-    offers = other.select(*keys, *columns).distinct()
-    matched = left_lookup(df, offers.select(*keys, F.struct(*columns).alias("_new")), on, where=where)
+    distinct = other.select(*keys, *columns).distinct()
+    offers = distinct.select(*keys, F.struct(*columns).alias("_new"))
+    matched = left_lookup(df, offers, on, where=where)
     taken = {name: F.when(where, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in columns}
     return matched.withColumns(taken).drop("_new")
 

@@ -18,8 +18,8 @@ _RULES = "::NFKC; е > e; ::Russian-Latin/BGN; ::Any-Latin; ::Latin-ASCII;"
 # What is spelt as one: a kana with a doubling mark before it and a small kana after it, a
 # Devanagari consonant with its vowel sign, or any other single character outside ASCII.
 _UNIT = (
-    r"[っッ]?[ぁ-ゖァ-ヺ][゙゚]?[ぁぃぅぇぉゃゅょァィゥェォャュョ]?"
-    r"|[क-ह][ा-्]?"
+    r"[っッ]?[ぁ-ゖァ-ヺ][\u3099\u309a]?[ぁぃぅぇぉゃゅょァィゥェォャュョ]?"
+    r"|[क-ह][\u093e-\u094d]?"
     r"|[^\x00-\x7f]"
 )
 

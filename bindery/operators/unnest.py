@@ -20,7 +20,7 @@ def explode_delimited(
 
 
 def explode_records(df: DataFrame, records: ColumnOrName, *keep: ColumnOrName) -> DataFrame:
-    """One row per struct of an array: the ``keep`` columns, ``position`` and the struct's fields."""
+    """One row per struct of an array: the ``keep`` columns, ``position`` and its fields."""
     # For an inner explode Spark adds a filter on the array's size, which would compute it again.
     rows = df.select(*keep, F.posexplode_outer(records).alias("position", "_record"))
     return rows.where(F.isnotnull("position")).select("*", "_record.*").drop("_record")

@@ -64,7 +64,7 @@ def crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_asins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retired and listed ASINs that never reach the links feed, and the step that loses each."""
+    """The retired and listed ASINs that never reach the links feed, and where each is lost."""
     feeds = feeds_in(spark, data_dir)
     books = (
         feeds("books")

@@ -8,7 +8,8 @@ SELECT
         AS n_asins,
     (SELECT count(DISTINCT nullif(retailer, '')) FROM title_links t WHERE t.primary_isbn13 = book)
         AS n_retailers,
-    (SELECT count(DISTINCT start_date) FROM promo_grid WHERE primaryisbn13 = book) AS n_promo_starts,
+    (SELECT count(DISTINCT start_date) FROM promo_grid WHERE primaryisbn13 = book)
+        AS n_promo_starts,
     (SELECT count(DISTINCT campaign_id) FROM deal_report WHERE isbn13 = book) AS n_deals,
     (SELECT max(featured_date) FROM deal_report WHERE isbn13 = book) AS last_featured,
     (SELECT max(date) FROM book_monthly_traffic t WHERE t.primary_isbn13 = book)

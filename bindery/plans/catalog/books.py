@@ -75,7 +75,7 @@ def with_attributes(books: DataFrame) -> DataFrame:
 
 
 def slug() -> Column:
-    """A document's URL name. An earlier name wins over the title, so that old links keep working."""
+    """A document's URL name. An earlier name wins over the title, to keep old links working."""
     return first_or("legacy_slugs", slugify("title"))
 
 
@@ -130,7 +130,7 @@ def subject_rows(books: DataFrame) -> DataFrame:
 
 
 def book_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with uniform flags, whole numbers, one URL name and a plain-text description."""
+    """Each document with uniform flags, whole numbers, one URL name and a plain description."""
     books = with_attributes(spread(read_feed(spark, data_dir, "books")))
     return books.withColumn("award_winner", bool_flag("award_winner")).select("doc_id", *ATTRIBUTES)
 

@@ -1,7 +1,8 @@
 WITH RECURSIVE links (a, b) AS (
     SELECT 'isbn:' || nullif(isbn13, ''), 'isbn:' || nullif(primary_isbn13, '') FROM pricing
     UNION SELECT 'isbn:' || nullif(isbn13, ''), 'asin:' || nullif(asin_kep, '') FROM kep_titles
-    UNION SELECT 'isbn:' || nullif(reference_id, ''), 'asin:' || nullif(asin, '') FROM retail_catalog
+    UNION SELECT 'isbn:' || nullif(reference_id, ''), 'asin:' || nullif(asin, '')
+    FROM retail_catalog
     UNION SELECT 'isbn:' || nullif(primary_isbn, ''), 'asin:' || nullif(asin, '') FROM books
 ), arcs AS (
     SELECT a, b FROM links UNION SELECT b, a FROM links

@@ -28,9 +28,8 @@ def asin_listings(feeds: Feeds) -> DataFrame:
     ``complete`` tells whether both identifiers are there. The retired ASINs come from a CSV file,
     in which '' means missing; the catalog comes from a database, in which it does not.
     """
-    retired = feeds("kep_titles").select(
-        F.lit("kep"), "asin_kep", "isbn13", F.coalesce(is_filled("asin_kep", "isbn13"), F.lit(False))
-    )
+    both_filled = F.coalesce(is_filled("asin_kep", "isbn13"), F.lit(False))
+    retired = feeds("kep_titles").select(F.lit("kep"), "asin_kep", "isbn13", both_filled)
     listed = filter_lookup(feeds("retail_catalog"), flags=["activate"]).select(
         F.lit("catalog"), "asin", "reference_id", F.isnotnull("asin") & F.isnotnull("reference_id")
     )

@@ -1,6 +1,7 @@
 -- uses: title_links
 WITH used AS (
-    SELECT DISTINCT publisher, primary_isbn13, if(product_uri <> '', nullif(retailer, ''), NULL) AS shop
+    SELECT DISTINCT
+        publisher, primary_isbn13, if(product_uri <> '', nullif(retailer, ''), NULL) AS shop
     FROM title_links WHERE primary_isbn13 <> ''
 )
 SELECT

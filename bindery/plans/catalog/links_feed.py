@@ -1,8 +1,12 @@
 """The links feed: one row for each book, ASIN and retailer link.
 
+The publisher's own books appear under each ASIN that the retailer lists for them (active), under
+their document's ASIN if it lists none, and under each retired ASIN (inactive). Their blank links
+are filled from the newsletter. Partners' books keep their ASIN and take all links from there.
+
 A book's description is long, and the feed repeats it in every row. So the joins and the removal of
 repeats work on narrow rows, and the attributes are attached last. Plans that need only the feed's
-ASINs, or only its links, take that half alone.
+ASINs, or only its links, take that half alone and never form the combinations.
 """
 
 from pyspark.sql import DataFrame
@@ -10,8 +14,9 @@ from pyspark.sql import functions as F
 
 from bindery.functions.flags import bool_flag
 from bindery.functions.missing import fill_blank
+from bindery.operators.joins import left_lookup
 from bindery.operators.partitioning import spread
-from bindery.operators.reconcile import override_from_lookup, replace_from_secondary
+from bindery.operators.reconcile import backfill_from_secondary, override_from_lookup
 from bindery.plans.catalog.books import (
     ATTRIBUTES,
     LINK,
@@ -25,24 +30,25 @@ from bindery.plans.catalog.newsletters import newsletter_link_rows
 from bindery.schemas import INT, LONG, TEXT, schema_of
 from bindery.sources.feeds import Feeds
 
+_BOOK = "primary_isbn13"
 _COLUMNS = (*ATTRIBUTES[:-2], *LINK, "asin_active", *ATTRIBUTES[-2:])
 _NUMBERS = {"apple_ean": LONG, "page_count": LONG, "volume": LONG, "asin_active": INT}
+
 LINKS_FEED = schema_of(**{name: _NUMBERS.get(name, TEXT) for name in _COLUMNS})
 
 
 def feed_entries(books: DataFrame, feeds: Feeds) -> DataFrame:
     """The feed's distinct rows in narrow form: ASIN, link, and a document with their attributes.
 
-    ``feeds`` supplies the newsletter and the three lookups.
+    ``feeds`` supplies the newsletter and the three lookups. Documents are compared by a SHA-256
+    digest of their attributes.
     """
     shared = [name for name in ATTRIBUTES if name != "asin"]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*shared)), 256))
-    documents = _feed_attributes(with_links(_keyed(books))).withColumn("digest", digest)
-    own = link_rows(documents, "doc_id", "digest", "primary_isbn13", "partner", "asin")
-    rows = _first_documents(own.drop("position"))
-    rows = _assign_links(rows, feeds("newsletter_books"))
-    rows = _assign_asins(rows, canonical_asins(feeds))
-    return _first_documents(rows.drop("primary_isbn13", "partner")).drop("digest")
+    documents = _feed_attributes(with_links(_keyed(spread(books)))).withColumn("digest", digest)
+    rows = _first_documents(_own_links(documents, "doc_id", "digest", "asin"))
+    rows = _assign_asins(_fill_links(rows, feeds), feeds)
+    return _first_documents(rows.drop(_BOOK, "partner")).drop("digest")
 
 
 def widen(entries: DataFrame, books: DataFrame) -> DataFrame:
@@ -52,23 +58,48 @@ def widen(entries: DataFrame, books: DataFrame) -> DataFrame:
     return entries.join(recoded, "doc_id").select(*LINKS_FEED.names)
 
 
-def feed_asins(feeds: Feeds) -> DataFrame:
-    """The ``(primary_isbn13, asin, asin_active)`` that occur in the feed, possibly repeated."""
-    in_feed = with_linkless_flag(_keyed(feeds("books"))).where("not linkless")
-    books = in_feed.select("primary_isbn13", "partner", "asin").distinct()
-    return _assign_asins(books, canonical_asins(feeds)).drop("partner")
-
-
 def feed_links(feeds: Feeds, *fields: str) -> DataFrame:
     """The books and links that occur in the feed, possibly repeated, with document ``fields``."""
-    own = link_rows(with_links(_keyed(feeds("books"))), "primary_isbn13", "partner", *fields)
-    return _assign_links(own.drop("position").distinct(), feeds("newsletter_books")).drop("partner")
+    own = _own_links(with_links(_keyed(spread(feeds("books")))), *fields)
+    return _fill_links(own.distinct(), feeds).drop("partner")
 
 
-def _keyed(books: DataFrame) -> DataFrame:
-    return spread(books).withColumns(
-        {"primary_isbn13": F.col("primary_isbn"), "partner": F.isnotnull("partner_title")}
+def feed_asins(feeds: Feeds) -> DataFrame:
+    """The ``(primary_isbn13, asin, asin_active)`` that occur in the feed, possibly repeated.
+
+    A book fetches its ASINs from the crosswalk once, however many documents it has. A document
+    only asks whether any is listed, since its own ASIN then gives way. One join does both.
+    """
+    fetch, partner = F.col("fetch"), F.col("partner")
+    both_roles = F.explode(F.lit([True, False]))
+    questions = (
+        with_linkless_flag(_keyed(feeds("books")))
+        .where("not linkless")
+        .withColumn("fetch", both_roles)
+        .select(_BOOK, "fetch", "partner", F.when(~fetch, F.col("asin")).alias("own"))
+    )
+    answers = (
+        _crosswalk(feeds)
+        .withColumn("fetch", both_roles)
+        .where(fetch | (F.col("asin_active") == 1))
+        .select(_BOOK, "fetch", F.when(fetch, F.col("asin")).alias("found"), "asin_active")
     )
+    return (
+        left_lookup(questions.distinct(), answers.distinct(), [_BOOK, "fetch"], where=~partner)
+        .where(fetch == F.isnotnull("asin_active"))
+        .select(_BOOK, F.coalesce("found", "own").alias("asin"), "asin_active")
+        .fillna(1, "asin_active")
+    )
+
+
+def _keyed(books: DataFrame) -> DataFrame:
+    partner = F.isnotnull("partner_title")
+    return books.withColumns({_BOOK: F.col("primary_isbn"), "partner": partner})
+
+
+def _crosswalk(feeds: Feeds) -> DataFrame:
+    listed = F.col("source") == "catalog"
+    return canonical_asins(feeds).withColumn("asin_active", listed.cast("int"))
 
 
 def _feed_attributes(books: DataFrame) -> DataFrame:
@@ -80,28 +111,28 @@ def _first_documents(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.drop("doc_id").columns).agg(F.min("doc_id").alias("doc_id"))
 
 
-def _assign_links(rows: DataFrame, newsletters: DataFrame) -> DataFrame:
-    """Let the newsletter replace all links of partners' books, and the blank links of the others.
+def _own_links(documents: DataFrame, *keep: str) -> DataFrame:
+    """The documents' links. Those that the newsletter will replace are blanked, and so merge."""
+    replaced = F.col("partner") | (F.col("product_uri") == "")
+    rows = link_rows(documents, _BOOK, "partner", *keep).drop("position")
+    return rows.withColumns({name: F.when(replaced, "").otherwise(F.col(name)) for name in LINK})
 
-    A partner's book is not offered blank links. Whatever stays without a link ends up blank.
-    """
-    takers = F.when(F.col("product_uri") == "", F.lit([False])).otherwise(F.lit([False, True]))
-    offers = newsletter_link_rows(spread(newsletters)).withColumn("partner", F.explode(takers))
-    wants_link = F.col("partner") | (F.col("product_uri") == "")
-    exchanged = replace_from_secondary(rows, offers, ["primary_isbn13", "partner"], LINK, wants_link)
-    return exchanged.withColumns({name: fill_blank(name) for name in LINK})
 
+def _fill_links(rows: DataFrame, feeds: Feeds) -> DataFrame:
+    """Exchange blank links for the newsletter's. A partner's book is offered no blank ones."""
+    takers = F.when(F.col("product_uri") == "", F.lit([False])).otherwise(F.lit([False, True]))
+    links = newsletter_link_rows(spread(feeds("newsletter_books")))
+    offers = links.withColumn("partner", F.explode(takers))
+    filled = backfill_from_secondary(rows, offers, [_BOOK, "partner"], LINK, "product_uri")
+    return filled.fillna("", list(LINK))
 
-def _assign_asins(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Copy the publisher's own books for each listed ASIN (active) and each retired one (inactive).
 
-    The document's ASIN stands only where none is listed, and always for a partner's book.
-    """
-    states = F.when(F.col("partner"), F.lit([1])).otherwise(F.lit([1, 0]))
-    active = F.col("asin_active") == 1
+def _assign_asins(rows: DataFrame, feeds: Feeds) -> DataFrame:
+    """Give each row an active and an inactive slot, fill both in one join, drop empty inactives."""
+    partner, active = F.col("partner"), F.col("asin_active") == 1
+    states = F.when(partner, F.lit([1])).otherwise(F.lit([1, 0]))
     slots = rows.withColumn("asin_active", F.explode(states))
     slots = slots.withColumn("asin", F.when(active, F.col("asin")))
-    asins = crosswalk.withColumn("asin_active", (F.col("source") == "catalog").cast("int"))
-    on = ["primary_isbn13", "asin_active"]
-    filled = override_from_lookup(slots, asins, on, "asin", where=~F.col("partner"))
+    on = [_BOOK, "asin_active"]
+    filled = override_from_lookup(slots, _crosswalk(feeds), on, "asin", where=~partner)
     return filled.where(active | F.isnotnull("asin"))

@@ -1,7 +1,9 @@
 WITH pairs AS (
-    SELECT 'kep' AS source, asin_kep AS asin, isbn13, count(*) AS n_rows FROM kep_titles GROUP BY ALL
+    SELECT 'kep' AS source, asin_kep AS asin, isbn13, count(*) AS n_rows
+    FROM kep_titles GROUP BY ALL
     UNION ALL
-    SELECT 'catalog', asin, reference_id, count(*) FROM retail_catalog WHERE activate = 1 GROUP BY ALL
+    SELECT 'catalog', asin, reference_id, count(*)
+    FROM retail_catalog WHERE activate = 1 GROUP BY ALL
 )
 SELECT
     source, a.asin, a.isbn13,

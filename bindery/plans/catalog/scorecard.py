@@ -22,7 +22,7 @@ def book_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     Every feed is reduced to one row per book before it is joined, so none inflates another.
     """
     feeds = feeds_in(spark, data_dir)
-    asins = materialize(feed_asins(feeds).drop("asin_active"), "feed-asins")
+    asins = materialize(feed_asins(feeds), "feed-asins")
     promoted = promotions(feeds).groupBy(F.col("primaryisbn13").alias(_BOOK))
     featured = current_deals(feeds, asins).groupBy(F.col("isbn13").alias(_BOOK))
     viewed = traffic_by_book(current_traffic(feeds), asins).groupBy(_BOOK)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindery.functions.missing import blank_to_null
 from bindery.functions.slugs import slugify
 from bindery.operators.joins import left_lookup
 from bindery.operators.partitioning import spread
@@ -32,7 +31,8 @@ def url_names(books: DataFrame) -> DataFrame:
     named = materialize(named, "slugs")
     usage = named.groupBy("slug").agg((F.min("book") != F.max("book")).alias("shared"))
     url_name = F.concat_ws("--", "slug", F.when(F.col("shared"), F.col("book"))).alias("url_name")
-    return left_lookup(named, usage.where("shared"), "slug").select("doc_id", "title", "slug", url_name)
+    flagged = left_lookup(named, usage.where("shared"), "slug")
+    return flagged.select("doc_id", "title", "slug", url_name)
 
 
 def book_slugs_any_script(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def deal_book_returns(spark: SparkSession, data_dir: str, run_day: date = RUN_DA
 def deal_traffic_lift(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """A book's share of views in the month of a completed deal, against its recent average."""
     feeds = feeds_in(spark, data_dir)
-    asins = materialize(feed_asins(feeds).drop("asin_active"), "feed-asins")
+    asins = materialize(feed_asins(feeds), "feed-asins")
     deal_months = (
         _dated_books(current_deals(feeds, asins, run_day))
         .where(F.col("state") == COMPLETED)
@@ -112,11 +112,12 @@ def deal_traffic_lift(spark: SparkSession, data_dir: str, run_day: date = RUN_DA
 
 
 def deal_promo_match(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """Whether each deal's book was on a US promotion on its featured day, at the advertised price."""
+    """Whether each deal's book was on a US promotion on its day, at the advertised price."""
     feeds = feeds_in(spark, data_dir)
     book_day = ["isbn13", "featured_date"]
     featured = _dated_books(current_deals(feeds, feed_asins(feeds), run_day))
-    deals = materialize(featured.select("campaign_id", *book_day, "deal_price_us").distinct(), "deals")
+    advertised = featured.select("campaign_id", *book_day, "deal_price_us")
+    deals = materialize(advertised.distinct(), "deals")
     offers = (
         promotions(feeds)
         .where(F.col("country") == "US")
@@ -126,7 +127,8 @@ def deal_promo_match(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
     covering = ranges_covering(deals, offers, *book_day).drop("start_date", "end_date")
     running = materialize(covering.distinct(), "running-promotions")
     summary = running.groupBy(*book_day).agg(
-        F.count_distinct("retailer").alias("n_retailers"), F.min("promo_price").alias("lowest_price")
+        F.count_distinct("retailer").alias("n_retailers"),
+        F.min("promo_price").alias("lowest_price"),
     )
     prices = running.selectExpr(*book_day, "promo_price AS deal_price_us", "true AS offered")
     status = (

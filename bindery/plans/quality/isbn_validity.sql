@@ -18,7 +18,8 @@ WITH cells (source, raw_value) AS (
 )
 SELECT
     source, raw_value,
-    CASE WHEN sound THEN 'formatting' WHEN shaped THEN 'check_digit' ELSE 'malformed' END AS problem,
+    CASE WHEN sound THEN 'formatting' WHEN shaped THEN 'check_digit' ELSE 'malformed' END
+        AS problem,
     if(sound, cleaned, NULL) AS repaired, count(*) AS n_rows
 FROM judged WHERE NOT (sound AND cleaned = raw_value)
 GROUP BY ALL

@@ -48,13 +48,17 @@ def book_monthly_traffic(spark: SparkSession, data_dir: str, run_day: date = RUN
     return traffic_by_book(current_traffic(feeds, run_day), feed_asins(feeds))
 
 
-def subject_traffic_rollup(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+def subject_traffic_rollup(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
+) -> DataFrame:
     """Monthly traffic by subject, by section and overall, a book's share split among its subjects.
 
     The roll-up is done once per book, not once per book and month, and needs no distinct count.
     """
     subjects = book_subjects(read_feed(spark, data_dir, "books")).select(
-        "primary_isbn13", (1 / F.size("subjects")).alias("part"), F.explode("subjects").alias("bisac")
+        "primary_isbn13",
+        (1 / F.size("subjects")).alias("part"),
+        F.explode("subjects").alias("bisac"),
     )
     book, section, bisac = "primary_isbn13", "section", "bisac"
     parts = (

@@ -21,7 +21,7 @@ def product_shares(traffic: DataFrame) -> DataFrame:
 
 
 def traffic_trends(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """Each monthly share beside those a month and a year before, a moving mean and the run so far."""
+    """Each monthly share beside those a month and a year before, a moving mean and its run."""
     history = Window.partitionBy("asin").orderBy("month")
 
     def mean_share(first: int, last: int) -> Column:
@@ -57,8 +57,8 @@ def traffic_top_products(spark: SparkSession, data_dir: str, run_day: date = RUN
     ranked = shares.withColumn("position", F.row_number().over(ranking))
     leaders = materialize(ranked.where(F.col("position") <= TOP_PRODUCTS), "leaders")
 
-    standing = F.struct((-F.col("gv_share")).alias("deficit"), "asin")
-    month_before = shares.select(F.add_months("date", 1).alias("date"), "asin", standing.alias("own"))
+    standing = F.struct((-F.col("gv_share")).alias("deficit"), "asin").alias("own")
+    month_before = shares.select(F.add_months("date", 1).alias("date"), "asin", standing)
     earlier_selves = month_before.join(F.broadcast(leaders), ["date", "asin"], "left_semi")
     earlier_positions = (
         month_before.select("date", F.col("own").alias("rival"))

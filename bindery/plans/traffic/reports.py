@@ -1,6 +1,5 @@
 """Choosing one valid report for each month, and parsing its rows."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,6 @@ from bindery.defaults import RUN_DAY, TRAFFIC_START
 from bindery.functions.dates import days_between, file_date, format_period, report_period_start
 from bindery.functions.missing import blank_to_null
 from bindery.functions.numbers import parse_metric
-from bindery.operators.dedupe import dedupe_keep_last
 from bindery.operators.partitioning import spread
 from bindery.operators.periods import is_closed_month, missing_periods
 from bindery.schemas import DATE, DOUBLE, TEXT, TRAFFIC_METRICS, schema_of
@@ -21,7 +19,12 @@ PERIOD_FIELD = 6
 
 ACCEPTED = "accepted"
 
-TRAFFIC_MONTHLY = schema_of(date=DATE, asin=TEXT, title=TEXT, **dict.fromkeys(TRAFFIC_METRICS, DOUBLE))
+TRAFFIC_MONTHLY = schema_of(
+    date=DATE, asin=TEXT, title=TEXT, **dict.fromkeys(TRAFFIC_METRICS, DOUBLE)
+)
+
+# The id of the file chosen for each month. The calendar bounds its size, however many files land.
+Months = dict[date, int]
 
 
 def validate_report_period(files: DataFrame, name: str = "file_name") -> DataFrame:
@@ -51,10 +54,14 @@ def serving_files(
     return closed.select(F.col("file_date").alias("date"), "file_id", "landed_at")
 
 
-def newest_files(serving: DataFrame) -> dict[int, date]:
-    """Fetch the file that landed last for each month. The calendar bounds their number."""
-    newest = dedupe_keep_last(serving, "date", ["landed_at", "file_id"])
-    return dict(newest.select("file_id", "date").collect())
+def newest_files(serving: DataFrame) -> Months:
+    """Fetch the file that landed last for each month."""
+    return dict(serving.groupBy("date").agg(F.max_by("file_id", _landing_order())).collect())
+
+
+def oldest_files(serving: DataFrame) -> Months:
+    """Fetch the file that landed first for each month."""
+    return dict(serving.groupBy("date").agg(F.min_by("file_id", _landing_order())).collect())
 
 
 def parsed_cells() -> list[Column]:
@@ -63,13 +70,13 @@ def parsed_cells() -> list[Column]:
     return [*product, *(parse_metric(name).alias(name) for name in TRAFFIC_METRICS)]
 
 
-def traffic_of(lines: DataFrame, months: Mapping[int, date]) -> DataFrame:
-    """The lines of the files in ``months`` (file id -> month), as rows of ``TRAFFIC_MONTHLY``.
+def traffic_of(lines: DataFrame, months: Months) -> DataFrame:
+    """The lines of the files in ``months``, as rows of ``TRAFFIC_MONTHLY``.
 
     The ids reach the scan as a filter, so other files are skipped and no join is needed.
     """
-    chosen = lines.where(F.col("file_id").isin(list(months)))
-    pairs = ", ".join(f"{file_id}L, DATE '{month}'" for file_id, month in months.items())
+    chosen = lines.where(F.col("file_id").isin(list(months.values())))
+    pairs = ", ".join(f"{file_id}L, DATE '{month}'" for month, file_id in months.items())
     month = F.expr(f"CAST(map({pairs}) AS map<bigint, date>)[file_id]")
     return chosen.select(month.alias("date"), *parsed_cells())
 
@@ -93,10 +100,15 @@ def missing_months(
     files = validate_report_period(read_feed(spark, data_dir, "traffic_files"))
     counted = with_row_counts(files, read_feed(spark, data_dir, "traffic_rows"))
     loaded = counted.where((F.col("verdict") == ACCEPTED) & (F.col("n_rows") > 0))
-    return missing_periods(loaded.withColumnRenamed("file_date", "date"), start, run_day).withColumns(
+    missing = missing_periods(loaded.withColumnRenamed("file_date", "date"), start, run_day)
+    return missing.withColumns(
         {
             "label": format_period("date", "MMMM yyyy"),
             "file_name": format_period("date", "yyyyMMdd", "traffic_%s.csv"),
             "age_days": days_between("date", F.lit(run_day)),
         }
     )
+
+
+def _landing_order() -> Column:
+    return F.struct("landed_at", "file_id")

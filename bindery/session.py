@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled rows are narrow and the work on each is costly, so small inputs still need all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Loops, streams and the jobs of one run repeat many more plans than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs seconds on the wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

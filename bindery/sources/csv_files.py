@@ -56,9 +56,8 @@ def read_csv_after_preamble(
     """
     described = file_columns(files)
     header = F.transform(csv_cells(F.get("_records", skip)), csv_value)
-    places = F.transform(
-        F.lit(list(headers.values())), lambda name: F.array_position("_header", name).cast("int") - 1
-    )
+    wanted = F.lit(list(headers.values()))
+    places = F.transform(wanted, lambda name: F.array_position("_header", name).cast("int") - 1)
     bound = (
         files.select(*described, csv_records(file_text()).alias("_records"))
         .withColumn("_header", header)

@@ -22,9 +22,10 @@ def read_documents(
 
 
 def read_json_lines(files: DataFrame) -> DataFrame:
-    """One row per line that is not blank: ``line_no`` from 1, ``line`` and whether it is ``whole``."""
+    """Each ``line`` that is not blank, with its ``line_no`` from 1 and whether it is ``whole``."""
     described = file_columns(files)
-    lines = files.select(*described, F.posexplode(F.split(file_text(), "\n")).alias("index", "line"))
+    numbered = F.posexplode(F.split(file_text(), "\n")).alias("index", "line")
+    lines = files.select(*described, numbered)
     return lines.where(F.col("line").rlike(r"\S")).select(
         *described,
         (F.col("index").cast("bigint") + 1).alias("line_no"),

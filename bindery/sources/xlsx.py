@@ -108,8 +108,8 @@ class _Workbook:
 
 
 def _joined_runs(item: Element) -> str:
-    runs = [run for run in item if not run.tag.endswith("}rPh")]
-    text = "".join(node.text or "" for run in runs for node in run.iter() if node.tag.endswith("}t"))
+    nodes = [node for run in item if not run.tag.endswith("}rPh") for node in run.iter()]
+    text = "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
     return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
 
 

@@ -25,9 +25,10 @@ def start_report_watch(
     unread = mail.where(F.col("unread") & F.isnotnull("received"))
     announcements = (
         report_mentions(unread, sender, REPORT_SUBJECT + r"\z")
-        .select("report_date", "message_id", "received", F.get("attachments", 0).alias("attachment"))
+        .withColumn("attachment", F.get("attachments", 0))
+        .select("report_date", "message_id", "received", "attachment")
         .dropDuplicates(["message_id"])
     )
-    n_messages = F.count("*").alias("n_messages")
-    entries = dedupe_keep_first(announcements, "report_date", ["received", "message_id"], n_messages)
+    count = F.count("*").alias("n_messages")
+    entries = dedupe_keep_first(announcements, "report_date", ["received", "message_id"], count)
     return start_upserts(entries, target, "report_date", checkpoint, every)

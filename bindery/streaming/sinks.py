@@ -22,7 +22,7 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch, computed once, to ``handle``. ``every`` is an interval such as '1 minute'."""
+    """Hand each batch, computed once, to ``handle``. ``every`` is an interval like '1 minute'."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

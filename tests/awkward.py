@@ -1,4 +1,4 @@
-"""Small feeds drawn at random from short lists of awkward values. All of it is made up for the tests.
+"""Small feeds drawn at random from short lists of awkward values, all made up for the tests.
 
 The lists are short so that keys repeat and collide, and they hold null, '' and malformed cells.
 """
@@ -29,7 +29,7 @@ TITLES = [
     "the red mill ",
     "The  Red Mill",
     "Café: A Life!",
-    "Café: A Life!",
+    "Cafe\u0301: A Life!",
     'Œuvre, "Straße" \\ Łódź',
     "Two\r\nlines\n",
     "Мельница 📚",
@@ -270,6 +270,7 @@ class _Draw(random.Random):
             odd |= self.pick(bisacs=["FIC", {"a": [1]}, [1.5, None]], unknown=[{"title": "x"}])
             book = self.book() | {"retailer_site_links": self.choice([self.sites(), self.links()])}
             line = json.dumps(book | dict(self.sample(list(odd.items()), 2)), ensure_ascii=False)
-            damaged = [line[: self.randrange(len(line))], line + line, f"{line},{line}", f"[{line}]"]
+            cut = line[: self.randrange(len(line))]
+            damaged = [cut, line + line, f"{line},{line}", f"[{line}]"]
             lines.append(self.choice([line] * 9 + [line + "\r", "", " ", "null", "{}", *damaged]))
         return "\n".join(lines).encode()

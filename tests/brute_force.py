@@ -32,6 +32,15 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def metric(cell):
+    """The number in a cell that has exactly one run of digits, points and minus signs."""
+    runs = re.findall("[-0-9.]+", (cell or "").replace(",", ""))
+    try:
+        return float(runs[0]) if len(runs) == 1 else None
+    except ValueError:
+        return None
+
+
 def csv_records(content):
     """The records of a CSV file without its empty lines."""
     return list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))))

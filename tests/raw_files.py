@@ -5,7 +5,7 @@ import io
 import json
 import os
 import zipfile
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from string import ascii_uppercase
 from xml.sax.saxutils import escape, quoteattr
@@ -47,16 +47,18 @@ def write_raw_feeds(data_dir: Path, folder: Path) -> str:
         return {name: f"Column {place}" for place, name in enumerate(schema.names)}
 
     for name in ("books", "newsletter_books", "mail_messages"):
-        lines = [json.dumps(row, default=lambda t: t.isoformat()) for row in stored_rows(data_dir, name)]
+        lines = [json.dumps(row, default=datetime.isoformat) for row in stored_rows(data_dir, name)]
         write_file(folder / name / "export.jsonl", "\n".join(lines).encode())
     for name in ("pricing", "kep_titles", "retail_catalog"):
         records = sheets(name, None, any_headers(FEEDS[name]))[None]
         write_file(folder / name / "export.csv", csv_bytes(records))
-    for day, records in sheets("deal_rows", "report_date", dict(sorted(DEAL_HEADERS.items()))).items():
+    reordered = dict(sorted(DEAL_HEADERS.items()))
+    for day, records in sheets("deal_rows", "report_date", reordered).items():
         write_file(folder / "deals" / f"results_{day}.csv", csv_bytes(records, mark=True))
     for day, records in sheets("subscriber_rows", "export_date", any_headers(LIST_EXPORT)).items():
         write_file(folder / "lists" / f"list_{day}.csv", csv_bytes(records, line_end="\r\n"))
-    write_file(folder / "promos/grid.xlsx", workbook_bytes(sheets("promo_rows", "tab", PROMO_HEADERS)))
+    tabs = sheets("promo_rows", "tab", PROMO_HEADERS)
+    write_file(folder / "promos" / "grid.xlsx", workbook_bytes(tabs))
     reports = sheets("traffic_rows", "file_id", TRAFFIC_HEADERS)
     for file in stored_rows(data_dir, "traffic_files"):
         path = folder / "traffic" / str(file["file_id"]) / file["file_name"]

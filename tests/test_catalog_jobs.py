@@ -132,7 +132,7 @@ def test_refresh_reports_the_difference_between_two_full_feeds(spark, data_dir,
     assert_rows(queries.title_links_refresh(spark, data_dir), expected)
 
 
-def test_subjects_keep_blanks_in_one_target_and_nulls_in_the_other(feed, warehouse, table, tmp_path):
+def test_subjects_keep_blanks_in_only_one_target(feed, warehouse, table, tmp_path):
     documents = [
         {"primary_isbn": 1, "title": "A", "bisacs": ["FIC", "FIC"]},
         {"primary_isbn": "2", "bisacs": []},
@@ -170,7 +170,7 @@ def test_titles_in_any_script_get_readable_slugs(feed):
 
 
 def test_url_names_tell_books_apart_but_not_copies(feed):
-    titled = [("1", "Мир"), ("2", "Mir!"), (None, "mir"), ("3", "Solo"), ("3", "Solo"), ("4", "Mir 1")]
+    titled = [("1", "Мир"), ("2", "Mir!"), (None, "mir"), *[("3", "Solo")] * 2, ("4", "Mir 1")]
     named = url_names(feed("books", *({"primary_isbn": i, "title": title} for i, title in titled)))
     found = [row.url_name for row in named.orderBy("doc_id").collect()]
     assert found == ["mir--1", "mir--2", "mir--d3", "solo", "solo", "mir-1"]

@@ -27,7 +27,8 @@ def large_dir(data_dirs, tmp_path_factory):
     }
     with open_duckdb(data_dirs["empty"]) as database:
         for name, cells in rows.items():
-            filled = f"FROM {name} UNION ALL BY NAME SELECT i AS row_id, {cells} FROM range(300000) t(i)"
+            made = f"SELECT i AS row_id, {cells} FROM range(300000) t (i)"
+            filled = f"FROM {name} UNION ALL BY NAME {made}"
             database.sql(filled).write_parquet(f"{folder}/{name}.parquet")
     return folder
 
@@ -57,7 +58,8 @@ def test_distinct_products(spark, folder):
         JOIN traffic_files e ON (e.landed_at, e.file_id) <= (f.landed_at, f.file_id)
         LEFT JOIN traffic_rows r ON r.file_id = e.file_id
         GROUP BY f.file_id"""
-    truth, found = exact(folder, sql, 1), estimated(queries.approx_distinct_products(spark, folder), 1)
+    truth = exact(folder, sql, 1)
+    found = estimated(queries.approx_distinct_products(spark, folder), 1)
     assert found.keys() == truth.keys()
     for key, (n_rows, *counts) in truth.items():
         assert found[key][0] == n_rows
@@ -87,7 +89,8 @@ def test_frequent_domains(spark, folder):
             sum(count(*)) OVER (PARTITION BY export_date)
         FROM subscriber_rows WHERE contains(email, '@') AND domain <> ''
         GROUP BY export_date, domain"""
-    truth, found = exact(folder, sql, 2), estimated(queries.frequent_email_domains(spark, folder), 2)
+    truth = exact(folder, sql, 2)
+    found = estimated(queries.frequent_email_domains(spark, folder), 2)
     assert found.keys() >= {key for key, (n, total) in truth.items() if n >= 0.01 * total}
     for key, (estimate, n_addresses) in found.items():
         count, total = truth[key]
@@ -98,9 +101,13 @@ def test_frequent_domains(spark, folder):
 def test_metric_quantiles(spark, folder):
     sql = f"""
         SELECT date, metric, list(value ORDER BY value)
-        FROM (UNPIVOT ({statement("monthly_traffic")}) ON COLUMNS('gv|uv|conv') INTO NAME metric VALUE value)
+        FROM (
+            UNPIVOT ({statement("monthly_traffic")})
+            ON COLUMNS('gv|uv|conv') INTO NAME metric VALUE value
+        )
         GROUP BY date, metric"""
-    truth, found = exact(folder, sql, 2), estimated(queries.traffic_metric_quantiles(spark, folder), 2)
+    truth = exact(folder, sql, 2)
+    found = estimated(queries.traffic_metric_quantiles(spark, folder), 2)
     assert found.keys() == truth.keys()
     for key, (values,) in truth.items():
         assert found[key][:3] == (len(values), values[0], values[-1])

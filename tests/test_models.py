@@ -89,13 +89,14 @@ def test_forecasts_state_each_products_history(spark, data_dir):
             WHERE asin IS NOT NULL GROUP BY ALL HAVING share > 0
         )
         GROUP BY asin HAVING n_months > 0"""
-    assert_matches_sql(queries.traffic_forecast(spark, data_dir).drop("forecast_share"), sql, data_dir)
+    histories = queries.traffic_forecast(spark, data_dir).drop("forecast_share")
+    assert_matches_sql(histories, sql, data_dir)
 
 
 def test_forecasts_ignore_the_month_they_are_for(awkward):
     shares = product_shares(current_traffic(awkward))
     versions = shares, shares.where(F.col("date") < DECEMBER)
-    assert_same_predictions(*(traffic_forecast.forecast_shares(rows, DECEMBER) for rows in versions))
+    assert_same_predictions(*(traffic_forecast.forecast_shares(v, DECEMBER) for v in versions))
 
 
 def test_departure_risks_rank_well_and_add_up(spark, sample):

@@ -46,11 +46,13 @@ def test_book_dumps_equal_the_json_module(spark, data_dir):
 
 def test_broken_dump_lines_are_quarantined(spark, warehouse, tmp_path):
     # The second document is cut off on purpose, and the third has a byte that is not UTF-8.
-    write_file(tmp_path / "a b.jsonl", b'\xef\xbb\xbf{"title": "A"}\n\n{"title": "B\n{"title": "\xff"}')
+    content = b'\xef\xbb\xbf{"title": "A"}\n\n{"title": "B\n{"title": "\xff"}'
+    write_file(tmp_path / "a b.jsonl", content)
     broken = warehouse.table("broken")
     books = load_book_dumps(read_folder(spark, str(tmp_path)), broken)
-    assert_rows(books.select("line_no", "title"), [(1, "A"), (4, "�")])
-    assert_rows(broken.read().select("file_path", "line_no", "line"), [("a b.jsonl", 3, '{"title": "B')])
+    assert_rows(books.select("line_no", "title"), [(1, "A"), (4, "\ufffd")])
+    quarantined = broken.read().select("file_path", "line_no", "line")
+    assert_rows(quarantined, [("a b.jsonl", 3, '{"title": "B')])
 
 
 @pytest.mark.parametrize(
@@ -66,7 +68,8 @@ def test_broken_dump_lines_are_quarantined(spark, warehouse, tmp_path):
         (RawCell(' s="1"><v>9796000000015</v>'), "9796000000015"),
         (RawCell(' t="str"><f>A1</f><v>US</v>'), "US"),
         (RawCell(' t="b"><v>1</v>'), "TRUE"),
-        (RawCell(' t="inlineStr"><is><r><t>U</t></r><r><t>K</t></r><rPh><t>x</t></rPh></is>'), "UK"),
+        (RawCell(' t="inlineStr"><is><r><t>U</t></r><r><t>K</t></r></is>'), "UK"),
+        (RawCell(' t="inlineStr"><is><t>UK</t><rPh><t>reading aid</t></rPh></is>'), "UK"),
     ],
 )
 def test_workbook_cells_become_text(cell, expected):
@@ -75,7 +78,8 @@ def test_workbook_cells_become_text(cell, expected):
 
 
 def test_workbooks_may_count_days_from_1904():
-    content = workbook_bytes({"t": [["A"], [RawCell(' s="1"><v>1</v>')]]}, settings='<workbookPr date1904="1"/>')
+    sheets = {"t": [["A"], [RawCell(' s="1"><v>1</v>')]]}
+    content = workbook_bytes(sheets, settings='<workbookPr date1904="1"/>')
     assert list(xlsx.sheet_rows(content, ["A"])) == [(0, "t", 2, "1904-01-02")]
 
 
@@ -116,7 +120,9 @@ def test_every_filled_row_of_the_landed_workbooks_is_read(spark, data_dir):
     assert_rows(queries.read_workbooks(spark, data_dir).select("file_id", "row_index"), expected)
 
 
-@pytest.mark.parametrize("name", ["read_workbooks", "read_traffic_csv", "read_list_csv", "read_book_dumps"])
+@pytest.mark.parametrize(
+    "name", ["read_workbooks", "read_traffic_csv", "read_list_csv", "read_book_dumps"]
+)
 def test_a_landing_folder_reads_like_the_table_of_its_files(spark, data_dirs, tmp_path, name):
     for file in brute_force.landed(data_dirs["sample"], ""):
         write_file(tmp_path / "landing" / file["file_path"], file["content"])
@@ -157,12 +163,13 @@ def test_a_damaged_collection_export_is_refused(spark, tmp_path):
         open_feed(spark, "books", str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("connections", [1, 4])
-def test_database_reads_do_not_depend_on_their_division(spark, frame, connections):
-    rows = frame("n int, t string", *((n, "a ") for n in range(9)), (None, ""), (4, None))
+@pytest.mark.parametrize("column, connections", [("n", 1), ("n", 4), ("t", 4), ("t", 10)])
+def test_database_reads_do_not_depend_on_their_division(spark, frame, column, connections):
+    rows = frame("n int, t string", *((n, f"a{n}") for n in range(12)), (None, "1 "), (4, None))
     table = JdbcTable(spark, "numbers", Connection.embedded(max_connections=connections))
     table.create(rows.schema)
     table.append(rows)
-    assert table.read(split_by="n").rdd.getNumPartitions() == connections
-    assert_rows(table.read(split_by="n"), rows)
-    assert_rows(read_jdbc(spark, table.connection, '(SELECT MAX("n") AS n FROM numbers) q'), [(8,)])
+    assert table.read(split_by=column).rdd.getNumPartitions() == connections
+    assert_rows(table.read(split_by=column), rows)
+    query = '(SELECT MAX("n") AS n FROM numbers) highest'
+    assert_rows(read_jdbc(spark, table.connection, query), [(11,)])

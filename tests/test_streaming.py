@@ -22,7 +22,7 @@ def target(warehouse):
 
 @pytest.fixture
 def catch_up(target, tmp_path):
-    """Run a job until it has read everything, then again as if it had died before its last commit."""
+    """Run a job to the end of its input, then again as if it had died before its last commit."""
 
     def run(start, stream):
         checkpoint = tmp_path / "checkpoint"
@@ -48,7 +48,10 @@ def deliver(spark, feed, catch_up, tmp_path):
 
 
 def test_report_files_load_once_and_rejected_ones_are_listed(spark, catch_up, target, tmp_path):
-    deliveries = [[("a", FEB, FEB), ("b", FEB, JAN)], [("a", JAN, JAN), ("c", FEB, FEB), ("a", MAR, MAR)]]
+    deliveries = [
+        [("a", FEB, FEB), ("b", FEB, JAN)],
+        [("a", JAN, JAN), ("c", FEB, FEB), ("a", MAR, MAR)],
+    ]
     for files in deliveries:
         for account, asked, stated in files:
             content = csv_bytes([["% of Total GVs", "ASIN"], ["1.5%", "x"]], preamble(stated))
@@ -58,7 +61,8 @@ def test_report_files_load_once_and_rejected_ones_are_listed(spark, catch_up, ta
     loaded = traffic.loaded_records(target).select("date", "total_gv_pct")
     assert_rows(loaded, [(JAN, 1.5), (FEB, 1.5), (FEB, 1.5)])
     rejected = target.companion("rejected_files").read().select("file_path", "verdict")
-    assert_rows(rejected, [("b/t_20200201.csv", "wrong_period"), ("a/t_20200301.csv", "no_closed_month")])
+    reasons = {"b/t_20200201.csv": "wrong_period", "a/t_20200301.csv": "no_closed_month"}
+    assert_rows(rejected, reasons.items())
 
 
 def test_product_totals_take_late_months(feed, deliver, target):
@@ -72,7 +76,8 @@ def test_product_totals_take_late_months(feed, deliver, target):
         [line(2, "a", "2%"), line(2, "", "n/a"), line(3, "a", "9%")],
         [line(1, "a", "1%"), line(2, "a", "2%"), line(2, None, None)],
     )
-    assert_rows(target.read(), [("a", 3, 2, JAN, FEB, 5.0, 2.0), (None, 2, 1, FEB, FEB, None, None)])
+    expected = [("a", 3, 2, JAN, FEB, 5.0, 2.0), (None, 2, 1, FEB, FEB, None, None)]
+    assert_rows(target.read(), expected)
 
 
 def test_a_late_message_can_become_the_first_and_copies_count_once(deliver, target):
@@ -101,7 +106,8 @@ def test_matched_and_unmatched_deal_lines_go_to_separate_tables(feed, deliver, t
         [{"row_id": 3}],
     )
     assert_rows(target.read().select("row_id"), [(1,), (3,)])
-    assert_rows(deals.all_matches(target).select("row_id", "isbn13"), [(1, "P"), (2, None), (3, "P")])
+    both = deals.all_matches(target).select("row_id", "isbn13")
+    assert_rows(both, [(1, "P"), (2, None), (3, "P")])
 
 
 def test_older_export_rows_never_overwrite_a_newer_address(deliver, target):
