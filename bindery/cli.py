@@ -80,7 +80,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     )
     outcomes = daily.run_daily_feeds(run, args.jobs).where(F.col("job").isin(*args.jobs))
     outcomes.select("job", "outcome", "n_rows", "n_columns", "detail").show(truncate=60)
-    return 1 if daily.unfinished(outcomes) else 0
+    return 1 if daily.failures(outcomes) else 0
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:

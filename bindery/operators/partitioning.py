@@ -7,25 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bindery.scratch import hadoop_path
 
+# An input with more files than this is taken to be well divided, without a look at them.
+_MAX_FILES_TO_INSPECT = 64
+
 # Below this much stored input per task, a shuffle costs more than the extra tasks save.
 _MIN_TASK_BYTES = 96 << 10
+_MAX_TASKS_PER_PIECE = 64
 
 
 def spread(df: DataFrame, *keep_order: str) -> DataFrame:
-    """Redistribute a scan ahead of costly per-row work, if it would leave most cores idle.
+    """Redistribute rows ahead of costly work on each, if their scan would leave most cores idle.
 
-    A Parquet row group is read by one task, so that happens when a table has few of them. All other
-    inputs, and so all large ones, are returned unchanged. Rows that are close in the ``keep_order``
-    columns stay together.
+    One task reads a whole Parquet row group or raw file. Where the largest such piece is less than
+    two cores' share of the input, as in any large table, ``df`` is returned unchanged. Rows that
+    are close in the ``keep_order`` columns stay together.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     files = [] if df.isStreaming else df.inputFiles()
-    if not files or len(files) > cores // 2 or not all(f.endswith(".parquet") for f in files):
+    if len(files) > _MAX_FILES_TO_INSPECT:
         return df
-    size, row_groups = map(sum, zip(*(_size_and_row_groups(spark, uri) for uri in files)))
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks < 2 * max(row_groups, 1):
+    pieces = [size for uri in files for size in _piece_sizes(spark, uri)]
+    tasks = min(
+        spark.sparkContext.defaultParallelism,
+        sum(pieces) // _MIN_TASK_BYTES,
+        len(pieces) * _MAX_TASKS_PER_PIECE,
+    )
+    if tasks < 2 or max(pieces) < 2 * sum(pieces) / tasks:
         return df
     return df.repartitionByRange(tasks, *keep_order) if keep_order else df.repartition(tasks)
 
@@ -39,9 +46,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _size_and_row_groups(spark: SparkSession, uri: str) -> tuple[int, int]:
+def _piece_sizes(spark: SparkSession, uri: str) -> list[int]:
     filesystem, path = hadoop_path(spark, spark._jvm.java.net.URI(uri))
+    if not uri.endswith(".parquet"):
+        return [filesystem.getFileStatus(path).getLen()]
     parquet = spark._jvm.org.apache.parquet.hadoop
     file = parquet.util.HadoopInputFile.fromPath(path, filesystem.getConf())
     with closing(parquet.ParquetFileReader.open(file)) as footer:
-        return file.getLength(), footer.getRowGroups().size()
+        row_groups = max(footer.getRowGroups().size(), 1)
+    return [file.getLength() // row_groups] * row_groups

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bindery.functions.csv_text import csv_cells, csv_records, csv_value, first_csv_record
+from bindery.operators.partitioning import spread
 from bindery.schemas import TEXT, schema_of
 from bindery.sources.files import file_columns, file_text
 
@@ -79,8 +80,9 @@ def read_leading_cells(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _data_records(files: DataFrame, skip: int) -> DataFrame:
+    """Only finding the records is bound to a file's task; a large file's cells are shared out."""
     data = F.slice("_records", skip + 1, F.size("_records"))
     records = files.select("*", F.posexplode(data).alias("_index", "_record"))
-    return records.withColumns(
+    return spread(records).withColumns(
         {"record_no": F.col("_index").cast("bigint") + 1, "_cells": csv_cells("_record")}
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bindery.functions.json_text import is_json_object, parse_document
+from bindery.operators.columns import computed_once
+from bindery.operators.partitioning import spread
 from bindery.sources.files import file_columns, file_text
 
 
@@ -26,12 +28,9 @@ def read_json_lines(files: DataFrame) -> DataFrame:
     described = file_columns(files)
     numbered = F.posexplode(F.split(file_text(), "\n")).alias("index", "line")
     lines = files.select(*described, numbered)
-    return lines.where(F.col("line").rlike(r"\S")).select(
-        *described,
-        (F.col("index").cast("bigint") + 1).alias("line_no"),
-        "line",
-        is_json_object("line").alias("whole"),
-    )
+    filled = spread(lines.where(F.col("line").rlike(r"\S")))
+    line_no = (F.col("index").cast("bigint") + 1).alias("line_no")
+    return computed_once(filled.select(*described, line_no, "line"), whole=is_json_object("line"))
 
 
 def whole_documents(

@@ -5,6 +5,7 @@ subfolder that ``_RAW`` names. Both give the same columns, so every job and quer
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from bindery import schemas
 from bindery.functions.dates import file_date
 from bindery.operators.partitioning import spread
-from bindery.scratch import hadoop_path
+from bindery.scratch import hadoop_path, materialize
 from bindery.sources import csv_files, workbooks
 from bindery.sources.documents import read_documents
 from bindery.sources.files import read_dated_files, read_folder
@@ -52,6 +53,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def feeds_in(spark: SparkSession, data_dir: str, **elsewhere: Source) -> Feeds:
     """All feeds of a data folder, except for those that are named with another source."""
 
+    @cache
     def read(name: str) -> DataFrame:
         if name in elsewhere:
             return open_feed(spark, name, elsewhere[name])
@@ -80,8 +82,11 @@ def watch_feed(
 
 
 def _numbered(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Add the feed's id. Taken at the scan, it ascends within a file and survives a task retry."""
-    return rows.withColumn(schema.names[0], F.monotonically_increasing_id())
+    """Add the feed's id, which ascends within each file.
+
+    Another scan might divide the files differently, so the rows are stored along with their ids.
+    """
+    return materialize(rows.withColumn(schema.names[0], F.monotonically_increasing_id()), "feed")
 
 
 def _collection(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -91,7 +96,7 @@ def _collection(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 def _promo_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     files = read_folder(spark, folder, "*.xlsx")
     decoded = workbooks.decode_workbooks(files, schemas.PROMO_HEADERS)
-    return _numbered(workbooks.sheet_rows(decoded), schema)
+    return _numbered(workbooks.sheet_rows(workbooks.require_readable(decoded)), schema)
 
 
 def _traffic_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

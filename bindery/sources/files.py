@@ -7,14 +7,19 @@ watched folder and on a table of landed files. Spark limits one file to 2 GB.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from bindery.functions.dates import file_date
+from bindery.functions.text import replace_literal
 from bindery.scratch import hadoop_path
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A URI's scheme and host, and up to a given number of folders.
+_LEADING_FOLDERS = r"\A[^/]*(?://[^/]*)?/(?:[^/]*/){0,%d}"
+
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Read the files below ``folder`` whose names match a glob ``pattern``."""
@@ -57,21 +62,19 @@ def file_columns(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "content"]
 
 
-def _load(reader, folder: str, pattern: str) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    """Describe files by their ``_metadata``, so that a filter on them spares opening the others."""
     files = (
         reader.format("binaryFile")
         .schema(_BINARY_FILES)
         .load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     )
+    filesystem, root = hadoop_path(files.sparkSession, folder)
+    depth = filesystem.makeQualified(root).depth()
+    relative = F.regexp_replace("_metadata.file_path", _LEADING_FOLDERS % depth, "")
     return files.select(
-        F.xxhash64("path").alias("file_id"),
-        _relative_path(files.sparkSession, folder).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.url_decode(replace_literal(relative, "+", "%2B")).alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         "content",
     )
-
-
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    filesystem, path = hadoop_path(spark, folder)
-    root = filesystem.makeQualified(path).toString()
-    return F.regexp_replace("path", rf"\A\Q{root}/\E", "")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from bindery.operators.partitioning import spread
 from bindery.schemas import INT, LONG, TEXT, schema_of
 from bindery.sources import xlsx
 
@@ -45,7 +46,7 @@ def decode_workbooks(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
                 if rows:
                     yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    return files.select("file_id", "file_path", "content").mapInArrow(decode, schema)
+    return spread(files).select("file_id", "file_path", "content").mapInArrow(decode, schema)
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
@@ -58,3 +59,9 @@ def sheet_rows(decoded: DataFrame) -> DataFrame:
 def unreadable_workbooks(decoded: DataFrame) -> DataFrame:
     """One row for each workbook that could not be read, with the reason."""
     return decoded.where(F.isnotnull("reason")).select("file_id", "file_path", "reason")
+
+
+def require_readable(decoded: DataFrame) -> DataFrame:
+    """Fail the read at an unreadable workbook, for callers that keep no list of them."""
+    complaint = F.concat("file_path", F.lit(" is no readable workbook: "), "reason")
+    return decoded.withColumn("reason", F.when(F.isnotnull("reason"), F.raise_error(complaint)))

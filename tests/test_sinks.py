@@ -103,6 +103,11 @@ def test_a_column_list_loads_typed_cells_in_any_order(table, frame, tmp_path):
     assert_rows(table.read().select("seen", "cost", "day", "note"), [(*row, None)])
 
 
+def test_one_table_cannot_be_two_targets(table, new):
+    with pytest.raises(ValueError, match="table of its own"):
+        publish_many("unread", new.schema, [Load(table), Load(table, empty_as_null=False)])
+
+
 def test_an_unfinished_copy_is_never_loaded(loaded, new, tmp_path):
     with pytest.raises(Exception, match=FAULT):
         write_csv(poisoned(new, "v"), str(tmp_path / "copy"))

@@ -12,8 +12,8 @@ from bindery.jobs.landing import load_book_dumps, load_workbooks
 from bindery.schemas import DEAL_HEADERS, FEEDS
 from bindery.sinks.jdbc import JdbcTable
 from bindery.sources import xlsx
-from bindery.sources.csv_files import read_csv_by_header
-from bindery.sources.feeds import open_feed, read_feed
+from bindery.sources.csv_files import read_csv_by_header, read_leading_cells
+from bindery.sources.feeds import landed_files, open_feed, read_feed
 from bindery.sources.files import read_dated_files, read_folder
 from bindery.sources.jdbc import Connection, read_jdbc
 from tests import brute_force
@@ -139,6 +139,24 @@ def test_only_the_files_of_the_wanted_dates_are_opened(spark, tmp_path):
     assert read_dated_files(spark, str(tmp_path), []).count() == 0
 
 
+def test_a_filter_on_files_spares_opening_the_others(spark, tmp_path):
+    for name in ("lists/a+b 1%.csv", "dumps/gone.jsonl"):
+        write_file(tmp_path / "my feeds" / "landing" / name, b"x")
+    files = landed_files(spark, str(tmp_path / "my feeds"), prefix="lists/")
+    (tmp_path / "my feeds/landing/dumps/gone.jsonl").unlink()
+    assert_rows(files.select("file_path", "content"), [("lists/a+b 1%.csv", b"x")])
+
+
+def test_the_records_of_one_large_file_are_shared_among_tasks(spark, tmp_path):
+    write_file(tmp_path / "small.csv", csv_bytes([["Id"], [1]]))
+    write_file(tmp_path / "large.csv", csv_bytes([["Id"], *zip(range(1, 100_001))]))
+    records = read_leading_cells(read_folder(spark, str(tmp_path)), ["id"])
+    tasks = records.selectExpr("spark_partition_id() AS task", "id = record_no AS in_place")
+    counts = tasks.groupBy("task", "in_place").count().collect()
+    assert sum(count for _, in_place, count in counts if in_place) == 100_001
+    assert max(count for *_, count in counts) < 60_000
+
+
 @pytest.mark.parametrize("name", sorted(set(FEEDS) - {"landed_files"}))
 def test_raw_deliveries_read_like_tables(spark, raw_dir, data_root, name):
     made_up_on_reading = ["doc_id", "entry_id", "row_id", "file_id", "landed_at", "sheet_index"]
