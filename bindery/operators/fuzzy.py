@@ -48,9 +48,10 @@ def near_matches(probes: DataFrame, candidates: DataFrame, crowded_above: int =
     )
     sizes = offered.groupBy("block").agg(F.count("*").alias("crowd"))
     crowded = materialize(sizes.where(F.col("crowd") > crowded_above), "crowded-blocks")
+    # Spark would size both sides by their stored texts, and might broadcast a hundred times that.
     return (
         _join_keys(asked, crowded, "probe")
-        .join(_join_keys(offered, crowded, "candidate"), "key")
+        .join(_join_keys(offered, crowded, "candidate").hint("merge"), "key")
         .select("probe", "candidate")
         .distinct()
         .withColumn("distance", F.levenshtein("probe", "candidate", MAX_EDITS))

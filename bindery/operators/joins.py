@@ -62,7 +62,7 @@ def complete_grid(rows: DataFrame, labels: DataFrame) -> DataFrame:
     blocks = rows.sparkSession.sparkContext.defaultParallelism
     dealt = rows.withColumn("_block", F.pmod(F.hash(*rows.columns), F.lit(blocks)))
     repeated = labels.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return dealt.join(repeated, "_block").drop("_block")
+    return dealt.join(repeated.hint("merge"), "_block").drop("_block")
 
 
 def as_list(keys: Keys) -> list[str]:

@@ -10,6 +10,9 @@ from bindery.scratch import hadoop_path
 # An input with more files than this is taken to be well divided, without a look at them.
 _MAX_FILES_TO_INSPECT = 64
 
+# Spark's default ``spark.sql.files.openCostInBytes``, below which a scan does not split a file.
+_SMALLEST_SPLIT = 4 << 20
+
 # Below this much stored input per task, a shuffle costs more than the extra tasks save.
 _MIN_TASK_BYTES = 96 << 10
 _MAX_TASKS_PER_PIECE = 64
@@ -24,15 +27,16 @@ def spread(df: DataFrame, *keep_order: str) -> DataFrame:
     """
     spark = df.sparkSession
     files = [] if df.isStreaming else df.inputFiles()
-    if len(files) > _MAX_FILES_TO_INSPECT:
+    if not 0 < len(files) <= _MAX_FILES_TO_INSPECT:
         return df
-    pieces = [size for uri in files for size in _piece_sizes(spark, uri)]
+    sizes, pieces = zip(*(_size_and_piece(spark, uri) for uri in files))
+    busy_cores = max(sum(sizes) // max(*pieces, 1), 1)
     tasks = min(
         spark.sparkContext.defaultParallelism,
-        sum(pieces) // _MIN_TASK_BYTES,
-        len(pieces) * _MAX_TASKS_PER_PIECE,
+        sum(sizes) // _MIN_TASK_BYTES,
+        busy_cores * _MAX_TASKS_PER_PIECE,
     )
-    if tasks < 2 or max(pieces) < 2 * sum(pieces) / tasks:
+    if tasks < 2 * busy_cores:
         return df
     return df.repartitionByRange(tasks, *keep_order) if keep_order else df.repartition(tasks)
 
@@ -46,12 +50,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _piece_sizes(spark: SparkSession, uri: str) -> list[int]:
+def _size_and_piece(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """A file's size, and how much of it one task has to read."""
     filesystem, path = hadoop_path(spark, spark._jvm.java.net.URI(uri))
-    if not uri.endswith(".parquet"):
-        return [filesystem.getFileStatus(path).getLen()]
+    size = filesystem.getFileStatus(path).getLen()
+    if size <= _SMALLEST_SPLIT or not uri.endswith(".parquet"):
+        return size, size
     parquet = spark._jvm.org.apache.parquet.hadoop
     file = parquet.util.HadoopInputFile.fromPath(path, filesystem.getConf())
     with closing(parquet.ParquetFileReader.open(file)) as footer:
-        row_groups = max(footer.getRowGroups().size(), 1)
-    return [file.getLength() // row_groups] * row_groups
+        return size, max(size // footer.getRowGroups().size(), _SMALLEST_SPLIT)

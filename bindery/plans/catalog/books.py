@@ -20,6 +20,7 @@ LINK_SITES = ("6", "1")
 
 LINK = ("retailer", "product_uri")
 
+# The columns that describe a book in the published feeds, in their order.
 ATTRIBUTES = (
     "title",
     "primary_isbn13",

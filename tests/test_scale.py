@@ -140,12 +140,13 @@ def test_titles_from_one_template_are_not_all_compared(spark):
 
 
 def test_only_inputs_with_few_row_groups_are_spread(spark, tmp_path):
-    rows = spark.range(100_000, numPartitions=1).select(F.sha1(F.expr("string(id)")))
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100_000 * cores, numPartitions=1).selectExpr("sha1(string(id)) AS noise")
     rows.write.parquet(str(tmp_path / "whole"))
-    rows.write.option("parquet.block.size", 1 << 14).parquet(str(tmp_path / "split"))
+    rows.write.option("parquet.block.size", 1 << 20).parquet(str(tmp_path / "split"))
     whole, split = (spark.read.parquet(str(tmp_path / name)) for name in ("whole", "split"))
     busy_tasks = spread(whole).select(F.spark_partition_id()).distinct().count()
-    assert busy_tasks >= min(spark.sparkContext.defaultParallelism, 8)
+    assert busy_tasks >= min(cores, 64)
     assert spread(split) is split
 
 
