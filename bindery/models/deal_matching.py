@@ -73,7 +73,9 @@ def link_unresolved_lines(lines: DataFrame, feeds: Feeds) -> DataFrame:
 def deal_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely books for the deal lines that no ISBN resolves, each with the chance it is right."""
     feeds = feeds_in(spark, data_dir)
-    return link_unresolved_lines(feeds("deal_rows"), feeds)
+    lines = feeds("deal_rows")
+    described = lines.select("row_id", "report_date", "campaign_id", "title")
+    return described.join(link_unresolved_lines(lines, feeds), "row_id")
 
 
 def _features() -> dict[str, Column]:

@@ -19,12 +19,12 @@ class Tier:
 
 
 def map_to_canonical(ids: DataFrame, crosswalk: DataFrame, on: str) -> DataFrame:
-    """Exchange the column ``on`` for the crosswalk's other columns, as distinct rows.
+    """Exchange the column ``on`` for the crosswalk's other columns.
 
     Incomplete and unmapped rows are dropped. Both sides lose their repeats before the join, since
-    copies on one side would multiply those on the other.
+    copies on one side would multiply those on the other. Different keys may still give equal rows.
     """
-    return ids.dropna().distinct().join(crosswalk.dropna().distinct(), on).drop(on).distinct()
+    return ids.dropna().distinct().join(crosswalk.dropna().distinct(), on).drop(on)
 
 
 def override_from_lookup(

@@ -37,14 +37,17 @@ def asin_listings(feeds: Feeds) -> DataFrame:
 
 
 def canonical_asins(feeds: Feeds) -> DataFrame:
-    """Each listed ASIN with the primary ISBNs of its edition, one step along the crosswalk."""
+    """Each ASIN with the primary ISBNs of its editions, one step along the crosswalk.
+
+    A pair repeats where several editions lead to the same book; most callers aggregate anyway.
+    """
     listings = asin_listings(feeds).where("complete").drop("complete")
     return map_to_canonical(listings, feeds("pricing").select("isbn13", "primary_isbn13"), "isbn13")
 
 
 def asin_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical books of all retired and actively listed ASINs."""
-    return canonical_asins(feeds_in(spark, data_dir))
+    return canonical_asins(feeds_in(spark, data_dir)).distinct()
 
 
 def primary_isbn_roots(spark: SparkSession, data_dir: str) -> DataFrame:

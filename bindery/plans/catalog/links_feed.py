@@ -134,5 +134,5 @@ def _assign_asins(rows: DataFrame, feeds: Feeds) -> DataFrame:
     slots = rows.withColumn("asin_active", F.explode(states))
     slots = slots.withColumn("asin", F.when(active, F.col("asin")))
     on = [_BOOK, "asin_active"]
-    filled = override_from_lookup(slots, _crosswalk(feeds), on, "asin", where=~partner)
+    filled = override_from_lookup(slots, _crosswalk(feeds).distinct(), on, "asin", where=~partner)
     return filled.where(active | F.isnotnull("asin"))

@@ -42,7 +42,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
     }
-    session = session_builder("tests").master("local[*]").config(map=options).getOrCreate()
+    # As on a cluster, a failed task is tried again.
+    session = session_builder("tests").master("local[*,2]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,7 +4,8 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 FAULT = "injected fault"
@@ -21,3 +22,15 @@ def stopped_at(name: str):
     """Expect the enclosed run to end where it calls the dotted ``name``."""
     with mock.patch(name, side_effect=RuntimeError(FAULT)), pytest.raises(Exception, match=FAULT):
         yield
+
+
+def losing_first_attempts():
+    """Within this context every writing task fails once, after it has produced all of its rows."""
+
+    def pass_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError(FAULT)
+
+    writer = property(lambda df: DataFrameWriter(df.mapInArrow(pass_on_then_fail, df.schema)))
+    return mock.patch("pyspark.sql.classic.dataframe.DataFrame.write", writer)

@@ -17,7 +17,9 @@ from bindery.plans.catalog.links_feed import feed_asins, feed_entries, feed_link
 from bindery.plans.promos.grid import promotions
 from bindery.sinks.tables import Warehouse
 from bindery.sources.feeds import feeds_in
-from tests.comparing import assert_rows
+from bindery.statements import statement
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.faults import losing_first_attempts
 
 SHUFFLE_FREE = ["book_attributes", "book_links", "deal_values", "read_traffic_csv", "read_list_csv"]
 JOINING = [
@@ -150,6 +152,13 @@ def test_only_inputs_with_few_row_groups_are_spread(spark, tmp_path):
     assert spread(split) is split
 
 
+@pytest.mark.parametrize("name", ["monthly_traffic", "subscriber_list", "deal_archive_append"])
+def test_tasks_that_run_twice_leave_each_row_once(spark, data_dirs, name):
+    with losing_first_attempts():
+        result = getattr(queries, name)(spark, data_dirs["awkward"])
+    assert_matches_sql(result, statement(name), data_dirs["awkward"])
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_released(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = scratch.materialize(spark.range(3), "earlier")
