@@ -5,6 +5,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bindery.functions import ColumnOrName
 from bindery.scratch import hadoop_path
 
 # An input with more files than this is taken to be well divided, without a look at them.
@@ -18,12 +19,12 @@ _MIN_TASK_BYTES = 96 << 10
 _MAX_TASKS_PER_PIECE = 64
 
 
-def spread(df: DataFrame, *keep_order: str) -> DataFrame:
+def spread(df: DataFrame, *together: ColumnOrName) -> DataFrame:
     """Redistribute rows ahead of costly work on each, if their scan would leave most cores idle.
 
     One task reads a whole Parquet row group or raw file. Where the largest such piece is less than
     two cores' share of the input, as in any large table, ``df`` is returned unchanged. Rows that
-    are close in the ``keep_order`` columns stay together.
+    agree in the columns ``together`` go to the same task.
     """
     spark = df.sparkSession
     files = [] if df.isStreaming else df.inputFiles()
@@ -36,9 +37,7 @@ def spread(df: DataFrame, *keep_order: str) -> DataFrame:
         sum(sizes) // _MIN_TASK_BYTES,
         busy_cores * _MAX_TASKS_PER_PIECE,
     )
-    if tasks < 2 * busy_cores:
-        return df
-    return df.repartitionByRange(tasks, *keep_order) if keep_order else df.repartition(tasks)
+    return df if tasks < 2 * busy_cores else df.repartition(tasks, *together)
 
 
 @contextmanager
