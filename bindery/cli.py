@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bindery import queries
 from bindery.defaults import TRAFFIC_START
-from bindery.jobs import daily
+from bindery.jobs import daily, upkeep
 from bindery.jobs.lookups import with_database
 from bindery.plans.mail.messages import REPORT_SENDER
 from bindery.plans.promos.grid import EXTRA_TABS
@@ -43,8 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name in queries.__all__:
-            print(f"{name:28}{inspect.getdoc(getattr(queries, name)).splitlines()[0]}")
+        print(_summaries(getattr(queries, name) for name in queries.__all__))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bindery").setLevel(logging.INFO)
@@ -58,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         release_scratch(spark)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+def _daily_run(spark: SparkSession, args: argparse.Namespace) -> daily.DailyRun:
     feeds = feeds_in(spark, args.data, **dict(args.input))
     if args.lookups:
         feeds = with_database(feeds, spark, args.lookups)
@@ -67,7 +66,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     else:
         name, root = f"{args.database}_operational", f"{args.warehouse}/operational"
         operational = Warehouse.create(spark, name, root).table
-    run = daily.DailyRun(
+    return daily.DailyRun(
         args.run_day,
         feeds,
         Warehouse.create(spark, args.database, args.warehouse),
@@ -78,11 +77,22 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
         report_sender=args.report_sender,
         check_isbn=args.check_isbn,
     )
-    outcomes = daily.run_daily_feeds(run, args.jobs).where(F.col("job").isin(*args.jobs))
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+    outcomes = daily.run_daily_feeds(_daily_run(spark, args), args.jobs)
+    outcomes = outcomes.where(F.col("job").isin(*args.jobs))
     outcomes.select("job", "outcome", "n_rows", "n_columns", "detail").show(truncate=60)
     return 1 if daily.failures(outcomes) else 0
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> int:
+    run = _daily_run(spark, args)
+    for name in args.names:
+        upkeep.UPDATES[name](run)
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     query = getattr(queries, args.name)
     if args.run_day and "run_day" not in inspect.signature(query).parameters:
@@ -142,15 +152,18 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="publish the day's feeds, or resume a stopped run")
     run.set_defaults(handler=_run)
-    _add_publishing_options(run)
-    option = run.add_argument
-    option("--jobs", nargs="+", choices=daily.JOBS, default=daily.JOBS)
-    option("--input", type=_input, action="append", default=[], metavar="FEED=PATH")
-    option("--lookups", type=_connection, help="connection file: read pricing and listings there")
-    option("--operational", type=_connection, help="connection file: publish shop tables there")
-    option("--extra-tabs", nargs="*", default=EXTRA_TABS, help="older workbook tabs to read")
-    option("--no-period-check", dest="check_period", action="store_false")
-    option("--check-isbn", help="the book whose links are logged as a spot check")
+    run.add_argument("--jobs", nargs="+", choices=daily.JOBS, default=daily.JOBS)
+    _add_job_options(run)
+
+    update = commands.add_parser(
+        "update",
+        help="run further jobs on the published tables",
+        epilog=_summaries(upkeep.UPDATES.values()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    update.set_defaults(handler=_update)
+    update.add_argument("names", nargs="+", choices=upkeep.UPDATES, metavar="NAME")
+    _add_job_options(update)
 
     watch = commands.add_parser("watch", help="process what has arrived in a folder")
     watch.set_defaults(handler=_watch)
@@ -172,6 +185,21 @@ def _add_publishing_options(parser: argparse.ArgumentParser) -> None:
     option("--report-sender", default=REPORT_SENDER)
 
 
+def _add_job_options(parser: argparse.ArgumentParser) -> None:
+    _add_publishing_options(parser)
+    option = parser.add_argument
+    option("--input", type=_input, action="append", default=[], metavar="FEED=PATH")
+    option("--lookups", type=_connection, help="connection file: read pricing and listings there")
+    option("--operational", type=_connection, help="connection file: publish shop tables there")
+    option("--extra-tabs", nargs="*", default=EXTRA_TABS, help="older workbook tabs to read")
+    option("--no-period-check", dest="check_period", action="store_false")
+    option("--check-isbn", help="the book whose links are logged as a spot check")
+
+
+def _summaries(functions: Iterable[Callable]) -> str:
+    return "\n".join(f"{f.__name__:28}{inspect.getdoc(f).splitlines()[0]}" for f in functions)
+
+
 def _input(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in FEEDS or not path:

@@ -36,7 +36,8 @@ def load_book_dumps(files: DataFrame, broken: Table) -> DataFrame:
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every sheet of the landed workbooks as text, with columns bound by header."""
     unreadable = Warehouse.scratch(spark).table("unreadable_workbooks")
-    return load_workbooks(landed_files(spark, data_dir, suffix=".xlsx"), unreadable)
+    rows = load_workbooks(landed_files(spark, data_dir, suffix=".xlsx"), unreadable)
+    return rows.select("file_id", "sheet_index", "row_index", "tab", *PROMO_HEADERS)
 
 
 def read_book_dumps(spark: SparkSession, data_dir: str) -> DataFrame:

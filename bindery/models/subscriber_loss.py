@@ -19,7 +19,7 @@ def score_departures(rows: DataFrame) -> DataFrame:
     """Give each profile of the last export but one its ``risk`` of missing from the last.
 
     The model learns from who left between the earlier exports, by opens, age, source and country.
-    The last export only supplies ``departed``, to judge the risks by. Three exports are needed.
+    The last export only supplies ``departed``. With fewer than three exports there are no rows.
     """
     exports = distinct_dates(rows, "export_date")
     scored_export = len(exports) - 2

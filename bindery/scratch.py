@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 class _Scratch:
     """What this process has made for one Spark application."""
 
-    root: str
+    name: str = field(default_factory=lambda: f"bindery-{uuid.uuid4().hex}")
+    roots: set[str] = field(default_factory=set)
     databases: list[str] = field(default_factory=list)
 
 
@@ -22,7 +23,10 @@ _made: dict[str, _Scratch] = {}
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below the one that ``spark.checkpoint.dir`` points to."""
-    return f"{_scratch(spark).root}/{purpose}-{uuid.uuid4().hex}"
+    scratch = _scratch(spark)
+    root = f"{_shared_folder(spark)}/{scratch.name}"
+    scratch.roots.add(root)
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -52,8 +56,9 @@ def release_scratch(spark: SparkSession) -> None:
         return
     for database in scratch.databases:
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    filesystem, root = hadoop_path(spark, scratch.root)
-    filesystem.delete(root, True)
+    for root in scratch.roots:
+        filesystem, path = hadoop_path(spark, root)
+        filesystem.delete(path, True)
 
 
 def hadoop_path(spark: SparkSession, uri: str):
@@ -63,11 +68,8 @@ def hadoop_path(spark: SparkSession, uri: str):
 
 
 def _scratch(spark: SparkSession) -> _Scratch:
-    application = spark.sparkContext.applicationId
     with _lock:
-        if application not in _made:
-            _made[application] = _Scratch(f"{_shared_folder(spark)}/bindery-{uuid.uuid4().hex}")
-        return _made[application]
+        return _made.setdefault(spark.sparkContext.applicationId, _Scratch())
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -86,7 +86,7 @@ def _swap_in(df: DataFrame, target: Table, create: Callable[[Table], None]) -> N
     staging.drop()
     retired.drop()
     create(staging)
-    staging.append(df)
+    staging.overwrite(df)
     try:
         if target.exists():
             target.rename(retired)

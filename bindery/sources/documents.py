@@ -37,7 +37,8 @@ def whole_documents(
     lines: DataFrame, schema: StructType, json_fields: Sequence[str] = ()
 ) -> DataFrame:
     """The fields of every line of ``read_json_lines`` that is one complete JSON object."""
-    parsed = lines.where("whole").withColumn("_fields", parse_document("line", schema, json_fields))
+    fields = parse_document("line", schema, json_fields)
+    parsed = computed_once(lines.where("whole"), _fields=fields)
     return parsed.select("*", "_fields.*").drop("line", "whole", "_fields")
 
 

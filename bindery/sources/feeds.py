@@ -17,7 +17,7 @@ from bindery.operators.partitioning import spread
 from bindery.scratch import hadoop_path, materialize
 from bindery.sources import csv_files, workbooks
 from bindery.sources.documents import read_documents
-from bindery.sources.files import read_dated_files, read_folder
+from bindery.sources.files import file_stream, read_dated_files, read_folder, with_paths
 
 # The inputs of a plan that reads many feeds and asks for them by name.
 Feeds = Callable[[str], DataFrame]
@@ -67,18 +67,14 @@ def landed_files(
 ) -> DataFrame:
     """The landed files whose path starts with ``prefix`` and ends with ``suffix``."""
     files = read_feed(spark, data_dir, "landed_files")
-    path = F.col("file_path")
-    return spread(files.where(path.startswith(prefix) & path.endswith(suffix)))
+    return spread(with_paths(files, prefix=prefix, suffix=suffix))
 
 
 def watch_feed(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the feed ``name`` from the Parquet files that appear anywhere below ``folder``."""
-    reader = spark.readStream.schema(schemas.FEEDS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream(spark, files_per_batch).schema(schemas.FEEDS[name]).parquet(folder)
 
 
 def _numbered(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -30,10 +30,13 @@ def watch_folder(
     spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None
 ) -> DataFrame:
     """Like ``read_folder``, but as a stream that delivers each file once, when it appears."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load(reader, folder, pattern)
+    return _load(file_stream(spark, files_per_batch), folder, pattern)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip any a week older than the newest."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def read_dated_files(
@@ -46,6 +49,12 @@ def read_dated_files(
     return with_dates(read_folder(spark, folder, f"*_{{{wanted}}}.csv"), dates)
 
 
+def with_paths(files: DataFrame, *, prefix: str = "", suffix: str = "") -> DataFrame:
+    """Keep the files whose path starts with ``prefix`` and ends with ``suffix``."""
+    path = F.col("file_path")
+    return files.where(path.startswith(prefix) & path.endswith(suffix))
+
+
 def with_dates(files: DataFrame, dates: Sequence[date] | None) -> DataFrame:
     """Keep the files that are named for one of ``dates``, or all of them for ``None``."""
     return files if dates is None else files.where(file_date("file_path").isin(list(dates)))
@@ -73,7 +82,7 @@ def _load(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str)
     depth = filesystem.makeQualified(root).depth()
     relative = F.regexp_replace("_metadata.file_path", _LEADING_FOLDERS % depth, "")
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
         F.url_decode(replace_literal(relative, "+", "%2B")).alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         "content",

@@ -51,9 +51,7 @@ def decode_workbooks(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
     """The rows of the readable workbooks."""
-    place = ["file_id", "sheet_index", "row_index"]
-    rest = [name for name in decoded.columns if name not in (*place, "file_path", "reason")]
-    return decoded.where(F.isnull("reason")).select(*place, *rest)
+    return decoded.where(F.isnull("reason")).drop("reason")
 
 
 def unreadable_workbooks(decoded: DataFrame) -> DataFrame:

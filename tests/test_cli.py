@@ -8,12 +8,13 @@ from unittest import mock
 import pytest
 
 from bindery import cli, queries
+from bindery.jobs.upkeep import UPDATES
 from bindery.sinks.jdbc import JdbcTable
 from bindery.sinks.tables import CatalogTable
 from bindery.sources.feeds import read_feed
 from bindery.sources.jdbc import Connection
 from bindery.statements import statement
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.raw_files import write_file
 
 
@@ -80,6 +81,30 @@ def test_lookups_and_shop_tables_in_a_database(spark, main, data_dirs, publishin
     assert_matches_sql(results, statement("deal_report"), data_dir)
 
 
+def test_updates_work_on_the_published_tables(
+    spark, main, data_dirs, database, publishing, tmp_path
+):
+    connection, data_dir = Connection.embedded(), data_dirs["awkward"]
+    file = write_file(tmp_path / "shop.json", json.dumps({"url": connection.url}).encode())
+    options = ["--data", data_dir, *publishing, "--operational", file]
+    links = CatalogTable(spark, f"{database}.title_links_feed")
+    assert main("run", *options, "--jobs", "title_subjects", "title_links") == 0
+    before = set(links.read().collect())
+
+    assert main("update", *UPDATES, *options) == 0
+    after = links.read().collect()
+    assert set(after) != before and not any("" in tuple(row) for row in after)
+    assert_rows(JdbcTable(spark, "title_links_feed", connection).read(), after)
+    kept = {
+        "deal_archive_append": JdbcTable(spark, "deal_archive", connection).read(),
+        "deal_campaign_upsert": spark.table(f"{database}.deal_campaigns"),
+        "subscriber_clean_list": spark.table(f"{database}.list_addresses"),
+        "subscriber_history": spark.table(f"{database}.list_history").drop("last_export"),
+    }
+    for name, rows in kept.items():
+        assert_matches_sql(rows, statement(name), data_dir)
+
+
 def test_a_failed_job_sets_the_exit_status(main, publishing, tmp_path):
     assert main("run", "--data", tmp_path, *publishing, "--jobs", "promo_grid") == 1
 

@@ -117,7 +117,7 @@ def test_departure_risks_ignore_the_last_export_and_need_three(awkward):
 
 @pytest.fixture(scope="module")
 def hidden_isbns(spark, sample):
-    """Hide the ISBN of a quarter of the one-book campaigns, and judge the links made without it."""
+    """Hide the ISBN of a quarter of the one-book campaigns, and score the links made without it."""
     feeds = feeds_in(spark, sample)
     lines = feeds("deal_rows")
     hidden = (F.crc32("campaign_id") % 4 == 0) & ~F.col("isbns").contains(",")

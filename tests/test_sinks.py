@@ -10,7 +10,9 @@ import pytest
 from bindery.schemas import INT, TEXT, schema_of
 from bindery.sinks import publish
 from bindery.sinks.csv_files import Load, bulk_load_csv, publish_many, write_csv, write_dated
+from bindery.sinks.jdbc import JdbcTable
 from bindery.sources.csv_files import read_csv
+from bindery.sources.jdbc import Connection
 from tests.comparing import assert_rows
 from tests.faults import FAULT, poisoned
 
@@ -76,6 +78,18 @@ def test_touched_keys_without_rows_are_deleted(loaded, new):
     assert_rows(loaded.read(), [OLD[0], NEW[1]])
 
 
+def test_a_database_load_is_repeated_if_a_task_committed_twice(spark, new):
+    table = JdbcTable(spark, "target", Connection.embedded())
+    append, repeated = JdbcTable.append, [new.where("k = 2")]
+
+    def append_with_a_repeated_task(target, rows):
+        append(target, rows.union(repeated.pop()) if repeated else rows)
+
+    with mock.patch.object(JdbcTable, "append", append_with_a_repeated_task):
+        publish.staged_swap(new, table)
+    assert_rows(table.read(), NEW)
+
+
 def test_only_new_keys_are_appended(warehouse, frame, new):
     table = warehouse.table("log")
     for rows in (frame("k int, v string", *OLD), new, new):

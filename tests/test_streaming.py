@@ -1,5 +1,6 @@
 """The streaming jobs across deliveries, restarts and replayed batches."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 
@@ -65,6 +66,14 @@ def test_report_files_load_once_and_rejected_ones_are_listed(spark, catch_up, ta
     assert_rows(rejected, reasons.items())
 
 
+def test_a_file_with_an_old_time_stamp_is_not_too_late(spark, catch_up, target, tmp_path):
+    for name, year in (("lists/new.csv", 2021), ("lists/restored.csv", 2018)):
+        path = write_file(tmp_path / "inbox" / name, b"x")
+        os.utime(path, (0, datetime(year, 1, 1).timestamp()))
+        catch_up(arrivals.start_arrival_log, watch_folder(spark, str(tmp_path / "inbox")))
+    assert target.read().count() == 2
+
+
 def test_product_totals_take_late_months(feed, deliver, target):
     def line(file_id, asin, share):
         return {"file_id": file_id, "asin": asin, "total_gv_pct": share}
