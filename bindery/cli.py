@@ -24,7 +24,7 @@ from bindery.scratch import release_scratch
 from bindery.session import session_builder
 from bindery.sinks.jdbc import JdbcTable
 from bindery.sinks.tables import Warehouse
-from bindery.sources.feeds import feeds_in, read_feed, watch_feed
+from bindery.sources.feeds import Feeds, feeds_in, read_feed, watch_feed
 from bindery.sources.files import watch_folder
 from bindery.sources.jdbc import Connection
 from bindery.streaming import arrivals, deals, mail, subscribers, traffic
@@ -57,8 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         release_scratch(spark)
 
 
-def _daily_run(spark: SparkSession, args: argparse.Namespace) -> daily.DailyRun:
-    feeds = feeds_in(spark, args.data, **dict(args.input))
+def _daily_run(spark: SparkSession, args: argparse.Namespace, feeds: Feeds) -> daily.DailyRun:
     if args.lookups:
         feeds = with_database(feeds, spark, args.lookups)
     if args.operational:
@@ -80,14 +79,15 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> daily.DailyRun:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    outcomes = daily.run_daily_feeds(_daily_run(spark, args), args.jobs)
+    feeds = daily.feeds_of_day(spark, args.data, args.run_day, **dict(args.input))
+    outcomes = daily.run_daily_feeds(_daily_run(spark, args, feeds), args.jobs)
     outcomes = outcomes.where(F.col("job").isin(*args.jobs))
     outcomes.select("job", "outcome", "n_rows", "n_columns", "detail").show(truncate=60)
     return 1 if daily.failures(outcomes) else 0
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> int:
-    run = _daily_run(spark, args)
+    run = _daily_run(spark, args, feeds_in(spark, args.data, **dict(args.input)))
     for name in args.names:
         upkeep.UPDATES[name](run)
     return 0
@@ -117,7 +117,8 @@ def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQue
         "checkpoint": warehouse.folder(f"checkpoints/{args.stream}"),
         "every": args.every,
     }
-    months = {"start": args.traffic_start, "run_day": args.run_day}
+    # A watch can outlast the month in which it starts, so by default each batch takes its own day.
+    months = {"start": args.traffic_start, "run_day": args.run_day or F.current_date()}
     files = partial(watch_folder, spark, args.folder, files_per_batch=args.files_per_batch)
     rows = partial(watch_feed, spark, args.folder, files_per_batch=args.files_per_batch)
     still = partial(read_feed, spark, args.data)
@@ -166,10 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_job_options(update)
 
     watch = commands.add_parser("watch", help="process what has arrived in a folder")
-    watch.set_defaults(handler=_watch)
     watch.add_argument("stream", choices=STREAMS)
     watch.add_argument("folder", help="the folder to watch")
     _add_publishing_options(watch)
+    watch.set_defaults(handler=_watch, run_day=None)
     watch.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     watch.add_argument("--files-per-batch", type=int)
     return parser

@@ -13,7 +13,7 @@ from bindery.functions.text import strip_chars
 
 _PLAIN_DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++) *\z"
 _UP_TO_FIRST_DECIMAL_PLACE = r"\A *[+-]?(?:\d++\.?\d?|\.\d)(?=\d*+ *\z)"
-_DECORATED_NUMBER = r"\A[^-0-9.]*+(-?(?:\d++\.?\d*+|\.\d++))[^-0-9.]*+\z"
+_DECORATED_NUMBER = r"\A[^-.\d]*+(-?(?:\d++\.?\d*+|\.\d++))[^-.\d]*+\z"
 
 
 def parse_decimal(cell: ColumnOrName, precision: int, scale: int = 2) -> Column:

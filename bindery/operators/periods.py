@@ -14,10 +14,10 @@ def date_spine(spark: SparkSession, start: date, end: date, name: str = "date")
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
 
 
-def is_closed_month(day: ColumnOrName, start: date, as_of: date) -> Column:
+def is_closed_month(day: ColumnOrName, start: date, as_of: date | Column) -> Column:
     """True for the first day of a month, from ``start`` on, that is over on the day ``as_of``."""
     day = as_column(day)
-    return (F.dayofmonth(day) == 1) & (day >= start) & (day < as_of.replace(day=1))
+    return (F.dayofmonth(day) == 1) & (day >= start) & (day < F.trunc(F.lit(as_of), "month"))
 
 
 def missing_periods(loaded: DataFrame, start: date, as_of: date) -> DataFrame:

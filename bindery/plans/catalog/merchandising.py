@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.missing import is_filled
 from bindery.operators.joins import complete_grid, left_lookup
+from bindery.operators.pairs import count_pairs
 from bindery.plans.catalog.books import LINK, subject_rows
 from bindery.plans.catalog.links_feed import feed_links
 from bindery.scratch import materialize
@@ -12,13 +13,10 @@ from bindery.sources.feeds import feeds_in, read_feed
 
 
 def book_subjects(books: DataFrame) -> DataFrame:
-    """Each book's distinct ``subjects`` in order. The list of subject codes bounds their number."""
-    return (
-        subject_rows(books)
-        .where(is_filled("primary_isbn13", "bisac"))
-        .groupBy("primary_isbn13")
-        .agg(F.sort_array(F.collect_set("bisac")).alias("subjects"))
-    )
+    """One row for each book and distinct ``bisac``, with the book's ``n_subjects``."""
+    book = "primary_isbn13"
+    subjects = subject_rows(books).where(is_filled(book, "bisac")).select(book, "bisac").distinct()
+    return left_lookup(subjects, subjects.groupBy(book).agg(F.count("*").alias("n_subjects")), book)
 
 
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +42,13 @@ def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often two subjects are given to the same book, and how far that exceeds chance (lift).
-
-    Books with the same set of subjects are counted first, so each set is paired up only once.
-    """
-    books = book_subjects(read_feed(spark, data_dir, "books"))
-    sets = materialize(books.groupBy("subjects").agg(F.count("*").alias("n")), "subject-sets")
-    first = sets.select("*", F.posexplode("subjects").alias("place", "bisac_a"))
-    later = F.slice("subjects", F.col("place") + 2, F.size("subjects"))
-    pairs = first.withColumn("bisac_b", F.explode(later)).groupBy("bisac_a", "bisac_b")
-    singles = first.groupBy("bisac_a").agg(F.sum("n"))
-    n_books = sets.agg(F.sum("n")).scalar()
+    """How often two subjects are given to the same book, and how far that exceeds chance (lift)."""
+    subjects = materialize(book_subjects(read_feed(spark, data_dir, "books")), "book-subjects")
+    singles = subjects.groupBy("bisac").count()
+    n_books = subjects.agg(F.count_distinct("primary_isbn13")).scalar()
     return (
-        pairs.agg(F.sum("n").alias("n_both"))
+        count_pairs(subjects, "primary_isbn13", "bisac", "n_subjects")
+        .toDF("bisac_a", "bisac_b", "n_both")
         .join(singles.toDF("bisac_a", "n_a"), "bisac_a")
         .join(singles.toDF("bisac_b", "n_b"), "bisac_b")
         .select("bisac_a", "bisac_b", "n_both", "n_a", "n_b")

@@ -55,16 +55,12 @@ def subject_traffic_rollup(
 
     The roll-up is done once per book, not once per book and month, and needs no distinct count.
     """
-    subjects = book_subjects(read_feed(spark, data_dir, "books")).select(
-        "primary_isbn13",
-        (1 / F.size("subjects")).alias("part"),
-        F.explode("subjects").alias("bisac"),
-    )
+    subjects = book_subjects(read_feed(spark, data_dir, "books"))
     book, section, bisac = "primary_isbn13", "section", "bisac"
     parts = (
         subjects.withColumn(section, F.substring(bisac, 1, 3))
         .groupingSets([[book, section, bisac], [book, section], [book]], book, section, bisac)
-        .agg(F.sum("part").alias("part"))
+        .agg(F.sum(1 / F.col("n_subjects")).alias("part"))
     )
     level = F.when(F.isnotnull(bisac), "subject").when(F.isnotnull(section), "section")
     return (

@@ -9,6 +9,7 @@ from bindery.defaults import RUN_DAY, TRAFFIC_START
 from bindery.functions.dates import days_between, file_date, format_period, report_period_start
 from bindery.functions.missing import blank_to_null
 from bindery.functions.numbers import parse_metric
+from bindery.operators.columns import computed_once
 from bindery.operators.partitioning import spread
 from bindery.operators.periods import is_closed_month, missing_periods
 from bindery.schemas import DATE, DOUBLE, TEXT, TRAFFIC_METRICS, schema_of
@@ -40,12 +41,12 @@ def validate_report_period(files: DataFrame, name: str = "file_name") -> DataFra
         .when(F.col("file_date") != F.col("stated_date"), "wrong_period")
         .otherwise(ACCEPTED)
     )
-    dates = {"file_date": file_date(name), "stated_date": report_period_start(period)}
-    return files.withColumns(dates).withColumn("verdict", verdict)
+    dated = computed_once(files, file_date=file_date(name), stated_date=report_period_start(period))
+    return dated.withColumn("verdict", verdict)
 
 
 def serving_files(
-    files: DataFrame, start: date, run_day: date, check_period: bool = True
+    files: DataFrame, start: date, run_day: date | Column, check_period: bool = True
 ) -> DataFrame:
     """The ``(date, file_id, landed_at)`` of every file that could supply a closed month."""
     checked = validate_report_period(files)

@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Loops, streams and the jobs of one run repeat many more plans than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams keep a total for every product or profile, which can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column costs seconds on the wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

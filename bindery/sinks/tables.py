@@ -4,6 +4,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +100,11 @@ class CatalogTable(Table):
                 else:
                     settings.set(_OVERWRITE_MODE, previous)
 
+    def partition_dates(self) -> list[date]:
+        """The dates of a table that is partitioned by one, from the catalog and without a scan."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return [date.fromisoformat(name.partition("=")[2]) for (name,) in partitions]
+
     def drop_partition(self, column: str, value: object) -> None:
         """Drop one partition if it exists."""
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = '{value}')")

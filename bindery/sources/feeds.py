@@ -5,6 +5,7 @@ subfolder that ``_RAW`` names. Both give the same columns, so every job and quer
 """
 
 from collections.abc import Callable
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ def open_feed(spark: SparkSession, name: str, source: Source) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     schema = schemas.FEEDS[name]
-    if source.rstrip("/").endswith(".parquet"):
+    if _is_table(source):
         return spark.read.schema(schema).parquet(source)
     _, read_raw = _RAW[name]
     return read_raw(spark, source, schema).select(*schema.names)
@@ -45,6 +46,16 @@ def locate_feed(spark: SparkSession, data_dir: str, name: str) -> str:
     return table if filesystem.exists(path) else f"{data_dir}/{subfolder}"
 
 
+def locate_newest(spark: SparkSession, data_dir: str, name: str, until: date = date.max) -> str:
+    """Like ``locate_feed``, but of deliveries named '*_yyyy-MM-dd.csv' only the last by a day."""
+    path = locate_feed(spark, data_dir, name)
+    if _is_table(path):
+        return path
+    day = file_date("file_path", "yyyy-MM-dd")
+    (newest,) = read_dated_files(spark, path).where(day <= until).agg(F.max(day)).first()
+    return f"{path}/*_{newest}.csv" if newest else path
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed from a data folder."""
     return open_feed(spark, name, locate_feed(spark, data_dir, name))
@@ -77,6 +88,10 @@ def watch_feed(
     return file_stream(spark, files_per_batch).schema(schemas.FEEDS[name]).parquet(folder)
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _numbered(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the feed's id, which ascends within each file.
 

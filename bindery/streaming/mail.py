@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bindery.operators.dedupe import dedupe_keep_first
 from bindery.plans.mail.messages import REPORT_SENDER, REPORT_SUBJECT, report_mentions
-from bindery.sinks.tables import Table
-from bindery.streaming.sinks import start_upserts
+from bindery.sinks.tables import CatalogTable
+from bindery.streaming.sinks import start_upserts, upserted_rows
 
 
 def start_report_watch(
     mail: DataFrame,
-    target: Table,
+    target: CatalogTable,
     checkpoint: str,
     *,
     sender: str = REPORT_SENDER,
@@ -32,3 +32,8 @@ def start_report_watch(
     count = F.count("*").alias("n_messages")
     entries = dedupe_keep_first(announcements, "report_date", ["received", "message_id"], count)
     return start_upserts(entries, target, "report_date", checkpoint, every)
+
+
+def announced_reports(target: CatalogTable) -> DataFrame:
+    """The entries that ``start_report_watch`` has made so far."""
+    return upserted_rows(target, "report_date")

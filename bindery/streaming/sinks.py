@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from bindery.operators.joins import Keys
+from bindery.operators.dedupe import dedupe_keep_last
+from bindery.operators.joins import anti_join
 from bindery.operators.partitioning import cached
 from bindery.schemas import LONG
-from bindery.sinks.publish import ensure_table, merge_rows
-from bindery.sinks.tables import CatalogTable, Table
+from bindery.sinks.publish import ensure_table, merge_rows, staged_swap
+from bindery.sinks.tables import CatalogTable
 
 BATCH = "batch_id"
 
+# Waiting rows are merged once they exceed this share of their table.
+_MAX_PENDING_SHARE = 0.1
+
 
 def start_batches(
     stream: DataFrame,
@@ -34,14 +38,39 @@ def start_batches(
 
 
 def start_upserts(
-    totals: DataFrame, target: Table, key: Keys, checkpoint: str, every: str | None = None
+    totals: DataFrame, target: CatalogTable, key: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a streaming aggregation in a table.
 
     The state store holds the running totals and emits them whole, so merging twice is harmless.
+
+    A merge rewrites the table, which a stream that keeps watching cannot afford for every batch.
+    Its small batches wait in ``<target>_pending`` until they are worth a rewrite together, and
+    ``upserted_rows`` reads both tables as one. Without ``every``, each batch is merged at once.
     """
+    pending = target.companion("pending")
     ensure_table(target, totals.schema)
-    return start_batches(totals, lambda rows, _: merge_rows(rows, target, key), checkpoint, every)
+
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        if not every and not pending.exists():
+            merge_rows(rows, target, key)
+            return
+        create_batch_table(pending, totals.schema)
+        append_batch(rows, pending, batch_id)
+        if not every or pending.read().count() > _MAX_PENDING_SHARE * target.read().count():
+            staged_swap(upserted_rows(target, key), target)
+            pending.drop()
+
+    return start_batches(totals, upsert, checkpoint, every)
+
+
+def upserted_rows(target: CatalogTable, key: str) -> DataFrame:
+    """The rows of a ``start_upserts`` table, including the batches that wait to be merged."""
+    stored, pending = target.read(), target.companion("pending")
+    if not pending.exists():
+        return stored
+    newer = dedupe_keep_last(pending.read(), key, BATCH).drop(BATCH)
+    return anti_join(stored, newer, key).unionByName(newer)
 
 
 def create_batch_table(

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bindery.functions.missing import blank_to_null
-from bindery.sinks.tables import Table
-from bindery.streaming.sinks import start_upserts
+from bindery.sinks.tables import CatalogTable
+from bindery.streaming.sinks import start_upserts, upserted_rows
 
 
 def start_profile_updates(
-    rows: DataFrame, target: Table, checkpoint: str, *, every: str | None = None
+    rows: DataFrame, target: CatalogTable, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep each profile's first and last export, and its first address within the last.
 
@@ -26,11 +26,11 @@ def start_profile_updates(
     return start_upserts(profiles, target, "profile_id", checkpoint, every)
 
 
-def current_profiles(target: Table) -> DataFrame:
+def current_profiles(target: CatalogTable) -> DataFrame:
     """The stored profiles, ``subscribed`` if the newest export holds them.
 
     That is worked out on reading, because a profile leaves by being absent and so sends no row.
     """
-    stored = target.read()
+    stored = upserted_rows(target, "profile_id")
     subscribed = F.col("last_export") == stored.agg(F.max("last_export")).scalar()
     return stored.where(F.isnotnull("profile_id")).withColumn("subscribed", subscribed)

@@ -2,16 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bindery.operators.periods import is_closed_month
 from bindery.plans.traffic import reports
 from bindery.schemas import TRAFFIC_HEADERS
-from bindery.sinks.tables import CatalogTable, Table
+from bindery.sinks.tables import CatalogTable
 from bindery.sources.csv_files import read_csv_after_preamble, with_preamble
-from bindery.streaming.sinks import append_batch, create_batch_table, start_batches, start_upserts
+from bindery.streaming.sinks import (
+    append_batch,
+    create_batch_table,
+    start_batches,
+    start_upserts,
+    upserted_rows,
+)
 
 
 def start_report_loads(
@@ -20,7 +26,7 @@ def start_report_loads(
     checkpoint: str,
     *,
     start: date,
-    run_day: date,
+    run_day: date | Column,
     every: str | None = None,
 ) -> StreamingQuery:
     """Check, parse and load each raw report file once, into a table partitioned by month.
@@ -52,11 +58,11 @@ def loaded_records(target: CatalogTable) -> DataFrame:
 def start_product_totals(
     lines: DataFrame,
     files: DataFrame,
-    target: Table,
+    target: CatalogTable,
     checkpoint: str,
     *,
     start: date,
-    run_day: date,
+    run_day: date | Column,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each product's totals over the lines of each month's newest report among ``files``."""
@@ -84,3 +90,8 @@ def _accepted_records(checked: DataFrame) -> DataFrame:
 
 def _rejected_files(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("verdict") != reports.ACCEPTED).drop("content")
+
+
+def product_totals(target: CatalogTable) -> DataFrame:
+    """The totals that ``start_product_totals`` has reached so far."""
+    return upserted_rows(target, "asin")

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -15,7 +16,7 @@ from bindery.sources.feeds import read_feed
 from bindery.sources.jdbc import Connection
 from bindery.statements import statement
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.raw_files import write_file
+from tests.raw_files import csv_bytes, preamble, write_file
 
 
 @pytest.fixture
@@ -129,3 +130,14 @@ def test_streams_fill_their_table(
         read_feed(spark, raw_dir, feed_name).write.parquet(folder)
     assert main("watch", stream, folder, "--data", raw_dir, *publishing) == 0
     assert not CatalogTable(spark, f"{database}.{stream}").read().isEmpty()
+
+
+def test_a_watch_without_a_run_day_follows_the_calendar(spark, main, database, tmp_path):
+    closed, to_come = (date(date.today().year + ahead, 6, 1) for ahead in (-1, 1))
+    for month in (closed, to_come):
+        content = csv_bytes([["ASIN"], ["x"]], preamble(month))
+        write_file(tmp_path / "inbox" / f"t_{month:%Y%m%d}.csv", content)
+    options = ["--data", tmp_path, "--warehouse", tmp_path / "out", "--database", database]
+    assert main("watch", "traffic_reports", tmp_path / "inbox", *options) == 0
+    loaded = CatalogTable(spark, f"{database}.traffic_reports").read()
+    assert_rows(loaded.select("date"), [(closed,)])

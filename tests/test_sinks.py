@@ -130,6 +130,17 @@ def test_an_unfinished_copy_is_never_loaded(loaded, new, tmp_path):
     assert_rows(loaded.read(), OLD)
 
 
+@pytest.mark.parametrize("where", [".", "notes.csv"])
+def test_a_copy_replaces_only_an_earlier_copy(spark, new, tmp_path, where):
+    for _ in range(2):
+        write_csv(new, str(tmp_path))
+    notes = tmp_path / "notes.csv"
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(new, str(tmp_path / where))
+    assert notes.read_text() == "keep"
+
+
 def test_dated_copies_replace_only_their_own_dates(spark, frame, tmp_path):
     january, february = date(2020, 1, 1), date(2020, 2, 1)
     both = frame("day date, v string", (january, "old"), (february, "old"))

@@ -10,6 +10,7 @@ from bindery.sources.feeds import watch_feed
 from bindery.sources.files import watch_folder
 from bindery.streaming import arrivals, deals, mail, subscribers, traffic
 from tests.comparing import assert_rows
+from tests.faults import stopped_at
 from tests.raw_files import csv_bytes, preamble, write_file
 
 JAN, FEB, MAR = (date(2020, month, 1) for month in (1, 2, 3))
@@ -133,6 +134,42 @@ def test_older_export_rows_never_overwrite_a_newer_address(deliver, target):
     assert subscribers.current_profiles(target).where("subscribed").isEmpty()
 
 
+def test_small_batches_wait_until_they_are_worth_a_rewrite(spark, feed, catch_up, target, tmp_path):
+    inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
+
+    def arrive(day, profiles):
+        rows = [{"export_date": day, "profile_id": str(n), "email": str(day)} for n in profiles]
+        feed("subscriber_rows", *rows).write.mode("append").parquet(inbox)
+        return watch_feed(spark, inbox, "subscriber_rows")
+
+    def watch(stream):
+        query = subscribers.start_profile_updates(stream, target, checkpoint, every="0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def by_export(profiles):
+        return profiles.groupBy("last_export").count()
+
+    watch(arrive(JAN, range(50)))
+    written = target.read().inputFiles()
+    watch(arrive(FEB, [0, 1]))
+    watch(arrive(MAR, [1, 50]))
+    assert target.read().inputFiles() == written
+    assert_rows(by_export(subscribers.current_profiles(target)), [(JAN, 48), (FEB, 1), (MAR, 2)])
+
+    with stopped_at("bindery.streaming.sinks.staged_swap"):
+        watch(arrive(MAR, [0, 2]))
+    watch(watch_feed(spark, inbox, "subscriber_rows"))
+    assert_rows(by_export(target.read()), [(JAN, 47), (MAR, 4)])
+
+    watch(arrive(FEB, [3, 4]))
+    catch_up(subscribers.start_profile_updates, arrive(MAR, [4]))
+    assert_rows(by_export(target.read()), [(JAN, 45), (FEB, 1), (MAR, 5)])
+    assert not target.companion("pending").exists()
+
+
 def test_a_late_file_makes_an_earlier_arrival_the_redelivery(deliver, target):
     # The session's time zone skips the hour from two to three on this day.
     one, two = datetime(2020, 3, 8, 1), datetime(2020, 3, 8, 2)
