@@ -23,9 +23,9 @@ def csv_records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def first_csv_record(text: ColumnOrName) -> Column:
-    """The first record in the text of a file; null if there is none."""
-    return F.regexp_substr(text, F.lit(_RECORD))
+def first_csv_record(text: ColumnOrName, skip: int = 0) -> Column:
+    """The first record in the text of a file after ``skip`` others; null if there is none."""
+    return blank_to_null(F.regexp_extract(text, rf"\A(?:[\r\n]*+({_RECORD})){{{skip + 1}}}", 1))
 
 
 def csv_cells(record: ColumnOrName) -> Column:

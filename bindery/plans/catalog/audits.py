@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from bindery.functions.links import site_links
 from bindery.functions.missing import is_filled
 from bindery.functions.numbers import parse_int
-from bindery.operators.joins import left_lookup
+from bindery.operators.joins import left_lookup, semi_join
 from bindery.operators.partitioning import spread
-from bindery.plans.catalog.books import LINK_SITES, has_legacy_slug, slug, with_linkless_flag
+from bindery.plans.catalog.books import (
+    ATTRIBUTES,
+    LINK_SITES,
+    has_legacy_slug,
+    slug,
+    with_attributes,
+    with_linkless_flag,
+)
 from bindery.plans.catalog.identifiers import asin_listings, canonical_asins
 from bindery.plans.catalog.newsletters import newsletter_links
 from bindery.sources.feeds import feeds_in, read_feed
@@ -120,6 +127,35 @@ def books_missing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return left_lookup(missing, offered, "primary_isbn13").fillna(0, "n_newsletter_links")
 
 
+def book_document_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published attributes on which a book's documents disagree, and a document to go by.
+
+    The links feed repeats all of a book's rows for each variant. ``majority_doc_id`` is the first
+    document with the commonest value; null counts as a value.
+    """
+    book = "primary_isbn13"
+    books = read_feed(spark, data_dir, "books").where(is_filled("primary_isbn"))
+    repeated = books.groupBy("primary_isbn").count().where("count > 1")
+    cells = [F.col(name).cast("string") for name in ATTRIBUTES]
+    # Descriptions are long, so values are shuffled as digests.
+    variants = (
+        with_attributes(semi_join(books, repeated, "primary_isbn"))
+        .select("doc_id", *cells)
+        .unpivot(["doc_id", book], None, "attribute", "value")
+        .groupBy(book, "attribute", F.unhex(F.sha2("value", 256)))
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    )
+    return (
+        variants.groupBy(book, "attribute")
+        .agg(
+            F.sum("n").alias("n_documents"),
+            F.count("*").alias("n_values"),
+            F.min_by("doc_id", F.struct(-F.col("n"), "doc_id")).alias("majority_doc_id"),
+        )
+        .where(F.col("n_values") > 1)
+    )
+
+
 def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL names that different books would share."""
     per_book = (

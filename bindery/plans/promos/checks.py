@@ -1,4 +1,4 @@
-"""Planned promotions that the catalog contradicts."""
+"""Published promotions that the catalog or the workbook contradicts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from bindery.functions.numbers import parse_money
 from bindery.operators.joins import anti_join, inner_lookup, left_lookup
 from bindery.plans.catalog.books import LINK
 from bindery.plans.catalog.links_feed import feed_links
-from bindery.plans.promos.grid import promotions
+from bindery.plans.promos.grid import planned_offers, promotions
 from bindery.sources.feeds import feeds_in
 
 _BOOK = "primaryisbn13"
@@ -52,3 +52,10 @@ def promos_without_discount(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     return inner_lookup(offers, list_prices, _BOOK).where("promo_price >= list_price")
+
+
+def unplanned_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid's rows that only pooling made: no sheet row plans the offer in that shop."""
+    feeds = feeds_in(spark, data_dir)
+    planned = planned_offers(feeds("promo_rows"))
+    return anti_join(promotions(feeds), planned, planned.columns)

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from bindery.functions.dates import parse_date
 from bindery.functions.missing import is_filled
 from bindery.functions.text import fold_ascii
+from bindery.operators.graph import connected_components
+from bindery.operators.joins import inner_lookup, left_lookup
 from bindery.operators.partitioning import spread
-from bindery.operators.periods import date_array, distinct_dates
+from bindery.operators.periods import date_array, distinct_dates, latest_snapshot
 from bindery.operators.sketches import distinct_sketch, estimate, merged_sketch
+from bindery.plans.subscribers.exports import checked_addresses
+from bindery.scratch import materialize
 from bindery.sources.feeds import read_feed
 
 # Midway between the 1% that must be reported and the 0.5% that must not.
@@ -44,6 +48,33 @@ def subscriber_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subscriber_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles that belong to one reader, as usable addresses link them across all exports.
+
+    A reader is named after their least profile; profiles that stand alone are left out. Someone
+    who left the list under one profile is ``still_mailed`` while another is in the newest export.
+    """
+    rows = read_feed(spark, data_dir, "subscriber_rows")
+    usable = checked_addresses(spread(rows.where(is_filled("profile_id")))).where("reason IS NULL")
+    uses = materialize(usable.select("address", "profile_id").distinct(), "address-uses")
+    # Each profile is linked to the least one at its address, and not to all the others there.
+    hubs = uses.groupBy("address").agg(F.min("profile_id").alias("hub"), F.count("*").alias("n"))
+    links = inner_lookup(uses, hubs.where("n > 1"), "address").select("profile_id", "hub")
+    linked = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "profile_id")
+
+    newest = latest_snapshot(rows, "export_date").selectExpr("profile_id", "true AS subscribed")
+    members = left_lookup(linked, newest.distinct(), "profile_id").fillna(False, "subscribed")
+    members = materialize(members, "linked-profiles")
+    readers = members.groupBy("component").agg(
+        F.min("profile_id").alias("reader_id"),
+        F.count("*").alias("n_profiles"),
+        F.bool_or("subscribed").alias("still_mailed"),
+    )
+    return inner_lookup(members, readers, "component").select(
+        "profile_id", "reader_id", "n_profiles", "subscribed", "still_mailed"
+    )
+
+
 def frequent_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mail domains that hold about 1% of an export or more, with estimated counts.
 

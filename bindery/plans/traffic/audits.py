@@ -1,4 +1,4 @@
-"""Signs that a traffic report was cut off, changed its notation or drifted."""
+"""Signs that a traffic report was cut off, repeats itself, changed its layout or drifted."""
 
 from datetime import date
 
@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from bindery.defaults import RUN_DAY
 from bindery.functions.missing import fill_blank
 from bindery.functions.numbers import parse_metric
+from bindery.operators.columns import computed_once
 from bindery.operators.partitioning import spread
 from bindery.operators.periods import date_array, distinct_dates
 from bindery.operators.sketches import distinct_sketch, estimate, merged_sketch
 from bindery.plans.traffic.reports import current_traffic
-from bindery.schemas import TRAFFIC_METRICS
+from bindery.schemas import TRAFFIC_HEADERS, TRAFFIC_METRICS
 from bindery.scratch import materialize
-from bindery.sources.feeds import feeds_in, read_feed
+from bindery.sources.csv_files import file_header
+from bindery.sources.feeds import feeds_in, landed_files, read_feed
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -56,6 +58,52 @@ def traffic_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def traffic_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that landed reports lack or add, how many reports do so, and since when.
+
+    Columns are bound by name, so a 'missing' one loads as null and an 'unknown' one is ignored,
+    both without complaint. A column that the retailer has renamed shows up as one of each.
+    """
+    expected = F.lit(list(TRAFFIC_HEADERS.values()))
+    files = landed_files(spark, data_dir, prefix="traffic/")
+    return (
+        computed_once(files, found=file_header())
+        .withColumn("missing", F.array_except(expected, "found"))
+        .withColumn("unknown", F.array_except("found", expected))
+        .unpivot(["file_id", "landed_at"], ["missing", "unknown"], "problem", "headers")
+        .withColumn("header", F.explode("headers"))
+        .groupBy("header", "problem")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.min("landed_at").alias("first_seen"),
+            F.max("landed_at").alias("last_seen"),
+            F.min("file_id").alias("example_file_id"),
+        )
+    )
+
+
+def traffic_repeated_lines(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
+) -> DataFrame:
+    """How many loaded lines of each month repeat another, and the share of views they add.
+
+    The load keeps repeats, so every total by product or book is too high by their share.
+    """
+    lines = current_traffic(feeds_in(spark, data_dir), run_day)
+    copies, share = F.col("count"), F.col("total_gv_pct")
+    return (
+        lines.groupBy(*lines.columns)
+        .count()
+        .groupBy("date")
+        .agg(
+            F.sum(copies).alias("n_rows"),
+            F.sum(copies - 1).alias("n_repeats"),
+            F.sum(copies * share).alias("gv_share"),
+            F.sum((copies - 1) * share).alias("repeated_share"),
+        )
+    )
+
+
 def traffic_metric_quantiles(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
 ) -> DataFrame:

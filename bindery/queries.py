@@ -28,6 +28,7 @@ from bindery.models.subscriber_loss import subscriber_loss_model
 from bindery.models.traffic_forecast import traffic_forecast
 from bindery.plans.catalog.audits import (
     asin_source_compare,
+    book_document_conflicts,
     books_missing_from_feed,
     crosswalk_conflicts,
     orphan_asins,
@@ -68,7 +69,11 @@ from bindery.plans.mail.messages import (
     report_mail_calendar,
     report_messages,
 )
-from bindery.plans.promos.checks import promos_without_discount, promos_without_links
+from bindery.plans.promos.checks import (
+    promos_without_discount,
+    promos_without_links,
+    unplanned_promotions,
+)
 from bindery.plans.promos.grid import promo_tab_audit
 from bindery.plans.promos.schedule import promo_daily_calendar, promo_periods, promo_price_conflicts
 from bindery.plans.quality.profiles import feed_profile, isbn_validity
@@ -76,11 +81,14 @@ from bindery.plans.subscribers.audience import (
     approx_export_overlap,
     frequent_email_domains,
     subscriber_cohorts,
+    subscriber_identities,
 )
 from bindery.plans.traffic.audits import (
     approx_distinct_products,
+    traffic_header_drift,
     traffic_metric_quantiles,
     traffic_parse_audit,
+    traffic_repeated_lines,
 )
 from bindery.plans.traffic.books import book_monthly_traffic, subject_traffic_rollup
 from bindery.plans.traffic.products import traffic_top_products, traffic_trends
@@ -93,6 +101,7 @@ __all__ = [
     "asin_source_compare",
     "blank_link_repairs",
     "book_attributes",
+    "book_document_conflicts",
     "book_links",
     "book_monthly_traffic",
     "book_scorecard",
@@ -156,6 +165,7 @@ __all__ = [
     "subscriber_clean_list",
     "subscriber_cohorts",
     "subscriber_history",
+    "subscriber_identities",
     "subscriber_list",
     "subscriber_loss_model",
     "title_links",
@@ -163,10 +173,13 @@ __all__ = [
     "title_subjects",
     "traffic_file_check",
     "traffic_forecast",
+    "traffic_header_drift",
     "traffic_metric_quantiles",
     "traffic_month_restate",
     "traffic_parse_audit",
+    "traffic_repeated_lines",
     "traffic_top_products",
     "traffic_trends",
     "unclaimed_products",
+    "unplanned_promotions",
 ]

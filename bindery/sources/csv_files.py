@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,11 @@ def with_preamble(files: DataFrame) -> DataFrame:
     return files.withColumn("preamble", first_csv_record(file_text()))
 
 
+def file_header(skip: int = 1) -> Column:
+    """The names in the header that a file has below ``skip`` records; null if it ends before."""
+    return F.transform(csv_cells(first_csv_record(file_text(), skip)), csv_value)
+
+
 def read_csv_after_preamble(
     files: DataFrame, headers: Mapping[str, str], skip: int = 1
 ) -> DataFrame:

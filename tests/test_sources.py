@@ -2,6 +2,7 @@
 
 import re
 import zipfile
+from collections import defaultdict
 from datetime import date
 from io import BytesIO
 
@@ -9,7 +10,7 @@ import pytest
 
 from bindery import queries
 from bindery.jobs.landing import load_book_dumps, load_workbooks
-from bindery.schemas import DEAL_HEADERS, FEEDS
+from bindery.schemas import DEAL_HEADERS, FEEDS, TRAFFIC_HEADERS
 from bindery.sinks.jdbc import JdbcTable
 from bindery.sources import xlsx
 from bindery.sources.csv_files import read_csv_by_header, read_leading_cells
@@ -38,6 +39,21 @@ def test_traffic_reports_equal_the_csv_module(spark, data_dir):
     assert_rows(queries.read_traffic_csv(spark, data_dir, [month]), of_month)
 
 
+def test_header_drift_equals_the_csv_module(spark, data_dir):
+    known, sightings = set(TRAFFIC_HEADERS.values()), defaultdict(dict)
+    for file in brute_force.landed(data_dir, "traffic/"):
+        for header in brute_force.csv_records(file["content"])[1:2]:
+            for name in known.symmetric_difference(header):
+                problem = "missing" if name in known else "unknown"
+                sightings[name or None, problem][file["file_id"]] = file["landed_at"]
+    expected = [
+        (*key, len(times), min(times.values()), max(times.values()), min(times))
+        for key, times in sightings.items()
+    ]
+    assert expected
+    assert_rows(queries.traffic_header_drift(spark, data_dir), expected)
+
+
 def test_book_dumps_equal_the_json_module(spark, data_dir):
     dumped = brute_force.dumped_books(data_dir)
     expected = [(file["file_id"], number, *book.values()) for file, number, book in dumped]

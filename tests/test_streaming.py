@@ -140,32 +140,36 @@ def test_small_batches_wait_until_they_are_worth_a_rewrite(spark, feed, catch_up
     def arrive(day, profiles):
         rows = [{"export_date": day, "profile_id": str(n), "email": str(day)} for n in profiles]
         feed("subscriber_rows", *rows).write.mode("append").parquet(inbox)
-        return watch_feed(spark, inbox, "subscriber_rows")
 
-    def watch(stream):
+    def watch(*deliveries):
         query = subscribers.start_profile_updates(stream, target, checkpoint, every="0 seconds")
         try:
             query.processAllAvailable()
+            for delivery in deliveries:
+                arrive(*delivery)
+                query.processAllAvailable()
         finally:
             query.stop()
 
     def by_export(profiles):
         return profiles.groupBy("last_export").count()
 
-    watch(arrive(JAN, range(50)))
+    arrive(JAN, range(20))
+    stream = watch_feed(spark, inbox, "subscriber_rows")
+    watch((JAN, range(20, 50)))
     written = target.read().inputFiles()
-    watch(arrive(FEB, [0, 1]))
-    watch(arrive(MAR, [1, 50]))
+    watch((FEB, [0, 1]), (MAR, [1, 50]))
     assert target.read().inputFiles() == written
     assert_rows(by_export(subscribers.current_profiles(target)), [(JAN, 48), (FEB, 1), (MAR, 2)])
 
     with stopped_at("bindery.streaming.sinks.staged_swap"):
-        watch(arrive(MAR, [0, 2]))
-    watch(watch_feed(spark, inbox, "subscriber_rows"))
+        watch((MAR, [0, 2]))
+    watch()
     assert_rows(by_export(target.read()), [(JAN, 47), (MAR, 4)])
 
-    watch(arrive(FEB, [3, 4]))
-    catch_up(subscribers.start_profile_updates, arrive(MAR, [4]))
+    watch((FEB, [3, 4]))
+    arrive(MAR, [4])
+    catch_up(subscribers.start_profile_updates, stream)
     assert_rows(by_export(target.read()), [(JAN, 45), (FEB, 1), (MAR, 5)])
     assert not target.companion("pending").exists()
 
