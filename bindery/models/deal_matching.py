@@ -2,8 +2,8 @@
 
 A line's ASINs and its title each suggest books, and either can be wrong: ASINs are shared or
 retired, titles are mistyped or ambiguous, books are reissued. The lines that an ISBN does resolve
-show how often each kind of suggestion is right. A logistic model learns that from them, and then
-scores the suggestions for the other lines.
+show how often each kind of suggestion is right. One logistic model learns that from them, and a
+second how a line's suggestions compete. Both then score the suggestions for the other lines.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from bindery.concurrency import side_by_side
 from bindery.functions.missing import is_filled
 from bindery.models.linear import classify
 from bindery.operators.fuzzy import near_matches
-from bindery.operators.joins import left_lookup
+from bindery.operators.joins import inner_lookup, left_lookup
 from bindery.plans.catalog.books import main_section
 from bindery.plans.catalog.identifiers import canonical_asins
 from bindery.plans.deals.resolution import (
@@ -30,13 +30,36 @@ EVIDENCE = ("catalog_asin", "kep_asin", "document_asin", "title_0", "title_1", "
 
 _LINK = ("row_id", "isbn13")
 
+# The cells of a line that its links depend on.
+_CLUES = ("isbns", "asins", "title", "category")
+
+# Keeps odds finite.
+_LEAST_CHANCE = 1e-4
+
 
 def link_unresolved_lines(lines: DataFrame, feeds: Feeds) -> DataFrame:
     """Score the suggested books of each line that lists no ISBN on sale.
 
-    Returns ``row_id``, ``isbn13``, ``confidence`` and the kinds of ``evidence``. A line without any
-    suggestion appears once, with a null book and a confidence of 0.
+    Returns ``row_id``, ``isbn13``, ``confidence``, the kinds of ``evidence`` and the line's cells.
+    A line without any suggestion appears once, with a null book and a confidence of 0.
+
+    Every report repeats the earlier campaigns, so lines with the same clues are worked on once.
     """
+    cases = materialize(lines.groupBy(*_CLUES).agg(F.min("row_id").alias("row_id")), "deal-cases")
+    links = cases.join(_scored_links(cases, feeds), "row_id").drop("row_id")
+    cells = lines.drop("row_id").columns
+    return inner_lookup(lines, links, _CLUES).select(*_LINK, "confidence", "evidence", *cells)
+
+
+def deal_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely books for the deal lines that no ISBN resolves, each with the chance it is right."""
+    feeds = feeds_in(spark, data_dir)
+    return link_unresolved_lines(feeds("deal_rows"), feeds).select(
+        "row_id", "report_date", "campaign_id", "title", "isbn13", "confidence", "evidence"
+    )
+
+
+def _scored_links(lines: DataFrame, feeds: Feeds) -> DataFrame:
     editions = active_editions(feeds("pricing")).dropna()
     by_isbn = left_lookup(isbn_items(lines), editions, "isbn").select(*_LINK).distinct()
     truth, suggestions = side_by_side(
@@ -58,7 +81,8 @@ def link_unresolved_lines(lines: DataFrame, feeds: Feeds) -> DataFrame:
         .withColumns({**features, "label": F.when(F.col("known"), F.zeroifnull("correct"))})
         .select(*_LINK, "evidence", "open", "label", *features)
     )
-    scored = classify(materialize(examples, "link-examples"), list(features), ridge=0.002)
+    alone = classify(materialize(examples, "link-examples"), list(features), ridge=0.002)
+    scored = _among_rivals(alone.select(*_LINK, "evidence", "open", "label", "prediction"))
     return (
         status.where("open")
         .join(scored.where("open"), "row_id", "left")
@@ -70,12 +94,24 @@ def link_unresolved_lines(lines: DataFrame, feeds: Feeds) -> DataFrame:
     )
 
 
-def deal_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely books for the deal lines that no ISBN resolves, each with the chance it is right."""
-    feeds = feeds_in(spark, data_dir)
-    lines = feeds("deal_rows")
-    described = lines.select("row_id", "report_date", "campaign_id", "title")
-    return described.join(link_unresolved_lines(lines, feeds), "row_id")
+def _among_rivals(alone: DataFrame) -> DataFrame:
+    """Revise each ``prediction`` by those of the line's other books.
+
+    Two books can each look likely alone, although most lines are about one. Where a line's chances
+    add up to several books, it is a boxed set, and its books do not compete.
+    """
+    alone = materialize(alone.withColumnRenamed("prediction", "chance"), "single-links")
+    chance, total = F.col("chance"), F.col("total")
+    odds = (chance + _LEAST_CHANCE) / (1 - chance + _LEAST_CHANCE)
+    lines = alone.groupBy("row_id").agg(F.sum(chance).alias("total"), F.sum(odds).alias("all_odds"))
+    features = {
+        "log_odds": F.log(odds),
+        "odds_share": odds / (1 + F.col("all_odds")),
+        "rival_chances": F.least(total - chance, F.lit(1.0)),
+        "boxed_set": total - chance > 1.5,
+    }
+    examples = inner_lookup(alone, lines, "row_id").withColumns(features)
+    return classify(materialize(examples, "rival-examples"), list(features), ridge=0.002)
 
 
 def _features() -> dict[str, Column]:
@@ -87,6 +123,7 @@ def _features() -> dict[str, Column]:
         "asin_share": F.col("asin_share"),
         "title_share": F.col("title_share"),
         "sole_title": F.col("title_share") == 1,
+        "main_edition": F.col("main_edition"),
         "asin_names_another": F.col("any_asin") & ~by_asin,
         "both_name_another": F.col("any_agreement") & ~both,
         "nearer_title_exists": ~by_asin & (F.col("nearest") < F.col("distance")),
@@ -153,6 +190,7 @@ def _suggestions(lines: DataFrame, feeds: Feeds) -> DataFrame:
             F.min("distance").alias("distance"),
             F.least(F.zeroifnull(F.sum("asin_share")), F.lit(1.0)).alias("asin_share"),
             F.max("title_share").alias("title_share"),
+            F.bool_or("main").alias("main_edition"),
         )
         .withColumn("both_agree", F.col("by_asin") & F.isnotnull("distance"))
     )
@@ -169,15 +207,22 @@ def _asin_clues(lines: DataFrame, feeds: Feeds) -> DataFrame:
 
 def _title_clues(lines: DataFrame, feeds: Feeds) -> DataFrame:
     title, book = comparable_title("title").alias("title"), F.col("primary_isbn13").alias("isbn13")
-    editions = feeds("pricing").select("title", "primary_isbn13", "active")
-    documents = feeds("books").select("title", "primary_isbn", F.lit(0))
-    on_sale = F.count_if(F.col("active") == 1).alias("weight")
-    books = _with_shares(editions.union(documents).groupBy(title, book).agg(on_sale), "title")
+    # Deals prefer the main edition, which is the one that has a catalog document.
+    mains = feeds("books").selectExpr("primary_isbn AS isbn13", "true AS main").distinct()
+    editions = left_lookup(feeds("pricing"), mains, "isbn13", null_safe=False).drop("isbn13")
+    documents = feeds("books").selectExpr("title", "primary_isbn AS primary_isbn13")
+    on_sale = F.col("active") == 1
+    owners = (
+        editions.unionByName(documents, allowMissingColumns=True)
+        .groupBy(title, book)
+        .agg(F.count_if(on_sale).alias("weight"), F.bool_or(on_sale & F.col("main")).alias("main"))
+    )
+    books = _with_shares(owners, "title")
     asked = lines.select("row_id", title.alias("probe")).where(is_filled("probe"))
     near = near_matches(asked.select("probe"), books.select("title"))
     kind = F.concat(F.lit("title_"), "distance").alias("kind")
     found = near.join(books.withColumnRenamed("title", "candidate"), "candidate")
-    return asked.join(found, "probe").select(*_LINK, kind, "title_share", "distance")
+    return asked.join(found, "probe").select(*_LINK, kind, "title_share", "main", "distance")
 
 
 def _with_shares(owners: DataFrame, key: str) -> DataFrame:

@@ -148,7 +148,6 @@ def test_sure_links_are_right(hidden_isbns):
     assert fmean(right for right, confidence in hidden_isbns.links if confidence >= 0.9) >= 0.95
 
 
-@pytest.mark.xfail(reason="Without its ISBN, a deal often fits a book and its reissue equally well")
 def test_likely_links_are_good_enough_to_publish_unchecked(hidden_isbns):
     assert fmean(right for right, confidence in hidden_isbns.links if confidence >= 0.5) >= 0.95
     assert fmean((right - confidence) ** 2 for right, confidence in hidden_isbns.links) <= 0.05
