@@ -14,6 +14,7 @@ from bindery.functions.missing import is_filled
 from bindery.models.linear import classify
 from bindery.operators.fuzzy import near_matches
 from bindery.operators.joins import inner_lookup, left_lookup
+from bindery.operators.salting import salted_lookup
 from bindery.plans.catalog.books import main_section
 from bindery.plans.catalog.identifiers import canonical_asins
 from bindery.plans.deals.resolution import (
@@ -61,7 +62,7 @@ def deal_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_links(lines: DataFrame, feeds: Feeds) -> DataFrame:
     editions = active_editions(feeds("pricing")).dropna()
-    by_isbn = left_lookup(isbn_items(lines), editions, "isbn").select(*_LINK).distinct()
+    by_isbn = salted_lookup(isbn_items(lines), editions, "isbn").select(*_LINK).distinct()
     truth, suggestions = side_by_side(
         lines.sparkSession,
         lambda: materialize(by_isbn, "isbn-links"),

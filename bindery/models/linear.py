@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +53,11 @@ def _constant_label(examples: DataFrame, default: float) -> float | None:
 def _with_vectors(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     types = dict(examples.dtypes)
     categories = [name for name in features if types[name] == "string"]
-    numbers = {
-        f"_{name}": F.zeroifnull(F.col(name).cast("double"))
-        for name in features
-        if name not in categories
-    }
-    inputs, parts = examples.withColumns(numbers), list(numbers)
-    if categories:
-        hasher = FeatureHasher(inputCols=categories, outputCol="_hashed")
-        hasher.setNumFeatures(_HASHED_FEATURES)
-        inputs, parts = hasher.transform(inputs), [*parts, "_hashed"]
+    numbers = [F.zeroifnull(F.col(n).cast("double")) for n in features if n not in categories]
+    vector = array_to_vector(F.array(*numbers))
+    if not categories:
+        return examples.withColumn("features", vector)
+    parts = ["_numbers", "_hashed"]
+    hasher = FeatureHasher(inputCols=categories, outputCol="_hashed", numFeatures=_HASHED_FEATURES)
+    inputs = hasher.transform(examples.withColumn("_numbers", vector))
     return VectorAssembler(inputCols=parts, outputCol="features").transform(inputs).drop(*parts)

@@ -18,6 +18,9 @@ _SMALLEST_SPLIT = 4 << 20
 _MIN_TASK_BYTES = 96 << 10
 _MAX_TASKS_PER_PIECE = 64
 
+# A quarter of what Spark gives a scan task by default.
+_LIGHT_TASK_BYTES = 32 << 20
+
 
 def spread(df: DataFrame, *together: ColumnOrName) -> DataFrame:
     """Redistribute rows ahead of costly work on each, if their scan would leave most cores idle.
@@ -40,6 +43,14 @@ def spread(df: DataFrame, *together: ColumnOrName) -> DataFrame:
     return df if tasks < 2 * busy_cores else df.repartition(tasks, *together)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` comes from files that together would be light work for a single task."""
+    files = df.inputFiles()
+    if not 0 < len(files) <= _MAX_FILES_TO_INSPECT:
+        return False
+    return sum(_size_and_piece(df.sparkSession, uri)[0] for uri in files) <= _LIGHT_TASK_BYTES
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several actions use it. Lost parts are computed again."""

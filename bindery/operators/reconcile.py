@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.operators.dedupe import dedupe_keep_first
-from bindery.operators.joins import Keys, as_list, inner_lookup, left_lookup
+from bindery.operators.joins import Keys, as_list, inner_lookup
+from bindery.operators.salting import salted_lookup
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ def override_from_lookup(
 ) -> DataFrame:
     """Copy each row for every value of ``column`` in the lookup; without one it keeps its own."""
     values = lookup.select(*as_list(on), F.col(column).alias("_found"))
-    found = left_lookup(df, values, on, where=where)
+    found = salted_lookup(df, values, on, where=where)
     return found.withColumn(column, F.coalesce("_found", column)).drop("_found")
 
 
@@ -52,7 +53,7 @@ def replace_from_secondary(
     keys = as_list(on)
     distinct = other.select(*keys, *columns).distinct()
     offers = distinct.select(*keys, F.struct(*columns).alias("_new"))
-    matched = left_lookup(df, offers, on, where=where)
+    matched = salted_lookup(df, offers, on, where=where)
     taken = {name: F.when(where, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in columns}
     return matched.withColumns(taken).drop("_new")
 
@@ -83,7 +84,7 @@ def resolve_cascade(
             rows = dedupe_keep_first(rows, [*identity, target], order_by)
         lookup = tier.lookup.select(tier.on, F.col(target).alias("_found"))
         rows = (
-            left_lookup(rows, lookup, tier.on, where=F.isnull(target))
+            salted_lookup(rows, lookup, tier.on, where=F.isnull(target))
             .withColumn("tier", F.coalesce("tier", F.when(F.isnotnull("_found"), index)))
             .withColumn(target, F.coalesce(target, "_found"))
             .drop("_found")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from bindery.functions.flags import bool_flag
 from bindery.functions.missing import fill_blank
-from bindery.operators.joins import left_lookup
 from bindery.operators.partitioning import spread
 from bindery.operators.reconcile import backfill_from_secondary, override_from_lookup
+from bindery.operators.salting import salted_lookup
 from bindery.plans.catalog.books import (
     ATTRIBUTES,
     LINK,
@@ -85,7 +85,7 @@ def feed_asins(feeds: Feeds) -> DataFrame:
         .select(_BOOK, "fetch", F.when(fetch, F.col("asin")).alias("found"), "asin_active")
     )
     return (
-        left_lookup(questions.distinct(), answers.distinct(), [_BOOK, "fetch"], where=~partner)
+        salted_lookup(questions.distinct(), answers.distinct(), [_BOOK, "fetch"], where=~partner)
         .where(fetch == F.isnotnull("asin_active"))
         .select(_BOOK, F.coalesce("found", "own").alias("asin"), "asin_active")
         .fillna(1, "asin_active")

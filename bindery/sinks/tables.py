@@ -28,6 +28,10 @@ class Table(ABC):
         """The table beside this one whose name adds ``_suffix``."""
         return replace(self, name=f"{self.name}_{suffix}")
 
+    def count(self) -> int:
+        """The number of rows that the table holds now."""
+        return self.read().count()
+
     @abstractmethod
     def exists(self) -> bool:
         """Whether the table has been created."""

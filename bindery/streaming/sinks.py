@@ -57,7 +57,7 @@ def start_upserts(
             return
         create_batch_table(pending, totals.schema)
         append_batch(rows, pending, batch_id)
-        if not every or pending.read().count() > _MAX_PENDING_SHARE * target.read().count():
+        if not every or pending.count() > _MAX_PENDING_SHARE * target.count():
             staged_swap(upserted_rows(target, key), target)
             pending.drop()
 

@@ -13,6 +13,7 @@ from bindery.operators.dedupe import dedupe_keep_first
 from bindery.operators.fuzzy import near_matches
 from bindery.operators.joins import inner_lookup, left_lookup, semi_join
 from bindery.operators.partitioning import spread
+from bindery.operators.salting import salted_lookup
 from bindery.plans.catalog.links_feed import feed_asins, feed_entries, feed_links
 from bindery.plans.promos.grid import promotions
 from bindery.sinks.tables import Warehouse
@@ -104,6 +105,19 @@ def test_a_hot_key_is_split_even_against_an_aggregated_side(spark, plan, join):
         assert "skew=true" in plan(joined)
 
 
+def test_a_hot_key_on_the_right_of_a_left_join_is_shared_among_tasks(spark):
+    keys = spark.range(600_000).selectExpr("id AS k")
+    values = spark.range(600_000).selectExpr("if(id % 3 = 0, 0, id) AS k", "id AS v")
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, small_scale):
+        joined = salted_lookup(keys, values, "k").withColumn("task", F.spark_partition_id())
+        loads = dict(joined.groupBy("task").agg(F.count_if(F.col("k") == 0)).collect()).values()
+    assert sum(loads) == 200_000 and max(loads) <= 120_000
+
+
 def test_one_book_with_many_documents_asins_and_links_costs_no_product(spark, feeds):
     size = 50_000
 

@@ -7,6 +7,7 @@ from datetime import date
 from io import BytesIO
 
 import pytest
+from pyspark.sql import functions as F
 
 from bindery import queries
 from bindery.jobs.landing import load_book_dumps, load_workbooks
@@ -207,3 +208,12 @@ def test_database_reads_do_not_depend_on_their_division(spark, frame, column, co
     assert_rows(table.read(split_by=column), rows)
     query = '(SELECT MAX("n") AS n FROM numbers) highest'
     assert_rows(read_jdbc(spark, table.connection, query), [(11,)])
+
+
+def test_clumped_ids_are_read_evenly(spark):
+    table = JdbcTable(spark, "lines", Connection.embedded(max_connections=4))
+    ids = spark.range(-200, 200).union(spark.range(10**10, 10**10 + 4))
+    table.create(ids.schema)
+    table.append(ids)
+    loads = table.read(split_by="id").groupBy(F.spark_partition_id()).count()
+    assert_rows(loads.select("count"), [(101,)] * 4)
