@@ -7,15 +7,19 @@ column order, and ``from_csv`` needs the width in advance. These expressions nee
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bindery.functions import ColumnOrName
+from bindery.functions import ColumnOrName, as_column
 from bindery.functions.missing import blank_to_null
 
 # Possessive quantifiers keep the match linear and off the stack, however long a cell is.
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
-# In a cell that opens with a quote: text up to the next quote, which is kept if it is doubled.
-_QUOTED_STRETCH = r'(?:\A"|\G(?!\A))([^"]*+)(?:"(")?)?'
+# Closed cells, and then a quoted one that the text ends in.
+_OPEN_END = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+# In a cell that opens with a quote: text up to the next quote, and then either the quote that
+# doubles it or, if it closes the cell, whatever follows.
+_QUOTED_STRETCH = r'(?s)(?:\A"|\G(?!\A))([^"]*+)(?:"("|.*+))?'
 
 
 def csv_records(text: ColumnOrName) -> Column:
@@ -28,6 +32,11 @@ def first_csv_record(text: ColumnOrName, skip: int = 0) -> Column:
     return blank_to_null(F.regexp_extract(text, rf"\A(?:[\r\n]*+({_RECORD})){{{skip + 1}}}", 1))
 
 
+def ends_in_quotes(line: ColumnOrName, starts_in_quotes: bool) -> Column:
+    """Whether the break after a line of a file lies within a quoted cell."""
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else as_column(line)).rlike(_OPEN_END)
+
+
 def csv_cells(record: ColumnOrName) -> Column:
     """Split a record into its cells, which are still quoted; see ``csv_value``."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)

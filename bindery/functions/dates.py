@@ -25,8 +25,9 @@ def parse_date(cell: ColumnOrName, layout: str = "yyyy-MM-dd") -> Column:
         cell = _after_century(cell)
     pattern = rf"\A{_LAYOUTS[layout]}\z"
     admitted = F.regexp_substr(cell, F.lit(pattern))
-    iso = F.regexp_replace(admitted, pattern, "${century}${year}-${month}-${day}")
-    return iso.try_cast("date")
+    if not layout.startswith("yyyy-MM-dd"):
+        admitted = F.regexp_replace(admitted, pattern, "${century}${year}-${month}-${day}")
+    return admitted.try_cast("date")
 
 
 def file_date(name: ColumnOrName, layout: str = "yyyyMMdd") -> Column:

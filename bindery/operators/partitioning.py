@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,15 +30,14 @@ def spread(df: DataFrame, *together: ColumnOrName) -> DataFrame:
     two cores' share of the input, as in any large table, ``df`` is returned unchanged. Rows that
     agree in the columns ``together`` go to the same task.
     """
-    spark = df.sparkSession
-    files = [] if df.isStreaming else df.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_TO_INSPECT:
+    spark, sizes = df.sparkSession, _input_sizes(df)
+    total = sum(sizes.values())
+    if not total:
         return df
-    sizes, pieces = zip(*(_size_and_piece(spark, uri) for uri in files))
-    busy_cores = max(sum(sizes) // max(*pieces, 1), 1)
+    busy_cores = max(total // max(_piece(spark, uri, size) for uri, size in sizes.items()), 1)
     tasks = min(
         spark.sparkContext.defaultParallelism,
-        sum(sizes) // _MIN_TASK_BYTES,
+        total // _MIN_TASK_BYTES,
         busy_cores * _MAX_TASKS_PER_PIECE,
     )
     return df if tasks < 2 * busy_cores else df.repartition(tasks, *together)
@@ -45,10 +45,8 @@ def spread(df: DataFrame, *together: ColumnOrName) -> DataFrame:
 
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` comes from files that together would be light work for a single task."""
-    files = df.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_TO_INSPECT:
-        return False
-    return sum(_size_and_piece(df.sparkSession, uri)[0] for uri in files) <= _LIGHT_TASK_BYTES
+    sizes = _input_sizes(df)
+    return bool(sizes) and sum(sizes.values()) <= _LIGHT_TASK_BYTES
 
 
 @contextmanager
@@ -60,13 +58,22 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _size_and_piece(spark: SparkSession, uri: str) -> tuple[int, int]:
-    """A file's size, and how much of it one task has to read."""
-    filesystem, path = hadoop_path(spark, spark._jvm.java.net.URI(uri))
-    size = filesystem.getFileStatus(path).getLen()
+def _input_sizes(df: DataFrame) -> dict[str, int]:
+    """The size of each file that ``df`` reads; nothing if they are too many to look at."""
+    files = [] if df.isStreaming else df.inputFiles()
+    sizes = {}
+    for uri in map(unquote, files if len(files) <= _MAX_FILES_TO_INSPECT else []):
+        filesystem, path = hadoop_path(df.sparkSession, uri)
+        sizes[uri] = filesystem.getFileStatus(path).getLen()
+    return sizes
+
+
+def _piece(spark: SparkSession, uri: str, size: int) -> int:
+    """How much of a file one task has to read."""
     if size <= _SMALLEST_SPLIT or not uri.endswith(".parquet"):
-        return size, size
+        return size
+    filesystem, path = hadoop_path(spark, uri)
     parquet = spark._jvm.org.apache.parquet.hadoop
     file = parquet.util.HadoopInputFile.fromPath(path, filesystem.getConf())
     with closing(parquet.ParquetFileReader.open(file)) as footer:
-        return size, max(size // footer.getRowGroups().size(), _SMALLEST_SPLIT)
+        return max(size // footer.getRowGroups().size(), _SMALLEST_SPLIT)

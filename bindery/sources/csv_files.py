@@ -9,8 +9,12 @@ from pyspark.sql.types import StructType
 from bindery.functions.csv_text import csv_cells, csv_records, csv_value, first_csv_record
 from bindery.operators.partitioning import spread
 from bindery.schemas import TEXT, schema_of
+from bindery.sources import large_csv
 from bindery.sources.files import file_columns, file_text
 
+# An export beyond this size is shared among tasks.
+LARGE_FILE_BYTES = 1 << 30
+
 # Quotes are doubled, backslashes are ordinary, and a quoted cell may hold line breaks.
 _DIALECT = {
     "header": True,
@@ -27,8 +31,31 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
     return spark.read.schema(schema).options(**(_DIALECT | options)).csv(path)
 
 
+def read_export(
+    spark: SparkSession, path: str, names: Sequence[str], check_header: bool = False
+) -> DataFrame:
+    """Each record's ``file_name``, ``row_id`` and leading cells as text, from files of any size.
+
+    The ids ascend within a file, and hold only once the rows are stored. With ``check_header``, a
+    file whose header is not ``names`` fails the read.
+    """
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if sizes.where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
+        schema = schema_of(**dict.fromkeys(names, TEXT))
+        rows = read_csv(spark, path, schema, enforceSchema=not check_header)
+        return rows.selectExpr("_metadata.file_name", "monotonically_increasing_id() row_id", "*")
+
+    records = large_csv.read_records(spark, path).withColumn("_cells", csv_cells("record"))
+    is_data = F.col("record_no") > 1
+    if check_header:
+        differs = ~F.equal_null(F.transform("_cells", csv_value), F.lit(list(names)))
+        complaint = F.raise_error(F.concat("file_name", F.lit(" has another header")))
+        is_data = F.when(is_data, True).when(differs, complaint)
+    return records.where(is_data).select("file_name", "row_id", *_leading_cells(names))
+
+
 def read_csv_by_header(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """Read the columns of ``headers`` (name -> header) as text, plus each row's ``file_name``.
+    """Like ``read_export``, but take the columns that ``headers`` (name -> header) names.
 
     The files must agree on their header; one that does not fails the read rather than shifting
     its cells.
@@ -37,9 +64,8 @@ def read_csv_by_header(spark: SparkSession, path: str, headers: Mapping[str, str
     absent = [header for header in headers.values() if header not in found]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
-    rows = read_csv(spark, path, schema_of(**dict.fromkeys(found, TEXT)), enforceSchema=False)
     cells = [F.col(f"`{header}`").alias(name) for name, header in headers.items()]
-    return rows.select("_metadata.file_name", *cells)
+    return read_export(spark, path, found, check_header=True).select("file_name", "row_id", *cells)
 
 
 def with_preamble(files: DataFrame) -> DataFrame:
@@ -80,8 +106,11 @@ def read_leading_cells(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """Read the first cells of each record below the header as text, with a ``record_no`` from 1."""
     described = file_columns(files)
     split = files.select(*described, csv_records(file_text()).alias("_records"))
-    cells = [csv_value(F.get("_cells", index)).alias(name) for index, name in enumerate(names)]
-    return _data_records(split, 1).select(*described, "record_no", *cells)
+    return _data_records(split, 1).select(*described, "record_no", *_leading_cells(names))
+
+
+def _leading_cells(names: Sequence[str]) -> list[Column]:
+    return [csv_value(F.get("_cells", index)).alias(name) for index, name in enumerate(names)]
 
 
 def _data_records(files: DataFrame, skip: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from bindery import schemas
 from bindery.functions.dates import file_date
+from bindery.operators.columns import conform_schema
 from bindery.operators.partitioning import spread
 from bindery.scratch import hadoop_path, materialize
 from bindery.sources import csv_files, workbooks
@@ -51,9 +52,17 @@ def locate_newest(spark: SparkSession, data_dir: str, name: str, until: date = d
     path = locate_feed(spark, data_dir, name)
     if _is_table(path):
         return path
-    day = file_date("file_path", "yyyy-MM-dd")
-    (newest,) = read_dated_files(spark, path).where(day <= until).agg(F.max(day)).first()
-    return f"{path}/*_{newest}.csv" if newest else path
+    newest = (
+        read_dated_files(spark, path)
+        .groupBy(file_date("file_path", "yyyy-MM-dd").alias("day"))
+        .agg(F.count("*").alias("n_parts"), F.min("file_path").alias("file_path"))
+        .where(F.col("day") <= until)
+        .orderBy(F.desc("day"))
+        .first()
+    )
+    if newest is None:
+        return path
+    return f"{path}/{newest.file_path}" if newest.n_parts == 1 else f"{path}/*_{newest.day}.csv"
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,6 +113,10 @@ def _collection(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return _numbered(read_documents(spark, folder, schema[1:]), schema)
 
 
+def _lookup(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return conform_schema(csv_files.read_export(spark, folder, schema.names), schema)
+
+
 def _promo_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     files = read_folder(spark, folder, "*.xlsx")
     decoded = workbooks.decode_workbooks(files, schemas.PROMO_HEADERS)
@@ -123,13 +136,14 @@ def _traffic_rows(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 def _deal_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     rows = csv_files.read_csv_by_header(spark, folder, schemas.DEAL_HEADERS)
-    return _numbered(rows, schema).withColumn("report_date", file_date("file_name", "yyyy-MM-dd"))
+    dated = rows.withColumn("report_date", file_date("file_name", "yyyy-MM-dd"))
+    return materialize(dated, "feed")
 
 
 def _subscriber_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    rows = csv_files.read_csv(spark, folder, schemas.LIST_EXPORT)
-    dated = rows.withColumn("export_date", file_date("_metadata.file_name", "yyyy-MM-dd"))
-    return _numbered(dated, schema)
+    rows = csv_files.read_export(spark, folder, schemas.LIST_EXPORT.names)
+    dated = rows.withColumn("export_date", file_date("file_name", "yyyy-MM-dd"))
+    return materialize(dated, "feed")
 
 
 def _landed_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -140,9 +154,9 @@ _RAW = {
     "books": ("books", _collection),
     "newsletter_books": ("newsletter_books", _collection),
     "mail_messages": ("mail_messages", read_documents),
-    "pricing": ("pricing", csv_files.read_csv),
-    "kep_titles": ("kep_titles", csv_files.read_csv),
-    "retail_catalog": ("retail_catalog", csv_files.read_csv),
+    "pricing": ("pricing", _lookup),
+    "kep_titles": ("kep_titles", _lookup),
+    "retail_catalog": ("retail_catalog", _lookup),
     "promo_rows": ("promos", _promo_rows),
     "traffic_files": ("traffic", _traffic_files),
     "traffic_rows": ("traffic", _traffic_rows),

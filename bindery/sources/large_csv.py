@@ -1,0 +1,103 @@
+"""Sharing one CSV file among many tasks, although its quoted cells may hold line breaks.
+
+Spark reads such a file in a single task, because a task that starts in the middle cannot tell
+whether it is within quotes. Here the file is read as plain lines, in blocks, and each block is
+worked out for both cases: 0 if it starts outside quotes, 1 if within. One summary row per block
+then settles which case holds. Only the records that span lines are shuffled.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bindery.functions.csv_text import ends_in_quotes
+from bindery.scratch import materialize
+
+# The executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CASES = (0, 1)
+_BLOCK = ["file_path", "block"]
+_EMPTY = ["", "\r"]
+
+# For each case: whether a line ends in open quotes, how many records its block has begun so far,
+# and whether the line is only a cut of its record.
+_FOLLOWED = """
+    file_path string, file_name string, block bigint, row_id bigint, line string,
+    open_0 boolean, open_1 boolean, begun_0 bigint, begun_1 bigint, cut_0 boolean, cut_1 boolean
+"""
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` with its ``file_name``, a ``record_no`` from 1 and a unique ``row_id``.
+
+    Both numbers ascend within a file. Empty lines between records are left out.
+    """
+    scanned = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.make_valid_utf8("value").alias("line"),
+        *(ends_in_quotes("value", bool(case)).alias(f"open_{case}") for case in _CASES),
+    )
+    lines = materialize(scanned.mapInPandas(_follow_quotes, _FOLLOWED), "csv-lines")
+    last_lines = lines.groupBy(*_BLOCK).agg(
+        *(F.max_by(f"open_{case}", "row_id").alias(f"open_{case}") for case in _CASES),
+        *(F.max(f"begun_{case}").alias(f"begun_{case}") for case in _CASES),
+    )
+    starts = last_lines.groupBy("file_path").applyInPandas(
+        _settle_blocks, "file_path string, block bigint, quoted boolean, earlier bigint"
+    )
+    # Stored, so that Spark knows its size and need not shuffle the lines to join it.
+    settled = (
+        lines.join(materialize(starts, "csv-blocks"), _BLOCK)
+        .withColumn("cut", F.expr("if(quoted, cut_1, cut_0)"))
+        .withColumn("record_no", F.expr("earlier + if(quoted, begun_1, begun_0)"))
+    )
+    parts = F.sort_array(F.collect_list(F.struct("row_id", "line")))["line"]
+    joined_up = (
+        settled.where("cut")
+        .groupBy("file_path", "file_name", "record_no")
+        .agg(F.min("row_id").alias("row_id"), F.array_join(parts, "\n").alias("line"))
+    )
+    whole = settled.where(~F.col("cut") & ~F.col("line").isin(_EMPTY)).select(*joined_up.columns)
+    return whole.union(joined_up).withColumnRenamed("line", "record")
+
+
+def _follow_quotes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From how each line ends given its own start, to the same given the start of its block.
+
+    A line keeps the state, flips it, or settles it whatever it was. So the state after a line is
+    the one that was settled last, flipped as often as has happened since.
+    """
+    current = None
+    for batch in batches:
+        for block, rows in batch.groupby(_BLOCK, sort=False):
+            if block != current:
+                current, carried = block, {case: (bool(case), 0) for case in _CASES}
+            flips = (rows.open_0 & ~rows.open_1).cumsum()
+            settled = (rows.open_0 - flips).where(rows.open_0 == rows.open_1).ffill()
+            filled, found = ~rows.line.isin(_EMPTY), {}
+            for case, (was_open, n_begun) in carried.items():
+                after = (settled.fillna(int(was_open)) + flips) % 2 == 1
+                before = after.shift(fill_value=was_open)
+                begun = n_begun + (filled & ~before).cumsum()
+                found |= {f"open_{case}": after, f"begun_{case}": begun}
+                found[f"cut_{case}"] = before | after
+                carried[case] = after.iloc[-1], begun.iloc[-1]
+            yield rows.assign(**found)
+
+
+def _settle_blocks(last_lines: pd.DataFrame) -> pd.DataFrame:
+    """Whether each block of a file starts ``quoted``, and how many records began ``earlier``."""
+    quoted, earlier, starts = False, 0, []
+    for last in last_lines.sort_values("block").itertuples():
+        starts.append((last.file_path, last.block, quoted, earlier))
+        earlier += last.begun_1 if quoted else last.begun_0
+        quoted = last.open_1 if quoted else last.open_0
+    return pd.DataFrame(starts)

@@ -1,0 +1,63 @@
+"""CSV files that are read in blocks give the same records as when they are read whole."""
+
+import random
+from contextlib import contextmanager
+from unittest import mock
+
+import pytest
+
+from bindery.sources import csv_files
+from bindery.sources.feeds import open_feed, read_feed
+from tests import brute_force
+from tests.raw_files import write_file
+from tests.settings import configured
+
+
+@contextmanager
+def in_blocks(spark, count):
+    """Treat every file as large, and cut the input into ``count`` blocks and small batches."""
+    settings = {
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.files.minPartitionNum": count,
+        "spark.sql.files.maxPartitionNum": 8,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
+    }
+    with configured(spark, settings), mock.patch.object(csv_files, "LARGE_FILE_BYTES", 0):
+        yield
+
+
+@pytest.mark.parametrize("block_bytes", [23, 400, 1 << 20])
+def test_records_equal_the_csv_module_wherever_blocks_begin(spark, tmp_path, block_bytes):
+    # Made-up text, full of stray quotes, quoted line breaks and cells that span several blocks.
+    pieces = ['"', '"', '""', ",", ',"', '",', "\n", "\n", "\r\n", "a", "é📚", "\\", "b\n" * 30]
+    draw, expected = random.Random(6), {}
+    for day, start in enumerate(["", '\ufeff"Id\n",x\n', "\n\n"], 1):
+        content = (start + "".join(draw.choices(pieces, k=300)) + "z").encode()
+        write_file(tmp_path / f"list_2020-01-0{day}.csv", content)
+        padded = [[*record, ""] for record in brute_force.csv_records(content)[1:]]
+        expected[day] = [(record[0] or None, record[1] or None) for record in padded]
+    write_file(tmp_path / "list_2020-01-09.csv", b"")
+
+    size = sum(path.stat().st_size for path in tmp_path.iterdir())
+    with in_blocks(spark, size // block_bytes + 1):
+        rows = open_feed(spark, "subscriber_rows", str(tmp_path))
+    found = {}
+    for row in rows.orderBy("row_id").collect():
+        found.setdefault(row.export_date.day, []).append((row.profile_id, row.email))
+    assert found == expected
+
+
+def test_deal_reports_keep_their_cells_and_their_order(spark, raw_dir, data_root):
+    def in_order(lines):
+        return lines.orderBy("report_date", "row_id").drop("row_id").replace("", None).collect()
+
+    expected = in_order(read_feed(spark, str(data_root / "sf0.001"), "deal_rows"))
+    with in_blocks(spark, 20):
+        assert in_order(read_feed(spark, raw_dir, "deal_rows")) == expected
+
+
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
+    write_file(tmp_path / "one.csv", b"A,B\n1,2\n")
+    write_file(tmp_path / "other.csv", b"B,A\n2,1\n")
+    with in_blocks(spark, 1), pytest.raises(Exception, match="another header"):
+        csv_files.read_csv_by_header(spark, str(tmp_path), {"a": "A"}).collect()

@@ -1,7 +1,6 @@
 """Properties of the plans that decide how they behave on a cluster."""
 
 import re
-from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -21,6 +20,7 @@ from bindery.sources.feeds import feeds_in
 from bindery.statements import statement
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import losing_first_attempts
+from tests.settings import configured
 
 SHUFFLE_FREE = ["book_attributes", "book_links", "deal_values", "read_traffic_csv", "read_list_csv"]
 JOINING = [
@@ -46,17 +46,6 @@ def plan(capsys):
     return explained
 
 
-@contextmanager
-def configured(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 @pytest.mark.parametrize("name", SHUFFLE_FREE)
 def test_cleaning_needs_neither_a_shuffle_nor_python(spark, data_dirs, plan, name):
     result = getattr(queries, name)(spark, data_dirs["sample"])
