@@ -57,6 +57,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         release_scratch(spark)
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse.create(spark, args.database, args.warehouse)
+
+
 def _daily_run(spark: SparkSession, args: argparse.Namespace, feeds: Feeds) -> daily.DailyRun:
     if args.lookups:
         feeds = with_database(feeds, spark, args.lookups)
@@ -68,7 +72,7 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace, feeds: Feeds) -> d
     return daily.DailyRun(
         args.run_day,
         feeds,
-        Warehouse.create(spark, args.database, args.warehouse),
+        _warehouse(spark, args),
         operational,
         traffic_start=args.traffic_start,
         check_period=args.check_period,
@@ -79,7 +83,7 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace, feeds: Feeds) -> d
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    feeds = daily.feeds_of_day(spark, args.data, args.run_day, **dict(args.input))
+    feeds = daily.feeds_of_day(_warehouse(spark, args), args.data, args.run_day, **dict(args.input))
     outcomes = daily.run_daily_feeds(_daily_run(spark, args, feeds), args.jobs)
     outcomes = outcomes.where(F.col("job").isin(*args.jobs))
     outcomes.select("job", "outcome", "n_rows", "n_columns", "detail").show(truncate=60)
@@ -111,7 +115,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
-    warehouse = Warehouse.create(spark, args.database, args.warehouse)
+    warehouse = _warehouse(spark, args)
     output = {
         "target": warehouse.table(args.stream),
         "checkpoint": warehouse.folder(f"checkpoints/{args.stream}"),

@@ -139,7 +139,7 @@ def book_document_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = [F.col(name).cast("string") for name in ATTRIBUTES]
     # Descriptions are long, so values are shuffled as digests.
     variants = (
-        with_attributes(semi_join(books, repeated, "primary_isbn"))
+        with_attributes(semi_join(spread(books), repeated, "primary_isbn"))
         .select("doc_id", *cells)
         .unpivot(["doc_id", book], None, "attribute", "value")
         .groupBy(book, "attribute", F.unhex(F.sha2("value", 256)))

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bindery.functions import ColumnOrName
 from bindery.functions.csv_text import csv_cells, csv_records, csv_value, first_csv_record
 from bindery.operators.partitioning import spread
 from bindery.schemas import TEXT, schema_of
 from bindery.sources import large_csv
 from bindery.sources.files import file_columns, file_text
 
-# An export beyond this size is shared among tasks.
-LARGE_FILE_BYTES = 1 << 30
+# A file beyond this size is shared among tasks.
+LARGE_FILE_BYTES = 256 << 20
 
 # Quotes are doubled, backslashes are ordinary, and a quoted cell may hold line breaks.
 _DIALECT = {
@@ -87,19 +88,25 @@ def read_csv_after_preamble(
     null. Each row keeps its file's columns and gets a ``record_no`` from 1.
     """
     described = file_columns(files)
-    header = F.transform(csv_cells(F.get("_records", skip)), csv_value)
+    split = files.select(*described, csv_records(file_text()).alias("_records"))
+    bound = with_places(split, F.get("_records", skip), headers)
+    return _data_records(bound, skip + 1).select(*described, "record_no", *placed_cells(headers))
+
+
+def with_places(files: DataFrame, header: ColumnOrName, headers: Mapping[str, str]) -> DataFrame:
+    """Add ``_places``: where each of ``headers`` stands in a file's ``header`` record, or -1."""
     wanted = F.lit(list(headers.values()))
     places = F.transform(wanted, lambda name: F.array_position("_header", name).cast("int") - 1)
-    bound = (
-        files.select(*described, csv_records(file_text()).alias("_records"))
-        .withColumn("_header", header)
-        .withColumn("_places", places)
-    )
-    cells = [
+    named = files.withColumn("_header", F.transform(csv_cells(header), csv_value))
+    return named.withColumn("_places", places).drop("_header")
+
+
+def placed_cells(headers: Mapping[str, str]) -> list[Column]:
+    """The values of a record's ``_cells`` at its file's ``_places``."""
+    return [
         csv_value(F.get("_cells", F.get("_places", index))).alias(name)
         for index, name in enumerate(headers)
     ]
-    return _data_records(bound, skip + 1).select(*described, "record_no", *cells)
 
 
 def read_leading_cells(files: DataFrame, names: Sequence[str]) -> DataFrame:

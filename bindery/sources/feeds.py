@@ -17,7 +17,7 @@ from bindery.functions.dates import file_date
 from bindery.operators.columns import conform_schema
 from bindery.operators.partitioning import spread
 from bindery.scratch import hadoop_path, materialize
-from bindery.sources import csv_files, workbooks
+from bindery.sources import csv_files, reports, workbooks
 from bindery.sources.documents import read_documents
 from bindery.sources.files import file_stream, read_dated_files, read_folder, with_paths
 
@@ -28,15 +28,18 @@ Feeds = Callable[[str], DataFrame]
 Source = DataFrame | str
 
 
-def open_feed(spark: SparkSession, name: str, source: Source) -> DataFrame:
-    """Read the feed ``name`` of ``schemas.FEEDS`` from a '.parquet' path or from raw deliveries."""
+def open_feed(spark: SparkSession, name: str, source: Source, **options) -> DataFrame:
+    """Read the feed ``name`` of ``schemas.FEEDS`` from a '.parquet' path or from raw deliveries.
+
+    ``options`` go to the reader of the raw deliveries.
+    """
     if isinstance(source, DataFrame):
         return source
     schema = schemas.FEEDS[name]
     if _is_table(source):
         return spark.read.schema(schema).parquet(source)
     _, read_raw = _RAW[name]
-    return read_raw(spark, source, schema).select(*schema.names)
+    return read_raw(spark, source, schema, **options).select(*schema.names)
 
 
 def locate_feed(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -123,14 +126,13 @@ def _promo_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return _numbered(workbooks.sheet_rows(workbooks.require_readable(decoded)), schema)
 
 
-def _traffic_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    preambles = csv_files.with_preamble(read_dated_files(spark, folder))
+def _traffic_files(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
+    preambles = reports.read_preambles(spark, folder, **options)
     return preambles.withColumn("file_name", F.substring_index("file_path", "/", -1))
 
 
-def _traffic_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    files = read_dated_files(spark, folder)
-    rows = csv_files.read_csv_after_preamble(files, schemas.TRAFFIC_HEADERS)
+def _traffic_rows(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
+    rows = reports.read_report_lines(spark, folder, schemas.TRAFFIC_HEADERS, **options)
     return rows.withColumnRenamed("record_no", "row_id")
 
 

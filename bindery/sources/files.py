@@ -60,6 +60,11 @@ def with_dates(files: DataFrame, dates: Sequence[date] | None) -> DataFrame:
     return files if dates is None else files.where(file_date("file_path").isin(list(dates)))
 
 
+def without_dates(files: DataFrame, dates: Sequence[date], name: str = "file_path") -> DataFrame:
+    """Leave out, without opening them, the files that are named for one of ``dates``."""
+    return files.where(~file_date(name).isin(list(dates)).eqNullSafe(True))
+
+
 def file_text() -> Column:
     """A file's content as UTF-8 text without a byte order mark. Bad bytes become U+FFFD."""
     text = F.make_valid_utf8(F.col("content").cast("string"))

@@ -32,15 +32,17 @@ _FOLLOWED = """
 """
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` with its ``file_name``, a ``record_no`` from 1 and a unique ``row_id``.
+def read_records(spark: SparkSession, path: str | list[str], heads_only: bool = False) -> DataFrame:
+    """Each ``record`` with its file, a ``record_no`` from 1 and a unique ``row_id``.
 
-    Both numbers ascend within a file. Empty lines between records are left out.
+    Both numbers ascend within a file. Empty lines between records are left out. ``heads_only``
+    reads just the first block of each file, and gives just its first record.
     """
-    scanned = spark.read.text(path, lineSep="\n").select(
+    text, block = spark.read.text(path, lineSep="\n"), F.col("_metadata.file_block_start")
+    scanned = (text.where(block == 0) if heads_only else text).select(
         "_metadata.file_path",
         "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("block"),
+        block.alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
         F.make_valid_utf8("value").alias("line"),
         *(ends_in_quotes("value", bool(case)).alias(f"open_{case}") for case in _CASES),
@@ -66,7 +68,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.min("row_id").alias("row_id"), F.array_join(parts, "\n").alias("line"))
     )
     whole = settled.where(~F.col("cut") & ~F.col("line").isin(_EMPTY)).select(*joined_up.columns)
-    return whole.union(joined_up).withColumnRenamed("line", "record")
+    records = whole.union(joined_up).withColumn("record", F.rtrim("line", F.lit("\r"))).drop("line")
+    return records.where("record_no = 1") if heads_only else records
 
 
 def _follow_quotes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,0 +1,64 @@
+"""A folder of dated CSV reports, each with a preamble above its own header.
+
+A report of ordinary size is read whole by one task, and only once a plan asks for it. Large ones
+are cut into records at once, so callers name the dates that they can do without.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bindery.functions.csv_text import csv_cells
+from bindery.scratch import materialize
+from bindery.sources import csv_files, large_csv
+from bindery.sources.files import file_columns, read_dated_files, without_dates
+
+
+def read_preambles(spark: SparkSession, folder: str, skipped: Sequence[date] = ()) -> DataFrame:
+    """The columns that describe each report's file, and its ``preamble``."""
+    ordinary, large = _by_size(spark, folder, skipped)
+    reports = csv_files.with_preamble(ordinary).drop("content")
+    if large.isEmpty():
+        return reports
+    heads = _records(large, heads_only=True).withColumnRenamed("record", "preamble")
+    return reports.union(large.join(heads, "uri", "left").select(*reports.columns))
+
+
+def read_report_lines(
+    spark: SparkSession, folder: str, headers: Mapping[str, str], skipped: Sequence[date] = ()
+) -> DataFrame:
+    """The ``file_id``, the ``record_no`` from 1 and the ``headers`` cells of every data record."""
+    ordinary, large = _by_size(spark, folder, skipped)
+    lines = csv_files.read_csv_after_preamble(ordinary, headers)
+    lines = lines.select("file_id", "record_no", *headers)
+    if large.isEmpty():
+        return lines
+    records = _records(large).withColumn("record_no", F.col("record_no") - 2)
+    headed = csv_files.with_places(records.where("record_no = 0"), "record", headers)
+    layouts = materialize(headed.join(large, "uri").select("uri", "file_id", "_places"), "layouts")
+    return lines.union(
+        records.where("record_no > 0")
+        .join(layouts, "uri")
+        .withColumn("_cells", csv_cells("record"))
+        .select("file_id", "record_no", *csv_files.placed_cells(headers))
+    )
+
+
+def _by_size(
+    spark: SparkSession, folder: str, skipped: Sequence[date]
+) -> tuple[DataFrame, DataFrame]:
+    """The ordinary files with their content, and the large ones with their ``uri`` instead."""
+    files = without_dates(read_dated_files(spark, folder), skipped)
+    is_large = F.col("_metadata.file_size") > csv_files.LARGE_FILE_BYTES
+    uri = F.col("_metadata.file_path").alias("uri")
+    return files.where(~is_large), files.where(is_large).select(*file_columns(files), uri)
+
+
+def _records(large: DataFrame, heads_only: bool = False) -> DataFrame:
+    """The paths are fetched to start the scan, and are fewer than its tasks."""
+    paths = [unquote(uri) for (uri,) in large.select("uri").collect()]
+    records = large_csv.read_records(large.sparkSession, paths, heads_only)
+    return records.selectExpr("file_path AS uri", "record_no", "record")

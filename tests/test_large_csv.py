@@ -2,6 +2,7 @@
 
 import random
 from contextlib import contextmanager
+from statistics import median
 from unittest import mock
 
 import pytest
@@ -9,20 +10,21 @@ import pytest
 from bindery.sources import csv_files
 from bindery.sources.feeds import open_feed, read_feed
 from tests import brute_force
+from tests.comparing import assert_rows
 from tests.raw_files import write_file
 from tests.settings import configured
 
 
 @contextmanager
-def in_blocks(spark, count):
-    """Treat every file as large, and cut the input into ``count`` blocks and small batches."""
+def in_blocks(spark, count, larger_than=0):
+    """Treat small files as large, and cut the input into ``count`` blocks and small batches."""
     settings = {
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.files.minPartitionNum": count,
         "spark.sql.files.maxPartitionNum": 8,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
     }
-    with configured(spark, settings), mock.patch.object(csv_files, "LARGE_FILE_BYTES", 0):
+    with configured(spark, settings), mock.patch.object(csv_files, "LARGE_FILE_BYTES", larger_than):
         yield
 
 
@@ -56,6 +58,18 @@ def test_deal_reports_keep_their_cells_and_their_order(spark, raw_dir, data_root
         assert in_order(read_feed(spark, raw_dir, "deal_rows")) == expected
 
 
+@pytest.mark.parametrize("name", ["traffic_files", "traffic_rows"])
+def test_large_and_ordinary_reports_are_read_alike(spark, data_dirs, tmp_path, name):
+    folder, files = tmp_path / "a folder+1", brute_force.landed(data_dirs["awkward"], "traffic/")
+    for file in files:
+        write_file(folder / str(file["file_id"]) / file["file_path"], file["content"])
+    expected = open_feed(spark, name, str(folder)).collect()
+    with in_blocks(spark, 12, larger_than=median(len(file["content"]) for file in files)):
+        found = open_feed(spark, name, str(folder))
+    assert any("csv-lines" in uri for uri in found.inputFiles())
+    assert_rows(found, expected)
+
+
 def test_a_file_with_another_header_is_refused(spark, tmp_path):
     write_file(tmp_path / "one.csv", b"A,B\n1,2\n")
     write_file(tmp_path / "other.csv", b"B,A\n2,1\n")
