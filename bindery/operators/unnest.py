@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions import ColumnOrName
+from bindery.operators.salting import salted_lookup
 
 
 def explode_delimited(
@@ -33,7 +34,7 @@ def grouped_cross_explode(
 
     A list that has no item in the whole group contributes one null. Only distinct items are
     gathered, before the shuffle, so a group's size depends on the vocabulary of the lists and not
-    on how many rows it has.
+    on how many rows it has. For a large vocabulary there is ``joined_cross_explode``.
     """
     items = df.select(
         *(name for name in df.columns if name not in lists),
@@ -43,3 +44,14 @@ def grouped_cross_explode(
     for name in lists:
         pooled = pooled.withColumn(name, F.explode_outer(name))
     return pooled
+
+
+def joined_cross_explode(
+    df: DataFrame, keys: Sequence[str], lists: Sequence[str], *totals: Column
+) -> DataFrame:
+    """The rows of ``grouped_cross_explode`` by joins, which shuffle more but gather no group."""
+    pooled = df.groupBy(*keys).agg(*totals) if totals else df.select(*keys).distinct()
+    for name in lists:
+        items = df.select(*keys, F.explode(name).alias(name)).dropna(subset=name)
+        pooled = salted_lookup(pooled, items.distinct(), keys)
+    return pooled

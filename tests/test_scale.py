@@ -136,6 +136,26 @@ def test_one_book_with_many_documents_asins_and_links_costs_no_product(spark, fe
     assert feed_links(hot.get).count() == size // 2 + size
 
 
+@pytest.mark.parametrize("name", ["title_links", "deal_resolution", "book_monthly_traffic"])
+def test_the_feeds_are_the_same_with_their_lookups_salted(spark, data_dirs, name):
+    with (
+        mock.patch("bindery.operators.salting.is_small", return_value=False),
+        mock.patch.dict(salted_lookup.__kwdefaults__, min_part_rows=1),
+    ):
+        result = getattr(queries, name)(spark, data_dirs["awkward"])
+    assert_matches_sql(result, statement(name), data_dirs["awkward"])
+
+
+def test_pools_are_not_gathered_where_there_are_many_places(spark, data_dir, plan):
+    with (
+        mock.patch("bindery.plans.promos.grid.is_small", return_value=False),
+        mock.patch("bindery.plans.promos.grid._MAX_GATHERED_PLACES", 5),
+    ):
+        grid = promotions(feeds_in(spark, data_dir))
+    assert "collect_set" not in plan(grid)
+    assert_matches_sql(grid, statement("promo_grid"), data_dir)
+
+
 def test_titles_from_one_template_are_not_all_compared(spark):
     names = spark.range(20_000).selectExpr("left(md5(string(id)), 10) AS name")
     template = "the collected letters of %s, with notes by the editor"
