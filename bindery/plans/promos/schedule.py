@@ -1,6 +1,6 @@
 """The promotion grid over time: what runs on each day, for how long, and at which prices."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bindery.functions.missing import is_filled
@@ -72,23 +72,40 @@ def promo_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = _distinct_ranges(_dated_promotions(spark, data_dir).where(F.isnotnull("promo_price")))
     next_start = F.lead(start).over(in_start_order(_LISTING))
     overlaps = (covered_until(_LISTING) >= start) | (next_start <= end)
+    two_prices = F.col("highest_price") > F.col("lowest_price")
     return (
-        ranges.withColumn("suspect", overlaps | (F.col("highest_price") > F.col("lowest_price")))
-        .where("suspect")
-        .withColumn("day", _each_day(start, end))
-        .groupBy(*_LISTING, "day")
+        _days_to_compare(ranges.withColumn("suspect", overlaps | two_prices).where("suspect"))
+        .groupBy(*_LISTING, "day", "until")
         .agg((F.max("highest_price") - F.min("lowest_price")).alias("spread"))
         .where(F.col("spread") > 0)
         .groupBy(*_LISTING)
         .agg(
-            F.count("*").alias("n_days"),
+            F.sum(F.datediff("until", "day") + 1).alias("n_days"),
             F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
+            F.max("until").alias("last_day"),
             F.max("spread").alias("max_spread"),
         )
     )
 
 
+def _days_to_compare(ranges: DataFrame) -> DataFrame:
+    """Each range once per ``day``, with the day ``until`` which a conflict on that day lasts.
+
+    After a listing's last start, ranges only end. That day therefore stands for all later ones,
+    which keeps an open-ended range from turning into millions of rows.
+    """
+    listing, end, day = Window.partitionBy(*_LISTING), F.col("end_date"), F.col("day")
+    final_price = F.col("final_price")
+    disagrees = (F.col("lowest_price") != final_price) | (F.col("highest_price") != final_price)
+    return (
+        ranges.withColumn("last_start", F.max("start_date").over(listing))
+        .withColumn("final_price", F.max_by("lowest_price", end).over(listing))
+        .withColumn("until", F.max(F.when(disagrees, end)).over(listing))
+        .withColumn("day", _each_day(F.col("start_date"), F.least(end, "last_start")))
+        .withColumn("until", F.when(day == F.col("last_start"), F.col("until")).otherwise(day))
+    )
+
+
 def _dated_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = promotions(feeds_in(spark, data_dir))
     return grid.where(is_filled(*_LISTING) & (F.col("start_date") <= F.col("end_date")))

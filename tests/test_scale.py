@@ -1,6 +1,7 @@
 """Properties of the plans that decide how they behave on a cluster."""
 
 import re
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -18,6 +19,7 @@ from bindery.plans.promos.grid import promotions
 from bindery.sinks.tables import Warehouse
 from bindery.sources.feeds import feeds_in
 from bindery.statements import statement
+from tests.awkward import write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import losing_first_attempts
 from tests.settings import configured
@@ -156,6 +158,21 @@ def test_pools_are_not_gathered_where_there_are_many_places(spark, data_dir, pla
     assert_matches_sql(grid, statement("promo_grid"), data_dir)
 
 
+def test_open_ended_promotions_are_not_spread_over_their_days(spark, tmp_path):
+    first, last = date(2020, 1, 5), date(9000, 1, 1)
+    offers = [(date(2020, 1, 1), date.max, "1"), (first, last, "2"), (first, first, "4")]
+    shop = {"tab": "May 2020", "country": "US", "retailer": "Quill"}
+    rows = [
+        shop | {"promo_date": str(start), "end_date": str(end), "promo_price": price}
+        for start, end, price in offers
+    ]
+    planned = [row | {"primary_isbn": str(book)} for book in range(500) for row in rows]
+    numbered = [row | {"row_id": number} for number, row in enumerate(planned)]
+    found = queries.promo_price_conflicts(spark, write_tables(tmp_path, {"promo_rows": numbered}))
+    conflict = ("US", "Quill", (last - first).days + 1, first, last, 3)
+    assert_rows(found, [(str(book), *conflict) for book in range(500)])
+
+
 def test_titles_from_one_template_are_not_all_compared(spark):
     names = spark.range(20_000).selectExpr("left(md5(string(id)), 10) AS name")
     template = "the collected letters of %s, with notes by the editor"
