@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +44,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage like a checkpoint and survives lost executors. Unlike a checkpoint, the
     result has a known size for join planning, and readers can prune its columns.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, purpose)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _stored(df, scratch_folder(df.sparkSession, purpose), "snappy")
+
+
+@contextmanager
+def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a bulky table: it is packed tightly and removed after the block."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    try:
+        yield _stored(df, folder, "zstd")
+    finally:
+        filesystem, path = hadoop_path(df.sparkSession, folder)
+        filesystem.delete(path, True)
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -67,6 +77,11 @@ def hadoop_path(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _stored(df: DataFrame, folder: str, compression: str) -> DataFrame:
+    df.write.parquet(folder, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _scratch(spark: SparkSession) -> _Scratch:
     with _lock:
         return _made.setdefault(spark.sparkContext.applicationId, _Scratch())
