@@ -27,7 +27,7 @@ def train_grader(
     max_features: int = 5_000_000,
     n_slots: int = 1 << 18,
     penalty: float = 0.001,
-    max_steps: int = 200,
+    max_steps: int = 80,
     seed: int = 0,
 ) -> OrdinalModel:
     """Learn from ``(doc_id, grade)`` ratings, whose grades may be any numbers.

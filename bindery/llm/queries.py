@@ -1,4 +1,4 @@
-"""Each operator applied to all documents of a data folder, as a function of ``(spark, data_dir)``."""
+"""Each operator applied to all documents of a data folder. All take ``(spark, data_dir)``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from bindery.llm.stages import production_mixture, tokenizer_file, write_tokens
 
 SUBWORD_MODEL = "piece_bpe_32k.model"
 
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned with a third of the documents held out."""
     documents, held_out = read_corpus(spark, data_dir), in_fold(1, 3)
-    return _marked(identify_languages(documents, learn_profiles(documents.where(~held_out))), held_out)
+    profiles = learn_profiles(documents.where(~held_out))
+    return _marked(identify_languages(documents, profiles), held_out)
 
 
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +71,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's grade from junk (0) over toxic prose (1) to clean (2), a fifth held out."""
+    """Each document's grade from toxic (0) over junk (1) to clean (2), with a fifth held out."""
     documents, held_out = read_corpus(spark, data_dir), in_fold(0, 5)
     quality, toxic = F.col("quality"), F.col("toxic")
-    prose_grade = F.when(toxic == 1, TOXIC).when(toxic == 0, CLEAN)
-    grade = F.when(quality == 0, JUNK).when(quality == 1, prose_grade).alias("grade")
+    harmless_grade = F.when(quality == 0, JUNK).when(quality == 1, CLEAN)
+    grade = F.when(toxic == 1, TOXIC).when(toxic == 0, harmless_grade).alias("grade")
     ratings = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", grade)
     graded = grade_documents(documents, train_grader(documents, ratings), min_grade=CLEAN)
     return graded.withColumn("held_out", held_out)
@@ -105,7 +106,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelt, ",")
 
     known = [shape.kind for shape in SHAPES]
     return scan_secrets(read_corpus(spark, data_dir)).select(
