@@ -123,7 +123,8 @@ def _mentions(words: Column, places: Column, phrases: dict[tuple[str, ...], str]
 
     def mentions_at(start: Column) -> Column:
         standing = F.filter(listed, lambda p: p["words"] == _at(words, start, F.size(p["words"])))
-        return F.transform(standing, lambda p: F.struct(start.alias("start"), p.label.alias("label")))
+        labels = standing["label"]
+        return F.transform(labels, lambda name: F.struct(start.alias("start"), name.alias("label")))
 
     return F.flatten(F.transform(places, mentions_at))
 
@@ -150,7 +151,7 @@ def _notices(
         passage = _at(words, start - slack, F.size(template["postings"]) + 2 * slack)
         score = let(passage, lambda nearby: _score(nearby, template, slack))
         first = F.greatest(start, F.lit(0))
-        return F.struct(first.alias("start"), template["label"].alias("label"), score.alias("score"))
+        return F.struct(first.alias("start"), template.label.alias("label"), score.alias("score"))
 
     alignments = F.array_distinct(F.flatten(F.array_compact(F.transform(places, alignments_at))))
     scored = F.transform(alignments, verified)

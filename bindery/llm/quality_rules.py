@@ -106,7 +106,7 @@ def assess_quality(
     """Report each text's counts, its distances, whether it is ``kept`` and else the ``reason``.
 
     Words are split at ASCII white space. ``n_symbols`` counts the characters ``#*$%&|<>``,
-    ``n_dup_lines`` the lines with a word that equal an earlier one, and ``n_repeat_words`` the words
+    ``n_dup_lines`` the worded lines that equal an earlier one, and ``n_repeat_words`` the words
     in any run of three that occurs twice. A text is ``base_failed`` if it is too short, as null and
     empty ones are, or too repetitive. A value that equals its limit passes.
 

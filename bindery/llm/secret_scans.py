@@ -64,7 +64,7 @@ ALLOW_LIST = (
     r"(?i)abcdefgh|01234567|12345678",
 )
 
-# Sums of c * log2(c) are held as whole numbers of this unit, so that sliding adds no rounding error.
+# Sums of c * log2(c) are whole numbers of this unit, so that sliding adds no rounding error.
 _UNIT = 2.0**-40
 
 
@@ -168,7 +168,8 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def located(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.slice(F.split(text, pattern), 1, F.size(values)))
-        strides = F.zip_with(F.coalesce(gaps, values), values, lambda a, b: F.length(F.concat(a, b)))
+        before = F.coalesce(gaps, F.array())
+        strides = F.zip_with(before, values, lambda gap, value: F.length(gap) + F.length(value))
         return F.zip_with(
             values,
             _running_totals(strides),
@@ -183,7 +184,7 @@ def _running_totals(numbers: Column) -> Column:
 
     def widen(sums: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda n, at: n + F.coalesce(F.get(sums, at - reach), F.lit(0)))
 
     powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1)))
     return F.aggregate(powers, numbers, widen)

@@ -43,6 +43,9 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
     return production_mixture(documents).sample(documents)
 
 
+CLEANING = (filter_quality, deduplicate, decontaminate, mix_sources)
+
+
 def write_tokens(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Write token files to scratch space, and list each document as it is read back from them."""
     folder = scratch_folder(spark, "token-files")
@@ -50,7 +53,9 @@ def write_tokens(spark: SparkSession, documents: DataFrame, data_dir: str) -> Da
     return verify_token_files(spark, folder)
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Iterable[tuple[str, Stage]]) -> DataFrame:
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Iterable[tuple[str, Stage]]
+) -> DataFrame:
     """Apply named stages to a data folder's documents, storing each result for the next."""
     documents = read_corpus(spark, data_dir)
     for name, stage in stages:

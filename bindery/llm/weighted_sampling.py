@@ -15,8 +15,8 @@ _CHUNK = 256
 def consistent_samples(
     elements: np.ndarray, weights: np.ndarray, n_samples: int, seed: int
 ) -> np.ndarray:
-    """Draw from distinct 64-bit ``elements`` with positive weights; each sample is a 64-bit hash."""
-    salts = scramble(scramble(np.full(n_samples, seed, np.uint64)) + np.arange(n_samples, dtype="u8"))
+    """Draw from distinct 64-bit ``elements`` with positive weights. A sample is a 64-bit hash."""
+    salts = scramble(scramble(np.array([seed], np.uint64)) + np.arange(n_samples, dtype=np.uint64))
     columns = np.arange(n_samples)
     samples, least = np.zeros(n_samples, np.uint64), np.full(n_samples, np.inf, np.float32)
     for start in range(0, len(elements), _CHUNK):
