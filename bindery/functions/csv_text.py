@@ -1,4 +1,4 @@
-"""CSV that is held in a column: commas, doubled quotes, quoted line breaks, LF or CRLF.
+"""CSV that is held in a column: commas, doubled quotes, quoted line breaks, any line ends.
 
 Spark's CSV source cannot skip a line above the header, number records, or bind each file's own
 column order, and ``from_csv`` needs the width in advance. These expressions need none of that.
@@ -15,7 +15,7 @@ _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 # Closed cells, and then a quoted one that the text ends in.
-_OPEN_END = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+_OPEN_END = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+[,\r\n])*+"(?:[^"]++|"")*+\z'
 
 # In a cell that opens with a quote: text up to the next quote, and then either the quote that
 # doubles it or, if it closes the cell, whatever follows.
@@ -27,14 +27,11 @@ def csv_records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def first_csv_record(text: ColumnOrName, skip: int = 0) -> Column:
-    """The first record in the text of a file after ``skip`` others; null if there is none."""
-    return blank_to_null(F.regexp_extract(text, rf"\A(?:[\r\n]*+({_RECORD})){{{skip + 1}}}", 1))
-
-
-def ends_in_quotes(line: ColumnOrName, starts_in_quotes: bool) -> Column:
-    """Whether the break after a line of a file lies within a quoted cell."""
-    return (F.concat(F.lit('"'), line) if starts_in_quotes else as_column(line)).rlike(_OPEN_END)
+def ends_in_quotes(text: ColumnOrName, starts_in_quotes: bool = False) -> Column:
+    """Whether a file, or a line of one, ends within a quoted cell."""
+    text = as_column(text)
+    followed = (F.concat(F.lit('"'), text) if starts_in_quotes else text).rlike(_OPEN_END)
+    return F.when(text.contains('"'), followed).otherwise(starts_in_quotes)
 
 
 def csv_cells(record: ColumnOrName) -> Column:

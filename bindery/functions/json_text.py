@@ -1,7 +1,8 @@
 """Strict reading of JSON text.
 
-Spark's parsers stop after the first complete value and ignore what follows it. Wrapping the text
-in an outer value makes them read to its end, so that a damaged tail is noticed.
+Spark's parsers stop after the first complete value and ignore what follows it. So the text is put
+into an array, followed by a seal that holds its hash and that it thus cannot forge. Only if the
+text is exactly one value does the parser find the seal in second place.
 """
 
 from collections.abc import Sequence
@@ -12,32 +13,29 @@ from pyspark.sql.types import StructType
 
 from bindery.functions import ColumnOrName
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_damaged",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = '{"seal":%d}'
 _MAY_HOLD_FRACTION = r"[:,\[]\s*-?\d++[.eE]"
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
 def parse_variant(text: ColumnOrName) -> Column:
-    """Read any JSON value as a variant; null if the text is not valid JSON."""
-    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].value", "variant")
+    """Read any JSON value as a variant; null if it is not valid JSON or repeats a key."""
+    values = F.array(F.try_parse_json(_sealed(text)))
+    intact = F.filter(values, lambda v: F.try_variant_get(v, "$[1].seal", "long") == _seal(text))
+    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+
+
+def is_json_value(text: ColumnOrName) -> Column:
+    """True if the text is exactly one JSON value, in which keys may repeat."""
+    after = F.get(F.from_json(_sealed(text), "array<string>", _STRICT), 1)
+    return after.eqNullSafe(F.format_string(_SEAL, _seal(text)))
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """True if the text is exactly one complete JSON object."""
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    shape = "values array<struct<_unused: string>>, closed boolean, _damaged string"
-    return F.exists(
-        F.array(F.from_json(wrapped, shape, _STRICT)),
-        lambda parsed: F.isnull(parsed["_damaged"])
-        & F.isnotnull(parsed["closed"])
-        & (F.size(parsed["values"]) == 1)
-        & F.isnotnull(F.get(parsed["values"], 0)),
-    )
+    after = F.get(F.from_json(_sealed(text), "array<struct<seal: string>>", _STRICT), 1)
+    return F.rlike(text, F.lit(r"\A\s*\{")) & after["seal"].eqNullSafe(_seal(text).cast("string"))
 
 
 def parse_document(
@@ -54,3 +52,11 @@ def parse_document(
     for name in json_fields:
         spelled = spelled.withField(name, plain[name])
     return F.when(F.rlike(text, F.lit(_MAY_HOLD_FRACTION)), spelled).otherwise(plain)
+
+
+def _seal(text: ColumnOrName) -> Column:
+    return F.xxhash64(text)
+
+
+def _sealed(text: ColumnOrName) -> Column:
+    return F.concat(F.lit("["), text, F.format_string(f",{_SEAL}]", _seal(text)))

@@ -6,9 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bindery.functions import ColumnOrName, as_column
+from bindery.functions.json_text import is_json_value, parse_variant
 from bindery.schemas import LINKS
 
 
+def parse_sites(text: ColumnOrName, sites: Sequence[str]) -> Column:
+    """Read link lists as a variant; null if the text is not exactly one JSON value.
+
+    A variant cannot hold a repeated key. JSON that has one is reduced to the lists of ``sites`` or
+    to its bare list, with the last of each repeated key.
+    """
+
+    def links(items: Column) -> Column:
+        return F.transform(items, lambda item: F.from_json(item, LINKS.elementType))
+
+    listed = [F.from_json(text, f"`{site}` array<string>")[site] for site in sites]
+    by_site = F.struct(*(links(items).alias(site) for site, items in zip(sites, listed)))
+    reduced = F.when(
+        F.rlike(text, F.lit(r"\A\s*\{")), F.to_json(by_site, {"ignoreNullFields": "false"})
+    ).otherwise(F.to_json(links(F.from_json(text, "array<string>"))))
+    return F.coalesce(parse_variant(text), F.when(is_json_value(text), F.try_parse_json(reduced)))
+
+
 def site_links(value: ColumnOrName, site: str | None) -> Column:
     """The array under ``site`` in a variant, or the variant itself for ``None``; else null."""
     return F.try_variant_get(value, "$" if site is None else f"$['{site}']", LINKS.simpleString())

@@ -14,7 +14,8 @@ from bindery.schemas import BOOK_DOCUMENT, BOOK_JSON_FIELDS, PROMO_HEADERS, TRAF
 from bindery.scratch import materialize
 from bindery.sinks.publish import replace_table
 from bindery.sinks.tables import Table, Warehouse
-from bindery.sources import csv_files, documents, workbooks
+from bindery.sources import documents, workbooks
+from bindery.sources.csv_files import split_csv
 from bindery.sources.feeds import landed_files
 from bindery.sources.files import with_dates
 
@@ -28,9 +29,9 @@ def load_workbooks(files: DataFrame, unreadable: Table) -> DataFrame:
 
 def load_book_dumps(files: DataFrame, broken: Table) -> DataFrame:
     """Quarantine the broken lines of book dumps, and return the documents on the other lines."""
-    lines = documents.read_json_lines(files)
+    lines = materialize(documents.read_json_lines(files, BOOK_DOCUMENT, BOOK_JSON_FIELDS), "dumps")
     replace_table(documents.broken_lines(lines), broken)
-    return documents.whole_documents(lines, BOOK_DOCUMENT, BOOK_JSON_FIELDS)
+    return documents.whole_documents(lines)
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +53,14 @@ def read_traffic_csv(
 ) -> DataFrame:
     """The records of the landed traffic reports as text; given ``dates``, of their files only."""
     files = with_dates(landed_files(spark, data_dir, prefix="traffic/"), dates)
-    dated = validate_report_period(csv_files.with_preamble(files), "file_path")
-    records = csv_files.read_csv_after_preamble(dated, TRAFFIC_HEADERS)
+    reports = split_csv(files, preamble=True)
+    dated = reports.with_files(lambda heads: validate_report_period(heads, "file_path"))
+    records = dated.cells_by_header(TRAFFIC_HEADERS)
     return records.select("file_id", "record_no", "file_date", "stated_date", *TRAFFIC_HEADERS)
 
 
 def read_list_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile id and address in every record of the landed list exports, taken by position."""
     files = landed_files(spark, data_dir, prefix="lists/")
-    records = csv_files.read_leading_cells(files, LIST_EMAILS.names)
+    records = split_csv(files).leading_cells(LIST_EMAILS.names)
     return records.select("file_id", "record_no", *LIST_EMAILS.names)

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.functions.flags import bool_flag, presence_flag, yes_no_flag
-from bindery.functions.json_text import parse_variant
-from bindery.functions.links import normalize_links, pick_links, placeholder_links
+from bindery.functions.links import normalize_links, parse_sites, pick_links, placeholder_links
 from bindery.functions.missing import blank_sentinels, fill_blank
 from bindery.functions.numbers import parse_int
 from bindery.functions.slugs import slugify
@@ -103,7 +102,7 @@ def with_links(books: DataFrame) -> DataFrame:
         .when(n_sites > 0, placeholder_links(None))
         .otherwise(placeholder_links(""))
     )
-    parsed = books.withColumn("sites", parse_variant("retailer_site_links"))
+    parsed = books.withColumn("sites", parse_sites("retailer_site_links", LINK_SITES))
     return parsed.withColumn("links", F.coalesce(pick_links("sites", LINK_SITES), without_list))
 
 

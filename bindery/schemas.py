@@ -157,4 +157,7 @@ FEEDS = {
         attachments=ArrayType(TEXT),
     ),
     "landed_files": schema_of(file_id=LONG, file_path=TEXT, landed_at=TIME, content=BinaryType()),
+    "mail_attachments": schema_of(
+        attachment_id=LONG, message_id=LONG, position=INT, file_name=TEXT, content=BinaryType()
+    ),
 }

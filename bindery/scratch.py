@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ class _Scratch:
 
 _lock = threading.Lock()
 _made: dict[str, _Scratch] = {}
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,7 +30,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     scratch = _scratch(spark)
     root = f"{_shared_folder(spark)}/{scratch.name}"
     scratch.roots.add(root)
-    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_passing_folder.get() or root}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block when the block ends."""
+    with _removed_afterwards(spark, "passing") as folder:
+        token = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(token)
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -50,12 +63,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for a bulky table: it is packed tightly and removed after the block."""
-    folder = scratch_folder(df.sparkSession, purpose)
-    try:
+    with _removed_afterwards(df.sparkSession, purpose) as folder:
         yield _stored(df, folder, "zstd")
-    finally:
-        filesystem, path = hadoop_path(df.sparkSession, folder)
-        filesystem.delete(path, True)
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -77,6 +86,16 @@ def hadoop_path(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+@contextmanager
+def _removed_afterwards(spark: SparkSession, purpose: str) -> Iterator[str]:
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)
+
+
 def _stored(df: DataFrame, folder: str, compression: str) -> DataFrame:
     df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

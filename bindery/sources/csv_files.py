@@ -1,129 +1,97 @@
-"""CSV deliveries: plain exports through Spark's CSV source, and reports from rows of files."""
+"""CSV deliveries, all read in one dialect whatever their size.
 
-from collections.abc import Mapping, Sequence
+Cells are parted by commas and quotes are doubled. A record ends in LF, CRLF or CR, even mixed, and
+a quoted cell keeps its line breaks exactly. Backslashes, and quotes in a cell that does not start
+with one, are ordinary. A byte order mark and empty lines are ignored, and an empty cell is null.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from bindery.functions import ColumnOrName
-from bindery.functions.csv_text import csv_cells, csv_records, csv_value, first_csv_record
+from bindery.functions.csv_text import csv_cells, csv_records, csv_value
+from bindery.operators.columns import computed_once
 from bindery.operators.partitioning import spread
-from bindery.schemas import TEXT, schema_of
-from bindery.sources import large_csv
-from bindery.sources.files import file_columns, file_text
-
-# A file beyond this size is shared among tasks.
-LARGE_FILE_BYTES = 256 << 20
-
-# Quotes are doubled, backslashes are ordinary, and a quoted cell may hold line breaks.
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "multiLine": True,
-    "escape": '"',
-    # Left unset, this is NUL, and a NUL beside a quote is swallowed.
-    "charToEscapeQuoteEscaping": '"',
-}
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
-    """Read CSV with a header, binding columns by position. Empty and absent cells are null."""
-    return spark.read.schema(schema).options(**(_DIALECT | options)).csv(path)
+from bindery.scratch import materialize
+from bindery.sources.files import file_text, lie_in_folder
+from bindery.sources.lines import numbered_records
 
 
-def read_export(
-    spark: SparkSession, path: str, names: Sequence[str], check_header: bool = False
-) -> DataFrame:
-    """Each record's ``file_name``, ``row_id`` and leading cells as text, from files of any size.
+@dataclass(frozen=True)
+class CsvFiles:
+    """Files that have been cut into records.
 
-    The ids ascend within a file, and hold only once the rows are stored. With ``check_header``, a
-    file whose header is not ``names`` fails the read.
+    ``files`` has a row for each, with the names in its ``header`` and the text of the ``preamble``
+    above it, which are null where the file ends before. The records of a table's files stay in
+    these rows, and those of a folder's files are ``stored`` apart.
     """
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if sizes.where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
-        schema = schema_of(**dict.fromkeys(names, TEXT))
-        rows = read_csv(spark, path, schema, enforceSchema=not check_header)
-        return rows.selectExpr("_metadata.file_name", "monotonically_increasing_id() row_id", "*")
-
-    records = large_csv.read_records(spark, path).withColumn("_cells", csv_cells("record"))
-    is_data = F.col("record_no") > 1
-    if check_header:
-        differs = ~F.equal_null(F.transform("_cells", csv_value), F.lit(list(names)))
-        complaint = F.raise_error(F.concat("file_name", F.lit(" has another header")))
-        is_data = F.when(is_data, True).when(differs, complaint)
-    return records.where(is_data).select("file_name", "row_id", *_leading_cells(names))
-
-
-def read_csv_by_header(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """Like ``read_export``, but take the columns that ``headers`` (name -> header) names.
-
-    The files must agree on their header; one that does not fails the read rather than shifting
-    its cells.
-    """
-    found = spark.read.options(**_DIALECT).csv(path).columns
-    absent = [header for header in headers.values() if header not in found]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {absent}")
-    cells = [F.col(f"`{header}`").alias(name) for name, header in headers.items()]
-    return read_export(spark, path, found, check_header=True).select("file_name", "row_id", *cells)
-
-
-def with_preamble(files: DataFrame) -> DataFrame:
-    """Add each file's first record as the text ``preamble``, without splitting the rest."""
-    return files.withColumn("preamble", first_csv_record(file_text()))
-
 
-def file_header(skip: int = 1) -> Column:
-    """The names in the header that a file has below ``skip`` records; null if it ends before."""
-    return F.transform(csv_cells(first_csv_record(file_text(), skip)), csv_value)
-
-
-def read_csv_after_preamble(
-    files: DataFrame, headers: Mapping[str, str], skip: int = 1
-) -> DataFrame:
-    """Read files that have ``skip`` records above their header, each in its own column order.
-
-    ``headers`` maps result names to headers. Cells stay text, and a column that a file lacks is
-    null. Each row keeps its file's columns and gets a ``record_no`` from 1.
+    files: DataFrame
+    stored: DataFrame | None = None
+
+    def with_files(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        """Leave files out, or give them further columns for their records to inherit."""
+        return replace(self, files=change(self.files))
+
+    def described(self) -> DataFrame:
+        """One row for each file, without its records."""
+        return self.files.drop("_records")
+
+    def cells_by_header(self, headers: Mapping[str, str]) -> DataFrame:
+        """Each record's file, its ``record_no`` from 1, and a column for each (name -> header).
+
+        Every file has its own column order. A column that it lacks is null, and of repeated ones
+        the first counts.
+        """
+        wanted = F.lit(list(headers.values()))
+        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+        return self._cells(list(headers), places)
+
+    def leading_cells(self, names: Sequence[str]) -> DataFrame:
+        """Like ``cells_by_header``, but take the first cells whatever the header says."""
+        return self._cells(names, F.lit(list(range(len(names)))))
+
+    def _cells(self, names: Sequence[str], places: Column) -> DataFrame:
+        files = self.files.withColumn("_places", places).drop("header", "preamble")
+        inherited = files.drop("_records", "_places").columns
+        if self.stored is None:
+            numbered = F.posexplode("_records").alias("_index", "record")
+            records = spread(files.select(*inherited, "_places", numbered))
+            records = records.withColumn("record_no", F.col("_index").cast("bigint") + 1)
+        else:
+            records = self.stored.join(materialize(files, "layouts"), "uri")
+        cells = [csv_value(F.get("_cells", F.get("_places", n))) for n in range(len(names))]
+        split = records.withColumn("_cells", csv_cells("record"))
+        return split.select(*inherited, "record_no", *cells).toDF(*inherited, "record_no", *names)
+
+
+def split_csv(files: DataFrame, *, preamble: bool = False, heads_only: bool = False) -> CsvFiles:
+    """Cut files into records. With ``preamble``, each has one record above its header.
+
+    ``heads_only`` tells that the records will not be asked for, so a file need not be read whole.
     """
-    described = file_columns(files)
-    split = files.select(*described, csv_records(file_text()).alias("_records"))
-    bound = with_places(split, F.get("_records", skip), headers)
-    return _data_records(bound, skip + 1).select(*described, "record_no", *placed_cells(headers))
-
-
-def with_places(files: DataFrame, header: ColumnOrName, headers: Mapping[str, str]) -> DataFrame:
-    """Add ``_places``: where each of ``headers`` stands in a file's ``header`` record, or -1."""
-    wanted = F.lit(list(headers.values()))
-    places = F.transform(wanted, lambda name: F.array_position("_header", name).cast("int") - 1)
-    named = files.withColumn("_header", F.transform(csv_cells(header), csv_value))
-    return named.withColumn("_places", places).drop("_header")
-
-
-def placed_cells(headers: Mapping[str, str]) -> list[Column]:
-    """The values of a record's ``_cells`` at its file's ``_places``."""
-    return [
-        csv_value(F.get("_cells", F.get("_places", index))).alias(name)
-        for index, name in enumerate(headers)
-    ]
-
+    n_heads = 1 + preamble
 
-def read_leading_cells(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Read the first cells of each record below the header as text, with a ``record_no`` from 1."""
-    described = file_columns(files)
-    split = files.select(*described, csv_records(file_text()).alias("_records"))
-    return _data_records(split, 1).select(*described, "record_no", *_leading_cells(names))
+    def headed(rows: DataFrame) -> DataFrame:
+        header = F.transform(csv_cells(F.get("_records", n_heads - 1)), csv_value)
+        return rows.withColumns({"header": header, "preamble": F.get("_records", n_heads - 2)})
 
+    if not lie_in_folder(files):
+        split = computed_once(files, _records=csv_records(file_text())).drop("content")
+        below = F.slice("_records", n_heads + 1, F.size("_records"))
+        return CsvFiles(headed(split).withColumn("_records", below))
 
-def _leading_cells(names: Sequence[str]) -> list[Column]:
-    return [csv_value(F.get("_cells", index)).alias(name) for index, name in enumerate(names)]
+    records = numbered_records(files, heads_only)
+    records = records.withColumn("record_no", F.col("record_no") - n_heads)
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"]
+    heads = records.where("record_no <= 0").groupBy("uri").agg(in_order.alias("_records"))
+    described = headed(files.drop("content").join(heads, "uri", "left")).drop("_records")
+    return CsvFiles(materialize(described, "csv-files"), records.where("record_no > 0"))
 
 
-def _data_records(files: DataFrame, skip: int) -> DataFrame:
-    """Only finding the records is bound to a file's task; a large file's cells are shared out."""
-    data = F.slice("_records", skip + 1, F.size("_records"))
-    records = files.select("*", F.posexplode(data).alias("_index", "_record"))
-    return spread(records).withColumns(
-        {"record_no": F.col("_index").cast("bigint") + 1, "_cells": csv_cells("_record")}
-    )
+def missing_headers(headers: Mapping[str, str]) -> Column:
+    """Those of the ``headers`` that a file's ``header`` lacks; null if it has none at all."""
+    return F.array_except(F.lit(list(headers.values())), "header")

@@ -1,47 +1,66 @@
 """Collections of nested documents, read under a declared schema."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bindery.functions.json_text import is_json_object, parse_document
-from bindery.operators.columns import computed_once
 from bindery.operators.partitioning import spread
-from bindery.sources.files import file_columns, file_text
+from bindery.scratch import materialize
+from bindery.sources.files import file_text, lie_in_folder
+from bindery.sources.lines import numbered_lines
+
+
+@dataclass(frozen=True)
+class Connector:
+    """A collection that an installed data source supplies, such as a document database's."""
+
+    source: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 def read_documents(
-    spark: SparkSession, path: str | None, schema: StructType, source: str = "json", **options
+    spark: SparkSession, path: str | None, schema: StructType, source: str = "json", /, **options
 ) -> DataFrame:
     """Scan a whole collection: a JSON-lines export, or any installed connector named ``source``.
 
     Absent fields are null and unknown ones are ignored. A damaged export fails the read, because
     jobs that refresh a table from the whole collection would silently lose its documents.
     """
-    return spark.read.format(source).schema(schema).load(path, **{"mode": "FAILFAST"} | options)
+    reader = spark.read.format(source).schema(schema).option("mode", "FAILFAST")
+    return reader.options(**options).load(path)
 
 
-def read_json_lines(files: DataFrame) -> DataFrame:
-    """Each ``line`` that is not blank, with its ``line_no`` from 1 and whether it is ``whole``."""
-    described = file_columns(files)
-    numbered = F.posexplode(F.split(file_text(), "\n")).alias("index", "line")
-    lines = files.select(*described, numbered)
-    filled = spread(lines.where(F.col("line").rlike(r"\S")))
-    line_no = (F.col("index").cast("bigint") + 1).alias("line_no")
-    return computed_once(filled.select(*described, line_no, "line"), whole=is_json_object("line"))
+def read_json_lines(
+    files: DataFrame, schema: StructType, json_fields: Sequence[str] = ()
+) -> DataFrame:
+    """Each line that is not blank, with its file and its ``line_no`` from 1.
 
+    One complete JSON object becomes a ``document``; any other text stays as ``line``.
+    """
+    described = files.drop("content")
+    if lie_in_folder(files):
+        lines = numbered_lines(files).join(materialize(described, "dump-files"), "uri")
+    else:
+        numbered = F.posexplode(F.split(file_text(), "\n")).alias("index", "line")
+        lines = spread(files.select(*described.columns, numbered))
+        lines = lines.withColumn("line_no", F.col("index").cast("bigint") + 1)
+    document = F.when(is_json_object("line"), parse_document("line", schema, json_fields))
+    return (
+        lines.where(F.col("line").rlike(r"\S"))
+        .select(*described.columns, "line_no", "line", document.alias("document"))
+        .withColumn("line", F.when(F.isnull("document"), F.col("line")))
+    )
 
-def whole_documents(
-    lines: DataFrame, schema: StructType, json_fields: Sequence[str] = ()
-) -> DataFrame:
-    """The fields of every line of ``read_json_lines`` that is one complete JSON object."""
-    fields = parse_document("line", schema, json_fields)
-    parsed = computed_once(lines.where("whole"), _fields=fields)
-    return parsed.select("*", "_fields.*").drop("line", "whole", "_fields")
+
+def whole_documents(lines: DataFrame) -> DataFrame:
+    """The fields of the documents among the rows of ``read_json_lines``."""
+    return lines.where(F.isnull("line")).select("*", "document.*").drop("line", "document")
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``whole_documents`` leaves out, with their file, number and text."""
-    return lines.where("not whole").drop("whole")
+    return lines.where(F.isnotnull("line")).drop("document")

@@ -4,11 +4,11 @@ A data folder holds a feed either as a Parquet table ``NAME.parquet`` or as raw
 subfolder that ``_RAW`` names. Both give the same columns, so every job and query runs on either.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,15 +17,23 @@ from bindery.functions.dates import file_date
 from bindery.operators.columns import conform_schema
 from bindery.operators.partitioning import spread
 from bindery.scratch import hadoop_path, materialize
-from bindery.sources import csv_files, reports, workbooks
-from bindery.sources.documents import read_documents
-from bindery.sources.files import file_stream, read_dated_files, read_folder, with_paths
+from bindery.sources import workbooks
+from bindery.sources.csv_files import missing_headers, split_csv
+from bindery.sources.documents import Connector, read_documents
+from bindery.sources.files import (
+    file_stream,
+    landing_order,
+    read_dated_files,
+    read_folder,
+    with_paths,
+    without_dates,
+)
 
 # The inputs of a plan that reads many feeds and asks for them by name.
 Feeds = Callable[[str], DataFrame]
 
-# One input of a job: rows that have been read already, or a path for ``open_feed``.
-Source = DataFrame | str
+# One input of a job: rows that have been read already, or a path or connector for ``open_feed``.
+Source = DataFrame | str | Connector
 
 
 def open_feed(spark: SparkSession, name: str, source: Source, **options) -> DataFrame:
@@ -36,10 +44,13 @@ def open_feed(spark: SparkSession, name: str, source: Source, **options) -> Data
     if isinstance(source, DataFrame):
         return source
     schema = schemas.FEEDS[name]
+    if isinstance(source, Connector):
+        documents = read_documents(spark, None, schema[1:], source.source, **source.options)
+        return _numbered(documents, schema)
     if _is_table(source):
         return spark.read.schema(schema).parquet(source)
     _, read_raw = _RAW[name]
-    return read_raw(spark, source, schema, **options).select(*schema.names)
+    return read_raw(spark, source, schema, **options)
 
 
 def locate_feed(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -104,12 +115,14 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _numbered(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Add the feed's id, which ascends within each file.
+def _numbered(rows: DataFrame, schema: StructType, *order_by: str) -> DataFrame:
+    """Add the feed's id, which ascends by ``order_by``, or else within each file.
 
     Another scan might divide the files differently, so the rows are stored along with their ids.
     """
-    return materialize(rows.withColumn(schema.names[0], F.monotonically_increasing_id()), "feed")
+    ordered = rows.orderBy(*order_by) if order_by else rows
+    numbered = ordered.withColumn(schema.names[0], F.monotonically_increasing_id())
+    return materialize(numbered.select(*schema.names), "feed")
 
 
 def _collection(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -117,41 +130,71 @@ def _collection(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 
 def _lookup(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return conform_schema(csv_files.read_export(spark, folder, schema.names), schema)
+    cells = split_csv(read_folder(spark, folder)).leading_cells(schema.names)
+    return conform_schema(cells, schema).drop("reason")
 
 
 def _promo_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     files = read_folder(spark, folder, "*.xlsx")
-    decoded = workbooks.decode_workbooks(files, schemas.PROMO_HEADERS)
-    return _numbered(workbooks.sheet_rows(workbooks.require_readable(decoded)), schema)
+    decoded = workbooks.require_readable(workbooks.decode_workbooks(files, schemas.PROMO_HEADERS))
+    rows = workbooks.sheet_rows(materialize(decoded, "workbooks"))
+    return _numbered(rows, schema, *landing_order(files), "sheet_index", "row_index")
 
 
-def _traffic_files(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
-    preambles = reports.read_preambles(spark, folder, **options)
-    return preambles.withColumn("file_name", F.substring_index("file_path", "/", -1))
+def _traffic_files(
+    spark: SparkSession, folder: str, schema: StructType, skipped: Sequence[date] = ()
+) -> DataFrame:
+    files = without_dates(read_dated_files(spark, folder), skipped)
+    heads = split_csv(files, preamble=True, heads_only=True).described()
+    return heads.withColumn("file_name", _file_name()).select(*schema.names)
 
 
-def _traffic_rows(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
-    rows = reports.read_report_lines(spark, folder, schemas.TRAFFIC_HEADERS, **options)
-    return rows.withColumnRenamed("record_no", "row_id")
+def _traffic_rows(
+    spark: SparkSession, folder: str, schema: StructType, skipped: Sequence[date] = ()
+) -> DataFrame:
+    files = without_dates(read_dated_files(spark, folder), skipped)
+    rows = split_csv(files, preamble=True).cells_by_header(schemas.TRAFFIC_HEADERS)
+    return rows.withColumnRenamed("record_no", "row_id").select(*schema.names)
 
 
-def _deal_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    rows = csv_files.read_csv_by_header(spark, folder, schemas.DEAL_HEADERS)
-    dated = rows.withColumn("report_date", file_date("file_name", "yyyy-MM-dd"))
-    return materialize(dated, "feed")
+def _deal_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A folder's reports need a date in their names; a file that is named on its own does not."""
+    files = read_folder(spark, path).withColumn("report_date", file_date("file_path", "yyyy-MM-dd"))
+    filesystem, named = hadoop_path(spark, path)
+    reports = split_csv(files if filesystem.isFile(named) else files.dropna(subset="report_date"))
+    lacking = reports.described().select("file_path", missing_headers(schemas.DEAL_HEADERS))
+    if faulty := lacking.toDF("file_path", "columns").where(F.size("columns") > 0).first():
+        raise ValueError(f"{faulty.file_path} lacks the columns {faulty.columns}")
+    return _numbered(reports.cells_by_header(schemas.DEAL_HEADERS), schema, "uri", "record_no")
 
 
-def _subscriber_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    rows = csv_files.read_export(spark, folder, schemas.LIST_EXPORT.names)
-    dated = rows.withColumn("export_date", file_date("file_name", "yyyy-MM-dd"))
-    return materialize(dated, "feed")
+def _subscriber_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    files = read_folder(spark, path).withColumn("export_date", file_date("file_path", "yyyy-MM-dd"))
+    rows = split_csv(files).leading_cells(schemas.LIST_EXPORT.names)
+    return _numbered(rows, schema, "uri", "record_no")
 
 
 def _landed_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return read_folder(spark, folder)
 
 
+def _mail_attachments(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Attachments are saved as '<message_id>/<position>/<file_name>'."""
+    folders = F.split("file_path", "/")
+    saved = read_folder(spark, folder).select(
+        F.col("file_id").alias("attachment_id"),
+        F.get(folders, 0).try_cast("bigint").alias("message_id"),
+        F.get(folders, 1).try_cast("int").alias("position"),
+        _file_name().alias("file_name"),
+        "content",
+    )
+    return saved.dropna(subset=["message_id", "position"])
+
+
+def _file_name() -> Column:
+    return F.substring_index("file_path", "/", -1)
+
+
 _RAW = {
     "books": ("books", _collection),
     "newsletter_books": ("newsletter_books", _collection),
@@ -165,4 +208,5 @@ _RAW = {
     "deal_rows": ("deals", _deal_rows),
     "subscriber_rows": ("lists", _subscriber_rows),
     "landed_files": ("landing", _landed_files),
+    "mail_attachments": ("attachments", _mail_attachments),
 }

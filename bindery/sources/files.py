@@ -1,11 +1,13 @@
 """Delivered files as rows of ``(file_id, file_path, landed_at, content)``.
 
 The readers of workbooks, reports and dumps take such rows, so they work alike on a folder, on a
-watched folder and on a table of landed files. Spark limits one file to 2 GB.
+watched folder and on a table of landed files. The rows of a folder also have a ``uri``. Through it
+text files of any size are read in blocks, while ``content`` is limited to 2 GB.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from bindery.functions.dates import file_date
 from bindery.functions.text import replace_literal
+from bindery.schemas import LONG, TEXT, schema_of
 from bindery.scratch import hadoop_path
+from bindery.sources.literals import rows_of
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -22,15 +26,39 @@ _LEADING_FOLDERS = r"\A[^/]*(?://[^/]*)?/(?:[^/]*/){0,%d}"
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read the files below ``folder`` whose names match a glob ``pattern``."""
-    return _load(spark.read, folder, pattern)
+    """Read the files below ``folder`` whose names match a glob ``pattern``, empty ones too."""
+    files = _load(spark.read, folder, pattern)
+    empty = _empty_files(files, folder)
+    return files if empty is None else files.union(empty)
 
 
 def watch_folder(
     spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like ``read_folder``, but as a stream that delivers each file once, when it appears."""
-    return _load(file_stream(spark, files_per_batch), folder, pattern)
+    """Like ``read_folder``, but as a stream that delivers each file once, when it appears.
+
+    An empty file starts a batch but gives no row in it; see ``empty_arrivals``.
+    """
+    files = _load(file_stream(spark, files_per_batch), folder, pattern)
+    return files.withMetadata("uri", {"folder": folder, "pattern": pattern})
+
+
+def empty_arrivals(stream: DataFrame) -> DataFrame | None:
+    """The empty files that now lie in the folder behind a ``watch_folder`` stream, if any."""
+    if not lie_in_folder(stream):
+        return None
+    watched = stream.schema["uri"].metadata
+    return _empty_files(_load(stream.sparkSession.read, **watched), watched["folder"])
+
+
+def lie_in_folder(files: DataFrame) -> bool:
+    """Whether the rows stand for files in a folder, and not for those held in a table."""
+    return "uri" in files.columns
+
+
+def landing_order(files: DataFrame) -> list[str]:
+    """The columns that order files. A folder's ids are hashes and so have no order."""
+    return ["landed_at", "file_path"] if lie_in_folder(files) else ["file_id"]
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -71,11 +99,6 @@ def file_text() -> Column:
     return F.regexp_replace(text, "\\A\ufeff", "")
 
 
-def file_columns(files: DataFrame) -> list[str]:
-    """The columns that describe a file, which readers pass on to its records."""
-    return [name for name in files.columns if name != "content"]
-
-
 def _load(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
     """Describe files by their ``_metadata``, so that a filter on them spares opening the others."""
     files = (
@@ -83,12 +106,32 @@ def _load(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str)
         .schema(_BINARY_FILES)
         .load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     )
+    uri, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return _described(files, folder, uri, modified)
+
+
+def _empty_files(loaded: DataFrame, folder: str) -> DataFrame | None:
+    """The files that Spark has listed but gives no row for, because they have no bytes to scan."""
+    spark, empty = loaded.sparkSession, []
+    scanned = {urlparse(uri).path for (uri,) in loaded.select("uri").collect()}
+    for uri in loaded.inputFiles():
+        if urlparse(uri).path not in scanned:
+            filesystem, path = hadoop_path(spark, unquote(uri))
+            status = filesystem.getFileStatus(path)
+            empty.append((status.getPath().toUri().toString(), status.getModificationTime()))
+    if not empty:
+        return None
+    rows = rows_of(spark, schema_of(uri=TEXT, millis=LONG), empty).withColumn("content", F.lit(b""))
+    return _described(rows, folder, F.col("uri"), F.timestamp_millis("millis"))
+
+
+def _described(files: DataFrame, folder: str, uri: Column, modified: Column) -> DataFrame:
     filesystem, root = hadoop_path(files.sparkSession, folder)
-    depth = filesystem.makeQualified(root).depth()
-    relative = F.regexp_replace("_metadata.file_path", _LEADING_FOLDERS % depth, "")
+    relative = F.regexp_replace(uri, _LEADING_FOLDERS % filesystem.makeQualified(root).depth(), "")
     return files.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
+        F.xxhash64(uri, modified).alias("file_id"),
         F.url_decode(replace_literal(relative, "+", "%2B")).alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        modified.cast("timestamp_ntz").alias("landed_at"),
         "content",
+        uri.alias("uri"),
     )

@@ -1,6 +1,7 @@
 """XLSX workbooks as rows of text, decoded on the executors, many workbooks at a time."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bindery.operators.partitioning import spread
-from bindery.schemas import INT, LONG, TEXT, schema_of
+from bindery.schemas import INT, LONG, TEXT, TIME, schema_of
 from bindery.sources import xlsx
 
 # The executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
+_ORIGIN = ("file_id", "file_path", "landed_at")
+_ROWS_PER_BATCH = 10_000
+
 
 def decode_workbooks(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Read every sheet of every file, binding ``headers`` (name -> header) by each sheet's row 1.
@@ -25,6 +29,7 @@ def decode_workbooks(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     schema = schema_of(
         file_id=LONG,
         file_path=TEXT,
+        landed_at=TIME,
         reason=TEXT,
         sheet_index=INT,
         tab=TEXT,
@@ -33,20 +38,24 @@ def decode_workbooks(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
     arrow_schema = to_arrow_schema(schema)
     wanted = list(headers.values())
-    no_row = [None] * (len(schema) - 3)
+    no_row = [None] * (len(schema) - len(_ORIGIN) - 1)
+
+    def packed(rows: Iterable[tuple]) -> list[pa.RecordBatch]:
+        """A workbook's rows are held back, in columns, until all of it has proved readable."""
+        chunks = batched(rows, _ROWS_PER_BATCH)
+        return [pa.record_batch(list(zip(*chunk)), schema=arrow_schema) for chunk in chunks]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_id, path, content in zip(*batch.columns):
-                origin = file_id.as_py(), path.as_py()
+            for cells in zip(*batch.columns):
+                *origin, content = (cell.as_py() for cell in cells)
                 try:
-                    rows = [(*origin, None, *r) for r in xlsx.sheet_rows(content.as_py(), wanted)]
+                    rows = packed((*origin, None, *row) for row in xlsx.sheet_rows(content, wanted))
                 except xlsx.DAMAGE as error:
-                    rows = [(*origin, f"{type(error).__name__}: {error}", *no_row)]
-                if rows:
-                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+                    rows = packed([(*origin, f"{type(error).__name__}: {error}", *no_row)])
+                yield from rows
 
-    return spread(files).select("file_id", "file_path", "content").mapInArrow(decode, schema)
+    return spread(files).select(*_ORIGIN, "content").mapInArrow(decode, schema)
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:

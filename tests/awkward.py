@@ -82,6 +82,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "subscriber_rows": (draw.subscriber, 120),
         "mail_messages": (draw.message, 150),
         "landed_files": (draw.landed_file, 30),
+        "mail_attachments": (draw.attachment, 600),
     }
     tables = {name: draw.table(name, make, size) for name, (make, size) in sizes.items()}
     tables["mail_messages"] += tables["mail_messages"][:30]
@@ -238,6 +239,14 @@ class _Draw(random.Random):
         content = self.choice([make()] * 6 + [b"", b"\n"])
         return {"file_path": path, "landed_at": landed_at, "content": content}
 
+    def attachment(self):
+        names = self.sample(list(DEAL_HEADERS), len(DEAL_HEADERS))
+        lines = [[*map(self.deal().get, names)][: self.choice([5, 31, 31])] for _ in range(4)]
+        whole = self.csv([[*map(DEAL_HEADERS.get, names), "Title"], *lines])
+        others = [whole[: self.randrange(len(whole))], b"", b"\x89PNG", self.export()]
+        contents = [whole] * 8 + others
+        return self.pick(message_id=range(1, 151), position=[0, 0, 0, 1], content=contents)
+
     def sheet(self, headers, make):
         names = self.sample(list(headers), len(headers) - self.randint(0, 1))
         rows = [make() for _ in range(self.randrange(12))]

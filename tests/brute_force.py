@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from bindery.schemas import BOOK_DOCUMENT, TRAFFIC_HEADERS
+from bindery.schemas import BOOK_DOCUMENT, DEAL_HEADERS, TRAFFIC_HEADERS
 
 
 def stored_rows(data_dir, name):
@@ -46,6 +46,19 @@ def csv_records(content):
     return list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))))
 
 
+def deal_lines(content):
+    """The lines of a whole deal report as dicts; none for any other file."""
+    try:
+        *records, last = csv_records(content + b"\nend")
+    except UnicodeDecodeError:
+        return []
+    if last != ["end"] or not records or not set(DEAL_HEADERS.values()) <= set(records[0]):
+        return []
+    places = {name: records[0].index(header) for name, header in DEAL_HEADERS.items()}
+    cells = [dict(enumerate(record)) for record in records[1:]]
+    return [{name: line.get(place) or None for name, place in places.items()} for line in cells]
+
+
 def traffic_records(data_dir):
     """File id, record number, both dates and the text cells of each landed traffic record."""
     for file in landed(data_dir, "traffic/"):

@@ -57,6 +57,9 @@ def write_raw_feeds(data_dir: Path, folder: Path) -> str:
         write_file(folder / "deals" / f"results_{day}.csv", csv_bytes(records, mark=True))
     for day, records in sheets("subscriber_rows", "export_date", any_headers(LIST_EXPORT)).items():
         write_file(folder / "lists" / f"list_{day}.csv", csv_bytes(records, line_end="\r\n"))
+    for saved in stored_rows(data_dir, "mail_attachments"):
+        place = "attachments/{message_id}/{position}/{attachment_id}/{file_name}".format(**saved)
+        write_file(folder / place, saved["content"])
     tabs = sheets("promo_rows", "tab", PROMO_HEADERS)
     write_file(folder / "promos" / "grid.xlsx", workbook_bytes(tabs))
     reports = sheets("traffic_rows", "file_id", TRAFFIC_HEADERS)

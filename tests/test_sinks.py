@@ -9,9 +9,15 @@ import pytest
 
 from bindery.schemas import INT, TEXT, schema_of
 from bindery.sinks import publish
-from bindery.sinks.csv_files import Load, bulk_load_csv, publish_many, write_csv, write_dated
+from bindery.sinks.csv_files import (
+    Load,
+    bulk_load_csv,
+    publish_many,
+    read_copy,
+    write_csv,
+    write_dated,
+)
 from bindery.sinks.jdbc import JdbcTable
-from bindery.sources.csv_files import read_csv
 from bindery.sources.jdbc import Connection
 from tests.comparing import assert_rows
 from tests.faults import FAULT, poisoned
@@ -147,4 +153,4 @@ def test_dated_copies_replace_only_their_own_dates(spark, frame, tmp_path):
     write_dated(both, str(tmp_path), "day")
     write_dated(frame("day date, v string", (february, "new")), str(tmp_path), "day")
     for day, value in ((january, "old"), (february, "new")):
-        assert_rows(read_csv(spark, f"{tmp_path}/period={day}", both.schema), [(day, value)])
+        assert_rows(read_copy(spark, f"{tmp_path}/period={day}", both.schema), [(day, value)])
