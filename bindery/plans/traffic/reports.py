@@ -71,15 +71,19 @@ def parsed_cells() -> list[Column]:
     return [*product, *(parse_metric(name).alias(name) for name in TRAFFIC_METRICS)]
 
 
-def traffic_of(lines: DataFrame, months: Months) -> DataFrame:
-    """The lines of the files in ``months``, as rows of ``TRAFFIC_MONTHLY``.
+def in_months(rows: DataFrame, months: Months) -> DataFrame:
+    """The rows of the files in ``months``, each with its file's month as ``date``.
 
     The ids reach the scan as a filter, so other files are skipped and no join is needed.
     """
-    chosen = lines.where(F.col("file_id").isin(list(months.values())))
+    chosen = rows.where(F.col("file_id").isin(list(months.values())))
     pairs = ", ".join(f"{file_id}L, DATE '{month}'" for month, file_id in months.items())
-    month = F.expr(f"CAST(map({pairs}) AS map<bigint, date>)[file_id]")
-    return chosen.select(month.alias("date"), *parsed_cells())
+    return chosen.withColumn("date", F.expr(f"CAST(map({pairs}) AS map<bigint, date>)[file_id]"))
+
+
+def traffic_of(lines: DataFrame, months: Months) -> DataFrame:
+    """The lines of the files in ``months``, as rows of ``TRAFFIC_MONTHLY``."""
+    return in_months(lines, months).select("date", *parsed_cells())
 
 
 def current_traffic(feeds: Feeds, run_day: date = RUN_DAY) -> DataFrame:

@@ -5,25 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bindery.sinks.tables import CatalogTable
-from bindery.streaming.sinks import append_batch, create_batch_table, start_batches
+from bindery.streaming.sinks import append_batch, create_batch_table, start_file_batches
 
 
 def start_arrival_log(
     files: DataFrame, target: CatalogTable, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Log each file's feed, hour, size and SHA-256 digest. The content is never shuffled."""
-    day = F.col("landed_at").cast("date").cast("timestamp_ntz")
-    arrivals = files.select(
-        "file_id",
-        F.substring_index("file_path", "/", 1).alias("feed"),
-        (day + F.make_dt_interval(hours=F.hour("landed_at"))).alias("hour_start"),
-        F.length("content").alias("size"),
-        F.sha2("content", 256).alias("digest"),
-    )
-    create_batch_table(target, arrivals.schema)
-    return start_batches(
-        arrivals, lambda rows, batch_id: append_batch(rows, target, batch_id), checkpoint, every
-    )
+    create_batch_table(target, _arrivals(files).schema)
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        append_batch(_arrivals(batch), target, batch_id)
+
+    return start_file_batches(files, log, target, checkpoint, every)
 
 
 def hourly_arrivals(target: CatalogTable) -> DataFrame:
@@ -43,3 +37,14 @@ def hourly_arrivals(target: CatalogTable) -> DataFrame:
         .withColumn("n_redelivered", F.col("n_files") - F.zeroifnull("count"))
         .drop("count")
     )
+
+
+def _arrivals(files: DataFrame) -> DataFrame:
+    day = F.col("landed_at").cast("date").cast("timestamp_ntz")
+    return files.select(
+        "file_id",
+        F.substring_index("file_path", "/", 1).alias("feed"),
+        (day + F.make_dt_interval(hours=F.hour("landed_at"))).alias("hour_start"),
+        F.length("content").alias("size"),
+        F.sha2("content", 256).alias("digest"),
+    )

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from bindery.operators.dedupe import dedupe_keep_last
-from bindery.operators.joins import anti_join
+from bindery.operators.joins import Keys, anti_join, as_list
 from bindery.operators.partitioning import cached
 from bindery.schemas import LONG
-from bindery.sinks.publish import ensure_table, merge_rows, staged_swap
+from bindery.scratch import materialize, passing_scratch
+from bindery.sinks.publish import ensure_table, staged_swap
 from bindery.sinks.tables import CatalogTable
+from bindery.sources.files import empty_arrivals
 
 BATCH = "batch_id"
 
@@ -29,7 +30,7 @@ def start_batches(
     """Hand each batch, computed once, to ``handle``. ``every`` is an interval like '1 minute'."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), passing_scratch(stream.sparkSession):
             handle(batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -37,42 +38,56 @@ def start_batches(
     return writer.foreachBatch(handle_cached).trigger(**trigger).start()
 
 
+def start_file_batches(
+    files: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    seen: CatalogTable,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Like ``start_batches``, with a watched folder's empty files, which Spark passes over.
+
+    ``handle`` must enter these in the batch table ``seen``, so that each is handed over once.
+    """
+
+    def handle_all(batch: DataFrame, batch_id: int) -> None:
+        if (empty := empty_arrivals(files)) is not None:
+            earlier = seen.read().where(F.col(BATCH) < batch_id)
+            new = anti_join(empty, earlier, "file_id").select(*batch.columns)
+            batch = batch.union(materialize(new, "empty-files"))
+        handle(batch, batch_id)
+
+    return start_batches(files, handle_all, checkpoint, every)
+
+
 def start_upserts(
-    totals: DataFrame, target: CatalogTable, key: str, checkpoint: str, every: str | None = None
+    totals: DataFrame, target: CatalogTable, keys: Keys, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a streaming aggregation in a table.
+    """Keep a streaming aggregation under the name of ``target``, current after every batch.
 
     The state store holds the running totals and emits them whole, so merging twice is harmless.
 
-    A merge rewrites the table, which a stream that keeps watching cannot afford for every batch.
-    Its small batches wait in ``<target>_pending`` until they are worth a rewrite together, and
-    ``upserted_rows`` reads both tables as one. Without ``every``, each batch is merged at once.
+    A merge rewrites its table, which a stream that keeps watching cannot afford for every batch.
+    Its small batches wait in ``<target>_pending`` until they are worth a rewrite of
+    ``<target>_merged`` together, and ``target`` is a view that reads both as one.
     """
-    pending = target.companion("pending")
-    ensure_table(target, totals.schema)
+    merged, pending = target.companion("merged"), target.companion("pending")
+    ensure_table(merged, totals.schema)
+    create_batch_table(pending, totals.schema)
+    current = _newest_rows(merged, pending, totals.columns, as_list(keys))
+    target.spark.sql(f"CREATE OR REPLACE VIEW {target.name} AS {current}")
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
-        if not every and not pending.exists():
-            merge_rows(rows, target, key)
-            return
-        create_batch_table(pending, totals.schema)
         append_batch(rows, pending, batch_id)
-        if not every or pending.count() > _MAX_PENDING_SHARE * target.count():
-            staged_swap(upserted_rows(target, key), target)
-            pending.drop()
+        if pending.count() > _MAX_PENDING_SHARE * merged.count() or not every:
+            staged_swap(target.read(), merged)
+            # Oldest first, so that the view never shows an outdated row.
+            for (waiting,) in sorted(pending.read().select(BATCH).distinct().collect()):
+                pending.drop_partition(BATCH, waiting)
 
     return start_batches(totals, upsert, checkpoint, every)
 
 
-def upserted_rows(target: CatalogTable, key: str) -> DataFrame:
-    """The rows of a ``start_upserts`` table, including the batches that wait to be merged."""
-    stored, pending = target.read(), target.companion("pending")
-    if not pending.exists():
-        return stored
-    newer = dedupe_keep_last(pending.read(), key, BATCH).drop(BATCH)
-    return anti_join(stored, newer, key).unionByName(newer)
-
-
 def create_batch_table(
     table: CatalogTable, schema: StructType, partition_by: Sequence[str] = ()
 ) -> None:
@@ -83,3 +98,16 @@ def create_batch_table(
 def append_batch(rows: DataFrame, table: CatalogTable, batch_id: int) -> None:
     """Store a batch in partitions of its own, so that a replay replaces it and adds nothing."""
     table.overwrite_partitions(rows.withColumn(BATCH, F.lit(batch_id)))
+
+
+def _newest_rows(
+    merged: CatalogTable, pending: CatalogTable, columns: Sequence[str], keys: Sequence[str]
+) -> str:
+    same_key = " AND ".join(f"merged.{key} <=> pending.{key}" for key in keys)
+    return f"""
+        SELECT merged.* FROM {merged.name} merged ANTI JOIN {pending.name} pending ON {same_key}
+        UNION ALL
+        SELECT newest.* FROM (
+            SELECT max_by(struct({", ".join(columns)}), {BATCH}) AS newest
+            FROM {pending.name} GROUP BY {", ".join(keys)}
+        )"""

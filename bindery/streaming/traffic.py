@@ -5,18 +5,30 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from bindery.operators.periods import is_closed_month
 from bindery.plans.traffic import reports
-from bindery.schemas import TRAFFIC_HEADERS
+from bindery.schemas import DATE, LONG, TEXT, TIME, TRAFFIC_HEADERS, schema_of
 from bindery.sinks.tables import CatalogTable
-from bindery.sources.csv_files import read_csv_after_preamble, with_preamble
+from bindery.sources.csv_files import split_csv
+from bindery.sources.files import lie_in_folder
 from bindery.streaming.sinks import (
     append_batch,
     create_batch_table,
-    start_batches,
+    start_file_batches,
     start_upserts,
-    upserted_rows,
+)
+
+_RECORDS = StructType([*schema_of(file_id=LONG, record_no=LONG), *reports.TRAFFIC_MONTHLY])
+_REJECTED_FILES = schema_of(
+    file_id=LONG,
+    file_path=TEXT,
+    landed_at=TIME,
+    preamble=TEXT,
+    file_date=DATE,
+    stated_date=DATE,
+    verdict=TEXT,
 )
 
 
@@ -34,64 +46,63 @@ def start_report_loads(
     Files of one month come from different accounts and add up. Those that are not a valid report
     of a month closed by ``run_day`` are listed in ``<target>_rejected_files``.
     """
-    rejected = target.companion("rejected_files")
-    verdict = F.col("verdict")
-    still_open = (verdict == reports.ACCEPTED) & ~is_closed_month("file_date", start, run_day)
-    checked = reports.validate_report_period(with_preamble(files), "file_path").withColumn(
-        "verdict", F.when(still_open, "no_closed_month").otherwise(verdict)
-    )
-    create_batch_table(target, _accepted_records(checked).schema, ["date"])
-    create_batch_table(rejected, _rejected_files(checked).schema)
+    rejected, verdict = target.companion("rejected_files"), F.col("verdict")
+    create_batch_table(target, _RECORDS, ["date"])
+    create_batch_table(rejected, _REJECTED_FILES)
+
+    def judged(heads: DataFrame) -> DataFrame:
+        still_open = (verdict == reports.ACCEPTED) & ~is_closed_month("file_date", start, run_day)
+        checked = reports.validate_report_period(heads, "file_path")
+        revised = F.when(still_open, "no_closed_month").otherwise(verdict)
+        return checked.withColumn("verdict", revised)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        append_batch(_accepted_records(batch), target, batch_id)
-        append_batch(_rejected_files(batch), rejected, batch_id)
+        checked = split_csv(batch, preamble=True).with_files(judged)
+        accepted = checked.with_files(lambda heads: heads.where(verdict == reports.ACCEPTED))
+        # Each task gets few months to write, and a crowded month is still shared among tasks.
+        cells = accepted.cells_by_header(TRAFFIC_HEADERS).hint("rebalance", "file_date")
+        month = F.col("file_date").alias("date")
+        records = cells.select("file_id", "record_no", month, *reports.parsed_cells())
+        append_batch(records, target, batch_id)
+        append_batch(checked.described().where(verdict != reports.ACCEPTED), rejected, batch_id)
 
-    return start_batches(checked, load, checkpoint, every)
+    listed = files.drop("content") if lie_in_folder(files) else files
+    return start_file_batches(listed, load, rejected, checkpoint, every)
 
 
 def loaded_records(target: CatalogTable) -> DataFrame:
     """The records that ``start_report_loads`` has loaded so far."""
-    return target.read().select("file_id", "record_no", *reports.TRAFFIC_MONTHLY.names)
+    return target.read().select(*_RECORDS.names)
 
 
 def start_product_totals(
-    lines: DataFrame,
-    files: DataFrame,
-    target: CatalogTable,
-    checkpoint: str,
-    *,
-    start: date,
-    run_day: date | Column,
-    every: str | None = None,
+    lines: DataFrame, target: CatalogTable, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each product's totals over the lines of each month's newest report among ``files``."""
-    months = reports.newest_files(reports.serving_files(files, start, run_day))
-    products = reports.traffic_of(lines, months).groupBy("asin")
+    """Keep each product's totals in each report.
+
+    Which reports count is decided by ``product_totals``, since a month can close, or get a newer
+    report, after its lines have arrived.
+    """
+    products = lines.select("file_id", *reports.parsed_cells()).groupBy("file_id", "asin")
     totals = products.agg(
         F.count("*").alias("n_rows"),
-        F.size(F.collect_set("date")).cast("bigint").alias("n_months"),
-        F.min("date").alias("first_month"),
-        F.max("date").alias("last_month"),
         F.sum("total_gv_pct").alias("total_share"),
         F.max("total_gv_pct").alias("peak_share"),
     )
-    return start_upserts(totals, target, "asin", checkpoint, every)
+    return start_upserts(totals, target, ["file_id", "asin"], checkpoint, every)
 
 
-def _accepted_records(checked: DataFrame) -> DataFrame:
-    accepted = checked.where(F.col("verdict") == reports.ACCEPTED)
-    # Ranges give each task few months to write, and still share a crowded month among tasks.
-    by_month = accepted.repartitionByRange("file_date", "file_id")
-    return read_csv_after_preamble(by_month, TRAFFIC_HEADERS).select(
-        "file_id", "record_no", F.col("file_date").alias("date"), *reports.parsed_cells()
+def product_totals(
+    target: CatalogTable, files: DataFrame, *, start: date, run_day: date | Column
+) -> DataFrame:
+    """Each product's totals so far, over the newest report among ``files`` of each closed month."""
+    months = reports.newest_files(reports.serving_files(files, start, run_day))
+    products = reports.in_months(target.read(), months).groupBy("asin")
+    return products.agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_months"),
+        F.min("date").alias("first_month"),
+        F.max("date").alias("last_month"),
+        F.sum("total_share").alias("total_share"),
+        F.max("peak_share").alias("peak_share"),
     )
-
-
-def _rejected_files(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("verdict") != reports.ACCEPTED).drop("content")
-
-
-def product_totals(target: CatalogTable) -> DataFrame:
-    """The totals that ``start_product_totals`` has reached so far."""
-    return upserted_rows(target, "asin")

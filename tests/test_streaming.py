@@ -75,19 +75,39 @@ def test_a_file_with_an_old_time_stamp_is_not_too_late(spark, catch_up, target,
     assert target.read().count() == 2
 
 
-def test_product_totals_take_late_months(feed, deliver, target):
+def test_empty_files_are_seen_once_across_restarts(spark, warehouse, tmp_path):
+    log, reports = warehouse.table("log"), warehouse.table("reports")
+    for name, content in (("a", b""), ("b", b"x"), ("c", b"")):
+        write_file(tmp_path / "inbox" / name / "t_20200101.csv", content)
+        stream = watch_folder(spark, str(tmp_path / "inbox"))
+        arrivals.start_arrival_log(stream, log, str(tmp_path / "log")).awaitTermination()
+        loads = traffic.start_report_loads(stream, reports, str(tmp_path / "loads"), **PERIOD)
+        loads.awaitTermination()
+    counted = arrivals.hourly_arrivals(log).select("feed", "n_files", "n_empty")
+    assert_rows(counted, [("a", 1, 1), ("b", 1, 0), ("c", 1, 1)])
+    rejected = reports.companion("rejected_files").read().select("file_path", "verdict")
+    assert_rows(rejected, [(f"{name}/t_20200101.csv", "bad_preamble") for name in "abc"])
+
+
+def test_product_totals_take_late_lines_and_reports_that_count_only_later(feed, deliver, target):
     def line(file_id, asin, share):
         return {"file_id": file_id, "asin": asin, "total_gv_pct": share}
 
+    def totals(n_reports, run_day):
+        files = feed("traffic_files", *reports[:n_reports])
+        return traffic.product_totals(target, files, start=JAN, run_day=run_day)
+
     reports = [{"file_name": f"t_{m:%Y%m%d}.csv", "preamble": preamble(m)} for m in (JAN, FEB, MAR)]
     deliver(
-        partial(traffic.start_product_totals, files=feed("traffic_files", *reports), **PERIOD),
+        traffic.start_product_totals,
         "traffic_rows",
         [line(2, "a", "2%"), line(2, "", "n/a"), line(3, "a", "9%")],
         [line(1, "a", "1%"), line(2, "a", "2%"), line(2, None, None)],
     )
-    expected = [("a", 3, 2, JAN, FEB, 5.0, 2.0), (None, 2, 1, FEB, FEB, None, None)]
-    assert_rows(target.read(), expected)
+    nameless, april = (None, 2, 1, FEB, FEB, None, None), date(2020, 4, 1)
+    assert_rows(totals(3, PERIOD["run_day"]), [("a", 3, 2, JAN, FEB, 5.0, 2.0), nameless])
+    assert_rows(totals(1, april), [("a", 1, 1, JAN, JAN, 1.0, 1.0)])
+    assert_rows(totals(3, april), [("a", 4, 3, JAN, MAR, 14.0, 9.0), nameless])
 
 
 def test_a_late_message_can_become_the_first_and_copies_count_once(deliver, target):
@@ -157,21 +177,22 @@ def test_small_batches_wait_until_they_are_worth_a_rewrite(spark, feed, catch_up
     arrive(JAN, range(20))
     stream = watch_feed(spark, inbox, "subscriber_rows")
     watch((JAN, range(20, 50)))
-    written = target.read().inputFiles()
+    merged = target.companion("merged")
+    written = merged.read().inputFiles()
     watch((FEB, [0, 1]), (MAR, [1, 50]))
-    assert target.read().inputFiles() == written
-    assert_rows(by_export(subscribers.current_profiles(target)), [(JAN, 48), (FEB, 1), (MAR, 2)])
+    assert merged.read().inputFiles() == written
+    assert_rows(by_export(target.read()), [(JAN, 48), (FEB, 1), (MAR, 2)])
 
     with stopped_at("bindery.streaming.sinks.staged_swap"):
         watch((MAR, [0, 2]))
     watch()
-    assert_rows(by_export(target.read()), [(JAN, 47), (MAR, 4)])
+    assert_rows(by_export(merged.read()), [(JAN, 47), (MAR, 4)])
 
     watch((FEB, [3, 4]))
     arrive(MAR, [4])
     catch_up(subscribers.start_profile_updates, stream)
-    assert_rows(by_export(target.read()), [(JAN, 45), (FEB, 1), (MAR, 5)])
-    assert not target.companion("pending").exists()
+    assert_rows(by_export(merged.read()), [(JAN, 45), (FEB, 1), (MAR, 5)])
+    assert target.companion("pending").count() == 0
 
 
 def test_a_late_file_makes_an_earlier_arrival_the_redelivery(deliver, target):
