@@ -14,9 +14,6 @@ from bindery.sources.feeds import read_feed
 # Deals featured from this day on are held out.
 TEST_FROM = date(2020, 7, 1)
 
-# Deal prices are a few dollars; anything beyond this is a slip that must not steer the fit.
-_HIGHEST_PRICE = 10
-
 
 def predict_clicks(campaigns: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Score every campaign with a model of the completed ones featured before ``test_from``.
@@ -31,7 +28,7 @@ def predict_clicks(campaigns: DataFrame, test_from: date = TEST_FROM) -> DataFra
     known = {
         "audience": _log_if_positive("estimated_us_subscribers"),
         "cost": _log_if_positive("deal_cost"),
-        "price": F.when(price.between(0, _HIGHEST_PRICE), price),
+        "price": F.when(price >= 0, F.log1p(price)),
     }
     features = known | {f"{name}_unknown": F.isnull(value) for name, value in known.items()}
     examples = campaigns.select(

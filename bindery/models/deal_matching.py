@@ -13,7 +13,7 @@ from bindery.concurrency import side_by_side
 from bindery.functions.missing import is_filled
 from bindery.models.linear import classify
 from bindery.operators.fuzzy import near_matches
-from bindery.operators.joins import inner_lookup, left_lookup
+from bindery.operators.joins import inner_lookup, left_lookup, semi_join
 from bindery.operators.salting import salted_lookup
 from bindery.plans.catalog.books import main_section
 from bindery.plans.catalog.identifiers import canonical_asins
@@ -38,16 +38,21 @@ _CLUES = ("isbns", "asins", "title", "category")
 _LEAST_CHANCE = 1e-4
 
 
-def link_unresolved_lines(lines: DataFrame, feeds: Feeds) -> DataFrame:
+def link_unresolved_lines(
+    lines: DataFrame, feeds: Feeds, max_books_per_clue: int = 100
+) -> DataFrame:
     """Score the suggested books of each line that lists no ISBN on sale.
 
     Returns ``row_id``, ``isbn13``, ``confidence``, the kinds of ``evidence`` and the line's cells.
     A line without any suggestion appears once, with a null book and a confidence of 0.
 
+    An ASIN or a title that more than ``max_books_per_clue`` books share points to none of them. It
+    suggests no book by itself, but still counts for those that the line's other clues suggest.
+
     Every report repeats the earlier campaigns, so lines with the same clues are worked on once.
     """
     cases = materialize(lines.groupBy(*_CLUES).agg(F.min("row_id").alias("row_id")), "deal-cases")
-    links = cases.join(_scored_links(cases, feeds), "row_id").drop("row_id")
+    links = cases.join(_scored_links(cases, feeds, max_books_per_clue), "row_id").drop("row_id")
     cells = lines.drop("row_id").columns
     return inner_lookup(lines, links, _CLUES).select(*_LINK, "confidence", "evidence", *cells)
 
@@ -60,13 +65,13 @@ def deal_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scored_links(lines: DataFrame, feeds: Feeds) -> DataFrame:
+def _scored_links(lines: DataFrame, feeds: Feeds, max_books: int) -> DataFrame:
     editions = active_editions(feeds("pricing")).dropna()
     by_isbn = salted_lookup(isbn_items(lines), editions, "isbn").select(*_LINK).distinct()
     truth, suggestions = side_by_side(
         lines.sparkSession,
         lambda: materialize(by_isbn, "isbn-links"),
-        lambda: materialize(_suggestions(lines, feeds), "suggested-links"),
+        lambda: materialize(_suggestions(lines, feeds, max_books), "suggested-links"),
     )
     # A line with some unknown ISBNs may be about further books, so it teaches nothing.
     status = truth.groupBy("row_id").agg(
@@ -177,13 +182,20 @@ def _rivals(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _suggestions(lines: DataFrame, feeds: Feeds) -> DataFrame:
+def _suggestions(lines: DataFrame, feeds: Feeds, max_books: int) -> DataFrame:
     """One row for each line and suggested book, with all the evidence for it."""
-    by_asin, by_title = side_by_side(
+    (asins, by_asin), (titles, by_title) = side_by_side(
         lines.sparkSession, lambda: _asin_clues(lines, feeds), lambda: _title_clues(lines, feeds)
     )
+    asked = materialize(asins.unionByName(titles, allowMissingColumns=True), "clues")
+    owners = materialize(by_asin.unionByName(by_title, allowMissingColumns=True), "clue-owners")
+    telling, crowded = (owners.where(f"n_books {sign} {max_books}") for sign in ("<=", ">"))
+    suggested = inner_lookup(asked, telling, "clue")
+    links = suggested.select(*_LINK).distinct()
+    to_confirm = semi_join(asked, crowded, "clue").join(links, "row_id")
     return (
-        by_asin.unionByName(by_title, allowMissingColumns=True)
+        suggested.unionByName(to_confirm.join(crowded, ["clue", "isbn13"]))
+        .withColumn("kind", F.coalesce("kind", F.concat(F.lit("title_"), "distance")))
         .groupBy(*_LINK)
         .agg(
             F.sort_array(F.collect_set("kind")).alias("evidence"),
@@ -197,16 +209,20 @@ def _suggestions(lines: DataFrame, feeds: Feeds) -> DataFrame:
     )
 
 
-def _asin_clues(lines: DataFrame, feeds: Feeds) -> DataFrame:
+def _asin_clues(lines: DataFrame, feeds: Feeds) -> tuple[DataFrame, DataFrame]:
+    """The lines' ASINs, and the books of each, both under a ``clue``."""
     documented = feeds("books").select(F.lit("document"), "asin", "primary_isbn")
     owners = canonical_asins(feeds).select("source", "asin", "primary_isbn13").union(documented)
     owners = owners.distinct().toDF("source", "asin", "isbn13").withColumn("weight", F.lit(1))
     asked = lines.select("row_id", F.explode(cleaned_items("asins", " ")).alias("asin"))
     kind = F.concat("source", F.lit("_asin")).alias("kind")
-    return asked.join(_with_shares(owners, "asin"), "asin").select(*_LINK, kind, "asin_share")
+    clue = F.concat(F.lit("asin "), "asin").alias("clue")
+    books = _with_shares(owners, "asin").select(clue, "isbn13", "n_books", kind, "asin_share")
+    return asked.select("row_id", clue), books
 
 
-def _title_clues(lines: DataFrame, feeds: Feeds) -> DataFrame:
+def _title_clues(lines: DataFrame, feeds: Feeds) -> tuple[DataFrame, DataFrame]:
+    """The catalog titles near each line's, and the books of each, both under a ``clue``."""
     title, book = comparable_title("title").alias("title"), F.col("primary_isbn13").alias("isbn13")
     # Deals prefer the main edition, which is the one that has a catalog document.
     mains = feeds("books").selectExpr("primary_isbn AS isbn13", "true AS main").distinct()
@@ -221,14 +237,15 @@ def _title_clues(lines: DataFrame, feeds: Feeds) -> DataFrame:
     books = _with_shares(owners, "title")
     asked = lines.select("row_id", title.alias("probe")).where(is_filled("probe"))
     near = near_matches(asked.select("probe"), books.select("title"))
-    kind = F.concat(F.lit("title_"), "distance").alias("kind")
-    found = near.join(books.withColumnRenamed("title", "candidate"), "candidate")
-    return asked.join(found, "probe").select(*_LINK, kind, "title_share", "main", "distance")
+    clue = F.concat(F.lit("title "), "title").alias("clue")
+    found = inner_lookup(asked, near.withColumnRenamed("candidate", "title"), "probe")
+    described = books.select(clue, "isbn13", "n_books", "title_share", "main")
+    return found.select("row_id", clue, "distance"), described
 
 
 def _with_shares(owners: DataFrame, key: str) -> DataFrame:
-    """Add each row's share of the ``weight`` that all books together have under its key."""
+    """Add the ``n_books`` under each row's key, and the row's share of their ``weight``."""
     owners = materialize(owners.where(is_filled(key, "isbn13")), f"{key}-books")
-    totals = owners.groupBy(key).agg(F.sum("weight").alias("total"))
+    totals = owners.groupBy(key).agg(F.sum("weight").alias("total"), F.count("*").alias("n_books"))
     share = F.try_divide("weight", "total")
     return left_lookup(owners, totals, key).withColumn(f"{key}_share", share)

@@ -9,34 +9,44 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hashing fixes a model's size however many categories there are, and admits unseen ones.
-_HASHED_FEATURES = 512
+CATEGORY_SLOTS = 512
 
 
 def regress(
-    examples: DataFrame, features: Sequence[str], ridge: float, default: float = 0.0
+    examples: DataFrame,
+    features: Sequence[str],
+    ridge: float,
+    default: float = 0.0,
+    category_slots: int = CATEGORY_SLOTS,
 ) -> DataFrame:
     """Add the ``prediction`` of a ridge regression fitted to the rows that have a ``label``.
 
     Text features are categories, and a null feature contributes nothing. If the labels do not vary,
     their value is predicted; if there are none, ``default``. ``examples`` is read several times.
+
+    Categories are hashed into ``category_slots``, which fixes the model's size and admits unseen
+    ones. Those in one slot share a weight, so the slots should far outnumber the categories.
     """
     constant = _constant_label(examples, default)
     if constant is not None:
         return examples.withColumn("prediction", F.lit(constant))
-    vectors = _with_vectors(examples, features)
-    model = LinearRegression(regParam=ridge, solver="normal").fit(vectors.dropna(subset="label"))
+    vectors = _with_vectors(examples, features, category_slots)
+    model = LinearRegression(regParam=ridge).fit(vectors.dropna(subset="label"))
     return model.transform(vectors).drop("features")
 
 
 def classify(
-    examples: DataFrame, features: Sequence[str], ridge: float, default: float = 0.5
+    examples: DataFrame,
+    features: Sequence[str],
+    ridge: float,
+    default: float = 0.5,
+    category_slots: int = CATEGORY_SLOTS,
 ) -> DataFrame:
     """Like ``regress``, but ``prediction`` is the probability that the 0/1 ``label`` is 1."""
     constant = _constant_label(examples, default)
     if constant is not None:
         return examples.withColumn("prediction", F.lit(constant))
-    vectors = _with_vectors(examples, features)
+    vectors = _with_vectors(examples, features, category_slots)
     learner = LogisticRegression(regParam=ridge, maxIter=30, tol=1e-4)
     model = learner.fit(vectors.dropna(subset="label"))
     scored = model.transform(vectors).withColumn("prediction", vector_to_array("probability")[1])
@@ -50,7 +60,7 @@ def _constant_label(examples: DataFrame, default: float) -> float | None:
     return float(lowest) if lowest == highest else None
 
 
-def _with_vectors(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+def _with_vectors(examples: DataFrame, features: Sequence[str], category_slots: int) -> DataFrame:
     types = dict(examples.dtypes)
     categories = [name for name in features if types[name] == "string"]
     numbers = [F.zeroifnull(F.col(n).cast("double")) for n in features if n not in categories]
@@ -58,6 +68,6 @@ def _with_vectors(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     if not categories:
         return examples.withColumn("features", vector)
     parts = ["_numbers", "_hashed"]
-    hasher = FeatureHasher(inputCols=categories, outputCol="_hashed", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=categories, outputCol="_hashed", numFeatures=category_slots)
     inputs = hasher.transform(examples.withColumn("_numbers", vector))
     return VectorAssembler(inputCols=parts, outputCol="features").transform(inputs).drop(*parts)

@@ -3,12 +3,12 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import RegexTokenizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.functions.text import replace_literal, strip_html
+from bindery.operators.joins import inner_lookup, semi_join
 from bindery.operators.partitioning import spread
 from bindery.plans.catalog.books import main_section
 from bindery.scratch import materialize
@@ -17,32 +17,39 @@ from bindery.sources.feeds import read_feed
 # One labelled document in this many is held out.
 HOLD_OUT_EVERY = 5
 
-# Bounds the model's size, whatever the size of the catalog.
-_VOCABULARY_SIZE = 20_000
+_SMOOTHING = 0.5
+
+# Log likelihoods are added up as whole multiples of this, so that their order cannot break a tie.
+_UNIT = 1e-6
 
 
 def suggest_sections(books: DataFrame) -> DataFrame:
     """Predict every document's section by naive Bayes over the words of title and description.
 
     Most words occur in all sections alike, and their chance differences would drown the few that
-    tell sections apart. So the model knows only the words that pass a test of independence.
+    tell sections apart. So the model knows only the words that pass a test of independence. Their
+    weights stay a table, so there may be any number of them.
     """
     documents = materialize(_labelled_words(spread(books)), "book-words")
     train = documents.where(F.col("split") == "train")
-    sizes = dict(train.groupBy("section").agg(F.sum(F.size("words"))).collect())
-    sections = F.lit(sorted(sizes)).cast("array<string>")
-    if len(sizes) < 2:
-        scored = documents.withColumn("prediction", F.lit(0))
-    else:
-        # No word is empty; the empty one only keeps the vocabulary from being empty.
-        counter = CountVectorizerModel.from_vocabulary(
-            ["", *_telling_words(train, sizes)], inputCol="words", outputCol="features"
-        )
-        labelled = train.withColumn("label", F.array_position(sections, F.col("section")) - 1)
-        model = NaiveBayes(smoothing=0.5).fit(counter.transform(labelled))
-        scored = model.transform(counter.transform(documents))
-    predicted = F.get(sections, F.col("prediction").cast("int")).alias("predicted_section")
-    return scored.select("doc_id", "split", "section", predicted)
+    totals = train.groupBy("section").agg(F.count("*"), F.sum(F.size("words"))).collect()
+    counts = materialize(_telling_counts(train, {name: n for name, _, n in totals}), "word-weights")
+    # Every telling word lowers all sections' scores, and then raises those in which it was seen.
+    gain = F.round(F.log1p(F.col("count") / _SMOOTHING) / _UNIT).cast("bigint").alias("gain")
+    weights = counts.select("word", "section", gain).union(
+        counts.select("word", F.lit(""), F.lit(1)).distinct()
+    )
+    gains = (
+        inner_lookup(documents.select("doc_id", F.explode("words").alias("word")), weights, "word")
+        .groupBy("doc_id", "section")
+        .agg(F.sum("gain").alias("gain"))
+        .groupBy("doc_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("section", "gain"))).alias("gains"))
+    )
+    predicted = _likeliest_section(counts, {name: n for name, n, _ in totals})
+    return documents.join(gains, "doc_id", "left").select(
+        "doc_id", "split", "section", predicted.alias("predicted_section")
+    )
 
 
 def subject_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,20 +74,31 @@ def _labelled_words(books: DataFrame) -> DataFrame:
     )
 
 
-def _telling_words(train: DataFrame, sizes: Mapping[str, int]) -> list[str]:
-    """The words whose G statistic over the sections is two standard deviations above chance."""
-    total, freedom = max(sum(sizes.values()), 1), len(sizes) - 1
-    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([n / total for n in sizes.values()]))
-    count = F.col("count")
-    spread_out = F.sum(count) * F.log(F.sum(count))
-    statistic = 2 * (F.sum(count * F.log(count / shares[F.col("section")])) - spread_out)
-    telling = (
-        train.select("section", F.explode("words").alias("word"))
-        .groupBy("word", "section")
-        .count()
-        .groupBy("word")
-        .agg(statistic.alias("statistic"))
-        .where(F.col("statistic") > freedom + 2 * math.sqrt(2 * freedom))
-    )
-    best = telling.orderBy(F.desc("statistic"), "word").limit(_VOCABULARY_SIZE)
-    return sorted(row.word for row in best.collect())
+def _telling_counts(train: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """The counts by section of the words whose G statistic is two deviations above chance."""
+    total, freedom = max(sum(sizes.values()), 1), max(len(sizes) - 1, 1)
+    sections = F.lit(list(sizes)).cast("array<string>")
+    shares = F.lit([n / total for n in sizes.values()]).cast("array<double>")
+    count, share = F.col("count"), F.map_from_arrays(sections, shares)[F.col("section")]
+    statistic = 2 * (F.sum(count * F.log(count / share)) - F.sum(count) * F.log(F.sum(count)))
+    words = train.select("section", F.explode("words").alias("word"))
+    counts = words.groupBy("word", "section").count()
+    tested = counts.groupBy("word").agg(statistic.alias("statistic"))
+    telling = tested.where(F.col("statistic") > freedom + 2 * math.sqrt(2 * freedom))
+    return semi_join(counts, telling, "word")
+
+
+def _likeliest_section(counts: DataFrame, n_documents: Mapping[str, int]) -> Column:
+    """The section with the highest score, given a document's ``gains``; the least among equals."""
+    n_words = counts.select("word").distinct().count()
+    totals = dict(counts.groupBy("section").sum("count").collect())
+
+    def ranked(section: str) -> Column:
+        loss = math.log(max(totals.get(section, 0) / _SMOOTHING + n_words, 1))
+        gain, n_telling = (F.zeroifnull(F.col("gains")[key]) for key in (section, ""))
+        cost = n_telling * loss - gain * _UNIT - math.log(n_documents[section])
+        return F.struct(cost.alias("cost"), F.lit(section).alias("section"))
+
+    no_section = F.array().cast("array<struct<cost: double, section: string>>")
+    candidates = F.array(*map(ranked, n_documents)) if n_documents else no_section
+    return F.array_min(candidates)["section"]

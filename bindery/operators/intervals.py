@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from bindery.operators.joins import inner_lookup
 
 _DAYS_PER_BIN = 16
+_DAYS_PER_CHUNK = 4096
+
+# No block of more than 2**21 days fits between the years 1 and 9999.
+_TOP_LEVEL = 21
 
 
 def in_start_order(keys: Sequence[str]) -> WindowSpec:
@@ -59,3 +63,40 @@ def ranges_covering(days: DataFrame, ranges: DataFrame, key: str, day: str) -> D
         .where(F.col(day).between(F.col("start_date"), F.col("end_date")))
         .drop("_bin", "_first", "_last")
     )
+
+
+def least_on_days(
+    days: DataFrame, ranges: DataFrame, keys: Sequence[str], day: str, value: str
+) -> DataFrame:
+    """Add to each distinct ``(*keys, day)`` row the least ``value`` of the ranges that cover it.
+
+    The calendar is cut into blocks of 1, 2, 4, ... days. The first and the last block of each size
+    that fit into a range cover it, and a day lies in one block of each size. So the work depends
+    on no range's length.
+    """
+    level, size = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))), F.expr("shiftleft(1, _level)")
+    first = F.ceil(F.unix_date("start_date") / size)
+    last = F.floor((F.unix_date("end_date") + 1) / size) - 1
+    blocks = (
+        ranges.withColumn("_level", level)
+        .where(first <= last)
+        .withColumn("_block", F.explode(F.array(first, last)))
+        .groupBy(*keys, "_level", "_block")
+        .agg(F.min(value).alias(value))
+    )
+    placed = days.withColumn("_level", level).withColumn("_block", F.floor(F.unix_date(day) / size))
+    covering = placed.join(blocks, [*keys, "_level", "_block"], "left")
+    return covering.groupBy(*days.columns).agg(F.min(value).alias(value))
+
+
+def each_day(ranges: DataFrame, name: str) -> DataFrame:
+    """Replace each range by its days. Long ranges are cut up and shared among tasks first."""
+    start, end = F.unix_date("start_date"), F.unix_date("end_date")
+    chunks = ranges.withColumn("_from", F.explode(F.sequence(start, end, F.lit(_DAYS_PER_CHUNK))))
+    days = F.sequence("_from", F.least(F.col("_from") + (_DAYS_PER_CHUNK - 1), end))
+    return (
+        chunks.repartition(ranges.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+        .withColumn(name, F.explode(days))
+        .withColumn(name, F.date_from_unix_date(name))
+        .drop("start_date", "end_date", "_from")
+    )

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.operators.dedupe import dedupe_keep_first
-from bindery.operators.joins import Keys, as_list, inner_lookup
+from bindery.operators.joins import Keys, as_list, inner_lookup, semi_join
 from bindery.operators.salting import salted_lookup
+from bindery.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Tier:
-    """One way to identify a row: by the column ``on``, in a lookup without repeated rows."""
+    """One way to identify a row: by the column ``on``, in a lookup whose rows may repeat."""
 
     on: str
     lookup: DataFrame
@@ -78,15 +79,16 @@ def resolve_cascade(
     ``order_by`` is kept for each ``identity`` and value, null included. The added column ``tier``
     is the index of the tier that resolved the row, or null.
     """
-    rows = df.withColumns({target: F.lit(None), "tier": F.lit(None)})
-    for index, tier in enumerate(tiers):
-        if index > 0:
-            rows = dedupe_keep_first(rows, [*identity, target], order_by)
-        lookup = tier.lookup.select(tier.on, F.col(target).alias("_found"))
-        rows = (
-            salted_lookup(rows, lookup, tier.on, where=F.isnull(target))
-            .withColumn("tier", F.coalesce("tier", F.when(F.isnotnull("_found"), index)))
-            .withColumn(target, F.coalesce(target, "_found"))
-            .drop("_found")
-        )
+    rows = _look_up(df, tiers[0], 0, target)
+    for index, tier in enumerate(tiers[1:], 1):
+        rows = materialize(dedupe_keep_first(rows, [*identity, target], order_by), "cascade")
+        found = _look_up(rows.where(F.isnull(target)), tier, index, target)
+        rows = rows.where(F.isnotnull(target)).unionByName(found)
     return rows
+
+
+def _look_up(pending: DataFrame, tier: Tier, index: int, target: str) -> DataFrame:
+    """The lookup shrinks to the keys that are asked for before anything else is done with it."""
+    asked = semi_join(tier.lookup.select(tier.on, target), pending, tier.on).distinct()
+    found = salted_lookup(pending.drop(target), asked, tier.on)
+    return found.withColumn("tier", F.when(F.isnotnull(target), index))

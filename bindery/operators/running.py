@@ -1,8 +1,8 @@
 """Running totals over a whole table, without a window that puts all rows into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bindery.functions import ColumnOrName
@@ -18,6 +18,25 @@ def in_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return materialize(ranged, "ranges")
 
 
+def carried_in(ranged: DataFrame, column: str, merge: Callable[[str], Column]) -> DataFrame:
+    """For each ``_range``, a few values of ``column`` that together ``merge`` all earlier ranges.
+
+    Ranges are merged in blocks of 1, 2, 4, ..., and each takes one block for every binary 1 in its
+    number. So no task meets all of them, which matters where the values are as large as sketches.
+    """
+    n_levels = (ranged.agg(F.max("_range")).first()[0] or 1).bit_length()
+    placed = (
+        ranged.groupBy("_range")
+        .agg(merge(column).alias(column))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1))))
+        .withColumn("block", F.expr("shiftright(_range, level)"))
+    )
+    next_block = (F.col("block") + 1).alias("block")
+    earlier_halves = placed.where("block % 2 = 0").groupBy("level", next_block)
+    blocks = earlier_halves.agg(merge(column).alias(column))
+    return placed.drop(column).join(blocks, ["level", "block"]).select("_range", column)
+
+
 def with_total_before(
     df: DataFrame, name: str, value: ColumnOrName, order_by: Sequence[str]
 ) -> DataFrame:

@@ -11,9 +11,6 @@ from bindery.operators.joins import Keys, as_list, left_lookup
 from bindery.operators.partitioning import is_small
 from bindery.scratch import materialize
 
-# Any key beyond this many hot ones has under half a percent of the rows, and is joined unsplit.
-_MAX_HOT_KEYS = 200
-
 _PARTS_PER_CORE = 4
 
 
@@ -27,31 +24,28 @@ def salted_lookup(
 ) -> DataFrame:
     """The same rows as ``left_lookup``, with the hot keys of ``right`` shared among tasks.
 
-    Unless it is small, ``right`` is stored and searched for hot keys. Their rows are dealt into
+    Unless it is small, ``right`` is stored and its keys are counted. The hot ones are dealt into
     parts, and a left row with such a key asks every part. Each answers with about ``min_part_rows``
     matches or more, so the repeated left rows are few beside the result.
     """
     if is_small(right):
         return left_lookup(left, right, on, where=where)
     right = materialize(right, "lookup")
-    key = F.to_json(F.struct(*as_list(on)))
-    hot = _parts_of_hot_keys(right, key, min_part_rows)
-    if not hot:
+    hot = materialize(_parts_of_hot_keys(right, on, min_part_rows), "hot-keys")
+    if hot.isEmpty():
         return left_lookup(left, right, on, where=where)
 
-    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[key]
-    part = F.pmod(F.hash(*right.columns), parts)
-    dealt = right.withColumns({"_part": part, "_matched": F.lit(True)})
-    asked = parts if where is None else F.when(where, parts)
-    repeated = left.withColumn("_part", F.explode_outer(F.sequence(F.lit(0), asked - 1)))
-    joined = left_lookup(repeated, dealt, [*as_list(on), "_part"], where=where)
+    part = F.pmod(F.hash(*right.columns), F.col("_parts"))
+    dealt = left_lookup(right, hot, on).withColumns({"_part": part, "_matched": F.lit(True)})
+    each_part = F.explode_outer(F.sequence(F.lit(0), F.col("_parts") - 1))
+    repeated = left_lookup(left, hot, on, where=where).withColumn("_part", each_part)
+    joined = left_lookup(repeated, dealt.drop("_parts"), [*as_list(on), "_part"], where=where)
     # A hot key has matches, so a part that happens to be empty must not add an unmatched row.
-    return joined.where(F.col("_matched") | F.isnull("_part")).drop("_part", "_matched")
+    return joined.where(F.col("_matched") | F.isnull("_part")).drop("_part", "_parts", "_matched")
 
 
-def _parts_of_hot_keys(rows: DataFrame, key: Column, min_part_rows: int) -> dict[str, int]:
-    """Find the keys worth splitting with a sketch. Its errors affect only the balance of tasks."""
+def _parts_of_hot_keys(rows: DataFrame, on: Keys, min_part_rows: int) -> DataFrame:
+    """Every key that is worth splitting, with its number of ``_parts``."""
     most = rows.sparkSession.sparkContext.defaultParallelism * _PARTS_PER_CORE
-    leaders = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS})")
-    (counts,) = rows.select(key.alias("key")).agg(leaders).first()
-    return {text: min(n // min_part_rows, most) for text, n in counts if n >= 2 * min_part_rows}
+    parts = F.least(F.floor(F.count("*") / min_part_rows), F.lit(most)).cast("int")
+    return rows.groupBy(*as_list(on)).agg(parts.alias("_parts")).where("_parts > 1")

@@ -5,11 +5,12 @@ of the input, which Unicode bounds, are spelt once, and the executors substitute
 Chinese characters get their Mandarin reading, also in Japanese text.
 """
 
+import json
 import re
 import unicodedata
+import zlib
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # BGN gives Cyrillic its usual English spelling ('zh', not 'z'), but reads a lone 'е' as 'ye'.
@@ -23,18 +24,25 @@ _UNIT = (
     r"|[^\x00-\x7f]"
 )
 
+# Spark searches a map entry by entry, so the spellings are dealt into this many small ones.
+_MAPS = 512
+
 
 def romanize(df: DataFrame, column: str, result: str) -> DataFrame:
     """Add ``result``: the text of ``column`` in ASCII. Symbols without a spelling become spaces."""
     units = df.select(F.explode(F.regexp_extract_all(column, F.lit(_UNIT), 0))).distinct()
     spellings = _spell(df.sparkSession, [unit for (unit,) in units.collect()])
-    pattern = re.compile(_UNIT)
+    dealt = [{} for _ in range(_MAPS)]
+    for unit, spelling in spellings.items():
+        dealt[zlib.crc32(unit.encode()) % _MAPS][unit] = spelling
+    maps = F.from_json(F.lit(json.dumps(dealt)), "array<map<string, string>>")
 
-    @F.pandas_udf("string")
-    def substitute(texts: pd.Series) -> pd.Series:
-        return texts.str.replace(pattern, lambda unit: spellings[unit[0]], regex=True)
+    def spelt(part: Column) -> Column:
+        own = F.get(maps, (F.crc32(part) % _MAPS).cast("int"))
+        return F.coalesce(F.try_element_at(own, part), part)
 
-    return df.withColumn(result, substitute(column))
+    parts = F.regexp_extract_all(column, F.lit(rf"{_UNIT}|[\x00-\x7f]++"), 0)
+    return df.withColumn(result, F.array_join(F.transform(parts, spelt), ""))
 
 
 def _spell(spark: SparkSession, units: list[str]) -> dict[str, str]:

@@ -28,6 +28,7 @@ from bindery.plans.catalog.books import (
 from bindery.plans.catalog.identifiers import canonical_asins
 from bindery.plans.catalog.newsletters import newsletter_link_rows
 from bindery.schemas import INT, LONG, TEXT, schema_of
+from bindery.scratch import materialize
 from bindery.sources.feeds import Feeds
 
 _BOOK = "primary_isbn13"
@@ -37,27 +38,37 @@ _NUMBERS = {"apple_ean": LONG, "page_count": LONG, "volume": LONG, "asin_active"
 LINKS_FEED = schema_of(**{name: _NUMBERS.get(name, TEXT) for name in _COLUMNS})
 
 
-def feed_entries(books: DataFrame, feeds: Feeds) -> DataFrame:
+def feed_documents(books: DataFrame) -> DataFrame:
+    """The documents with their published attributes, a SHA-256 ``digest`` of these, and links."""
+    shared = [name for name in ATTRIBUTES if name != "asin"]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*shared)), 256)).alias("digest")
+    documents = with_attributes(with_links(_keyed(spread(books))))
+    described = documents.withColumn("description", fill_blank("description"))
+    return described.select("doc_id", *ATTRIBUTES, digest, "partner", "links")
+
+
+def feed_entries(documents: DataFrame, feeds: Feeds) -> DataFrame:
     """The feed's distinct rows in narrow form: ASIN, link, and a document with their attributes.
 
-    ``feeds`` supplies the newsletter and the three lookups. Documents are compared by a SHA-256
-    digest of their attributes.
+    ``documents`` are ``feed_documents``. ``feeds`` supplies the newsletter and the three lookups.
     """
-    shared = [name for name in ATTRIBUTES if name != "asin"]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*shared)), 256))
-    documents = _feed_attributes(with_links(_keyed(spread(books)))).withColumn("digest", digest)
     rows = _first_documents(_own_links(documents, "doc_id", "digest", "asin"))
     rows = _assign_asins(_fill_links(rows, feeds), feeds)
     return _first_documents(rows.drop(_BOOK, "partner")).drop("digest")
 
 
-def widen(entries: DataFrame, books: DataFrame) -> DataFrame:
-    """Turn the ``feed_entries`` of ``books`` into the 28 columns of ``LINKS_FEED``."""
-    attributes = _feed_attributes(spread(books)).drop("asin")
-    recoded = attributes.withColumn("award_winner", bool_flag("award_winner"))
+def widen(entries: DataFrame, documents: DataFrame) -> DataFrame:
+    """Turn the ``feed_entries`` of ``documents`` into the 28 columns of ``LINKS_FEED``."""
+    recoded = documents.drop("asin").withColumn("award_winner", bool_flag("award_winner"))
     return entries.join(recoded, "doc_id").select(*LINKS_FEED.names)
 
 
+def links_feed(books: DataFrame, feeds: Feeds) -> DataFrame:
+    """The feed's rows for ``books``, whose attributes are worked out once and stored."""
+    documents = materialize(feed_documents(books), "feed-documents")
+    return widen(feed_entries(documents, feeds), documents)
+
+
 def feed_links(feeds: Feeds, *fields: str) -> DataFrame:
     """The books and links that occur in the feed, possibly repeated, with document ``fields``."""
     own = _own_links(with_links(_keyed(spread(feeds("books")))), *fields)
@@ -102,10 +113,6 @@ def _crosswalk(feeds: Feeds) -> DataFrame:
     return canonical_asins(feeds).withColumn("asin_active", listed.cast("int"))
 
 
-def _feed_attributes(books: DataFrame) -> DataFrame:
-    return with_attributes(books).withColumn("description", fill_blank("description"))
-
-
 def _first_documents(rows: DataFrame) -> DataFrame:
     """Merge rows that differ only in their document."""
     return rows.groupBy(*rows.drop("doc_id").columns).agg(F.min("doc_id").alias("doc_id"))

@@ -19,6 +19,9 @@ def url_names(books: DataFrame) -> DataFrame:
 
     Where different books share a slug, the ISBN is appended, or the document's id if that is no
     number. It follows two hyphens, which no slug has, so it cannot cause a new collision.
+
+    A title with Chinese characters ``needs_review``: they are read as Mandarin, which is wrong if
+    the title is Japanese, and the characters alone do not tell.
     """
     titles = romanize(spread(books).select("doc_id", "primary_isbn", "title"), "title", "latin")
     isbn = F.regexp_substr("primary_isbn", F.lit(r"\A\d+\z"))
@@ -32,7 +35,8 @@ def url_names(books: DataFrame) -> DataFrame:
     usage = named.groupBy("slug").agg((F.min("book") != F.max("book")).alias("shared"))
     url_name = F.concat_ws("--", "slug", F.when(F.col("shared"), F.col("book"))).alias("url_name")
     flagged = left_lookup(named, usage.where("shared"), "slug")
-    return flagged.select("doc_id", "title", "slug", url_name)
+    needs_review = F.col("title").rlike(r"\p{IsHan}").eqNullSafe(True).alias("needs_review")
+    return flagged.select("doc_id", "title", "slug", url_name, needs_review)
 
 
 def book_slugs_any_script(spark: SparkSession, data_dir: str) -> DataFrame:

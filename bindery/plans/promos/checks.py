@@ -9,6 +9,7 @@ from bindery.operators.joins import anti_join, inner_lookup, left_lookup
 from bindery.plans.catalog.books import LINK
 from bindery.plans.catalog.links_feed import feed_links
 from bindery.plans.promos.grid import planned_offers, promotions
+from bindery.scratch import materialize
 from bindery.sources.feeds import feeds_in
 
 _BOOK = "primaryisbn13"
@@ -17,19 +18,30 @@ _BOOK = "primaryisbn13"
 def promos_without_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that are promoted at a retailer for which the links feed has no link to them.
 
-    ``in_catalog`` is false where the ISBN itself is unknown, which usually means a typing error.
+    A ``shop`` is a retailer's name without case, spaces and punctuation. The ``reason`` is
+    'shop_not_in_feed' if no book has a link there, else 'unknown_isbn', which usually means a
+    typing error, or 'no_link'.
     """
     feeds = feeds_in(spark, data_dir)
+    shop = F.regexp_replace(F.lower("retailer"), r"[^\p{L}\p{N}]", "").alias("shop")
     planned = (
         promotions(feeds)
         .where(is_filled(_BOOK, "retailer"))
-        .groupBy(_BOOK, "retailer")
+        .groupBy(_BOOK, shop)
         .agg(F.count("*").alias("n_promotions"), F.max("start_date").alias("last_start"))
     )
-    linked = feed_links(feeds).where(is_filled(*LINK)).withColumnRenamed("primary_isbn13", _BOOK)
-    known = feeds("books").selectExpr(f"primary_isbn AS {_BOOK}", "true AS in_catalog").distinct()
-    unlinked = anti_join(planned, linked, [_BOOK, "retailer"])
-    return left_lookup(unlinked, known, _BOOK).fillna(False, "in_catalog")
+    links = feed_links(feeds).where(is_filled(*LINK))
+    linked = materialize(links.select(F.col("primary_isbn13").alias(_BOOK), shop), "linked-shops")
+    shops = linked.selectExpr("shop", "true AS carried").distinct()
+    books = feeds("books").selectExpr(f"primary_isbn AS {_BOOK}", "true AS known").distinct()
+    reason = (
+        F.when(F.isnull("carried"), "shop_not_in_feed")
+        .when(F.isnull("known"), "unknown_isbn")
+        .otherwise("no_link")
+    )
+    unlinked = anti_join(planned, linked, [_BOOK, "shop"])
+    explained = left_lookup(left_lookup(unlinked, books, _BOOK), shops, "shop")
+    return explained.withColumn("reason", reason).drop("carried", "known")
 
 
 def promos_without_discount(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,19 @@
 -- uses: promo_grid, title_links
+WITH planned AS (
+    SELECT *, regexp_replace(lower(retailer), '[^\pL\pN]', '', 'g') AS shop
+    FROM promo_grid WHERE primaryisbn13 <> '' AND retailer <> ''
+), linked AS (
+    SELECT
+        primary_isbn13 AS primaryisbn13,
+        regexp_replace(lower(retailer), '[^\pL\pN]', '', 'g') AS shop
+    FROM title_links WHERE retailer <> '' AND product_uri <> ''
+)
 SELECT
-    primaryisbn13, p.retailer, count(*) AS n_promotions, max(start_date) AS last_start,
-    EXISTS (FROM books WHERE primary_isbn = primaryisbn13) AS in_catalog
-FROM promo_grid p ANTI JOIN title_links l
-    ON primary_isbn13 = primaryisbn13 AND l.retailer = p.retailer AND product_uri <> ''
-WHERE primaryisbn13 <> '' AND p.retailer <> ''
-GROUP BY primaryisbn13, p.retailer
+    primaryisbn13, shop, count(*) AS n_promotions, max(start_date) AS last_start,
+    CASE
+        WHEN shop NOT IN (SELECT shop FROM linked) THEN 'shop_not_in_feed'
+        WHEN NOT EXISTS (FROM books WHERE primary_isbn = primaryisbn13) THEN 'unknown_isbn'
+        ELSE 'no_link'
+    END AS reason
+FROM planned ANTI JOIN linked USING (primaryisbn13, shop)
+GROUP BY primaryisbn13, shop

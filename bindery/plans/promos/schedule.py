@@ -4,13 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bindery.functions.missing import is_filled
-from bindery.operators.intervals import covered_until, in_start_order, number_periods
+from bindery.operators.intervals import (
+    covered_until,
+    each_day,
+    in_start_order,
+    least_on_days,
+    number_periods,
+)
 from bindery.plans.promos.grid import promotions
+from bindery.scratch import materialize
 from bindery.sources.feeds import feeds_in
 
 _SHOP = ("country", "retailer")
 _LISTING = ("primaryisbn13", *_SHOP)
 _DATES = ("start_date", "end_date")
+_COUNTS = ("n_books", "n_free", "n_starting")
 
 
 def promo_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +41,8 @@ def promo_daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day and shop, the books on promotion, those that are free and those that start.
 
     A range counts its book only on the days that no earlier range of the book covers. The counts
-    can then be added up, and ranges are spread over their days only after the books are summed out.
+    then change only where a range begins or ends, so a sweep over these days gives stretches of
+    equal values, which are spread over their days last.
     """
     start, end, free = F.col("start_date"), F.col("end_date"), F.col("free")
 
@@ -47,23 +56,12 @@ def promo_daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
             "opens": ~F.equal_null(start, F.lag(start).over(in_start_order(_LISTING))),
         }
     )
-    day = F.col("promo_day")
-
-    def books_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
-    return (
-        ranges.groupBy(*_SHOP, *_DATES, "counts_from", "free_from", "opens")
-        .agg(F.count("*").alias("n"), F.min("lowest_price").alias("lowest_price"))
-        .withColumn("promo_day", _each_day(start, end))
-        .groupBy("promo_day", *_SHOP)
-        .agg(
-            books_if(day >= F.col("counts_from")).alias("n_books"),
-            books_if(day >= F.col("free_from")).alias("n_free"),
-            books_if(F.col("opens") & (day == start)).alias("n_starting"),
-            F.min("lowest_price").alias("lowest_price"),
-        )
+    alike = ranges.groupBy(*_SHOP, *_DATES, "counts_from", "free_from", "opens").agg(
+        F.count("*").alias("n"), F.min("lowest_price").alias("lowest_price")
     )
+    alike = materialize(alike, "promo-ranges")
+    stretches = least_on_days(_stretches(alike), alike, _SHOP, "start_date", "lowest_price")
+    return each_day(stretches, "promo_day").select("promo_day", *_SHOP, *_COUNTS, "lowest_price")
 
 
 def promo_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +86,39 @@ def promo_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stretches(ranges: DataFrame) -> DataFrame:
+    """Each shop's runs of days on which some book is promoted and the ``_COUNTS`` stay the same."""
+
+    def span(measure: str, first: Column, last: Column) -> Column:
+        """The steps up and down by which ranges count toward a measure on these days, if any."""
+        name, n = F.lit(measure).alias("measure"), F.col("n")
+        up = F.struct(first.alias("day"), name, n.alias("step"))
+        down = F.struct(F.date_add(last, 1).alias("day"), name, (-n).alias("step"))
+        return F.when(first <= last, F.array(up, down))
+
+    start, end = F.col("start_date"), F.col("end_date")
+    spans = F.array(
+        span("n_books", F.col("counts_from"), end),
+        span("n_free", F.col("free_from"), end),
+        span("n_starting", F.when(F.col("opens"), start), start),
+        # A range that adds no book can still lower the price.
+        span("lowest_price", start, end),
+    )
+    in_order = Window.partitionBy(*_SHOP).orderBy("day")
+    return (
+        ranges.select(*_SHOP, F.inline(F.flatten(F.array_compact(spans))))
+        .groupBy(*_SHOP, "day")
+        .agg(*(F.sum(F.expr(f"if(measure = '{name}', step, 0)")).alias(name) for name in _COUNTS))
+        .select(
+            *_SHOP,
+            F.col("day").alias("start_date"),
+            F.date_sub(F.lead("day").over(in_order), 1).alias("end_date"),
+            *(F.sum(name).over(in_order).alias(name) for name in _COUNTS),
+        )
+        .where("n_books > 0")
+    )
+
+
 def _days_to_compare(ranges: DataFrame) -> DataFrame:
     """Each range once per ``day``, with the day ``until`` which a conflict on that day lasts.
 
@@ -101,7 +132,7 @@ def _days_to_compare(ranges: DataFrame) -> DataFrame:
         ranges.withColumn("last_start", F.max("start_date").over(listing))
         .withColumn("final_price", F.max_by("lowest_price", end).over(listing))
         .withColumn("until", F.max(F.when(disagrees, end)).over(listing))
-        .withColumn("day", _each_day(F.col("start_date"), F.least(end, "last_start")))
+        .withColumn("day", F.explode(F.sequence("start_date", F.least(end, "last_start"))))
         .withColumn("until", F.when(day == F.col("last_start"), F.col("until")).otherwise(day))
     )
 
@@ -118,7 +149,3 @@ def _distinct_ranges(grid: DataFrame) -> DataFrame:
         F.max("promo_price").alias("highest_price"),
         F.bool_or(F.col("promo_price") == 0).alias("free"),
     )
-
-
-def _each_day(start: Column, end: Column) -> Column:
-    return F.explode(F.sequence(start, end))

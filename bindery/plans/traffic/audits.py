@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from bindery.defaults import RUN_DAY
 from bindery.functions.missing import fill_blank
 from bindery.functions.numbers import parse_metric
-from bindery.operators.columns import computed_once
 from bindery.operators.partitioning import spread
-from bindery.operators.periods import date_array, distinct_dates
+from bindery.operators.running import carried_in, in_ranges
 from bindery.operators.sketches import distinct_sketch, estimate, merged_sketch
 from bindery.plans.traffic.reports import current_traffic
 from bindery.schemas import TRAFFIC_HEADERS, TRAFFIC_METRICS
-from bindery.scratch import materialize
-from bindery.sources.csv_files import file_header
+from bindery.sources.csv_files import split_csv
 from bindery.sources.feeds import feeds_in, landed_files, read_feed
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -67,7 +65,9 @@ def traffic_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = F.lit(list(TRAFFIC_HEADERS.values()))
     files = landed_files(spark, data_dir, prefix="traffic/")
     return (
-        computed_once(files, found=file_header())
+        split_csv(files, preamble=True, heads_only=True)
+        .described()
+        .withColumnRenamed("header", "found")
         .withColumn("missing", F.array_except(expected, "found"))
         .withColumn("unknown", F.array_except("found", expected))
         .unpivot(["file_id", "landed_at"], ["missing", "unknown"], "problem", "headers")
@@ -131,23 +131,15 @@ def traffic_metric_quantiles(
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products in each report, and in all reports that had landed by then."""
-    files = read_feed(spark, data_dir, "traffic_files").select(
-        "file_id", "landed_at", F.trunc(F.col("landed_at").cast("date"), "month").alias("month")
-    )
+    files = read_feed(spark, data_dir, "traffic_files").select("file_id", "landed_at")
     per_file = (
         read_feed(spark, data_dir, "traffic_rows")
         .groupBy("file_id")
         .agg(F.count("*").alias("n_rows"), distinct_sketch("asin").alias("sketch"))
     )
-    sketches = materialize(files.join(per_file, "file_id", "left"), "product-sketches")
-    # Each month's window starts from the earlier months' sketches, so none runs over all files.
-    later = F.filter(date_array(distinct_dates(files, "month")), lambda m: m > F.col("month"))
-    carried = (
-        sketches.groupBy("month")
-        .agg(merged_sketch("sketch").alias("sketch"))
-        .withColumn("month", F.explode(later))
-    )
-    so_far = Window.partitionBy("month").orderBy(F.asc_nulls_first("landed_at"), "file_id")
+    sketches = in_ranges(files.join(per_file, "file_id", "left"), ["landed_at", "file_id"])
+    carried = carried_in(sketches, "sketch", merged_sketch)
+    so_far = Window.partitionBy("_range").orderBy("landed_at", "file_id")
     return (
         sketches.unionByName(carried, allowMissingColumns=True)
         .select(

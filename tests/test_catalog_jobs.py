@@ -8,7 +8,8 @@ import pytest
 
 from bindery import queries
 from bindery.jobs import title_links, title_subjects
-from bindery.plans.catalog.links_feed import feed_entries, widen
+from bindery.plans.catalog.books import link_rows, with_links
+from bindery.plans.catalog.links_feed import links_feed
 from bindery.plans.catalog.url_names import url_names
 from bindery.schemas import FEEDS
 from bindery.sinks.publish import staged_swap
@@ -74,14 +75,39 @@ def test_links_are_published_to_both_targets(catalog, warehouse, table, caplog):
     assert_rows(feed.select(*KEY), FEED)
     for target in targets:
         assert_rows(target.read(), feed.replace("", None))
-    assert "6 rows and 28 columns" in caplog.text and "Links of 2: [('R', 'n2')]" in caplog.text
+    assert "6 rows and 28 columns" in caplog.text
+    assert_rows(table.companion("spot_check").read(), [("2", "R", "n2")])
+
+
+def test_the_spot_check_lists_every_link_of_its_book(feeds, warehouse, caplog):
+    caplog.set_level(logging.INFO, "bindery")
+    many, target = [link("R", str(n)) for n in range(120)], warehouse.table("links")
+    catalog = feeds(books=[{"primary_isbn": "1", "retailer_site_links": json.dumps(many)}])
+    title_links.publish_title_links(catalog, warehouse.folder("links"), [target])
+    assert target.companion("spot_check").count() == 120 and "120 links of 1" in caplog.text
+
+
+def test_link_json_must_be_one_whole_value_but_may_repeat_keys(feed):
+    # The first three texts are damaged on purpose.
+    expected = {
+        '[{"name":"A","url":"u"}]}]': ("", ""),
+        '[{"name":"A","url":"u"}],{"seal":0}]': ("", ""),
+        '{"1":[{"name":"A","url":"u"}]},"6":[]': ("", ""),
+        '{"1":[{"name":"A","url":"u"}],"3":[],"3":[]}': ("A", "u"),
+        '{"6":"[]","1":[{"name":"B","name":"A","url":"u"}]}': ("A", "u"),
+        ' [{"name":"A","x":1,"x":2}]': ("A", None),
+        '{"3":[],"3":[]}': (None, None),
+    }
+    books = feed("books", *({"retailer_site_links": text} for text in expected))
+    found = link_rows(with_links(books), "retailer_site_links").drop("position")
+    assert_rows(found, [(text, *pair) for text, pair in expected.items()])
 
 
 def test_documents_merge_only_when_all_published_values_agree(feeds):
     twins = [book("1", description="<i></i>", volume="3.0"), book("1", volume="3", format="x")]
     awarded = [book("2", award_winner="true"), book("2", award_winner="Y")]
     catalog = feeds(books=[*twins, *awarded, book("3", title=""), book("3")])
-    feed = widen(feed_entries(catalog("books"), catalog), catalog("books"))
+    feed = links_feed(catalog("books"), catalog)
     assert_rows(feed.groupBy("primary_isbn13").count(), [("1", 1), ("2", 2), ("3", 2)])
 
 
@@ -103,7 +129,7 @@ def test_a_failed_computation_touches_no_target_and_the_load_restarts_alone(cata
 def test_merging_updates_equals_a_rebuild_and_can_be_repeated(catalog, feed, warehouse):
     def built(documents):
         books = feed("books", *documents)
-        return widen(feed_entries(books, catalog), books)
+        return links_feed(books, catalog)
 
     target = warehouse.table("links")
     staged_swap(built(BOOKS), target)
@@ -169,6 +195,12 @@ def test_titles_in_any_script_get_readable_slugs(feed):
     assert dict(named.select("title", "slug").collect()) == slugs
 
 
+def test_titles_whose_reading_is_uncertain_are_flagged(feed):
+    flags = {"東京物語": True, "吾輩は猫である": True, "こころ": False, "Мир": False, None: False}
+    named = url_names(feed("books", *({"title": title} for title in flags)))
+    assert dict(named.select("title", "needs_review").collect()) == flags
+
+
 def test_url_names_tell_books_apart_but_not_copies(feed):
     titled = [("1", "Мир"), ("2", "Mir!"), (None, "mir"), *[("3", "Solo")] * 2, ("4", "Mir 1")]
     named = url_names(feed("books", *({"primary_isbn": i, "title": title} for i, title in titled)))

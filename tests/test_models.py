@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date
+from functools import partial
 from statistics import fmean
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindery import queries
+from bindery.concurrency import side_by_side
 from bindery.models import deal_clicks, deal_matching, subjects, subscriber_loss, traffic_forecast
 from bindery.plans.catalog.links_feed import feed_asins
 from bindery.plans.deals.resolution import active_editions, isbn_items, resolve_lines
@@ -71,6 +73,17 @@ def test_section_predictions_ignore_held_out_subjects(awkward):
     assert_same_predictions(*map(subjects.suggest_sections, (books, altered)))
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    # Each of 12,000 titles has two words of its own, and occurs four times in training.
+    books = spark.range(60_000).selectExpr(
+        "id AS doc_id",
+        "format_string('a%1$d b%1$d', id DIV 5) AS title",
+        "string(NULL) AS description",
+        "array(if(id DIV 5 % 2 = 0, 'FIC000000', 'HIS000000')) AS bisacs",
+    )
+    assert subjects.suggest_sections(books).where("section = predicted_section").count() == 60_000
+
+
 def test_forecasts_beat_repeating_the_last_share(spark, sample):
     rows = queries.traffic_forecast(spark, sample).collect()
     last, actual, forecast = np.log([row[2:] for row in rows if row.actual_share]).T
@@ -115,12 +128,10 @@ def test_departure_risks_ignore_the_last_export_and_need_three(awkward):
     assert subscriber_loss.score_departures(rows.where("month(export_date) >= 10")).isEmpty()
 
 
-@pytest.fixture(scope="module")
-def hidden_isbns(spark, sample):
+def score_hidden_quarter(feeds, quarter):
     """Hide the ISBN of a quarter of the one-book campaigns, and score the links made without it."""
-    feeds = feeds_in(spark, sample)
     lines = feeds("deal_rows")
-    hidden = (F.crc32("campaign_id") % 4 == 0) & ~F.col("isbns").contains(",")
+    hidden = (F.crc32("campaign_id") % 4 == quarter) & ~F.col("isbns").contains(",")
     named = isbn_items(lines.where(hidden)).join(active_editions(feeds("pricing")), "isbn")
     truth = set(map(tuple, named.select("row_id", "isbn13").collect()))
     held_out = {row_id for row_id, _ in truth}
@@ -137,17 +148,26 @@ def hidden_isbns(spark, sample):
     )
 
 
-def test_likely_links_beat_the_rules_in_precision_and_recall(hidden_isbns):
-    likely = [right for right, confidence in hidden_isbns.links if confidence >= 0.5]
-    assert fmean(likely) > fmean(hidden_isbns.by_rule)
-    assert sum(likely) > sum(hidden_isbns.by_rule)
-    assert sum(likely) >= 0.9 * hidden_isbns.n_lines
+@pytest.fixture(scope="module")
+def quarters(spark, sample):
+    feeds = feeds_in(spark, sample)
+    return side_by_side(spark, *(partial(score_hidden_quarter, feeds, n) for n in range(4)))
+
+
+def test_likely_links_beat_the_rules_in_precision_and_recall(quarters):
+    for quarter in quarters:
+        likely = [right for right, confidence in quarter.links if confidence >= 0.5]
+        assert fmean(likely) > fmean(quarter.by_rule)
+        assert sum(likely) > sum(quarter.by_rule)
+        assert sum(likely) >= 0.9 * quarter.n_lines
 
 
-def test_sure_links_are_right(hidden_isbns):
-    assert fmean(right for right, confidence in hidden_isbns.links if confidence >= 0.9) >= 0.95
+def test_sure_links_are_right(quarters):
+    for quarter in quarters:
+        assert fmean(right for right, confidence in quarter.links if confidence >= 0.9) >= 0.95
 
 
-def test_likely_links_are_good_enough_to_publish_unchecked(hidden_isbns):
-    assert fmean(right for right, confidence in hidden_isbns.links if confidence >= 0.5) >= 0.95
-    assert fmean((right - confidence) ** 2 for right, confidence in hidden_isbns.links) <= 0.05
+def test_over_all_campaigns_likely_links_are_precise_and_confidences_honest(quarters):
+    links = [link for quarter in quarters for link in quarter.links]
+    assert fmean(right for right, confidence in links if confidence >= 0.5) >= 0.95
+    assert fmean((right - confidence) ** 2 for right, confidence in links) <= 0.05

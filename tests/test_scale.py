@@ -1,7 +1,7 @@
 """Properties of the plans that decide how they behave on a cluster."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindery import queries, scratch
+from bindery.models.deal_matching import link_unresolved_lines
 from bindery.operators.dedupe import dedupe_keep_first
 from bindery.operators.fuzzy import near_matches
 from bindery.operators.joins import inner_lookup, left_lookup, semi_join
 from bindery.operators.partitioning import spread
+from bindery.operators.running import with_total_before
 from bindery.operators.salting import salted_lookup
-from bindery.plans.catalog.links_feed import feed_asins, feed_entries, feed_links
+from bindery.plans.catalog.links_feed import feed_asins, feed_documents, feed_entries, feed_links
 from bindery.plans.promos.grid import promotions
+from bindery.schemas import FEEDS
 from bindery.sinks.tables import Warehouse
 from bindery.sources.feeds import feeds_in
 from bindery.statements import statement
@@ -56,7 +59,9 @@ def test_cleaning_needs_neither_a_shuffle_nor_python(spark, data_dirs, plan, nam
 
 @pytest.mark.parametrize("name", JOINING)
 def test_no_plan_has_a_cross_join_or_an_unpartitioned_window(spark, data_dirs, plan, name):
-    text = plan(getattr(queries, name)(spark, data_dirs["sample"]))
+    with mock.patch("bindery.scratch._stored", wraps=scratch._stored) as stored:
+        result = getattr(queries, name)(spark, data_dirs["sample"])
+    text = "".join(map(plan, [*(call.args[0] for call in stored.call_args_list), result]))
     assert not re.search("Cartesian|NestedLoop|Python", text)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", text)
 
@@ -71,7 +76,7 @@ def test_scans_read_only_the_files_and_columns_they_need(spark, data_dirs, plan)
 
 def test_the_feeds_scan_each_input_once(spark, data_dirs, plan):
     feeds = feeds_in(spark, data_dirs["sample"])
-    assert plan(feed_entries(feeds("books"), feeds)).count("FileScan") == 5
+    assert plan(feed_entries(feed_documents(feeds("books")), feeds)).count("FileScan") == 5
     assert plan(feed_asins(feeds)).count("FileScan") == 4
     assert plan(promotions(feeds)).count("FileScan") == 1
 
@@ -109,6 +114,49 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_shared_among_tasks(spark):
     assert sum(loads) == 200_000 and max(loads) <= 120_000
 
 
+def test_every_one_of_many_hot_keys_is_split(spark):
+    keys, values = spark.range(400).toDF("k"), spark.range(120_000).selectExpr("id % 300 k", "id v")
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, small_scale):
+        joined = salted_lookup(keys, values, "k", min_part_rows=20)
+        placed = joined.withColumn("task", F.spark_partition_id()).groupBy("k")
+        found = placed.agg(F.count("v"), F.count_distinct("task") > 1).collect()
+    assert_rows(found, [(k, 400, True) if k < 300 else (k, 0, False) for k in range(400)])
+
+
+def test_a_title_of_very_many_books_is_not_paired_with_all_its_lines(spark, feeds):
+    size = 20_000
+    editions = ["'e' || id AS isbn13", "'P' || id AS primary_isbn13", "1 AS active"]
+    deals = ["id AS row_id", "'unknown' || id AS isbns", "'a' || id AS asins"]
+    catalog = feeds(retail_catalog=[{"asin": "a7", "reference_id": "e3", "activate": 1}])
+
+    def many(name, cells):
+        rows = spark.range(size).selectExpr(*cells, "'Poems' AS title")
+        return catalog(name).unionByName(rows, allowMissingColumns=True)
+
+    crowded = {name: catalog(name) for name in FEEDS} | {"pricing": many("pricing", editions)}
+    links = link_unresolved_lines(many("deal_rows", deals), crowded.get)
+    found = links.groupBy("isbn13", "evidence").count()
+    assert_rows(found, [("P3", "catalog_asin,title_0", 1), (None, None, size - 1)])
+
+
+def test_running_sketches_do_not_depend_on_where_the_ranges_are_cut(spark, data_dirs):
+    expected = queries.approx_distinct_products(spark, data_dirs["sample"]).collect()
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = queries.approx_distinct_products(spark, data_dirs["sample"])
+    assert len(found.inputFiles()) == 8
+    assert_rows(found, expected)
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = with_total_before(spark.range(100).repartition(3), "before", "id", ["id"])
+    assert_rows(totals, [(n, sum(range(n))) for n in range(100)])
+
+
 def test_one_book_with_many_documents_asins_and_links_costs_no_product(spark, feeds):
     size = 50_000
 
@@ -173,6 +221,21 @@ def test_open_ended_promotions_are_not_spread_over_their_days(spark, tmp_path):
     assert_rows(found, [(str(book), *conflict) for book in range(500)])
 
 
+def test_the_calendar_spreads_open_ended_promotions_over_their_days_only_once(spark, tmp_path):
+    shop, first = {"tab": "May 2020", "country": "US", "retailer": "Quill"}, date(2020, 1, 1)
+    rows = [
+        shop
+        | {"row_id": n, "primary_isbn": str(n), "promo_price": str(499 - n)}
+        | {"promo_date": str(first + timedelta(n)), "end_date": str(date.max - timedelta(n))}
+        for n in range(500)
+    ]
+    days = queries.promo_daily_calendar(spark, write_tables(tmp_path, {"promo_rows": rows}))
+    found = days.groupBy("n_books", "n_free", F.col("lowest_price").cast("int"))
+    with_all = (date.max - first).days + 1 - 2 * 499
+    expected = [(n, 0, 500 - n, 2, 1) for n in range(1, 500)] + [(500, 1, 0, with_all, 1)]
+    assert_rows(found.agg(F.count("*"), F.sum("n_starting")), expected)
+
+
 def test_titles_from_one_template_are_not_all_compared(spark):
     names = spark.range(20_000).selectExpr("left(md5(string(id)), 10) AS name")
     template = "the collected letters of %s, with notes by the editor"
