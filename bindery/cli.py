@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bindery import queries
 from bindery.defaults import TRAFFIC_START
 from bindery.jobs import daily, upkeep
-from bindery.jobs.lookups import with_database
+from bindery.jobs.lookups import DATABASE_FEEDS, with_databases
 from bindery.plans.mail.messages import REPORT_SENDER
 from bindery.plans.promos.grid import EXTRA_TABS
 from bindery.schemas import FEEDS
@@ -24,6 +25,7 @@ from bindery.scratch import release_scratch
 from bindery.session import session_builder
 from bindery.sinks.jdbc import JdbcTable
 from bindery.sinks.tables import Warehouse
+from bindery.sources.documents import Connector
 from bindery.sources.feeds import Feeds, feeds_in, read_feed, watch_feed
 from bindery.sources.files import watch_folder
 from bindery.sources.jdbc import Connection
@@ -62,8 +64,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace, feeds: Feeds) -> daily.DailyRun:
-    if args.lookups:
-        feeds = with_database(feeds, spark, args.lookups)
+    feeds = with_databases(feeds, spark, **ChainMap(*reversed(args.lookups)))
     if args.operational:
         operational = partial(JdbcTable, spark, connection=args.operational)
     else:
@@ -74,6 +75,7 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace, feeds: Feeds) -> d
         feeds,
         _warehouse(spark, args),
         operational,
+        analytical=args.analytical and partial(JdbcTable, spark, connection=args.analytical),
         traffic_start=args.traffic_start,
         check_period=args.check_period,
         extra_tabs=tuple(args.extra_tabs),
@@ -125,17 +127,16 @@ def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQue
     months = {"start": args.traffic_start, "run_day": args.run_day or F.current_date()}
     files = partial(watch_folder, spark, args.folder, files_per_batch=args.files_per_batch)
     rows = partial(watch_feed, spark, args.folder, files_per_batch=args.files_per_batch)
-    still = partial(read_feed, spark, args.data)
     match args.stream:
         case "traffic_reports":
             return traffic.start_report_loads(files(), **output, **months)
         case "file_arrivals":
             return arrivals.start_arrival_log(files(), **output)
         case "traffic_totals":
-            lines, reports = rows("traffic_rows"), still("traffic_files")
-            return traffic.start_product_totals(lines, reports, **output, **months)
+            return traffic.start_product_totals(rows("traffic_rows"), **output)
         case "deal_matches":
-            return deals.start_deal_matching(rows("deal_rows"), still("pricing"), **output)
+            pricing = read_feed(spark, args.data, "pricing")
+            return deals.start_deal_matching(rows("deal_rows"), pricing, **output)
         case "report_mail":
             messages = rows("mail_messages")
             return mail.start_report_watch(messages, **output, sender=args.report_sender)
@@ -194,7 +195,23 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
     _add_publishing_options(parser)
     option = parser.add_argument
     option("--input", type=_input, action="append", default=[], metavar="FEED=PATH")
-    option("--lookups", type=_connection, help="connection file: read pricing and listings there")
+    option(
+        "--connector",
+        type=_connector,
+        action="append",
+        dest="input",
+        metavar="COLLECTION=FILE",
+        help="read a document collection from the source and with the options in this file",
+    )
+    option(
+        "--lookups",
+        type=_lookups,
+        action="append",
+        default=[],
+        metavar="[FEED=]FILE",
+        help="connection file: read pricing, retail_catalog or both there",
+    )
+    option("--analytical", type=_connection, help="connection file: publish analysts' tables there")
     option("--operational", type=_connection, help="connection file: publish shop tables there")
     option("--extra-tabs", nargs="*", default=EXTRA_TABS, help="older workbook tabs to read")
     option("--no-period-check", dest="check_period", action="store_false")
@@ -212,9 +229,28 @@ def _input(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _connector(text: str) -> tuple[str, Connector]:
+    name, _, path = text.partition("=")
+    if name not in ("books", "newsletter_books"):
+        raise argparse.ArgumentTypeError("expected books=FILE or newsletter_books=FILE")
+    return name, _from_file(Connector, path)
+
+
+def _lookups(text: str) -> dict[str, Connection]:
+    name, _, path = text.partition("=")
+    if name in DATABASE_FEEDS:
+        return {name: _connection(path)}
+    return dict.fromkeys(DATABASE_FEEDS, _connection(text))
+
+
 def _connection(path: str) -> Connection:
-    """Read a connection's fields from a JSON file, which keeps passwords off the command line."""
+    return _from_file(Connection, path)
+
+
+def _from_file[T](kind: type[T], path: str) -> T:
+    """Read an object's fields from a JSON file, which keeps passwords off the command line."""
     try:
-        return Connection(**json.loads(Path(path).read_text("utf-8")))
+        return kind(**json.loads(Path(path).read_text("utf-8")))
     except (OSError, TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(f"{path} is no connection file: {error}") from error
+        problem = f"{path} is no {kind.__name__.lower()} file: {error}"
+        raise argparse.ArgumentTypeError(problem) from error

@@ -1,7 +1,9 @@
 """Jobs that run on demand, with the inputs and targets of the daily run. All can be repeated."""
 
+from bindery.defaults import MAILBOX_START
 from bindery.jobs import (
     deal_history,
+    deal_mail,
     monthly_traffic,
     promo_grid,
     subscriber_list,
@@ -13,6 +15,7 @@ from bindery.operators.periods import distinct_dates
 from bindery.sinks.jdbc import JdbcTable
 from bindery.sinks.publish import staged_swap
 from bindery.sources.files import with_paths
+from bindery.streaming import traffic
 
 
 def reload_subjects(run: DailyRun) -> None:
@@ -49,8 +52,34 @@ def traffic_corrections(run: DailyRun) -> None:
         run.warehouse.table(monthly_traffic.TABLE),
         run_day=run.run_day,
         start=run.traffic_start,
+        check_period=run.check_period,
         copies=run.warehouse.folder(monthly_traffic.TABLE),
     )
+    run.mirrored_traffic()
+
+
+def product_totals(run: DailyRun) -> None:
+    """Publish each product's traffic totals from what the stream 'traffic_totals' has gathered."""
+    gathered, files = run.warehouse.table("traffic_totals"), run.feeds("traffic_files")
+    if gathered.exists():
+        period = {"start": run.traffic_start, "run_day": run.run_day}
+        totals = traffic.product_totals(gathered, files, **period)
+        staged_swap(totals, run.warehouse.table("product_totals"))
+
+
+def mailed_deals(run: DailyRun) -> None:
+    """Publish the deal reports that are attached to the messages not yet consumed."""
+    deal_mail.publish_mailed_reports(
+        MAILBOX_START,
+        run.run_day,
+        mailbox=run.feeds("mail_messages"),
+        attachments=run.feeds("mail_attachments"),
+        pricing=run.feeds("pricing"),
+        links=run.published_asins(),
+        copies=run.warehouse.folder(f"{deal_mail.TABLE}_by_day"),
+        target=run.operational(deal_mail.TABLE),
+        sender=run.report_sender,
+    )
 
 
 def deal_campaigns(run: DailyRun) -> None:
@@ -94,6 +123,8 @@ UPDATES = {
         book_dumps,
         promo_workbooks,
         traffic_corrections,
+        product_totals,
+        mailed_deals,
         deal_campaigns,
         deal_archive,
         list_changes,

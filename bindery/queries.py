@@ -2,7 +2,9 @@
 
 from bindery.jobs.book_texts import staged_csv_load
 from bindery.jobs.daily import daily_feeds_run
+from bindery.jobs.databases import feeds_to_two_databases
 from bindery.jobs.deal_history import deal_archive_append, deal_campaign_upsert
+from bindery.jobs.deal_mail import deal_report_from_mail, read_deal_attachments
 from bindery.jobs.deal_report import deal_cell_rejects, deal_report
 from bindery.jobs.landing import read_book_dumps, read_list_csv, read_traffic_csv, read_workbooks
 from bindery.jobs.lookups import read_database_lookups
@@ -120,6 +122,7 @@ __all__ = [
     "deal_promo_match",
     "deal_report",
     "deal_report_changes",
+    "deal_report_from_mail",
     "deal_resolution",
     "deal_resolution_funnel",
     "deal_resolution_lenient",
@@ -127,6 +130,7 @@ __all__ = [
     "deal_traffic_lift",
     "deal_values",
     "feed_profile",
+    "feeds_to_two_databases",
     "frequent_email_domains",
     "identifier_clusters",
     "isbn_validity",
@@ -149,6 +153,7 @@ __all__ = [
     "promos_without_links",
     "read_book_dumps",
     "read_database_lookups",
+    "read_deal_attachments",
     "read_list_csv",
     "read_traffic_csv",
     "read_workbooks",

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from bindery.operators.joins import Keys, anti_join
+from bindery.operators.joins import Keys, anti_join, as_list
 from bindery.sinks.tables import Table
 
 
@@ -48,14 +48,15 @@ def merge_rows(rows: DataFrame, target: Table, on: Keys, touched: DataFrame | No
     """
     recover(target)
     if target.exists():
-        rows = anti_join(target.read(), rows if touched is None else touched, on).unionByName(rows)
+        stored = target.read(split_by=as_list(on)[-1])
+        rows = anti_join(stored, rows if touched is None else touched, on).unionByName(rows)
     staged_swap(rows, target)
 
 
 def append_new(rows: DataFrame, target: Table, key: Keys) -> None:
     """Add the rows whose key the table lacks. If there are none, nothing is written."""
     if target.exists():
-        rows = anti_join(rows, target.read(), key)
+        rows = anti_join(rows, target.read(split_by=as_list(key)[-1]), key)
         if rows.isEmpty():
             return
     target.create(rows.schema)

@@ -37,8 +37,8 @@ class Table(ABC):
         """Whether the table has been created."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The rows that the table holds now."""
+    def read(self, split_by: str | None = None) -> DataFrame:
+        """The rows that the table holds now. A database is read in parallel by ``split_by``."""
 
     @abstractmethod
     def create(self, schema: StructType) -> None:
@@ -71,7 +71,7 @@ class CatalogTable(Table):
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def read(self) -> DataFrame:
+    def read(self, split_by: str | None = None) -> DataFrame:
         # Streams write through a session of their own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)

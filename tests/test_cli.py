@@ -9,10 +9,11 @@ from unittest import mock
 import pytest
 
 from bindery import cli, queries
+from bindery.jobs.lookups import embedded_copy
 from bindery.jobs.upkeep import UPDATES
 from bindery.sinks.jdbc import JdbcTable
 from bindery.sinks.tables import CatalogTable
-from bindery.sources.feeds import read_feed
+from bindery.sources.feeds import feeds_in, read_feed
 from bindery.sources.jdbc import Connection
 from bindery.statements import statement
 from tests.comparing import assert_matches_sql, assert_rows
@@ -68,18 +69,30 @@ def test_a_day_runs_from_raw_deliveries(spark, main, raw_dir, data_root, databas
         assert_matches_sql(rows, statement(name), str(data_root / "sf0.001"))
 
 
-def test_lookups_and_shop_tables_in_a_database(spark, main, data_dirs, publishing, tmp_path):
-    connection, data_dir = Connection.embedded(), data_dirs["awkward"]
-    for name in ("pricing", "retail_catalog"):
-        table, rows = JdbcTable(spark, name, connection), read_feed(spark, data_dir, name)
-        table.create(rows.schema)
-        table.append(rows)
-    file = write_file(tmp_path / "shop.json", json.dumps({"url": connection.url}).encode())
-    options = ["--lookups", file, "--operational", file, "--input", "pricing=nowhere"]
-    jobs = ["--jobs", "title_links", "deal_report"]
-    assert main("run", "--data", data_dir, *publishing, *options, *jobs) == 0
-    results = JdbcTable(spark, "deal_results", connection).read()
-    assert_matches_sql(results, statement("deal_report"), data_dir)
+def test_lookups_and_targets_in_separate_databases(spark, main, data_dirs, publishing, tmp_path):
+    def described(name, **fields):
+        return write_file(tmp_path / f"{name}.json", json.dumps(fields).encode())
+
+    data_dir = data_dirs["awkward"]
+    feeds = feeds_in(spark, data_dir)
+    shop, analysts = (embedded_copy(spark, feeds, name) for name in ("pricing", "retail_catalog"))
+    one, other = described("shop", url=shop.url), described("analysts", url=analysts.url)
+    books = described("books", source="parquet", options={"path": f"{data_dir}/books.parquet"})
+    options = [
+        *("--lookups", f"pricing={one}", "--lookups", f"retail_catalog={other}"),
+        *("--operational", one, "--analytical", other),
+        *("--input", "pricing=nowhere", "--input", "retail_catalog=nowhere"),
+        *("--input", "books=nowhere", "--connector", f"books={books}"),
+        *("--jobs", "title_links", "deal_report", "monthly_traffic", "subscriber_list"),
+    ]
+    assert main("run", "--data", data_dir, *publishing, *options) == 0
+    published = {
+        "deal_report": JdbcTable(spark, "deal_results", shop),
+        "monthly_traffic": JdbcTable(spark, "traffic_monthly", analysts),
+        "subscriber_list": JdbcTable(spark, "list_emails", analysts),
+    }
+    for name, table in published.items():
+        assert_matches_sql(table.read(), statement(name), data_dir)
 
 
 def test_updates_work_on_the_published_tables(
