@@ -7,15 +7,46 @@ ascending thresholds. See McCullagh, "Regression Models for Ordinal Data", 1980.
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from bindery.llm.arrays import owners_of
+from bindery.llm.arrays import offsets_of, owners_of
 
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """The ``slots`` and ``values`` of the features that each row has, out of ``n_slots``."""
+
+    slots: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+    n_slots: int
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The row of each value."""
+        return owners_of(self.offsets)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum."""
+        return np.bincount(self.owners, weights[self.slots] * self.values, len(self.offsets) - 1)
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        """Each slot's weighted sum."""
+        return np.bincount(self.slots, row_weights[self.owners] * self.values, self.n_slots)
+
+    def scaled(self, scales: np.ndarray) -> "SparseRows":
+        """Multiply each slot by its scale, and close up those whose scale is 0."""
+        kept, renumbered = scales[self.slots] > 0, np.cumsum(scales > 0) - 1
+        slots, offsets = self.slots[kept], offsets_of(kept)[self.offsets]
+        values = self.values[kept] * scales[slots]
+        return SparseRows(renumbered[slots], values, offsets, np.count_nonzero(scales))
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
     """The ascending ``grades``, a threshold between each two, and a weight for each feature."""
@@ -24,49 +55,59 @@ class OrdinalModel:
     thresholds: np.ndarray
     weights: np.ndarray
 
-    def probabilities(self, slots: np.ndarray, values: np.ndarray, offsets: np.ndarray):
-        """The probability of each grade, for each row of features."""
-        latent = np.bincount(owners_of(offsets), self.weights[slots] * values, len(offsets) - 1)
-        return np.diff(_sigmoid(self.thresholds - latent[:, None]), prepend=0, append=1)
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        """The probability of each grade, for each row."""
+        at_most = _sigmoid(self.thresholds - rows.times(self.weights)[:, None])
+        return np.diff(at_most, prepend=0, append=1)
+
+
+def relevance(rows: SparseRows, ratings: np.ndarray) -> np.ndarray:
+    """How large each weight may plausibly be: the feature's correlation ratio over its deviation.
+
+    Among so many features, some follow the grades by chance, and a fit would use the rare ones to
+    learn its examples by heart. Those that do no better than the luckiest such feature get 0.
+    """
+    n_rows, grades = max(len(ratings), 1), np.unique(ratings)
+    central = rows.column_sums(np.ones(n_rows)) ** 2 / n_rows
+    total = np.bincount(rows.slots, np.square(rows.values, dtype=float), rows.n_slots) - central
+    total = np.maximum(total, 1e-6)
+    by_grade = (rows.column_sums(ratings == g) ** 2 / np.sum(ratings == g) for g in grades)
+    explained = (sum(by_grade) - central) / total
+    by_chance = (len(grades) - 1 + 2 * np.log(np.count_nonzero(central) + 2)) / n_rows
+    return np.sqrt(np.where(explained > by_chance, explained * n_rows / total, 0))
 
 
 def fit_ordinal(
-    slots: np.ndarray,
-    values: np.ndarray,
-    offsets: np.ndarray,
-    ratings: np.ndarray,
-    *,
-    n_slots: int,
-    penalty: float,
-    max_steps: int,
+    rows: SparseRows, ratings: np.ndarray, scales: np.ndarray, max_steps: int = 300
 ) -> OrdinalModel:
-    """Minimize the ratings' negative log likelihood plus ``penalty / 2`` times the squared weights.
+    """Find the likeliest model, each weight having a normal prior of mean 0 and its own scale.
 
     The thresholds are kept in order by fitting the first one and the logarithms of the gaps.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
+    weights, scaled = np.zeros(rows.n_slots), rows.scaled(scales)
     if len(grades) < 2:
-        return OrdinalModel(grades, np.empty(0), np.zeros(n_slots))
-    owners, lengths = owners_of(offsets), np.diff(offsets)
+        return OrdinalModel(grades, np.empty(0), weights)
 
-    def steps_of(parameters: np.ndarray) -> np.ndarray:
-        return np.append(parameters[n_slots], np.exp(parameters[n_slots + 1 :]))
+    def split(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        factors, (first, *log_gaps) = np.split(parameters, [scaled.n_slots])
+        return factors, np.append(first, np.exp(log_gaps))
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, steps = parameters[:n_slots], steps_of(parameters)
-        bounds = np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]])
-        latent = np.bincount(owners, weights[slots] * values, len(levels))
+        factors, steps = split(parameters)
+        bounds, latent = np.hstack([-np.inf, np.cumsum(steps), np.inf]), scaled.times(factors)
         below, upto = _sigmoid(bounds[levels] - latent), _sigmoid(bounds[levels + 1] - latent)
         likelihood = np.maximum(upto - below, 1e-300)
         by_lower, by_upper = below * (1 - below) / likelihood, -upto * (1 - upto) / likelihood
-        by_weight = np.bincount(slots, np.repeat(-by_lower - by_upper, lengths) * values, n_slots)
         by_threshold = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, steps[1:])
-        loss = penalty / 2 * weights @ weights - np.log(likelihood).sum()
-        return loss, np.concatenate([by_weight + penalty * weights, by_step])
+        by_factor = factors - scaled.column_sums(by_lower + by_upper)
+        return factors @ factors / 2 - np.log(likelihood).sum(), np.append(by_factor, by_step)
 
-    best = _minimize(objective, np.zeros(n_slots + len(grades) - 1), max_steps)
-    return OrdinalModel(grades, np.cumsum(steps_of(best)), best[:n_slots])
+    start = np.zeros(scaled.n_slots + len(grades) - 1)
+    factors, steps = split(_minimize(objective, start, max_steps))
+    weights[scales > 0] = factors * scales[scales > 0]
+    return OrdinalModel(grades, np.cumsum(steps), weights)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

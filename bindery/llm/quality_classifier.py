@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bindery.llm.arrays import count_pairs, hash_strings, offsets_of, pack, unpack
-from bindery.llm.ordinal import OrdinalModel, fit_ordinal
+from bindery.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal, relevance
 from bindery.llm.texts import Columns, bare_words, measure_texts, spaced_words
 from bindery.scratch import staged
 
@@ -26,20 +26,21 @@ def train_grader(
     max_examples: int = 20_000,
     max_features: int = 5_000_000,
     n_slots: int = 1 << 18,
-    penalty: float = 0.001,
-    max_steps: int = 80,
+    prior_scale: float = 2.0,
     seed: int = 0,
 ) -> OrdinalModel:
     """Learn from ``(doc_id, grade)`` ratings, whose grades may be any numbers.
 
     The model is fitted in the submitting process, on a seeded random sample of at most
     ``max_examples`` rated documents with at most ``max_features`` feature values among them.
+    The lower ``prior_scale`` is, the more the weights are drawn toward 0.
+
     Repeated ratings count once. Those with a null, or without a document, teach nothing.
     """
 
     def packed_features(texts: pa.Array) -> Columns:
-        slots, values, offsets = _features(texts, n_slots)
-        return {"slots": pack(slots, offsets), "values": pack(values, offsets)}
+        rows = _features(texts, n_slots)
+        return {"slots": pack(rows.slots, rows.offsets), "values": pack(rows.values, rows.offsets)}
 
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
     chosen = (
@@ -61,10 +62,9 @@ def train_grader(
         fitting = stored.select("draw", so_far).where(F.col("so_far") <= max_features)
         sample = stored.join(F.broadcast(fitting), "draw").toArrow().sort_by("draw")
     slots, offsets = unpack(sample["slots"], np.int32)
-    values, grades = unpack(sample["values"], np.float32)[0], sample["grade"].to_numpy()
-    return fit_ordinal(
-        slots, values, offsets, grades, n_slots=n_slots, penalty=penalty, max_steps=max_steps
-    )
+    rows = SparseRows(slots, unpack(sample["values"], np.float32)[0], offsets, n_slots)
+    grades = sample["grade"].to_numpy()
+    return fit_ordinal(rows, grades, prior_scale * relevance(rows, grades))
 
 
 def grade_documents(
@@ -78,24 +78,23 @@ def grade_documents(
     """
 
     def grade(texts: pa.Array) -> Columns:
-        slots, values, offsets = _features(texts, len(model.weights))
+        rows = _features(texts, len(model.weights))
         expected = tail = np.full(len(texts), np.nan)
         if len(model.grades):
-            chances = model.probabilities(slots, values, offsets)
+            chances = model.probabilities(rows)
             expected = chances @ model.grades
             tail = np.minimum(chances @ (model.grades >= min_grade), 1)
         return {
             "expected_grade": pa.array(expected, from_pandas=True),
             "tail_probability": pa.array(tail, from_pandas=True),
-            "kept": (tail >= min_probability) & (np.diff(offsets) > 0),
+            "kept": (tail >= min_probability) & (np.diff(rows.offsets) > 0),
         }
 
     graded = measure_texts(grade, "expected_grade double, tail_probability double, kept boolean")
     return documents.select("doc_id", graded.alias("graded")).select("doc_id", "graded.*")
 
 
-def _features(texts: pa.Array, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slots and values of all texts' features, and their offsets."""
+def _features(texts: pa.Array, n_slots: int) -> SparseRows:
     words = spaced_words(texts)
     shapes = words.vocabulary
     for pattern, symbol in _SHAPES:
@@ -109,4 +108,5 @@ def _features(texts: pa.Array, n_slots: int) -> tuple[np.ndarray, np.ndarray, np
         n_slots,
     )
     values = np.sqrt(counts / words.counts[owners]).astype(np.float32)
-    return slots.astype(np.int32), values, offsets_of(np.bincount(owners, minlength=len(texts)))
+    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+    return SparseRows(slots.astype(np.int32), values, offsets, n_slots)

@@ -49,7 +49,8 @@ def command(spark):
 def test_planted_documents_go_and_the_rest_is_mixed_to_its_weights(written):
     copies = Counter(row.doc_id for row in written)
     assert max(copies) < 14
-    assert sorted(copies[n] for n in range(8)) == [2, 2, 2, 2, 3, 3, 3, 3]
+    # Of 2,800 words, source "a" gets 2,000, which is ten documents, and "b" four.
+    assert sorted(copies[n] for n in range(8)) == [1, 1, 1, 1, 1, 1, 2, 2]
     assert sorted(copies[n] for n in range(8, 14)) == [0, 0, 1, 1, 1, 1]
 
 

@@ -5,7 +5,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from bindery.llm.ordinal import fit_ordinal
+from bindery.llm.ordinal import SparseRows, fit_ordinal, relevance
 from bindery.llm.quality_classifier import grade_documents, train_grader
 from bindery.llm.queries import quality_grades
 from tests.comparing import assert_rows
@@ -19,11 +19,12 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     weights, thresholds = np.array([2.0, -1.0, 0.0]), np.array([-1.5, 0.0, 0.5, 2.0])
     rows = draw.normal(size=(n, 3))
     grades = np.searchsorted(thresholds, rows @ weights + draw.logistic(size=n))
-    features = np.tile(np.arange(3), n), rows.ravel(), np.arange(n + 1) * 3
-    model = fit_ordinal(*features, grades, n_slots=3, penalty=0, max_steps=100)
+    features = SparseRows(np.tile(np.arange(3), n), rows.ravel(), np.arange(n + 1) * 3, 3)
+    assert (relevance(features, grades) > 0).tolist() == [True, True, False]
+    model = fit_ordinal(features, grades, np.full(3, 10.0))
     assert model.weights == pytest.approx(weights, abs=0.06)
     assert model.thresholds == pytest.approx(thresholds, abs=0.06)
-    chances = model.probabilities(*features)
+    chances = model.probabilities(features)
     assert chances.min() >= 0
     assert chances.mean(axis=0) == pytest.approx(np.bincount(grades) / n, abs=0.01)
 
@@ -53,7 +54,7 @@ def test_one_grade_is_given_to_all_and_none_keeps_nothing(frame, texts):
 @pytest.mark.parametrize("bound", [{"max_examples": 3}, {"max_features": 7}])
 def test_the_sample_keeps_to_its_bounds(frame, texts, bound):
     corpus, ratings = texts(*"abcdefgh"), frame(RATINGS, *((n, n) for n in range(8)))
-    assert len(train_grader(corpus, ratings, **bound, max_steps=1).grades) == 3
+    assert len(train_grader(corpus, ratings, **bound).grades) == 3
 
 
 def test_held_out_toxic_and_junk_documents_go_and_clean_ones_stay(spark, data_root):
@@ -63,4 +64,4 @@ def test_held_out_toxic_and_junk_documents_go_and_clean_ones_stay(spark, data_ro
             kind = "toxic" if label["toxic"] else "clean" if label["quality"] else "junk"
             kept[kind].append(row.kept)
     assert fmean(kept["clean"]) > 0.98
-    assert fmean(kept["junk"]) < 0.1 and fmean(kept["toxic"]) < 0.25
+    assert fmean(kept["junk"]) < 0.1 and fmean(kept["toxic"]) < 0.1
