@@ -96,95 +96,4 @@ from bindery.plans.traffic.books import book_monthly_traffic, subject_traffic_ro
 from bindery.plans.traffic.products import traffic_top_products, traffic_trends
 from bindery.plans.traffic.reports import missing_months
 
-__all__ = [
-    "approx_distinct_products",
-    "approx_export_overlap",
-    "asin_crosswalk",
-    "asin_source_compare",
-    "blank_link_repairs",
-    "book_attributes",
-    "book_document_conflicts",
-    "book_links",
-    "book_monthly_traffic",
-    "book_scorecard",
-    "book_slugs",
-    "book_slugs_any_script",
-    "books_missing_from_feed",
-    "crosswalk_conflicts",
-    "daily_feeds_run",
-    "deal_archive_append",
-    "deal_book_returns",
-    "deal_campaign_upsert",
-    "deal_cell_rejects",
-    "deal_clicks_model",
-    "deal_market_performance",
-    "deal_match_model",
-    "deal_promo_match",
-    "deal_report",
-    "deal_report_changes",
-    "deal_report_from_mail",
-    "deal_resolution",
-    "deal_resolution_funnel",
-    "deal_resolution_lenient",
-    "deal_title_suggestions",
-    "deal_traffic_lift",
-    "deal_values",
-    "feed_profile",
-    "feeds_to_two_databases",
-    "frequent_email_domains",
-    "identifier_clusters",
-    "isbn_validity",
-    "latest_verification_codes",
-    "link_coverage",
-    "missing_months",
-    "monthly_traffic",
-    "monthly_traffic_catch_up",
-    "newsletter_links",
-    "orphan_asins",
-    "partner_newsletters",
-    "primary_isbn_roots",
-    "promo_daily_calendar",
-    "promo_grid",
-    "promo_grid_from_workbooks",
-    "promo_periods",
-    "promo_price_conflicts",
-    "promo_tab_audit",
-    "promos_without_discount",
-    "promos_without_links",
-    "read_book_dumps",
-    "read_database_lookups",
-    "read_deal_attachments",
-    "read_list_csv",
-    "read_traffic_csv",
-    "read_workbooks",
-    "report_mail_calendar",
-    "report_messages",
-    "retired_asin_redirects",
-    "series_volume_gaps",
-    "slug_collisions",
-    "staged_csv_load",
-    "subject_pairs",
-    "subject_suggestions",
-    "subject_traffic_rollup",
-    "subscriber_changes",
-    "subscriber_clean_list",
-    "subscriber_cohorts",
-    "subscriber_history",
-    "subscriber_identities",
-    "subscriber_list",
-    "subscriber_loss_model",
-    "title_links",
-    "title_links_refresh",
-    "title_subjects",
-    "traffic_file_check",
-    "traffic_forecast",
-    "traffic_header_drift",
-    "traffic_metric_quantiles",
-    "traffic_month_restate",
-    "traffic_parse_audit",
-    "traffic_repeated_lines",
-    "traffic_top_products",
-    "traffic_trends",
-    "unclaimed_products",
-    "unplanned_promotions",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))
