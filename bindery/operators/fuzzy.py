@@ -104,14 +104,20 @@ def _blocks(texts: DataFrame, cuts: list[_Cut]) -> DataFrame:
 
 
 def _join_keys(blocks: DataFrame, crowded: DataFrame, name: str) -> DataFrame:
-    variants = F.array("left_out")
+    """In a crowded block, a text has a key for each way to delete up to two left-out characters."""
+    part = F.when(F.isnotnull("crowd"), F.col("left_out"))
+    rows = blocks.join(crowded, "block", "left").withColumns({"part": part, "place": F.lit(1)})
     for _ in range(MAX_EDITS):
-        variants = F.array_distinct(F.flatten(F.transform(variants, _with_one_deletion_at_most)))
-    parts = F.when(F.isnotnull("crowd"), variants)
-    rows = blocks.join(crowded, "block", "left").withColumn("part", F.explode_outer(parts))
+        rows = rows.withColumn("place", F.explode_outer(_next_deletions()))
+        rows = rows.withColumn("part", F.overlay("part", F.lit(""), "place", 1))
     return rows.select(F.xxhash64("block", "part").alias("key"), F.col("text").alias(name))
 
 
-def _with_one_deletion_at_most(text: Column) -> Column:
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+def _next_deletions() -> Column:
+    """From ``place`` on, one place in each run of equal characters, and one that deletes none."""
+
+    def opens_run(at: Column) -> Column:
+        differs = F.substring("part", at, 1) != F.substring("part", at - 1, 1)
+        return (at == F.col("place")) | differs
+
+    return F.filter(F.sequence("place", F.length("part") + 1), opens_run)

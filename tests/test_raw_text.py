@@ -38,7 +38,7 @@ def in_blocks(spark, count):
 def awkward_files():
     # Made-up text, full of stray quotes, quoted line breaks and cells that span several blocks.
     pieces = [*'"",\n\n\ra\\', '""', ',"', '",', "\r\n", "é📚", "b\n" * 30]
-    draw, starts = random.Random(6), ["", '﻿"Id\n",x\n', "\n\n"]
+    draw, starts = random.Random(6), ["", '\ufeff"Id\n",x\n', "\n\n"]
     drawn = [(start + "".join(draw.choices(pieces, k=300)) + "z").encode() for start in starts]
     return [*DISPUTED, *drawn, b"", b"\n"]
 
