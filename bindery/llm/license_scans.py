@@ -68,7 +68,7 @@ def scan_licenses(
 
 def _words() -> Column:
     # Of all other characters, only the Kelvin sign lowers to an ASCII word.
-    lowered = F.lower(F.replace(whole_text(), F.lit("\N{KELVIN SIGN}"), F.lit("�")))
+    lowered = F.lower(F.replace(whole_text(), F.lit("\N{KELVIN SIGN}"), F.lit("\ufffd")))
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 

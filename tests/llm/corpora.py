@@ -24,8 +24,8 @@ AWKWARD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "12 34 ...",
-    "a\x00b\x1cc\x85d\xa0e f　g",
-    "İSTANBUL \N{KELVIN SIGN}elvin ΟΔΟΣ ǅ J̌ Café Café, ÿ µª!?",
+    "a\x00b\x1cc\x85d\xa0e\u2028f\u3000g",
+    "İSTANBUL \N{KELVIN SIGN}elvin ΟΔΟΣ ǅ J\u030c Cafe\u0301 Café, ÿ µª!?",
     "東京物語 吾輩は猫である 📚📚 नमस्ते Мельница",
     "it's <|endoftext|> x<|startoftext|>y <|ENDOFTEXT|> we'LL see.'s",
     "same line\nsame line\r\nsame line\n\n \n \nsame line",

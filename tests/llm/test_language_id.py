@@ -38,7 +38,7 @@ def test_distances_equal_plain_counting(documents, texts):
 
 def test_ties_go_to_the_first_language_and_letterless_texts_to_none(documents, texts):
     twins = learn_profiles(documents((1, "same", "b", None), (2, "same", "a", None)))
-    asked = texts("same", None, "", "12 ... 📚 ́")
+    asked = texts("same", None, "", "12 ... 📚 \u0301")
     undetermined = [(doc_id, "und", 0.0, 1.0) for doc_id in range(4)]
     assert_rows(identify_languages(asked, twins), [(0, "a", 0.0, 0.0), *undetermined[1:]])
     assert_rows(identify_languages(asked, learn_profiles(documents())), undetermined)
