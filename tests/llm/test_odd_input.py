@@ -64,8 +64,12 @@ def folder(tmp_path_factory):
 def inputs(spark, folder):
     plain = read_table(spark, folder, "documents").repartition(3)
     extra = {name: F.lit("mine") for name in [*CLASHING, "odd name.x"]}
-    empty = plain.where("doc_id = 0")
-    return {"plain": plain, "clashing": plain.withColumns(extra), "empty": empty}
+    return {
+        "plain": plain,
+        "clashing": plain.withColumns(extra),
+        "blank": plain.where("coalesce(text, '') = ''"),
+        "empty": plain.where("doc_id = 0"),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -82,10 +86,11 @@ def results(request, inputs, folder):
         yield {(name, kind): pool.submit(run, name, kind) for name in names for kind in inputs}
 
 
+@pytest.mark.parametrize("kind", ["plain", "blank"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_has_one_row_for_each_row(results, inputs, name):
-    _, rows = results[name, "plain"].result()
-    assert_rows([(row.doc_id,) for row in rows], inputs["plain"].select("doc_id"))
+def test_a_report_has_one_row_for_each_row(results, inputs, name, kind):
+    _, rows = results[name, kind].result()
+    assert_rows([(row.doc_id,) for row in rows], inputs[kind].select("doc_id"))
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -104,6 +109,12 @@ def test_a_stage_passes_rows_on_with_all_their_columns(results, inputs, name):
     assert Counter(map(tuple, rows)) == Counter(row[:4] for row in others)
 
 
+@pytest.mark.parametrize("name, n_kept", list(zip(FILTERS, [0, 1, 4, 0])))
+def test_four_blank_texts_are_short_copies_that_quote_nothing(results, name, n_kept):
+    _, rows = results[name, "blank"].result()
+    assert len(rows) == n_kept
+
+
 @pytest.mark.parametrize("name", REPORTS | FILTERS)
 def test_no_rows_give_no_rows_with_the_usual_columns(results, name):
     types, _ = results[name, "plain"].result()
