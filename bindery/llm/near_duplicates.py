@@ -20,6 +20,9 @@ from bindery.scratch import materialize, staged
 
 TILE_SHINGLES = 250_000
 
+# Each text in a tile may be compared with all others, so their number is bounded too.
+_TILE_TEXTS = 128
+
 _DIGEST_BYTES = 16
 
 
@@ -146,7 +149,7 @@ def _in_tiles(groups: DataFrame, tile_shingles: int) -> DataFrame:
 
     A member fills one column of the grid, and a probe one row besides.
     """
-    size, is_probe = F.col("size"), F.col("is_probe")
+    size, is_probe = F.greatest("size", F.lit(tile_shingles // _TILE_TEXTS)), F.col("is_probe")
     grids = groups.groupBy("group").agg(
         F.floor(F.sum(size) / tile_shingles).alias("last_column"),
         F.floor(F.sum(F.when(is_probe, size)) / tile_shingles).alias("last_row"),
