@@ -173,7 +173,7 @@ def _in_tiles(groups: DataFrame, tile_shingles: int) -> DataFrame:
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare each probe ``b`` with the tile's texts, and link one ``a`` of each class it meets."""
-    shingles, offsets = unpack(tile["shingles"], np.uint64)
+    shingles, offsets = unpack(tile["shingles"], np.uint32)
     weights, totals = unpack(tile["weights"], np.float32)[0], tile["total"].to_numpy()
     distinct, slots = np.unique(shingles, return_inverse=True)
     _, classes = np.unique(tile["anchor"].to_numpy(), return_inverse=True)

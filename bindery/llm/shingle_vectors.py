@@ -132,7 +132,7 @@ def _keys(texts: dict[bytes, tuple[np.ndarray, np.ndarray]], n_buckets: int) ->
     """Each shingle's bucket in the high half, and in the low half the print that it is counted by.
 
     Buckets are equally full at any corpus size, so about one shingle in 6,000 shares its print.
-    That shifts its IDF; texts are still compared by the full hashes.
+    That only shifts its IDF: bands come from the whole hash, and verification uses its other half.
     """
     shingles = np.concatenate([np.empty(0, np.uint64), *(found for found, _ in texts.values())])
     return shingles % np.uint64(n_buckets << 32)
@@ -187,7 +187,7 @@ def _weigh(
                     "bands": _bands(shingles, weights, similarity),
                     "size": shared.sum(),
                     "total": total,
-                    "shingles": shingles[shared].tobytes(),
+                    "shingles": (shingles[shared] >> np.uint64(32)).astype(np.uint32).tobytes(),
                     "weights": weights[shared].tobytes(),
                 }
             )
