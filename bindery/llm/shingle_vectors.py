@@ -43,7 +43,7 @@ class Similarity:
     """When two texts are near duplicates, and how they are sought.
 
     A shingle is ``shingle_words`` consecutive lower-case words, or all words of a shorter text. It
-    weighs its count in the text times its IDF, which falls with the logarithm of the number of
+    weighs ``1 + ln(count)`` times its IDF, which falls with the logarithm of the number of
     distinct texts that have it, from 1 for one text to ``idf_floor`` for all. Without a floor, a
     large family of near copies would make its own common text weightless, and so go unnoticed.
 
@@ -178,7 +178,7 @@ def _weigh(
     for (digest, (shingles, counts)), (a, b) in zip(texts.items(), pairwise(offsets)):
         shared = frequencies[a:b] > 1
         idf = 1 - (1 - similarity.idf_floor) * np.log(frequencies[a:b]) / math.log(max(n_texts, 2))
-        weights = counts.astype(np.float32) * idf
+        weights = (1 + np.log(counts, dtype=np.float32)) * idf
         total = weights.sum(dtype=float)
         if similarity.reaches(weights[shared].sum(dtype=float), total):
             rows.append(

@@ -24,8 +24,9 @@ def classes_by_all_pairs(texts: dict[int, str | None]) -> list[tuple[int, int, i
         vectors[text] = Counter(tuple(words[start : start + 5]) for start in starts)
     frequency = Counter(shingle for vector in vectors.values() for shingle in vector)
     for vector in vectors.values():
-        for shingle in vector:
-            vector[shingle] *= 1 - math.log(frequency[shingle], len(vectors)) / 2
+        for shingle, count in vector.items():
+            idf = 1 - math.log(frequency[shingle], len(vectors)) / 2
+            vector[shingle] = (1 + math.log(count)) * idf
     totals = {text: vector.total() for text, vector in vectors.items()}
     label = {text: text for text in vectors}
     for (a, one), (b, other) in combinations(vectors.items(), 2):
@@ -69,7 +70,7 @@ def test_crowded_bands_lose_no_link_however_small_the_tiles(texts):
 def test_a_family_of_half_the_corpus_is_one_class_and_boilerplate_joins_nothing(texts):
     base, footer = prose(300, 1), prose(80, 2)
     family = [edited(base, place) for place in range(300)] * 2
-    strangers = [f"{prose(40, seed)} {footer}" for seed in range(10, 310)]
+    strangers = [f"{prose(40, seed)} {f'{footer} ' * 6}" for seed in range(10, 310)]
     kept = drop_near_duplicates(texts(*family, *strangers).repartition(4))
     assert_rows(kept.select("doc_id"), [(0,), *zip(range(600, 900))])
 
