@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from bindery.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
-# A draw has 63 bits, of which the highest 16 name its stratum.
-_BITS_WITHIN_STRATUM = 47
+# A draw has 63 bits. Dropping fewer and fewer of them gives ever finer strata, and last the draw.
+_DROPPED_BITS = (63, 55, 47, 0)
 
 
 @dataclass(frozen=True)
@@ -111,28 +112,20 @@ def _water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> D
 def _last_draws(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """The draw up to which each source's documents make up the fraction of its last epoch.
 
-    Sums by stratum show where that draw lies, so only one stratum of a source is ever sorted.
+    Sums by stratum show where that draw lies, and only that stratum is divided further. So however
+    large a source is, a window sees 256 sums or one in 65,536 of its documents.
     """
     words, wanted = F.col("words"), F.col("wanted")
-
-    def still_wanted(order: str) -> Column:
-        return wanted - F.sum(words).over(Window.partitionBy("source").orderBy(order)) + words
-
+    before = F.sum(words).over(Window.partitionBy("source").orderBy("stratum")) - words
     fraction = F.col("target") - F.col("whole_epochs") * F.col("source_size")
-    stratified = sizes.withColumn("stratum", F.shiftright("draw", _BITS_WITHIN_STRATUM))
-    strata = stratified.groupBy("source", "stratum").agg(F.sum("size").alias("words"))
-    last_strata = (
-        inner_lookup(strata, targets.select("source", fraction.alias("wanted")), "source")
-        .withColumn("wanted", still_wanted("stratum"))
-        .where((wanted > 0) & (wanted <= words))
-    )
-    last_taken = F.max(F.when(wanted >= words / 2, F.col("draw")))
-    before_stratum = F.shiftleft(F.max("stratum"), _BITS_WITHIN_STRATUM) - 1
-    return (
-        inner_lookup(stratified, last_strata, ["source", "stratum"])
-        .groupBy("source", "stratum", "draw")
-        .agg(F.sum("size").alias("words"), F.max(wanted).alias("wanted"))
-        .withColumn("wanted", still_wanted("draw"))
-        .groupBy("source")
-        .agg(F.coalesce(last_taken, before_stratum).alias("last_draw"))
-    )
+    last = targets.select("source", F.lit(0).alias("stratum"), fraction.alias("wanted"))
+    for coarse, fine in pairwise(F.shiftright("draw", bits) for bits in _DROPPED_BITS):
+        strata = sizes.groupBy("source", coarse.alias("within"), fine.alias("stratum"))
+        chosen = last.select("source", F.col("stratum").alias("within"), "wanted")
+        last = (
+            inner_lookup(strata.agg(F.sum("size").alias("words")), chosen, ["source", "within"])
+            .withColumn("wanted", wanted - before)
+            .where((wanted > 0) & (wanted <= words))
+        )
+    last_draw = F.col("stratum") - (wanted < words / 2).cast("int")
+    return last.select("source", last_draw.alias("last_draw"))
