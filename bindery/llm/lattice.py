@@ -5,16 +5,13 @@ and each single byte is a piece, so that any word has a segmentation.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bindery.llm.arrays import unpack
-
-# Pieces that start at the same place in their words and have one length: starts, ends and pieces.
-_Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
+from bindery.llm.arrays import offsets_of, owners_of, unpack
 
 _WORD_END = "\n"
 
@@ -45,53 +42,59 @@ class Lattice:
 
     def log_likelihoods(self, words: pa.Array, log_probs: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's marginal probability."""
-        data, starts, ends = _spell(words)
-        return _propagate(len(data), starts, 0, self._edges(data, starts), log_probs)[ends]
+        data, owners, starts, ends = _spell(words)
+        first, after, piece = self._edges(data)
+        return _propagate(owners, starts, 0, first, after, log_probs[piece])[ends]
 
     def expected_uses(
         self, words: pa.Array, counts: np.ndarray, log_probs: np.ndarray
     ) -> np.ndarray:
         """How often each piece is used in ``counts`` of each word, over all segmentations."""
-        data, starts, ends = _spell(words)
-        edges = list(self._edges(data, starts))
-        forward = _propagate(len(data), starts, 0, edges, log_probs)
-        turned = ((end, start, piece) for start, end, piece in reversed(edges))
-        backward = _propagate(len(data), ends, np.log(counts) - forward[ends], turned, log_probs)
-        start, end, piece = map(np.concatenate, zip(*edges))
-        shares = np.exp(forward[start] + log_probs[piece] + backward[end])
-        return np.bincount(piece, shares, len(log_probs))
-
-    def _edges(self, data: np.ndarray, places: np.ndarray) -> Iterator[_Edges]:
-        """All pieces in the words that begin at ``places``, each after those that lead to it."""
-        while len(places):
-            starts, ends, nodes = places, places, np.zeros(len(places), np.int32)
-            while len(starts):
-                slots = self._bases[nodes] + data[ends]
-                alive = np.flatnonzero(self._parents[slots] == nodes)
-                starts, ends, nodes = starts[alive], ends[alive] + 1, slots[alive]
-                whole = np.flatnonzero(self._pieces[nodes] >= 0)
-                if len(whole):
-                    yield starts[whole], ends[whole], self._pieces[nodes[whole]]
-            places = places[data[places + 1] != ord(_WORD_END)] + 1
-
-
-def _spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all words in a row, and where each word starts and ends."""
+        data, owners, starts, ends = _spell(words)
+        first, after, piece = self._edges(data)
+        own = log_probs[piece]
+        forward = _propagate(owners, starts, 0, first, after, own)
+        backward = _propagate(owners, ends, np.log(counts) - forward[ends], after, first, own)
+        return np.bincount(piece, np.exp(forward[first] + own + backward[after]), len(log_probs))
+
+    def _edges(self, data: np.ndarray) -> np.ndarray:
+        """Where each occurrence of a piece starts, where it ends, and which piece it is."""
+        starts = ends = np.arange(len(data), dtype=np.int32)
+        nodes, found = np.zeros_like(starts), []
+        while len(starts):
+            slots = self._bases[nodes] + data[ends]
+            alive = np.flatnonzero(self._parents[slots] == nodes)
+            starts, ends, nodes = starts[alive], ends[alive] + 1, slots[alive]
+            whole = np.flatnonzero(self._pieces[nodes] >= 0)
+            found.append(np.stack([starts[whole], ends[whole], self._pieces[nodes[whole]]]))
+        return np.hstack(found)
+
+
+def _spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words in a row, the word of each, and where each word starts and ends."""
     framed = pc.binary_join_element_wise(" ", words.cast(pa.string()), _WORD_END, "")
     data, offsets = unpack(framed, np.uint8)
-    return data, offsets[:-1], offsets[1:] - 1
+    return data, owners_of(offsets), offsets[:-1], offsets[1:] - 1
 
 
 def _propagate(
-    n_places: int,
+    owners: np.ndarray,
     origins: np.ndarray,
     initial: np.ndarray | float,
-    edges: Iterable[_Edges],
+    sources: np.ndarray,
+    targets: np.ndarray,
     log_probs: np.ndarray,
 ) -> np.ndarray:
-    """The log weight of all paths from the origins to each place."""
-    weights = np.full(n_places, -np.inf)
+    """The log weight of all paths from each word's origin to each of its places.
+
+    One step follows, in all words together, the edges that leave at one distance from the origin.
+    """
+    weights = np.full(len(owners), -np.inf)
     weights[origins] = initial
-    for source, target, piece in edges:
-        weights[target] = np.logaddexp(weights[target], weights[source] + log_probs[piece])
+    distances = np.abs(sources - origins[owners[sources]])
+    order = np.argsort(distances.astype(np.min_scalar_type(distances.max())), kind="stable")
+    sources, targets, log_probs = sources[order], targets[order], log_probs[order]
+    for a, b in pairwise(offsets_of(np.bincount(distances))):
+        reached = targets[a:b]
+        weights[reached] = np.logaddexp(weights[reached], weights[sources[a:b]] + log_probs[a:b])
     return weights

@@ -48,9 +48,9 @@ def test_the_lattice_sums_over_all_segmentations():
 
 
 def test_a_very_long_word_does_not_underflow():
-    (found,) = Lattice(PIECES).log_likelihoods(pa.array(["z" * 5000]), np.log(PRIOR))
+    (found,) = Lattice(PIECES).log_likelihoods(pa.array(["z" * 200_000]), np.log(PRIOR))
     space, z = (math.log(PRIOR[PIECES.index(piece)]) for piece in (b" ", b"z"))
-    assert found == pytest.approx(space + 5000 * z)
+    assert found == pytest.approx(space + 200_000 * z)
 
 
 @pytest.mark.parametrize("resident_words", [0, 1, 100])
