@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from bindery.functions import ColumnOrName
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = '{"seal":%d}'
 _MAY_HOLD_FRACTION = r"[:,\[]\s*-?\d++[.eE]"
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
@@ -22,20 +21,22 @@ _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 def parse_variant(text: ColumnOrName) -> Column:
     """Read any JSON value as a variant; null if it is not valid JSON or repeats a key."""
     values = F.array(F.try_parse_json(_sealed(text)))
-    intact = F.filter(values, lambda v: F.try_variant_get(v, "$[1].seal", "long") == _seal(text))
+    expected = F.xxhash64(text)
+    intact = F.filter(values, lambda v: F.try_variant_get(v, "$[1].seal", "long") == expected)
     return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
 def is_json_value(text: ColumnOrName) -> Column:
     """True if the text is exactly one JSON value, in which keys may repeat."""
     after = F.get(F.from_json(_sealed(text), "array<string>", _STRICT), 1)
-    return after.eqNullSafe(F.format_string(_SEAL, _seal(text)))
+    return after.eqNullSafe(_seal(text))
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """True if the text is exactly one complete JSON object."""
     after = F.get(F.from_json(_sealed(text), "array<struct<seal: string>>", _STRICT), 1)
-    return F.rlike(text, F.lit(r"\A\s*\{")) & after["seal"].eqNullSafe(_seal(text).cast("string"))
+    intact = after["seal"].eqNullSafe(F.xxhash64(text).cast("string"))
+    return F.rlike(text, F.lit(r"\A\s*\{")) & intact
 
 
 def parse_document(
@@ -55,8 +56,8 @@ def parse_document(
 
 
 def _seal(text: ColumnOrName) -> Column:
-    return F.xxhash64(text)
+    return F.concat(F.lit('{"seal":'), F.xxhash64(text), F.lit("}"))
 
 
 def _sealed(text: ColumnOrName) -> Column:
-    return F.concat(F.lit("["), text, F.format_string(f",{_SEAL}]", _seal(text)))
+    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))

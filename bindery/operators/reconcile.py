@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bindery.concurrency import side_by_side
 from bindery.operators.dedupe import dedupe_keep_first
 from bindery.operators.joins import Keys, as_list, inner_lookup, semi_join
 from bindery.operators.salting import salted_lookup
@@ -78,17 +80,28 @@ def resolve_cascade(
     A row is copied for every value that a tier finds. Between tiers, only the first row by
     ``order_by`` is kept for each ``identity`` and value, null included. The added column ``tier``
     is the index of the tier that resolved the row, or null.
-    """
-    rows = _look_up(df, tiers[0], 0, target)
-    for index, tier in enumerate(tiers[1:], 1):
-        rows = materialize(dedupe_keep_first(rows, [*identity, target], order_by), "cascade")
-        found = _look_up(rows.where(F.isnull(target)), tier, index, target)
-        rows = rows.where(F.isnotnull(target)).unionByName(found)
-    return rows
 
+    Each lookup first shrinks to the keys that ``df`` asks for, and resolved rows pass by the later
+    joins.
+    """
 
-def _look_up(pending: DataFrame, tier: Tier, index: int, target: str) -> DataFrame:
-    """The lookup shrinks to the keys that are asked for before anything else is done with it."""
-    asked = semi_join(tier.lookup.select(tier.on, target), pending, tier.on).distinct()
-    found = salted_lookup(pending.drop(target), asked, tier.on)
-    return found.withColumn("tier", F.when(F.isnotnull(target), index))
+    def asked(tier: Tier) -> DataFrame:
+        return semi_join(tier.lookup.select(tier.on, target), df, tier.on).distinct()
+
+    def looked_up(pending: DataFrame, index: int, lookup: DataFrame) -> DataFrame:
+        found = salted_lookup(pending.drop(target), lookup, tiers[index].on)
+        return found.withColumn("tier", F.when(F.isnotnull(target), index))
+
+    def firsts(rows: DataFrame, index: int) -> DataFrame:
+        is_last = index == len(tiers) - 1
+        return rows if is_last else dedupe_keep_first(rows, [*identity, target], order_by)
+
+    rows, *lookups = side_by_side(
+        df.sparkSession,
+        lambda: materialize(firsts(looked_up(df, 0, asked(tiers[0])), 0), "first-tier"),
+        *(partial(materialize, asked(tier), f"by-{tier.on}") for tier in tiers[1:]),
+    )
+    for index, lookup in enumerate(lookups, 1):
+        found = looked_up(rows.where(F.isnull(target)), index, lookup)
+        rows = firsts(rows.where(F.isnotnull(target)).unionByName(found), index)
+    return rows

@@ -51,6 +51,19 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def all_plans(spark, data_dirs, plan):
+    """A query's plan, after those of the scratch tables that it writes on the way."""
+
+    def explained(name, mode="simple"):
+        with mock.patch("bindery.scratch._stored", wraps=scratch._stored) as stored:
+            result = getattr(queries, name)(spark, data_dirs["sample"])
+        steps = [*(call.args[0] for call in stored.call_args_list), result]
+        return "".join(plan(step, mode) for step in steps)
+
+    return explained
+
+
 @pytest.mark.parametrize("name", SHUFFLE_FREE)
 def test_cleaning_needs_neither_a_shuffle_nor_python(spark, data_dirs, plan, name):
     result = getattr(queries, name)(spark, data_dirs["sample"])
@@ -58,20 +71,18 @@ def test_cleaning_needs_neither_a_shuffle_nor_python(spark, data_dirs, plan, nam
 
 
 @pytest.mark.parametrize("name", JOINING)
-def test_no_plan_has_a_cross_join_or_an_unpartitioned_window(spark, data_dirs, plan, name):
-    with mock.patch("bindery.scratch._stored", wraps=scratch._stored) as stored:
-        result = getattr(queries, name)(spark, data_dirs["sample"])
-    text = "".join(map(plan, [*(call.args[0] for call in stored.call_args_list), result]))
+def test_no_plan_has_a_cross_join_or_an_unpartitioned_window(all_plans, name):
+    text = all_plans(name)
     assert not re.search("Cartesian|NestedLoop|Python", text)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", text)
 
 
-def test_scans_read_only_the_files_and_columns_they_need(spark, data_dirs, plan):
-    trends = plan(queries.traffic_trends(spark, data_dirs["sample"]), "formatted")
+def test_scans_read_only_the_files_and_columns_they_need(all_plans):
+    trends = all_plans("traffic_trends", "formatted")
     assert "In(file_id" in trends
     assert "ReadSchema: struct<file_id:bigint,asin:string,total_gv_pct:string>" in trends
-    resolution = plan(queries.deal_resolution(spark, data_dirs["sample"]), "formatted")
-    assert "description" not in resolution
+    resolution = all_plans("deal_resolution", "formatted")
+    assert "retailer_site_links" in resolution and "description" not in resolution
 
 
 def test_the_feeds_scan_each_input_once(spark, data_dirs, plan):
