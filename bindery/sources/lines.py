@@ -51,10 +51,12 @@ def numbered_records(files: DataFrame, first_blocks_only: bool = False) -> DataF
         {"record_no": F.col("earlier") + _in_its_case("begun"), "cut": _in_its_case("cut")}
     )
     parts = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
-    joined_up = settled.where("cut").groupBy("uri", "record_no").agg(F.array_join(parts, ""))
-    whole = settled.where(~F.col("cut") & _is_filled()).select("uri", "record_no", "line")
-    record = F.regexp_replace("line", r"(?:\r\n?|\n)\z", "").alias("record")
-    return whole.union(joined_up).select("uri", "record_no", record)
+    joined_up = F.regexp_replace(F.array_join(parts, ""), r"(?:\r\n?|\n)\z", "")
+    return (
+        settled.where(~F.col("cut") & _is_filled())
+        .select("uri", "record_no", F.rtrim("line", F.lit("\r\n")).alias("record"))
+        .union(settled.where("cut").groupBy("uri", "record_no").agg(joined_up))
+    )
 
 
 def _scan(files: DataFrame) -> DataFrame:
