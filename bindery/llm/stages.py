@@ -1,6 +1,8 @@
 """The steps from a raw corpus to token files, each with its production settings.
 
-A stage takes ``(spark, documents, data_dir)``; all but the last return the documents' columns.
+A stage takes ``(spark, documents, data_dir)``; all but the last return the documents' columns,
+further ones included and whatever their names. Texts of any length are read whole, and a table
+without rows gives none.
 """
 
 import os
@@ -24,22 +26,34 @@ END_ID = 1
 
 
 def filter_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive or unlike the prose of any language in the corpus."""
+    """Drop what is too short, too repetitive or unlike the prose of any language in the corpus.
+
+    Null and empty texts are too short. A null ``lang`` does no harm, and repeated rows fare alike.
+    """
     return drop_low_quality(documents, learn_references(documents))
 
 
 def deduplicate(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies, that with the least id.
+
+    Null and empty texts form one group. Null ids rank last, and a repeated row stays once.
+    """
     return drop_near_duplicates(documents)
 
 
 def decontaminate(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that quote the data folder's benchmark."""
+    """Drop the documents that quote the data folder's benchmark.
+
+    Null and empty texts quote nothing and stay. Repeated rows fare alike.
+    """
     return drop_contaminated(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and leave out documents so that each source has its share of the words."""
+    """Repeat and leave out documents so that each source has its share of the words.
+
+    Copies keep their ``doc_id``. Null is a source of its own, and a null text has no words.
+    """
     return production_mixture(documents).sample(documents)
 
 
@@ -47,7 +61,10 @@ CLEANING = (filter_quality, deduplicate, decontaminate, mix_sources)
 
 
 def write_tokens(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Write token files to scratch space, and list each document as it is read back from them."""
+    """Write token files to scratch space, and list each document as it is read back from them.
+
+    A null or empty text is the end id alone. Null ids come first, and repeats are all written.
+    """
     folder = scratch_folder(spark, "token-files")
     write_token_files(documents, folder, tokenizer_file(TOKENIZER), end_id=END_ID)
     return verify_token_files(spark, folder)
