@@ -81,8 +81,7 @@ def candidate_vectors(
     their ``weights``. ``node`` ends with the digest and sorts the most typical text first.
     """
     n_shards = max(math.ceil((n_bytes + n_texts * _BYTES_PER_TEXT) / _SHARD_BYTES), _MIN_SHARDS)
-    hashed = map_portions(texts, _FirstCopies().hash_words, "digest binary, words binary")
-    shards = hashed.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)))
+    shards = in_shards(texts, n_shards)
     counted = shards.groupBy("shard").applyInArrow(
         lambda shard: _count_in_shard(shard, n_shards, similarity),
         "shard long, bucket long, prints binary, counts binary",
@@ -100,8 +99,20 @@ def candidate_vectors(
     )
 
 
+def in_shards(texts: DataFrame, n_shards: int) -> DataFrame:
+    """Each distinct ``(digest, text)`` once, with its ``shard`` and its hashed ``words``.
+
+    A much-copied text still arrives from every task that read it. Those rows are merged as they
+    stream in, within the same shuffle, so a shard that is loaded whole never holds a text twice.
+    """
+    hashed = map_portions(texts, _FirstCopies().hash_words, "digest binary, words binary")
+    dealt = hashed.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)))
+    copies = dealt.repartition("shard").groupBy("shard", "digest")
+    return copies.agg(F.first("words").alias("words"))
+
+
 class _FirstCopies:
-    """Passes on each text once per task, so that a crowd of copies never meets in one shard."""
+    """Passes on each text once per task, so that a crowd of copies is not shuffled."""
 
     def __init__(self):
         self._seen: set[bytes] = set()
@@ -118,12 +129,12 @@ class _FirstCopies:
 
 
 def _shingles(shard: pa.Table, width: int) -> dict[bytes, tuple[np.ndarray, np.ndarray]]:
-    """The distinct 64-bit shingles and their counts, for each distinct text that has words."""
+    """The distinct 64-bit shingles and their counts, for each text that has words."""
     words, offsets = unpack(shard["words"], np.uint32)
     factors = scramble(np.arange(width, dtype=np.uint64)) | np.uint64(1)
     return {
         digest: np.unique(scramble(np.correlate(words[a:b], factors[: b - a])), return_counts=True)
-        for digest, (a, b) in dict(zip(shard["digest"].to_pylist(), pairwise(offsets))).items()
+        for digest, (a, b) in zip(shard["digest"].to_pylist(), pairwise(offsets))
         if a < b
     }
 

@@ -10,7 +10,7 @@ import pytest
 
 from bindery.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from bindery.llm.queries import duplicate_classes
-from bindery.llm.shingle_vectors import Similarity
+from bindery.llm.shingle_vectors import Similarity, in_shards
 from bindery.llm.weighted_sampling import consistent_samples
 from tests.comparing import assert_rows
 from tests.llm.corpora import edited, prose, stored
@@ -75,6 +75,15 @@ def test_a_family_of_half_the_corpus_is_one_class_and_boilerplate_joins_nothing(
     assert_rows(kept.select("doc_id"), [(0,), *zip(range(600, 900))])
 
 
+def test_a_text_that_every_task_reads_is_in_its_shard_once(spark, capsys):
+    text = "if(id % 3 = 0, 'much copied', string(id))"
+    corpus = spark.range(90, numPartitions=10).selectExpr(f"binary({text}) digest", f"{text} text")
+    shards = in_shards(corpus, n_shards=4)
+    shards.groupBy("shard").count().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert len(shards.collect()) == 61
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(texts):
     words = Similarity(shingle_words=1, idf_floor=1, bands=60)
     found = near_duplicate_classes(texts("a b c d", "A b c d e", "a a b c x"), words)
