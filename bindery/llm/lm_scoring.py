@@ -26,7 +26,8 @@ from bindery.scratch import materialize, staged
 
 _SUMMED = ("n_known", "base_score", "score")
 
-_MAX_RESIDENT_WORD_BYTES = 64
+# A longer word takes several places in the table that every task holds.
+_BYTES_PER_PLACE = 64
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,20 @@ def score_documents(
     )
 
 
+def most_frequent(words: DataFrame, limit: int) -> pa.Table:
+    """The words with the highest count ``n`` for each place they take, in ``limit`` places or less.
+
+    The cut lies at a power of two, so ties need no order. A long word that is in very many texts,
+    such as an address in a footer, is among them and so never becomes a hot key.
+    """
+    places = F.ceil(F.octet_length("word") / _BYTES_PER_PLACE)
+    octave = F.floor(F.log2(F.col("n") / places))
+    octaves = sorted(words.groupBy(octave).agg(F.sum(places)).collect(), reverse=True)
+    sizes = accumulate(n_places for _, n_places in octaves)
+    fitting = [number for (number, _), size in zip(octaves, sizes) if size <= limit]
+    return words.where(octave.isin(fitting)).drop("n").toArrow().combine_chunks()
+
+
 def _count_words(documents: DataFrame, learn_from: Column) -> DataFrame:
     """How often each ``word`` occurs in all texts, ``n``, and in those to learn from."""
 
@@ -146,7 +161,7 @@ def _score_words(
 
 
 def _sum_over_words(documents: DataFrame, words: DataFrame, resident_words: int) -> DataFrame:
-    resident = _most_frequent(words, resident_words)
+    resident = most_frequent(words, resident_words)
 
     def look_up(texts: pa.Array) -> Columns:
         found = spaced_words(pc.ascii_lower(texts))
@@ -174,13 +189,3 @@ def _sum_over_words(documents: DataFrame, words: DataFrame, resident_words: int)
         .groupBy("row")
         .agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_words", *_SUMMED)))
     )
-
-
-def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words: all whose count reaches the lowest power of two that fits."""
-    short = words.where(F.octet_length("word") <= _MAX_RESIDENT_WORD_BYTES)
-    octave = F.floor(F.log2("n"))
-    octaves = sorted(short.groupBy(octave).count().collect(), reverse=True)
-    sizes = accumulate(n_words for _, n_words in octaves)
-    fitting = [number for (number, _), size in zip(octaves, sizes) if size <= limit]
-    return short.where(octave.isin(fitting)).drop("n").toArrow().combine_chunks()

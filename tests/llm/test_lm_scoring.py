@@ -1,6 +1,7 @@
 """Lattice likelihoods against a list of all segmentations, and the baseline against SQL."""
 
 import math
+import struct
 from statistics import fmean
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindery.llm.lattice import Lattice
-from bindery.llm.lm_scoring import Vocabulary, read_vocabulary, score_documents
+from bindery.llm.lm_scoring import Vocabulary, most_frequent, read_vocabulary, score_documents
 from bindery.llm.queries import SUBWORD_MODEL, text_likelihoods
 from bindery.llm.stages import tokenizer_file
 from tests.comparing import assert_rows
@@ -74,6 +75,30 @@ def test_scores_equal_brute_force_wherever_the_words_are_looked_up(texts, reside
     assert_rows(scored.select("doc_id", "score"), expected)
 
 
+def test_tasks_hold_a_long_word_only_if_it_is_frequent_for_its_length(frame):
+    footer, blob = "f" * 200, "b" * 64_000
+    counts = [("the", 9000), (footer, 8000), (blob, 20_000), ("mill", 40), ("once", 1)]
+    held = most_frequent(frame("word string, n long", *counts), limit=10)
+    assert sorted(held["word"].to_pylist()) == [footer, "mill", "the"]
+
+
+def test_a_unigram_models_own_scores_weigh_the_segmentations(texts, tmp_path):
+    def entry(piece: str, score: float, kind: int = 1) -> bytes:
+        """One piece of a model file, in Protocol Buffers. Kind 2 is the unknown piece."""
+        spelt = piece.encode()
+        body = bytes([0x0A, len(spelt)]) + spelt + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(body)]) + body
+
+    # The vocabulary is made up. Its rarest piece makes the added single bytes all but weightless.
+    chances = {"▁": 0.1, "a": 0.2, "b": 0.15, "▁a": 0.25, "ab": 0.3, "z": 1e-12}
+    entries = [entry(piece, math.log(chance)) for piece, chance in chances.items()]
+    (tmp_path / "unigram.model").write_bytes(b"".join([entry("<unk>", 0, kind=2), *entries]))
+    vocabulary = read_vocabulary(str(tmp_path / "unigram.model"))
+    scored = score_documents(texts("ab"), vocabulary, learn_from=F.lit(True), passes=0)
+    three_ways = 0.1 * 0.2 * 0.15 + 0.25 * 0.15 + 0.1 * 0.3
+    assert scored.first().score == pytest.approx(math.log10(three_ways * 1e-12))
+
+
 def test_the_baseline_equals_its_statement(spark, corpus_dir):
     ids = list(stored(corpus_dir))
     folds = pa.table({"doc_id": ids, "held_out": [fold_of(doc_id, 7) == 2 for doc_id in ids]})
