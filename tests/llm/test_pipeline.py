@@ -10,6 +10,7 @@ from bindery import scratch
 from bindery.llm.__main__ import main
 from bindery.llm.token_files import verify_token_files
 from tests.comparing import assert_rows
+from tests.faults import losing_first_attempts
 from tests.llm.corpora import edited, prose, write_corpus
 
 QUESTION = prose(15, 1000)
@@ -60,6 +61,11 @@ def test_documents_lie_end_to_end_in_the_order_of_their_ids(written):
     assert [row.start for row in written] == [0, *ends[:-1]]
 
 
+def test_lost_tasks_change_nothing(spark, data_dir, written):
+    with losing_first_attempts():
+        assert_rows(corpus_pipeline.run(spark, data_dir).drop("file"), written)
+
+
 def test_the_command_line_writes_the_same_tokens(spark, command, data_dir, written, tmp_path):
     command("prepare", "--data", data_dir, "--out", tmp_path / "tokens")
     assert_rows(verify_token_files(spark, str(tmp_path / "tokens")).drop("file"), written)
