@@ -4,6 +4,9 @@ A line's ASINs and its title each suggest books, and either can be wrong: ASINs
 retired, titles are mistyped or ambiguous, books are reissued. The lines that an ISBN does resolve
 show how often each kind of suggestion is right. One logistic model learns that from them, and a
 second how a line's suggestions compete. Both then score the suggestions for the other lines.
+
+Thousands of books and lines can share a title. Books that the models cannot tell apart are then
+scored together as one *crowd*, which counts as often as it has books.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +16,7 @@ from bindery.concurrency import side_by_side
 from bindery.functions.missing import is_filled
 from bindery.models.linear import classify
 from bindery.operators.fuzzy import near_matches
-from bindery.operators.joins import inner_lookup, left_lookup, semi_join
+from bindery.operators.joins import full_outer_merge, inner_lookup, left_lookup, semi_join
 from bindery.operators.salting import salted_lookup
 from bindery.plans.catalog.books import main_section
 from bindery.plans.catalog.identifiers import canonical_asins
@@ -24,6 +27,8 @@ from bindery.plans.deals.resolution import (
     isbn_items,
 )
 from bindery.scratch import materialize
+from bindery.sinks.publish import replace_table
+from bindery.sinks.tables import Table, Warehouse
 from bindery.sources.feeds import Feeds, feeds_in
 
 # Where an ASIN is found, and how many edits away a title is.
@@ -31,6 +36,9 @@ EVIDENCE = ("catalog_asin", "kep_asin", "document_asin", "title_0", "title_1", "
 
 _LINK = ("row_id", "isbn13")
 
+# What is carried along with a suggestion while it is scored.
+_SUGGESTION = (*_LINK, "crowd", "n_books", "evidence", "open", "label")
+
 # The cells of a line that its links depend on.
 _CLUES = ("isbns", "asins", "title", "category")
 
@@ -39,67 +47,85 @@ _LEAST_CHANCE = 1e-4
 
 
 def link_unresolved_lines(
-    lines: DataFrame, feeds: Feeds, max_books_per_clue: int = 100
+    lines: DataFrame, feeds: Feeds, *, members: Table | None = None, crowded_above: int = 100
 ) -> DataFrame:
     """Score the suggested books of each line that lists no ISBN on sale.
 
-    Returns ``row_id``, ``isbn13``, ``confidence``, the kinds of ``evidence`` and the line's cells.
-    A line without any suggestion appears once, with a null book and a confidence of 0.
+    Returns ``row_id``, ``isbn13``, ``confidence``, the kinds of ``evidence``, ``crowd``,
+    ``n_books`` and the line's cells. A line without any suggestion appears once, with no books and
+    a confidence of 0.
 
-    An ASIN or a title that more than ``max_books_per_clue`` books share points to none of them. It
-    suggests no book by itself, but still counts for those that the line's other clues suggest.
+    Where more than ``crowded_above`` books share an ASIN or a title, those that are alike in all
+    respects share one row. It names their ``crowd`` in place of a book, and its confidence holds
+    for each of its ``n_books``: all of the crowd but those with a row of their own for that line.
+    The table ``members`` receives each crowd's books. So no suggestion is lost to the threshold.
 
     Every report repeats the earlier campaigns, so lines with the same clues are worked on once.
     """
     cases = materialize(lines.groupBy(*_CLUES).agg(F.min("row_id").alias("row_id")), "deal-cases")
-    links = cases.join(_scored_links(cases, feeds, max_books_per_clue), "row_id").drop("row_id")
-    cells = lines.drop("row_id").columns
-    return inner_lookup(lines, links, _CLUES).select(*_LINK, "confidence", "evidence", *cells)
+    editions = active_editions(feeds("pricing")).dropna()
+    by_isbn = salted_lookup(isbn_items(cases), editions, "isbn").select(*_LINK).distinct()
+    truth, profiles, (asked, owners) = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(by_isbn, "isbn-links"),
+        lambda: materialize(_profiles(feeds("books"), editions), "book-profiles"),
+        lambda: _clues(cases, feeds),
+    )
+    owners = materialize(_with_crowds(owners, profiles, crowded_above), "crowds")
+    if members:
+        replace_table(owners.select("crowd", "isbn13").dropna().distinct(), members)
+    suggestions = materialize(_suggestions(asked, owners, truth), "suggested-links")
+    fitted = materialize(_with_subject_fit(suggestions, truth, cases, profiles), "fitted-links")
+    links = cases.join(_scored_links(fitted, truth), "row_id").drop("row_id")
+    return inner_lookup(lines, links, _CLUES).select(
+        *_LINK, "confidence", "evidence", "crowd", "n_books", *lines.drop("row_id").columns
+    )
 
 
-def deal_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_match_model(spark: SparkSession, data_dir: str, members: Table | None = None) -> DataFrame:
     """Likely books for the deal lines that no ISBN resolves, each with the chance it is right."""
     feeds = feeds_in(spark, data_dir)
-    return link_unresolved_lines(feeds("deal_rows"), feeds).select(
-        "row_id", "report_date", "campaign_id", "title", "isbn13", "confidence", "evidence"
+    members = members or Warehouse.scratch(spark).table("crowd_members")
+    line = ["row_id", "report_date", "campaign_id", "title"]
+    return link_unresolved_lines(feeds("deal_rows"), feeds, members=members).select(
+        *line, "isbn13", "confidence", "evidence", "crowd", "n_books"
     )
 
 
-def _scored_links(lines: DataFrame, feeds: Feeds, max_books: int) -> DataFrame:
-    editions = active_editions(feeds("pricing")).dropna()
-    by_isbn = salted_lookup(isbn_items(lines), editions, "isbn").select(*_LINK).distinct()
-    truth, suggestions = side_by_side(
-        lines.sparkSession,
-        lambda: materialize(by_isbn, "isbn-links"),
-        lambda: materialize(_suggestions(lines, feeds, max_books), "suggested-links"),
-    )
+def _scored_links(suggestions: DataFrame, truth: DataFrame) -> DataFrame:
     # A line with some unknown ISBNs may be about further books, so it teaches nothing.
     status = truth.groupBy("row_id").agg(
         F.bool_and(F.isnotnull("isbn13")).alias("known"),
         F.bool_and(F.isnull("isbn13")).alias("open"),
     )
-    suggestions = materialize(_with_subject_fit(suggestions, truth, lines, feeds), "fitted-links")
-    features = _features()
+    features, single = _features(), F.isnull("crowd")
+    label = F.when(F.col("known"), (single & F.isnotnull("correct")).cast("double"))
     examples = (
-        left_lookup(suggestions, _standing(editions), "isbn13")
-        .join(truth.withColumn("correct", F.lit(1.0)), list(_LINK), "left")
+        suggestions.join(truth.withColumn("correct", F.lit(True)), list(_LINK), "left")
         .join(status.join(_rivals(suggestions), "row_id"), "row_id")
-        .withColumns({**features, "label": F.when(F.col("known"), F.zeroifnull("correct"))})
-        .select(*_LINK, "evidence", "open", "label", *features)
+        .withColumns({**features, "label": label})
     )
-    alone = classify(materialize(examples, "link-examples"), list(features), ridge=0.002)
-    scored = _among_rivals(alone.select(*_LINK, "evidence", "open", "label", "prediction"))
+    scored = _among_rivals(_predicted(examples, list(features)))
     return (
         status.where("open")
         .join(scored.where("open"), "row_id", "left")
         .select(
-            *_LINK,
+            "row_id",
+            F.when(single, F.col("isbn13")).alias("isbn13"),
             F.zeroifnull("prediction").alias("confidence"),
             F.array_join("evidence", ",").alias("evidence"),
+            "crowd",
+            F.zeroifnull("n_books").alias("n_books"),
         )
     )
 
 
+def _predicted(examples: DataFrame, features: list[str]) -> DataFrame:
+    stored = materialize(examples.select(*_SUGGESTION, *features), "link-examples")
+    scored = classify(stored, features, ridge=0.002, weight="n_books")
+    return scored.select(*_SUGGESTION, "prediction")
+
+
 def _among_rivals(alone: DataFrame) -> DataFrame:
     """Revise each ``prediction`` by those of the line's other books.
 
@@ -109,15 +135,17 @@ def _among_rivals(alone: DataFrame) -> DataFrame:
     alone = materialize(alone.withColumnRenamed("prediction", "chance"), "single-links")
     chance, total = F.col("chance"), F.col("total")
     odds = (chance + _LEAST_CHANCE) / (1 - chance + _LEAST_CHANCE)
-    lines = alone.groupBy("row_id").agg(F.sum(chance).alias("total"), F.sum(odds).alias("all_odds"))
+    lines = alone.groupBy("row_id").agg(
+        F.sum(chance * F.col("n_books")).alias("total"),
+        F.sum(odds * F.col("n_books")).alias("all_odds"),
+    )
     features = {
         "log_odds": F.log(odds),
         "odds_share": odds / (1 + F.col("all_odds")),
         "rival_chances": F.least(total - chance, F.lit(1.0)),
         "boxed_set": total - chance > 1.5,
     }
-    examples = inner_lookup(alone, lines, "row_id").withColumns(features)
-    return classify(materialize(examples, "rival-examples"), list(features), ridge=0.002)
+    return _predicted(inner_lookup(alone, lines, "row_id").withColumns(features), list(features))
 
 
 def _features() -> dict[str, Column]:
@@ -143,15 +171,13 @@ def _features() -> dict[str, Column]:
 
 
 def _with_subject_fit(
-    suggestions: DataFrame, truth: DataFrame, lines: DataFrame, feeds: Feeds
+    suggestions: DataFrame, truth: DataFrame, lines: DataFrame, profiles: DataFrame
 ) -> DataFrame:
-    """Add ``fit``: how usual the book's section is among resolved deals of the line's category."""
-    sections = feeds("books").groupBy(F.col("primary_isbn").alias("isbn13"))
-    sections = sections.agg(F.min(main_section()).alias("section"), F.lit(True).alias("documented"))
+    """Add the book's profile, and its section's ``fit`` with resolved deals of that category."""
 
     def placed(links: DataFrame) -> DataFrame:
         categorised = links.join(lines.select("row_id", "category"), "row_id")
-        return left_lookup(categorised, sections, "isbn13", null_safe=False)
+        return left_lookup(categorised, profiles, "isbn13", null_safe=False)
 
     cell = ["category", "section"]
     counts = placed(truth).dropna(subset="section").groupBy(*cell).count()
@@ -160,15 +186,19 @@ def _with_subject_fit(
     return fitted.withColumn("fit", F.when(F.isnotnull("section"), F.zeroifnull("fit")))
 
 
-def _standing(editions: DataFrame) -> DataFrame:
-    """For each book, its editions on sale and whether its own ISBN now leads to another book."""
+def _profiles(books: DataFrame, editions: DataFrame) -> DataFrame:
+    """Each book's section, its editions on sale and whether its ISBN now leads to another book."""
+    sections = books.groupBy(F.col("primary_isbn").alias("isbn13")).agg(
+        F.min(main_section()).alias("section"), F.lit(True).alias("documented")
+    )
     owned = editions.select("isbn13", F.lit(False).alias("moved"))
     moved = editions.where("isbn != isbn13").select("isbn", F.lit(True))
-    return (
+    standing = (
         owned.union(moved)
         .groupBy("isbn13")
         .agg(F.count_if(~F.col("moved")).alias("n_editions"), F.bool_or("moved").alias("reissued"))
     )
+    return full_outer_merge(sections, standing, "isbn13")
 
 
 def _rivals(suggestions: DataFrame) -> DataFrame:
@@ -182,21 +212,39 @@ def _rivals(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _suggestions(lines: DataFrame, feeds: Feeds, max_books: int) -> DataFrame:
-    """One row for each line and suggested book, with all the evidence for it."""
-    (asins, by_asin), (titles, by_title) = side_by_side(
-        lines.sparkSession, lambda: _asin_clues(lines, feeds), lambda: _title_clues(lines, feeds)
+def _with_crowds(owners: DataFrame, profiles: DataFrame, crowded_above: int) -> DataFrame:
+    """Under crowded clues, add the ``crowd`` and ``crowd_size`` of each book that has its like.
+
+    A crowd's books have the same crowded clues and the same profile. The least ISBN names it.
+    """
+    is_crowded = F.col("n_books") > crowded_above
+    all_clues = F.bit_xor(F.xxhash64(*owners.drop("isbn13").columns)).alias("all_clues")
+    sharing = owners.where(is_crowded).groupBy("isbn13").agg(all_clues)
+    books = left_lookup(sharing, profiles, "isbn13")
+    traits = books.drop("isbn13").columns
+    crowds = books.groupBy(*traits).agg(
+        F.min("isbn13").alias("crowd"), F.count("*").alias("crowd_size")
     )
-    asked = materialize(asins.unionByName(titles, allowMissingColumns=True), "clues")
-    owners = materialize(by_asin.unionByName(by_title, allowMissingColumns=True), "clue-owners")
-    telling, crowded = (owners.where(f"n_books {sign} {max_books}") for sign in ("<=", ">"))
-    suggested = inner_lookup(asked, telling, "clue")
-    links = suggested.select(*_LINK).distinct()
-    to_confirm = semi_join(asked, crowded, "clue").join(links, "row_id")
+    members = inner_lookup(books, crowds.where("crowd_size > 1"), traits).drop(*traits)
+    return left_lookup(owners, members, "isbn13", where=is_crowded)
+
+
+def _suggestions(asked: DataFrame, owners: DataFrame, truth: DataFrame) -> DataFrame:
+    """One row for each line and suggested book or crowd, with all the evidence for it.
+
+    A book steps out of its crowd for a line that names it by an ISBN or by a rarer clue.
+    """
+    crowded = owners.where(F.isnotnull("crowd"))
+    suggested = inner_lookup(asked, owners.where(F.isnull("crowd")), "clue")
+    named = suggested.select(*_LINK).union(truth).distinct()
+    to_confirm = semi_join(asked, crowded, "clue").join(named, "row_id")
+    confirmed = to_confirm.join(crowded, ["clue", "isbn13"])
+    gone = confirmed.groupBy("row_id", "crowd").agg(F.count_distinct("isbn13").alias("n_gone"))
     return (
-        suggested.unionByName(to_confirm.join(crowded, ["clue", "isbn13"]))
+        suggested.unionByName(confirmed.drop("crowd", "crowd_size"), allowMissingColumns=True)
+        .unionByName(inner_lookup(asked, crowded.where("isbn13 = crowd"), "clue"))
         .withColumn("kind", F.coalesce("kind", F.concat(F.lit("title_"), "distance")))
-        .groupBy(*_LINK)
+        .groupBy(*_LINK, "crowd", "crowd_size")
         .agg(
             F.sort_array(F.collect_set("kind")).alias("evidence"),
             F.bool_or(F.isnull("distance")).alias("by_asin"),
@@ -206,6 +254,20 @@ def _suggestions(lines: DataFrame, feeds: Feeds, max_books: int) -> DataFrame:
             F.bool_or("main").alias("main_edition"),
         )
         .withColumn("both_agree", F.col("by_asin") & F.isnotnull("distance"))
+        .join(gone, ["row_id", "crowd"], "left")
+        .withColumn("n_books", F.coalesce("crowd_size", F.lit(1)) - F.zeroifnull("n_gone"))
+        .where("n_books > 0")
+    )
+
+
+def _clues(lines: DataFrame, feeds: Feeds) -> tuple[DataFrame, DataFrame]:
+    """The clues of each line, and the books that own each ``clue``."""
+    (asins, by_asin), (titles, by_title) = side_by_side(
+        lines.sparkSession, lambda: _asin_clues(lines, feeds), lambda: _title_clues(lines, feeds)
+    )
+    return (
+        materialize(asins.unionByName(titles, allowMissingColumns=True), "clues"),
+        materialize(by_asin.unionByName(by_title, allowMissingColumns=True), "clue-owners"),
     )
 
 

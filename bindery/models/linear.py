@@ -41,13 +41,19 @@ def classify(
     ridge: float,
     default: float = 0.5,
     category_slots: int = CATEGORY_SLOTS,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Like ``regress``, but ``prediction`` is the probability that the 0/1 ``label`` is 1."""
+    """Like ``regress``, but ``prediction`` is the probability that the 0/1 ``label`` is 1.
+
+    The column ``weight`` tells how many equal examples each row stands for.
+    """
     constant = _constant_label(examples, default)
     if constant is not None:
         return examples.withColumn("prediction", F.lit(constant))
     vectors = _with_vectors(examples, features, category_slots)
     learner = LogisticRegression(regParam=ridge, maxIter=30, tol=1e-4)
+    if weight:
+        learner.setWeightCol(weight)
     model = learner.fit(vectors.dropna(subset="label"))
     scored = model.transform(vectors).withColumn("prediction", vector_to_array("probability")[1])
     return scored.drop("features", "rawPrediction", "probability")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bindery import queries
 from bindery.concurrency import side_by_side
 from bindery.models import deal_clicks, deal_matching, subjects, subscriber_loss, traffic_forecast
+from bindery.models.linear import regress
 from bindery.plans.catalog.links_feed import feed_asins
 from bindery.plans.deals.resolution import active_editions, isbn_items, resolve_lines
 from bindery.plans.deals.values import latest_campaigns
@@ -58,6 +59,28 @@ def test_click_predictions_ignore_later_deals(awkward):
     assert_same_predictions(*map(deal_clicks.predict_clicks, (campaigns, altered)))
 
 
+def test_clicks_keep_falling_with_the_price_however_high_it_is(spark):
+    campaigns = spark.range(1, 60).selectExpr(
+        "id AS campaign_id",
+        "id AS deal_price_us",
+        "100000 DIV (1 + id) AS total_clicks_us",
+        "'Completed' AS state",
+        "DATE '2019-01-01' AS featured_date",
+        "'Poetry' AS category",
+        "500000 AS estimated_us_subscribers",
+        "100 AS deal_cost",
+    )
+    for row in deal_clicks.predict_clicks(campaigns).collect():
+        assert row.predicted_clicks == pytest.approx(row.actual_clicks, rel=0.05)
+
+
+@pytest.mark.parametrize("slots, expected", [(1, [1, 1, 1]), (512, [0, 1, 2])])
+def test_categories_share_a_weight_only_where_they_share_a_slot(frame, slots, expected):
+    examples = frame("kind string, size int, label double", *zip("abc", [1] * 3, [0.0, 1.0, 2.0]))
+    scored = regress(examples, ["kind", "size"], ridge=1e-4, category_slots=slots).orderBy("kind")
+    assert [row.prediction for row in scored.collect()] == pytest.approx(expected, abs=0.01)
+
+
 def test_sections_are_predicted_far_better_than_by_the_commonest(spark, sample):
     rows = queries.subject_suggestions(spark, sample).collect()
     trained = Counter(row.section for row in rows if row.split == "train")
@@ -128,6 +151,27 @@ def test_departure_risks_ignore_the_last_export_and_need_three(awkward):
     assert subscriber_loss.score_departures(rows.where("month(export_date) >= 10")).isEmpty()
 
 
+def test_crowds_stand_for_the_same_links_as_their_books_one_by_one(spark, data_dirs, warehouse):
+    feeds, members = feeds_in(spark, data_dirs["sample"]), warehouse.table("members")
+    link = partial(deal_matching.link_unresolved_lines, feeds("deal_rows"), feeds)
+    one_by_one, crowded = side_by_side(
+        spark,
+        lambda: link(crowded_above=10**9).where("n_books > 0").collect(),
+        lambda: link(crowded_above=1, members=members).where("n_books > 0").collect(),
+    )
+    books_of = dict(members.read().groupBy("crowd").agg(F.collect_list("isbn13")).collect())
+    found = {row[:2]: row for row in crowded if not row.crowd}
+    assert len(found) < len(crowded) < len(one_by_one)
+    for row in (row for row in crowded if row.crowd):
+        rest = {(row.row_id, book) for book in books_of[row.crowd]} - found.keys()
+        assert len(rest) == row.n_books
+        found |= dict.fromkeys(rest, row)
+    assert len(found) == len(one_by_one)
+    for row in one_by_one:
+        assert found[row[:2]].evidence == row.evidence
+        assert found[row[:2]].confidence == pytest.approx(row.confidence, abs=0.01)
+
+
 def score_hidden_quarter(feeds, quarter):
     """Hide the ISBN of a quarter of the one-book campaigns, and score the links made without it."""
     lines = feeds("deal_rows")

@@ -150,8 +150,12 @@ def test_a_title_of_very_many_books_is_not_paired_with_all_its_lines(spark, feed
 
     crowded = {name: catalog(name) for name in FEEDS} | {"pricing": many("pricing", editions)}
     links = link_unresolved_lines(many("deal_rows", deals), crowded.get)
-    found = links.groupBy("isbn13", "evidence").count()
-    assert_rows(found, [("P3", "catalog_asin,title_0", 1), (None, None, size - 1)])
+    expected = [
+        ("P3", None, "catalog_asin,title_0", 1, 1),
+        (None, "P0", "title_0", size - 1, 1),
+        (None, "P0", "title_0", size, size - 1),
+    ]
+    assert_rows(links.groupBy("isbn13", "crowd", "evidence", "n_books").count(), expected)
 
 
 def test_running_sketches_do_not_depend_on_where_the_ranges_are_cut(spark, data_dirs):
