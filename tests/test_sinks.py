@@ -154,3 +154,12 @@ def test_dated_copies_replace_only_their_own_dates(spark, frame, tmp_path):
     write_dated(frame("day date, v string", (february, "new")), str(tmp_path), "day")
     for day, value in ((january, "old"), (february, "new")):
         assert_rows(read_copy(spark, f"{tmp_path}/period={day}", both.schema), [(day, value)])
+
+
+def test_dated_copies_leave_another_partitioned_table_alone(frame, tmp_path):
+    theirs = tmp_path / "period=2020-01-01" / "part-0.parquet"
+    theirs.parent.mkdir()
+    theirs.write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_dated(frame("day date, v string", (date(2020, 1, 1), "new")), str(tmp_path), "day")
+    assert theirs.read_text() == "keep"
