@@ -100,11 +100,12 @@ def scan_secrets(
     return documents.select("doc_id", whole_text()).select("doc_id", named.alias("spans"))
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any window in a run of the alphabet.
 
     A window's entropy is ``log2(w) - sum(c * log2(c)) / w`` over its character counts. Each step
-    counts one character in and one out, and corrects that sum for these two counts alone.
+    counts one character in and one out, and corrects that sum for these two counts alone. The sweep
+    ends at a window that has ``enough`` bits, which keeps long encoded blobs cheap.
     """
     window = characters.window
     terms = F.lit([round(c * math.log2(c) / _UNIT) if c else 0 for c in range(window + 2)])
@@ -114,6 +115,9 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         F.lit(None).cast("long").alias("least"),
     )
 
+    def peak(state: Column) -> Column:
+        return math.log2(window) - state["least"] * _UNIT / window
+
     def recount(state: Column, symbol: Column, by: int) -> Column:
         count = F.get(state["counts"], symbol)
         counts = F.transform(state["counts"], lambda c, s: F.when(s == symbol, c + by).otherwise(c))
@@ -127,13 +131,13 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
                 shrunk = recount(noted, F.get(symbols, at - window + 1), -1)
                 return F.when(at >= window - 1, shrunk).otherwise(grown)
 
-            return let(recount(state, F.get(symbols, at), 1), close)
+            moved = let(recount(state, F.get(symbols, at), 1), close)
+            return F.when(peak(state) >= enough, state).otherwise(moved)
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)["least"]
+        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide, peak)
 
     alphabet = F.lit(characters.alphabet)
-    least = let(F.transform(F.split(candidate, ""), lambda c: F.position(c, alphabet) - 1), sweep)
-    return math.log2(window) - least * _UNIT / window
+    return let(F.transform(F.split(candidate, ""), lambda c: F.position(c, alphabet) - 1), sweep)
 
 
 def _of_shape(text: Column, shape: Shape) -> Column:
@@ -146,7 +150,8 @@ def _of_shape(text: Column, shape: Shape) -> Column:
 
 def _of_class(text: Column, characters: CharacterClass, suppressed: Sequence[str]) -> Column:
     def is_secret(match: Column) -> Column:
-        verdict = peak_entropy(match["value"], characters) >= characters.min_bits - 1e-9
+        enough = characters.min_bits - 1e-9
+        verdict = peak_entropy(match["value"], characters, enough) >= enough
         for pattern in suppressed:
             verdict = ~match["value"].rlike(pattern) & verdict
         return verdict

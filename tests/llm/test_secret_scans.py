@@ -69,6 +69,10 @@ def test_sliding_counts_equal_counting_each_window(texts, characters):
     found = texts(*runs).select("doc_id", peak_entropy(F.col("text"), characters))
     assert_rows(found, enumerate(expected))
 
+    enough = characters.min_bits
+    reached = peak_entropy(F.col("text"), characters, enough) >= enough
+    assert_rows(texts(*runs).select("doc_id", reached), enumerate(e >= enough for e in expected))
+
 
 def test_random_keys_are_found_even_inside_monotonous_runs(texts):
     draw = random.Random(6)
